@@ -174,7 +174,7 @@ class DisclosureJob:
         snapshot = routing.Snapshot.latest(self.territory, self.staff, self.settings.month)
         record.yearmon, record.folder = snapshot.yearmon, folder_name(self.settings.run_time)
         table = self.workspace.table(SUMMARY)
-        record.summary_rows = table.replace(summarise(resolved))["rows"]
+        record.summary_rows = table.replace(summarise(resolved))
         summary = table.read()
         record.unrouted_rows = routing.unrouted(summary, snapshot).count()
 

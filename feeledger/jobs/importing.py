@@ -35,7 +35,7 @@ def import_workbooks(
         decoded = materialize(intake.decode(workbooks.select("source_file", "content"), layout))
         workspace.table(REJECTED_WORKBOOKS).replace(intake.rejected_workbooks(decoded))
         lines = intake.payment_lines(decoded, layout).select(*PAYMENT_COLUMNS)
-        return workspace.table(PAYMENTS).replace(lines)["rows"]
+        return workspace.table(PAYMENTS).replace(lines)
 
 
 @dataclass(frozen=True)

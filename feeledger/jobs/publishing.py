@@ -124,17 +124,17 @@ class Publication:
         return StoredTable(self.spark, f"{self.folder}/_manifest")
 
     def _record_start(self, plan: DataFrame) -> DataFrame:
-        attempt = self._starts.batch_count() + 1
+        attempt = self._starts.next_number() + 1
         if attempt == 1:
             state = plan.withColumn("is_present", F.lit(False))
         else:
-            begun = self._starts.read_batch(1).select(*plan.columns)
+            begun = self._starts.read_last().select(*plan.columns)
             listed = begun.unionByName(plan).groupBy("file_name", "digest").count()
             if not listed.where(F.col("count") != 2).isEmpty():
                 raise PublishError(f"{self.folder} holds other reports; choose a new run time")
             state = xlsx_sink.with_presence(plan, self.folder)
-        self._starts.append(state.withColumn("attempt", F.lit(attempt)), attempt)
-        return self._starts.read_batch(attempt)
+        self._starts.append(state.withColumn("attempt", F.lit(attempt)))
+        return self._starts.read_last()
 
     def _store_manifest(self) -> None:
         """A file was written by the last start that found it missing."""

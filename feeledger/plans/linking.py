@@ -7,6 +7,7 @@ once per party, and the rules then apply row by row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,8 +75,10 @@ def enrich_by_code(payments: DataFrame, masters: Masters) -> DataFrame:
     return enriched
 
 
-def resolve(payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD) -> DataFrame:
-    """Link typed payments to both masters; returns the resolved and the evidence columns.
+def resolve(
+    payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Link typed payments to both masters: the resolved, the evidence and the ``keep`` columns.
 
     Under the standard rules a payment has the rows that :func:`enrich_by_code` gives it. A row
     is open while it lacks the payee's id or the facility's name. The payee is settled first, then
@@ -84,7 +87,7 @@ def resolve(payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD)
     Accepting a payee by name erases the facility (id 0), which must then be found by name too.
     """
     linked = _link(payments, masters, rules, multiply=not rules.never_multiply)
-    return linked.select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS)
+    return linked.select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS, *keep)
 
 
 def settle(payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD) -> DataFrame:
@@ -105,7 +108,7 @@ def once_per_payment(resolved: DataFrame) -> DataFrame:
 
 
 def _link(payments: DataFrame, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
-    rows = payments.select(*PAYMENT_COLUMNS)
+    rows = payments
     for entity in ENTITIES:
         typed = [entity.own("code"), entity.own("name")]
         findings = _findings(payments.select(*typed).distinct(), entity, masters, rules, multiply)

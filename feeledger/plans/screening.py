@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feeledger.functions.text import without_spaces
 from feeledger.operators.joins import lookup
 from feeledger.operators.ordering import lower_median
-from feeledger.plans.masters import FACILITY, Masters
 from feeledger.schemas import CELLS, LINE_ORIGIN
 from feeledger.sources.scratch import materialize
 
@@ -71,14 +70,16 @@ def amount_quantiles(
     )
 
 
-def frequent_unmatched_names(payments: DataFrame, masters: Masters, one_in: int = 500) -> DataFrame:
+def frequent_unmatched_names(
+    payments: DataFrame, facilities: DataFrame, one_in: int = 500
+) -> DataFrame:
     """The facility names on at least one in ``one_in`` of the named lines without a usable code.
 
     Lines are counted per code and name before the master is consulted, which is cheap enough to
     make the estimates exact.
     """
     typed = payments.where(F.isnotnull("facility_name")).groupBy("facility_code", "facility_name")
-    usable = masters.coded(FACILITY).select("facility_code").distinct()
+    usable = facilities.select("facility_code").distinct()
     names = materialize(
         lookup(typed.count(), usable.withColumn("is_usable", F.lit(True)), ["facility_code"])
         .where(F.isnull("is_usable"))

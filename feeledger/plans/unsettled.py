@@ -32,7 +32,9 @@ def match_warnings(settled: DataFrame) -> DataFrame:
     )
 
 
-def warning_candidates(warnings: DataFrame, masters: Masters) -> DataFrame:
+def warning_candidates(
+    warnings: DataFrame, masters: Masters, *, literal: bool = False
+) -> DataFrame:
     """For each ambiguous name, all the master records to choose between, numbered from 1."""
     names = materialize(
         warnings.where(F.col("status") == AMBIGUOUS)
@@ -43,7 +45,7 @@ def warning_candidates(warnings: DataFrame, masters: Masters) -> DataFrame:
     def choices(entity: Entity) -> DataFrame:
         name = entity.own("name")
         typed = names.where(F.col("entity") == entity.label).withColumnRenamed("input_name", name)
-        found = candidates(typed, entity, masters.active(entity))
+        found = candidates(typed, entity, masters.active(entity), literal=literal)
         return lookup(found, typed, [name], "inner", nulls_alike=True).select(
             F.col(name).alias("input_name"),
             F.col(entity.master("id")).cast("string").alias("candidate_id"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,17 @@ log = logging.getLogger(__name__)
 # <number>-<unique suffix>[-<label>]
 _FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]+(?:-(.+))?")
 
+# Labels a batch that holds the table's whole content, so that earlier ones need not be read.
+_WHOLE = "whole"
+_UPSERTS_PER_COMPACTION = 32
+
+
+def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
+    """Count the rows that meet each condition in passing, when ``rows`` is next written."""
+    counts = Observation()
+    tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return rows.observe(counts, *tallies), counts
+
 
 class _Commit(NamedTuple):
     number: int
@@ -40,17 +52,23 @@ class _NumberedFolders:
 
     def exists(self) -> bool:
         """Whether anything has been stored completely."""
-        return bool(self._commits())
+        return any(self._newest_first())
 
-    def _commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder))
-        started = [_Commit(int(n[1]), n[2], f"{self.folder}/{n[0]}") for n in names if n]
-        return [c for c in started if files.exists(self.spark, f"{c.path}/_SUCCESS")]
+    def next_number(self) -> int:
+        """The number after that of the last complete write, or 0."""
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _newest_first(self) -> Iterator[_Commit]:
+        for name in reversed(files.child_names(self.spark, self.folder)):
+            parts, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
+            if parts and files.exists(self.spark, f"{path}/_SUCCESS"):
+                yield _Commit(int(parts[1]), parts[2], path)
+
+    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
+        paths = [commit.path for commit in commits]
+        if not paths:
             raise MissingTableError(f"No table is stored in {self.folder}")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        return self.spark.read.parquet(*paths)
 
     def _write(self, rows: DataFrame, number: int, label: str | None = None) -> None:
         name = "-".join(filter(None, [f"{number:010d}", uuid.uuid4().hex[:12], label]))
@@ -63,65 +81,87 @@ class StoredTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame stays valid when the table is replaced."""
-        return self._scan(self._commits()[-1:])
+        return self._scan(islice(self._newest_first(), 1))
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, **conditions: Column
-    ) -> dict[str, int]:
-        """Store ``rows`` as the new version, and count them while they are written.
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+        """Store ``rows`` as the new version, and return their number.
 
-        Returns the count under 'rows', and under each keyword the rows that meet its condition.
         A ``label`` names the change, so that a rerun can tell that it has been applied.
         """
-        commits = self._commits()
-        observation = Observation()
-        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        observed = rows.observe(observation, F.count("*").alias("rows"), *counts)
-        self._write(observed, commits[-1].number + 1 if commits else 1, label)
-        log.info("Stored %s: %s", self.folder, observation.get)
-        return observation.get
+        rows, counts = counting(rows, stored=F.lit(True))
+        self._write(rows, self.next_number(), label)
+        log.info("Stored %d rows in %s", counts.get["stored"], self.folder)
+        return counts.get["stored"]
 
     def has_applied(self, label: str) -> bool:
         """Whether a version was stored under this label."""
-        return any(commit.label == label for commit in self._commits())
+        return any(commit.label == label for commit in self._newest_first())
 
-    def read_before(self, label: str) -> DataFrame:
-        """The version that the labelled change started from, or would start from."""
-        commits = self._commits()
-        labels = [commit.label for commit in commits]
-        earlier = commits[: labels.index(label)] if label in labels else commits
-        return self._scan(earlier[-1:])
+    def read_around(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The table just before and just after the labelled change."""
+        commits = list(self._newest_first())
+        at = [commit.label for commit in commits].index(label)
+        return self._scan(commits[at + 1 : at + 2]), self._scan([commits[at]])
 
 
 class BatchTable(_NumberedFolders):
-    """A table that grows by numbered batches, at a cost that depends only on the batch."""
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch, by default the next one. A batch that is already stored is skipped."""
-        stored = [commit.number for commit in self._commits()]
-        if batch_id is None:
-            batch_id = max(stored, default=-1) + 1
-        if batch_id not in stored:
-            self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    """A table that grows by batches in rising order, at a cost that depends only on the batch."""
 
-    def batch_count(self) -> int:
-        """The number of batches stored."""
-        return len(self._commits())
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Add a batch, by default the next one. Returns False if it was already stored."""
+        expected = self.next_number()
+        if batch_id is not None and batch_id < expected:
+            return False
+        self._write(rows, expected if batch_id is None else batch_id)
+        return True
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(self._commits()).drop("batch_id")
+        return self._scan(self._newest_first())
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self._scan(islice(self._newest_first(), 1))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan([c for c in self._commits() if c.number == batch_id]).drop("batch_id")
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that has it, for batches that hold upserts."""
-        rows = self._scan(self._commits())
-        values = [name for name in rows.columns if name not in (*keys, "batch_id")]
-        latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
-        return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+@dataclass(frozen=True)
+class UpsertTable(_NumberedFolders):
+    """A keyed table that takes batches of new and revised rows without being rewritten for each.
+
+    Readers get each key's greatest row by ``precedence``, and among equals the latest. Every so
+    many batches the table is compacted, so the work of reading does not grow with its history.
+    """
+
+    keys: Sequence[str]
+    precedence: Sequence[str] = ()
+    compact_every: int = _UPSERTS_PER_COMPACTION
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> bool:
+        """Apply a batch with one row per key. Returns False if it was already applied."""
+        if batch_id < self.next_number():
+            return False
+        rows = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        live = list(self._since_compaction())
+        if len(live) < self.compact_every:
+            self._write(rows, batch_id)
+        else:
+            self._write(self._latest(rows.unionByName(self._scan(live))), batch_id, _WHOLE)
+        return True
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self._scan(self._since_compaction())).drop("_batch_id")
+
+    def _since_compaction(self) -> Iterator[_Commit]:
+        for commit in self._newest_first():
+            yield commit
+            if commit.label == _WHOLE:
+                return
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        row = F.struct(*rows.drop(*self.keys).columns)
+        latest = F.max_by(row, F.struct(*self.precedence, "_batch_id")).alias("_latest")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
 
 
 @dataclass(frozen=True)
@@ -148,6 +188,10 @@ class Workspace:
         """The growing table of that name."""
         return BatchTable(self.spark, self.path(name))
 
+    def upserts(self, name: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> UpsertTable:
+        """The keyed table of that name."""
+        return UpsertTable(self.spark, self.path(name), keys, precedence)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it now holds."""
         table = self.table(name)

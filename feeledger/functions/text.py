@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IDEOGRAPHIC_SPACE = "　"
+IDEOGRAPHIC_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 
 def as_column(column: Column | str) -> Column:

@@ -168,7 +168,7 @@ class DisclosureJob:
                 record.status = "stopped"
                 record.message = f"No workbook passed; see {self.workspace.path(HELD_BACK)}"
                 return
-        elif not record.rows_loaded:
+        elif self.template is not None and not record.rows_loaded:
             raise EmptyImportError("There is no payment to publish")
 
         snapshot = routing.Snapshot.latest(self.territory, self.staff, self.settings.month)
@@ -178,11 +178,10 @@ class DisclosureJob:
         summary = table.read()
         record.unrouted_rows = routing.unrouted(summary, snapshot).count()
 
-        routed = routing.route(summary, snapshot)
         if self.template is None:
-            status, manifest = "rehearsed", reports.manifest(routed)
+            status, manifest = "rehearsed", reports.manifest(summary, snapshot)
         else:
-            self.publication.write(routed)
+            self.publication.write(summary, snapshot)
             status, manifest = "published", self.publication.manifest()
         record.update(accounting.report_figures(manifest).first().asDict())
         record.status = status

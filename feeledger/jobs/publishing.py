@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from feeledger.errors import PublishError
 from feeledger.functions.money import total
-from feeledger.operators.joins import lookup
 from feeledger.operators.ordering import nulls_last
 from feeledger.plans import reports
-from feeledger.plans.routing import AUDIENCES
+from feeledger.plans.routing import AUDIENCES, Snapshot
 from feeledger.sources import xlsx_sink
-from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import BatchTable, StoredTable
 from feeledger.sources.xlsx_parts import Template
 from feeledger.sources.xlsx_source import SheetLayout, decode_workbooks, sheet_rows
@@ -50,7 +48,8 @@ class Publication:
 
     def write(
         self,
-        routed: DataFrame,
+        summary: DataFrame,
+        snapshot: Snapshot,
         *,
         recipients: DataFrame | None = None,
         audiences: Sequence[str] = AUDIENCES,
@@ -58,15 +57,15 @@ class Publication:
         """Write the workbooks that are still missing, and return their number.
 
         Args:
-            routed: the lines of all reports.
+            summary: the stored summary to report.
+            snapshot: the field organisation by which to route it.
             recipients: confines the publication to those in its ``recipient`` column.
             audiences: those to serve now; the others are left for a later start.
 
         Raises:
             PublishError: if a report exceeds a sheet, or the folder was begun with other reports.
         """
-        routed = materialize(routed)
-        plan = reports.manifest(routed)
+        plan = reports.manifest(summary, snapshot)
         if recipients is not None:
             plan = plan.join(recipients, "recipient", "left_semi")
         if oversized := plan.where(F.col("n_lines") > xlsx_sink.MOST_LINES).first():
@@ -74,9 +73,8 @@ class Publication:
 
         missing = self._record_start(plan).where(~F.col("is_present"))
         is_due = F.col("recipient.audience").isin(*audiences)
-        due = missing.where(is_due).select("recipient", "file_name")
         written = xlsx_sink.write_workbooks(
-            lookup(reports.with_recipient(routed), due, ["recipient"], "inner"),
+            reports.lines_by_file(summary, snapshot, missing.where(is_due)),
             reports.REPORT_COLUMNS,
             nulls_last(*reports.LINE_ORDER),
             self.template,

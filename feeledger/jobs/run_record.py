@@ -78,6 +78,11 @@ class RunRecord:
         for name, count in counts.items():
             setattr(self, name, count)
 
+    def as_text(self) -> str:
+        """The record as lines of text, for a console or a notification."""
+        values = {name: getattr(self, name) for name in _COLUMN_TYPES}
+        return "\n".join(f"{name}: {value}" for name, value in values.items() if value is not None)
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The record as a table of one row."""
         values = [F.lit(getattr(self, n)).cast(kind).alias(n) for n, kind in _COLUMN_TYPES.items()]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Old character forms that are still common in names, and their modern forms.
+# Old and variant character forms that are common in names, each followed by its usual form.
 _MODERN_FORMS = dict(
-    pair for pair in "亞亜 會会 國国 壽寿 嶋島 廣広 德徳 惠恵 榮栄 櫻桜 澤沢 濱浜 瀧滝 眞真 邊辺 醫医 髙高 齋斎".split()
+    "亞亜 會会 國国 壽寿 實実 嶋島 廣広 德徳 惠恵 榮栄 "
+    "櫻桜 渕淵 澤沢 濱浜 瀧滝 眞真 邊辺 醫医 髙高 齋斎".split()
 )
 
 # Parts of a name that say little about who is meant: honorifics, owners and kinds of facility.

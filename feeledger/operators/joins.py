@@ -28,21 +28,23 @@ def lookup(
     *,
     nulls_alike: bool = False,
     keys_from: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equally named and typed ``keys``, however skewed ``rows`` is.
 
-    No broadcast is forced. If both sides read more than the session's broadcast threshold, the
-    table is written out first, so that Spark sees its real size and broadcasts it if it fits.
-    Beyond that size the join is shuffled, with the hot keys of ``rows`` salted.
+    No broadcast is forced. Unless ``rows`` is too small for skew to matter, the table is written
+    out first, so that Spark sees its real size and broadcasts it if it is within the session's
+    threshold. Beyond that size the join is shuffled, with the hot keys of ``rows`` salted.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         nulls_alike: let null keys match each other.
         keys_from: a cheaper table with the same keys as ``rows``, in which to count them.
+        weight: a column of ``keys_from`` that tells for how many rows each of its own stands.
     """
-    if not (reads_little(table) or reads_little(rows)):
+    if not reads_little(rows):
         table = materialize(table)
-        hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys)
+        hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys, weight)
         if hot:
             rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))
             return _join(rows, table, [*keys, _SALT], how, nulls_alike).drop(_SALT)
@@ -64,21 +66,23 @@ def with_exists(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: st
     return lookup(rows, present, keys).withColumn(name, F.col(name).isNotNull())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> list[int]:
     """The 64-bit hashes of the keys that have too many rows for one task."""
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = sizes.where(F.col("count") > most_rows).orderBy(F.desc("count"))
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
+    hottest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size"))
     return [row.key_hash for row in hottest.take(_MOST_SALTED_KEYS)]
 
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one salt and its partners every salt.
 
-    The salt comes from the row's content, so a retried task sends it to the same partition.
+    A row's salt is the partition that it comes from. Unlike a random one, that is the same when a
+    task is retried, and unlike a hash of the row, it does not keep Spark from pruning columns.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    one = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, one), table.withColumn(_SALT, F.explode(every))
 

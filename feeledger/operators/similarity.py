@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import text_id
-from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.joins import with_group_figures
 from feeledger.sources.scratch import materialize
 
 # (largest set, tokens per signature): wider signatures are rarer, but large sets have too many.
@@ -24,7 +24,8 @@ def one_edit_pairs(
     Two such texts agree before and after the edit. Each text is signed with every such (before,
     after) that it has, so texts only meet if they are equal or really one edit apart.
     """
-    pairs = lookup(_edit_sites(left, left_text), _edit_sites(right, right_text), ["_site"], "inner")
+    # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
+    pairs = _edit_sites(left, left_text).join(_edit_sites(right, right_text).hint("merge"), "_site")
     return pairs.drop("_site").distinct().where(F.levenshtein(left_text, right_text) == 1)
 
 
@@ -98,8 +99,8 @@ def _signatures(sets: DataFrame, tokens: str, threshold: float) -> DataFrame:
     )
     skippable = size - _least_overlap(size, threshold)
     for pick in range(1, _SIGNATURE_WIDTHS[0][1] + 1):
-        places = F.when(pick <= width, F.sequence(place + 1, F.least(skippable, size - width) + pick))
-        signed = signed.withColumn("_place", F.explode_outer(places)).withColumn(
+        places = F.when(pick > width, F.array(place)).otherwise(F.sequence(place + 1, skippable + pick))
+        signed = signed.withColumn("_place", F.explode(places)).withColumn(
             "_signature", F.xxhash64("_signature", F.element_at("_ranked", place)["_token"])
         )
     return signed.select("_id", "_size", "_signature")

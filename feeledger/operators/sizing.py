@@ -1,20 +1,27 @@
-"""What Spark knows about the size of a DataFrame without running it."""
+"""Choices that depend on how much a plan reads, which Spark knows without running it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feeledger.sources.scratch import materialize
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the plan reads; huge if a source cannot tell."""
+
+def largest_input(rows: DataFrame) -> int:
+    """The bytes in the largest table that the plan reads; huge if a source cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return max(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether the plan's whole input is within the session's broadcast threshold."""
+    """Whether every table that the plan reads is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return largest_input(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def for_reuse(rows: DataFrame) -> DataFrame:
+    """Materialize a result that has several readers, unless computing it again costs less."""
+    return rows if reads_little(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -25,4 +32,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores, key) if input_bytes(rows) < cores * split_bytes else rows
+    return rows.repartition(cores, key) if largest_input(rows) < cores * split_bytes else rows

@@ -1,9 +1,9 @@
 """An exact "text contains pattern" join that never compares all pairs.
 
-Every text is indexed by its substrings of up to eight code points. A text can only match a
-pattern if it holds each literal chunk of it, so the pattern is joined to the index on its rarest
-chunk, and only those candidates are checked against the whole pattern (q-gram filtering, after
-Gravano et al., VLDB 2001).
+Patterns are cut into chunks of up to eight code points, which are equi-joined to the texts' short
+substrings. A text can only match a pattern if it holds every chunk of it, so only the texts with
+the pattern's rarest chunk are checked against the whole pattern (q-gram filtering, after Gravano
+et al., VLDB 2001).
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.text import grams, text_id
+from feeledger.functions.text import text_id
 from feeledger.operators.joins import lookup
+from feeledger.operators.sizing import for_reuse
 
 _CHUNK_WIDTH = 8
 
-_GRAM, _TEXT_ID, _FREQUENCY = "_gram", "_text_id", "_frequency"
+_GRAM, _FREQUENCY, _PATTERN_ID, _TEXT_ID = "_gram", "_frequency", "_pattern_id", "_text_id"
 
 
 def substring_join(
@@ -28,14 +29,10 @@ def substring_join(
     pattern matches everything. Without, both are ordinary and a null pattern matches nothing.
     A backslash is always ordinary, and a null text never matches.
     """
-    texts = texts.where(F.col(text).isNotNull()).withColumn(_TEXT_ID, text_id(text))
-    patterns = patterns.select(pattern).distinct()
-    if not wildcards:
-        patterns = patterns.where(F.col(pattern).isNotNull())
-
-    index = _index(texts, text)
-    anchors = _rarest_chunks(patterns, pattern, index, wildcards)
-    candidates = lookup(index, anchors, [_GRAM], "inner")
+    texts = for_reuse(texts.where(F.isnotnull(text)).withColumn(_TEXT_ID, text_id(text)))
+    chunks = for_reuse(_chunks(patterns, pattern, wildcards))
+    postings = for_reuse(_postings(texts, text, chunks))
+    candidates = lookup(postings, _rarest(chunks, pattern, postings), [_GRAM], "inner")
     is_match = _like if wildcards else F.contains
     return (
         candidates.join(texts, _TEXT_ID)
@@ -44,39 +41,50 @@ def substring_join(
     )
 
 
-def _index(texts: DataFrame, text: str) -> DataFrame:
-    """One row per distinct text and short substring of it, the empty one included."""
-    substrings = [grams(text, width) for width in range(1, _CHUNK_WIDTH + 1)]
-    return (
-        texts.select(text, _TEXT_ID)
-        .distinct()
-        .select(_TEXT_ID, F.explode(F.concat(F.array(F.lit("")), *substrings)).alias(_GRAM))
-    )
-
-
-def _rarest_chunks(
-    patterns: DataFrame, pattern: str, index: DataFrame, wildcards: bool
-) -> DataFrame:
-    """Each pattern with the chunk that the fewest texts hold, unless no text holds it.
+def _chunks(patterns: DataFrame, pattern: str, wildcards: bool) -> DataFrame:
+    """Cut the literal parts of each distinct pattern into chunks.
 
-    A pattern of wildcards only has the empty chunk, which every text holds.
+    A pattern of wildcards only has the empty chunk, which every text holds. The pattern itself
+    travels with its first chunk only, so a long one is shuffled once.
     """
+    if not wildcards:
+        patterns = patterns.where(F.isnotnull(pattern))
     literal = "[^%_]" if wildcards else "(?s)."
     chunks = F.regexp_extract_all(pattern, F.lit(f"{literal}{{1,{_CHUNK_WIDTH}}}"), 0)
-    exploded = patterns.withColumn("_pattern_id", text_id(pattern)).select(
-        "*", F.posexplode_outer(chunks).alias("_chunk_no", _GRAM)
+    return (
+        patterns.select(pattern)
+        .distinct()
+        .withColumn(_PATTERN_ID, text_id(pattern))
+        .select("*", F.posexplode_outer(chunks).alias("_chunk_no", _GRAM))
+        .select(
+            _PATTERN_ID,
+            F.when(F.zeroifnull("_chunk_no") == 0, F.col(pattern)).alias(pattern),
+            F.xxhash64(F.coalesce(_GRAM, F.lit(""))).alias(_GRAM),
+        )
     )
-    # The pattern travels with its first chunk only, so a long one is shuffled once.
-    chunk_rows = exploded.select(
-        "_pattern_id",
-        F.when(F.coalesce("_chunk_no", F.lit(0)) == 0, F.col(pattern)).alias(pattern),
-        F.coalesce(_GRAM, F.lit("")).alias(_GRAM),
+
+
+def _postings(texts: DataFrame, text: str, chunks: DataFrame) -> DataFrame:
+    """Which texts hold which chunks. A hash that collides only adds a candidate to be checked."""
+    starts = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{_CHUNK_WIDTH}}})).?"))
+    widths = F.sequence(F.least(F.length("_start"), F.lit(1)), F.length("_start"))
+    substrings = (
+        texts.select(text, _TEXT_ID)
+        .distinct()
+        .withColumn("_start", F.explode(starts))
+        .withColumn("_width", F.explode(widths))
+        .select(_TEXT_ID, F.xxhash64(F.left("_start", "_width")).alias(_GRAM))
     )
-    frequencies = index.groupBy(_GRAM).agg(F.count("*").alias(_FREQUENCY))
-    rarity = F.struct(F.coalesce(_FREQUENCY, F.lit(0)).alias(_FREQUENCY), _GRAM)
+    return lookup(substrings, chunks.select(_GRAM).distinct(), [_GRAM], "left_semi").distinct()
+
+
+def _rarest(chunks: DataFrame, pattern: str, postings: DataFrame) -> DataFrame:
+    """Each pattern with the chunk that the fewest texts hold, unless no text holds it."""
+    frequencies = postings.groupBy(_GRAM).agg(F.count("*").alias(_FREQUENCY))
+    rarity = F.struct(F.zeroifnull(_FREQUENCY).alias(_FREQUENCY), _GRAM)
     return (
-        lookup(chunk_rows, frequencies, [_GRAM])
-        .groupBy("_pattern_id")
+        lookup(chunks, frequencies, [_GRAM])
+        .groupBy(_PATTERN_ID)
         .agg(F.max(pattern).alias(pattern), F.min(rarity).alias("_rarest"))
         .where(F.col("_rarest")[_FREQUENCY] > 0)
         .select(pattern, F.col("_rarest")[_GRAM].alias(_GRAM))

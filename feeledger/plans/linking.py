@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.sizing import for_reuse
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, Masters
 from feeledger.plans.names import AMBIGUOUS, BY_CODE, BY_NAME, with_verdict
 from feeledger.schemas import PAYMENT_COLUMNS
@@ -110,9 +111,10 @@ def once_per_payment(resolved: DataFrame) -> DataFrame:
 def _link(payments: DataFrame, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
     rows = payments
     for entity in ENTITIES:
-        typed = [entity.own("code"), entity.own("name")]
-        findings = _findings(payments.select(*typed).distinct(), entity, masters, rules, multiply)
-        rows = lookup(rows, findings, typed, nulls_alike=True, keys_from=payments)
+        keys = [entity.own("code"), entity.own("name")]
+        typed = for_reuse(payments.groupBy(*keys).count())
+        findings = _findings(typed.select(*keys), entity, masters, rules, multiply)
+        rows = lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
     return _apply_rules(rows, rules)
 
 

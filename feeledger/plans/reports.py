@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.money import subtotal, total
 from feeledger.operators.changes import differences
-from feeledger.operators.joins import with_group_figures
+from feeledger.operators.joins import lookup, with_group_figures
 from feeledger.operators.ordering import first_by, nulls_last, number_rows
-from feeledger.plans.routing import DISTRICT, STAFF_LABELS
+from feeledger.plans.routing import AUDIENCES, DISTRICT, STAFF_LABELS, Snapshot, with_audience
 from feeledger.sources.scratch import materialize
 
 RECIPIENT = ("audience", "area_code", "position_code", "branch_name", "district_name")
@@ -68,25 +68,48 @@ def numbered_lines(routed: DataFrame) -> DataFrame:
     return number_rows(with_recipient(routed), ["recipient"], nulls_last(*LINE_ORDER), "line_no")
 
 
-def manifest(routed: DataFrame) -> DataFrame:
+def manifest(summary: DataFrame, snapshot: Snapshot) -> DataFrame:
     """One row per ``recipient``: its file's name, its ``n_lines`` and a ``digest`` of them.
 
     ``base_name`` is made of the labels on the first line. Labels do not identify a recipient, so
     a name that is shared, or unfit for a file, gives way to a substitute that is unique and stable.
+
+    A facility's lines for one audience all go the same ways, so they are routed as one bundle.
     """
+    bundles = (
+        with_audience(summary)
+        .groupBy("facility_code", "audience")
+        .agg(
+            F.min("payee_code").alias("payee_code"),
+            F.count("*").alias("n_lines"),
+            _digest(["payee_code", *REPORT_COLUMNS]).alias("digest"),
+        )
+    )
+    bundle_order = ("payee_code", "facility_code", "position_code", *STAFF_LABELS)
     reports = materialize(
-        with_recipient(routed)
+        with_recipient(bundles.join(snapshot.coverage(), "facility_code"))
         .groupBy("recipient")
         .agg(
-            first_by(_base_name(), *LINE_ORDER).alias("base_name"),
-            F.count("*").alias("n_lines"),
-            _digest([*LINE_ORDER, *REPORT_COLUMNS]).alias("digest"),
+            first_by(_base_name(), *bundle_order).alias("base_name"),
+            F.sum("n_lines").alias("n_lines"),
+            _digest(["digest", *bundle_order]).alias("digest"),
         )
     )
     named = with_group_figures(reports, ["base_name"], (F.count("*") > 1).alias("name_shared"))
     return named.withColumn("file_name", _file_name())
 
 
+def lines_by_file(summary: DataFrame, snapshot: Snapshot, files: DataFrame) -> DataFrame:
+    """The lines of the reports listed in ``files``, each with its ``file_name``.
+
+    Names are attached on the staff's side, so the lines themselves are joined only once.
+    """
+    readers = snapshot.coverage().withColumn("audience", F.explode(F.lit(list(AUDIENCES))))
+    names = files.select("recipient", "file_name")
+    named = lookup(with_recipient(readers), names, ["recipient"], "inner").drop("recipient")
+    return lookup(with_audience(summary), named, ["facility_code", "audience"], "inner")
+
+
 def report_changes(old_routed: DataFrame, new_routed: DataFrame) -> DataFrame:
     """Per recipient, whether the report is 'new', 'withdrawn', 'unchanged' or to be 'reissued'.
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.jobs.disclosure import DisclosureJob, OnWarning, RunSettings
+from feeledger.jobs.disclosure import SUMMARY, DisclosureJob, OnWarning, RunSettings
 from feeledger.jobs.publishing import Publication
 from feeledger.plans import linking
 from feeledger.plans.cleaning import clean
@@ -76,6 +76,11 @@ class Context:
         """The summary of the resolved payments."""
         return summarise(self.resolved)
 
+    @cached_property
+    def stored_summary(self) -> DataFrame:
+        """The summary, stored in the workspace."""
+        return self.workspace.store(SUMMARY, self.summary)
+
     @cached_property
     def snapshot(self) -> Snapshot:
         """The field organisation in the latest usable month."""

@@ -54,7 +54,7 @@ def publish_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write one workbook per district and per representative; returns what the files hold."""
     data = Context(spark, sf_dir)
     publication = data.publication()
-    publication.write(data.routed)
+    publication.write(data.stored_summary, data.snapshot)
     return publication.read_lines().select("recipient.*", "file_name", "sheet_row", *REPORT_COLUMNS)
 
 
@@ -71,8 +71,8 @@ def resume_stopped_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a publication after the districts and start it again; tells which start wrote what."""
     data = Context(spark, sf_dir)
     publication = data.publication()
-    publication.write(data.routed, audiences=[DISTRICT])
-    publication.write(data.routed)
+    publication.write(data.stored_summary, data.snapshot, audiences=[DISTRICT])
+    publication.write(data.stored_summary, data.snapshot)
     totals = publication.read_totals()
     return totals.select("recipient.*", *_FILE_NAMES, "attempt", "n_lines", "amount_sum")
 

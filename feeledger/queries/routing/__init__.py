@@ -51,7 +51,8 @@ def report_order(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The folder and file name of each recipient's workbook, and whose names would collide."""
-    return reports.manifest(Context(spark, sf_dir).routed).select(
+    data = Context(spark, sf_dir)
+    return reports.manifest(data.summary, data.snapshot).select(
         "recipient.*",
         F.lit(folder_name(RUN_TIME)).alias("folder"),
         "base_name",

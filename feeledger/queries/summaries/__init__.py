@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.jobs.disclosure import SUMMARY
 from feeledger.plans import accounting, payees, summary
 from feeledger.plans.linking import CAUTIOUS
 from feeledger.queries.context import Context
@@ -13,8 +12,7 @@ from feeledger.sources.scratch import materialize
 
 def payment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Payments, total and facilities per category and payee name; returns the stored summary."""
-    data = Context(spark, sf_dir)
-    return data.workspace.store(SUMMARY, data.summary)
+    return Context(spark, sf_dir).stored_summary
 
 
 def canonical_name(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import datetime
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -23,7 +24,13 @@ class TaskFolder:
     def has(self, names: list[str]) -> list[bool]:
         """Whether each of the names is a file in the folder."""
         found = self._files.get_file_info([f"{self._path}/{name}" for name in names])
-        return [entry.type == FileType.File for entry in found]
+        return [entry.is_file for entry in found]
+
+    def empty_files(self) -> list[tuple[str, datetime]]:
+        """The relative name and modification time of each zero-byte file below the folder."""
+        below = self._files.get_file_info(FileSelector(self._path, recursive=True))
+        empty = (entry for entry in below if entry.is_file and entry.size == 0)
+        return [(entry.path.removeprefix(f"{self._path}/"), entry.mtime) for entry in empty]
 
     def read(self, name: str) -> bytes:
         """A file's content."""

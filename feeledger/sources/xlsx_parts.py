@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -15,9 +16,11 @@ from zipfile import ZIP_DEFLATED, ZipFile
 SHEET_ROWS = 1_048_576
 SHEET_COLUMNS = 16_384
 
+_BLOCK_BYTES = 16_384
+
 # XLSX spells a character that XML cannot hold as _xHHHH_, and shields text that looks so.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile(r"[_\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
 
 class MissingSheetError(LookupError):
@@ -29,32 +32,64 @@ def read_sheet(
 ) -> dict[int, list[str | None]]:
     """The first ``width`` cells of each row that has a value among them, as text by row number."""
     with ZipFile(io.BytesIO(content)) as book:
-        sheet_part, strings_part = _find_parts(book, sheet)
-        strings = [_text(si) for si in _elements(book, strings_part, "si")] if strings_part else []
+        sheet_part, strings_part, namespace = _find_parts(book, sheet)
+        cell_tag, value_tag, inline_tag, run_tag, text_tag = (
+            namespace + name for name in ("c", "v", "is", "r", "t")
+        )
+
+        def text_of(item: Element) -> str:
+            """A string's plain and formatted pieces, without its phonetic readings."""
+            text = item.findtext(text_tag, "")
+            for run in item.findall(run_tag):
+                text += run.findtext(text_tag, "")
+            return _unescape(text) if "_x" in text else text
+
+        def value_of(cell: Element) -> str | None:
+            kind = cell.get("t", "n")
+            if kind == "inlineStr":
+                item = cell.find(inline_tag)
+                return None if item is None else text_of(item)
+            value = cell.findtext(value_tag)
+            if not value:
+                return None
+            if kind == "s":
+                return strings[int(value)]
+            if kind == "n":
+                return value if exact_numbers else _number_text(float(value))
+            return str(value.strip() in ("1", "true")) if kind == "b" else _unescape(value)
+
+        items = _children(book, strings_part, "{*}sst") if strings_part else []
+        strings = [text_of(item) for item in items]
+        positions = {column_letters(index): index for index in range(width)}
         rows, number = {}, 0
-        for row in _elements(book, sheet_part, "row"):
+        for row in _children(book, sheet_part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if not 1 <= number <= SHEET_ROWS:
                 raise ValueError(f"Row {number} lies outside a sheet")
-            namespace = row.tag.removesuffix("row")
             cells, position = [None] * width, -1
-            for cell in row.findall(f"{namespace}c"):
+            for cell in row.findall(cell_tag):
                 address = cell.get("r")
-                position = _column_index(address) if address else position + 1
+                position = positions.get(address.rstrip(digits), width) if address else position + 1
                 if position < width:
-                    cells[position] = _cell_text(cell, namespace, strings, exact_numbers) or None
+                    cells[position] = value_of(cell) or None
             if any(cells):
                 rows[number] = cells
         return rows
 
 
+def column_letters(index: int) -> str:
+    """The name of a sheet column: A for 0, Z for 25, AA for 26."""
+    higher, last = divmod(index, 26)
+    return (column_letters(higher - 1) if higher else "") + ascii_uppercase[last]
+
+
 @dataclass(frozen=True)
 class Template:
     """A workbook whose report sheet is cut open below its header row.
 
     Attributes:
         own_rows: the template's rows below the header, which stay unless a report reaches them.
-        styles: the style of each column's cells, by column index.
+        styles: the style of each column's cells, by column letters.
     """
 
     content: bytes
@@ -63,22 +98,22 @@ class Template:
     head: str
     own_rows: dict[int, str]
     tail: str
-    styles: dict[int, str]
+    styles: dict[str, str]
 
     @classmethod
     def parse(cls, content: bytes, sheet: str) -> Template:
         """Prepare the named sheet of a workbook for filling."""
         with ZipFile(io.BytesIO(content)) as book:
-            sheet_part, _ = _find_parts(book, sheet)
+            sheet_part, *_ = _find_parts(book, sheet)
             markup = book.read(sheet_part).decode()
         root = ElementTree.fromstring(markup)
         styles = {
-            index: column.get("style")
+            column_letters(index): column.get("style")
             for column in root.iterfind("{*}cols/{*}col[@style]")
             for index in range(int(column.get("min")) - 1, min(int(column.get("max")), SHEET_COLUMNS))
         }
         for cell in root.iterfind("{*}sheetData/{*}row[@r='2']/{*}c[@s][@r]"):
-            styles[_column_index(cell.get("r"))] = cell.get("s")
+            styles[cell.get("r").rstrip(digits)] = cell.get("s")
 
         # The stated extent of the sheet is optional, and would be wrong once rows are added.
         markup = re.sub(r"<dimension\b[^>]*/>", "", markup)
@@ -93,32 +128,36 @@ class Template:
             rows[number] = row[0]
         return cls(content, sheet, sheet_part, cut[1] + rows.pop(1, ""), rows, cut[3], styles)
 
-    def filled(self, chunks: Iterable[list[str]]) -> bytes:
-        """A copy of the workbook with the given ``<row>`` elements, which run from row 2 on."""
+    def filled(self, blocks: Iterable[tuple[str, int]]) -> bytes:
+        """A copy of the workbook, filled from row 2 on with blocks of (row markup, row count)."""
         buffer = io.BytesIO()
-        with ZipFile(io.BytesIO(self.content)) as source, ZipFile(buffer, "w", ZIP_DEFLATED) as copy:
+        with (
+            ZipFile(io.BytesIO(self.content)) as source,
+            ZipFile(buffer, "w", ZIP_DEFLATED, compresslevel=2) as copy,
+        ):
             for entry in source.infolist():
                 if entry.filename != self.sheet_part:
                     copy.writestr(entry, source.read(entry))
             with copy.open(self.sheet_part, "w") as part:
                 part.write(self.head.encode())
                 last_row = 1
-                for rows in chunks:
-                    last_row += len(rows)
-                    part.write(_TO_ESCAPE.sub(_escape, "".join(rows)).encode())
+                for markup, n_rows in blocks:
+                    last_row += n_rows
+                    part.write(_TO_ESCAPE.sub(_escape, markup).encode())
                 kept = [row for number, row in self.own_rows.items() if number > last_row]
                 part.write("".join([*kept, self.tail]).encode())
         return buffer.getvalue()
 
 
-def _find_parts(book: ZipFile, sheet: str) -> tuple[str, str | None]:
-    """Follow the package's relationships to the named sheet and to the shared strings."""
+def _find_parts(book: ZipFile, sheet: str) -> tuple[str, str | None, str]:
+    """The parts that hold the named sheet and the shared strings, and their XML namespace."""
     workbook_part = dict(_relationships(book, "").values())["officeDocument"]
     related = _relationships(book, workbook_part)
-    for entry in _elements(book, workbook_part, "sheet"):
+    for entry in _children(book, workbook_part, "*/{*}sheets"):
         if entry.get("name") == sheet:
             [link] = [value for name, value in entry.items() if name.endswith("}id")]
-            return related[link][1], dict(related.values()).get("sharedStrings")
+            strings_part = dict(related.values()).get("sharedStrings")
+            return related[link][1], strings_part, entry.tag.removesuffix("sheet")
     raise MissingSheetError(f"No sheet is named {sheet!r}")
 
 
@@ -131,39 +170,24 @@ def _relationships(book: ZipFile, part: str) -> dict[str, tuple[str, str]]:
             posixpath.basename(link.get("Type")),
             posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
         )
-        for link in _elements(book, listing, "Relationship")
+        for link in _children(book, listing, "{*}Relationships")
     }
 
 
-def _elements(book: ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream a part's elements of one name, in whatever namespace."""
-    ending = f"}}{name}"
+def _children(book: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a part, holding only a block of it in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
-
-
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + int(letter, 36) - 9
-    return index - 1
-
-
-def _cell_text(cell: Element, namespace: str, strings: list[str], exact: bool) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(map(_text, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
-    if not value:
-        return None
-    if kind == "s":
-        return strings[int(value)]
-    if kind == "b":
-        return str(value.strip() in ("1", "true"))
-    return _number_text(float(value)) if kind == "n" and not exact else _unescape(value)
+        while block := stream.read(_BLOCK_BYTES):
+            parser.feed(block)
+            for parent in document.findall(parent_path):
+                # The last child may go on in the next block.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _number_text(number: float) -> str:
@@ -172,16 +196,7 @@ def _number_text(number: float) -> str:
     return f"{Decimal(text):f}" if "E-" in text else text
 
 
-def _text(item: Element) -> str:
-    """A string's plain and formatted pieces, without its phonetic readings."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
-    pieces = [item, *item.findall(f"{namespace}r")]
-    return "".join(_unescape(piece.findtext(f"{namespace}t", "")) for piece in pieces)
-
-
 def _unescape(text: str) -> str:
-    if "_x" not in text:
-        return text
     units = _ESCAPED.sub(lambda escape: chr(int(escape[1], 16)), text)
     return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from string import ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from feeledger.errors import TemplateError
 from feeledger.sources import files
 from feeledger.sources.task_files import TaskFolder
-from feeledger.sources.xlsx_parts import SHEET_ROWS, Template
+from feeledger.sources.xlsx_parts import SHEET_ROWS, Template, column_letters
 
 FIRST_ROW = 2
 MOST_LINES = SHEET_ROWS - FIRST_ROW + 1
@@ -41,6 +41,13 @@ def load_template(workbooks: DataFrame, sheet: str) -> Template:
         raise TemplateError(f"The report template is unusable: {error}") from error
 
 
+def load_template_file(spark: SparkSession, path: str, sheet: str) -> Template:
+    """Like :func:`load_template`, for an XLSX file."""
+    if not files.exists(spark, path):
+        raise TemplateError(f"The report template {path} is missing")
+    return load_template(spark.read.load(path, format="binaryFile"), sheet)
+
+
 def write_workbooks(
     lines: DataFrame,
     columns: Sequence[str],
@@ -58,15 +65,17 @@ def write_workbooks(
     folder = files.qualified(spark, folder)
     files.make_folder(spark, f"{folder}/{_DRAFTS}")
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int]]:
         for batch in batches:
-            for name, rows in groupby(zip(*batch.to_pydict().values()), itemgetter(0)):
-                yield name, [markup for _, markup in rows]
+            runs = pc.run_end_encode(batch["file_name"])
+            rows = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["markup"])
+            columns = (runs.values, pc.binary_join(rows, ""), rows.value_lengths())
+            yield from zip(*(column.to_pylist() for column in columns))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = TaskFolder(folder)
-        for name, parts in groupby(chunks(batches), itemgetter(0)):
-            target.write(name, template.filled(rows for _, rows in parts), _DRAFTS)
+        for name, parts in groupby(blocks(batches), itemgetter(0)):
+            target.write(name, template.filled(block[1:] for block in parts), _DRAFTS)
             yield pa.record_batch({"file_name": [name]})
 
     line_no = F.col("_line_no")
@@ -117,7 +126,8 @@ def _row_markup(schema: StructType, template: Template) -> Column:
     row = F.col("_sheet_row")
     cells = []
     for index, field in enumerate(schema):
-        style = f' s="{template.styles[index]}"' if index in template.styles else ""
+        letters = column_letters(index)
+        style = f' s="{template.styles[letters]}"' if letters in template.styles else ""
         value = F.col(field.name).cast("string")
         if isinstance(field.dataType, NumericType):
             before, after = f'"{style}><v>', "</v></c>"
@@ -125,11 +135,5 @@ def _row_markup(schema: StructType, template: Template) -> Column:
             before, after = f'"{style} t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
             for character, escape in _XML_ESCAPES:
                 value = F.replace(value, F.lit(character), F.lit(escape))
-        address = F.lit(f'<c r="{_column_letters(index)}')
-        cells.append(F.concat(address, row, F.lit(before), value, F.lit(after)))
+        cells.append(F.concat(F.lit(f'<c r="{letters}'), row, F.lit(before), value, F.lit(after)))
     return F.concat_ws("", F.lit('<row r="'), row, F.lit('">'), *cells, F.lit("</row>"))
-
-
-def _column_letters(index: int) -> str:
-    higher, last = divmod(index, 26)
-    return (_column_letters(higher - 1) if higher else "") + ascii_uppercase[last]

@@ -14,7 +14,7 @@ from feeledger.plans.unsettled import match_warnings
 from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import BatchTable
-from feeledger.sources.xlsx_source import SheetLayout, workbook_folder
+from feeledger.sources.xlsx_source import SheetLayout, arriving_workbooks, empty_workbooks
 from feeledger.streaming.base import StreamJob
 
 
@@ -43,7 +43,14 @@ class WorkbookImport(StreamJob):
     def watch(self, folder: str, files_per_batch: int = 10_000) -> StreamingQuery:
         """Start on a folder into which complete XLSX files are moved."""
         spark = self.workspace.spark
-        return self.start(workbook_folder(spark, folder, files_per_batch=files_per_batch))
+
+        def store(workbooks: DataFrame, batch_id: int) -> bool:
+            empty = empty_workbooks(spark, folder)
+            if self.rejected.exists():
+                empty = empty.join(self.rejected.read(), "source_file", "left_anti")
+            return self._store(workbooks.unionByName(empty), batch_id)
+
+        return self._start(arriving_workbooks(spark, folder, files_per_batch), store)
 
     def _store(self, workbooks: DataFrame, batch_id: int) -> bool:
         decoded = materialize(intake.decode(workbooks, self.layout))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +40,8 @@ def grams(text: Column | str, width: int) -> Column:
 def text_id(text: Column | str) -> Column:
     """A 16-byte stand-in for a text of any length, to shuffle in its place."""
     return F.unhex(F.md5(text))
+
+
+def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of several columns that, unlike Spark's own, tells where the nulls stand."""
+    return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.isnull(name), name)))

@@ -27,13 +27,13 @@ def import_workbooks(
     """Replace the stored payments by the lines of the workbooks, and return their number.
 
     ``workbooks`` is a folder of XLSX files, or a table with ``source_file`` and ``content``. Those
-    that cannot be read are listed in a table of their own. Each is decoded only once.
+    that give no line are listed in a table of their own. Each is decoded only once.
     """
     if isinstance(workbooks, str):
         workbooks = workbook_folder(workspace.spark, workbooks)
     with scratch_scope(workspace.spark):
         decoded = materialize(intake.decode(workbooks.select("source_file", "content"), layout))
-        workspace.table(REJECTED_WORKBOOKS).replace(intake.rejected_workbooks(decoded))
+        workspace.table(REJECTED_WORKBOOKS).replace(intake.rejected_workbooks(decoded, layout))
         lines = intake.payment_lines(decoded, layout).select(*PAYMENT_COLUMNS)
         return workspace.table(PAYMENTS).replace(lines)
 

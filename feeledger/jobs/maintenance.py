@@ -78,7 +78,8 @@ def save_facilities(table: StoredTable, edits: DataFrame) -> dict[str, int]:
 
     aimed = edits.where(F.col("facility_id") != 0).groupBy("facility_id").count()
     astray = aimed.join(master.select("facility_id").distinct(), "facility_id", "left_anti")
-    return _reported(table, {**counts.get, "without_target": astray.agg(F.sum("count")).first()[0] or 0})
+    without_target = astray.agg(F.sum("count")).first()[0] or 0
+    return _reported(table, {**counts.get, "without_target": without_target})
 
 
 def merge_corrections(

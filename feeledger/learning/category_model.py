@@ -91,18 +91,20 @@ class CategoryModel:
             .agg(*_best_and_gain("payee", full_score, band_score))
         )
         band_view = by_band.groupBy("fee_band").agg(*_best_and_gain("band", band_score, prior))
-        judged = lookup(lookup(clued, payee_view, _CLUES), band_view, ["fee_band"], keys_from=clued)
+        scored = lookup(lookup(clued, payee_view, _CLUES), band_view, ["fee_band"], keys_from=clued)
 
         best = F.greatest("payee_best", "band_best", _choice(*map(F.lit, commonest)))
         all_scores = 1 + F.zeroifnull("payee_gain") + F.zeroifnull("band_gain")
-        return judged.select(
+        return scored.select(
             *payments.columns,
             best["category"].alias("predicted_category"),
             (best["score"] / F.greatest(all_scores, best["score"])).alias("confidence"),
         )
 
 
-def train_category_model(workspace: Workspace, payments: DataFrame, test_from: datetime) -> DataFrame:
+def train_category_model(
+    workspace: Workspace, payments: DataFrame, test_from: datetime
+) -> DataFrame:
     """Fit and store a model on the payments received before ``test_from``, and test it on the rest.
 
     Returns every payment's ``role``, its own category and the proposal.

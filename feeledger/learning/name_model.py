@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.learning.name_features import FEATURES, with_features
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 MODEL = "name_model"
 QUALITY = "name_model_quality"
 
+# From this score on, two names are taken to match.
+MATCH_SCORE = 0.5
+
 
 @dataclass(frozen=True)
 class NameModel:
@@ -32,14 +35,13 @@ class NameModel:
     @classmethod
     def fit(cls, reviews: DataFrame) -> NameModel:
         """Learn from decided reviews. Without both outcomes among them, every score is 0.5."""
-        examples = materialize(
-            with_features(reviews).select(F.col("is_match").cast("double").alias("label"), *FEATURES)
-        )
+        examples = materialize(with_features(reviews).select(_label(), *FEATURES))
         if examples.select("label").distinct().count() < 2:
             return cls(dict.fromkeys(FEATURES, 0.0))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         regression = LogisticRegression(regParam=0.001, fitIntercept=False, maxIter=50, tol=1e-4)
-        return cls(dict(zip(FEATURES, regression.fit(vectors).coefficients.toArray().tolist())))
+        fitted = regression.fit(assembler.transform(examples))
+        return cls(dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
     @classmethod
     def load(cls, workspace: Workspace) -> NameModel:
@@ -54,7 +56,8 @@ class NameModel:
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a ``score`` from 0 to 1 for each ``entity``, ``typed_name`` and ``master_name``."""
         log_odds = sum(F.col(name) * weight for name, weight in self.weights.items())
-        return with_features(pairs).select(*pairs.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
+        score = 1 / (1 + F.exp(-log_odds))
+        return with_features(pairs).select(*pairs.columns, score.alias("score"))
 
 
 def train_name_model(workspace: Workspace, reviews: DataFrame, test_from: datetime) -> DataFrame:
@@ -70,14 +73,19 @@ def train_name_model(workspace: Workspace, reviews: DataFrame, test_from: dateti
     reviews = reviews.distinct().withColumn("role", role)
     model = NameModel.fit(reviews.where(F.col("role") == "train"))
     model.store(workspace)
-    scored = materialize(model.score(reviews).withColumn("predicted", F.col("score") >= 0.5))
+    predicted = F.col("score") >= MATCH_SCORE
+    scored = materialize(model.score(reviews)).withColumn("predicted", predicted)
     quality = workspace.store(QUALITY, _quality(scored.where(F.col("role") == "test")))
     log.info("Name model on held-out reviews: %s", quality.first())
     return scored
 
 
+def _label() -> Column:
+    return F.col("is_match").cast("double").alias("label")
+
+
 def _quality(tested: DataFrame) -> DataFrame:
-    labelled = tested.select("score", F.col("is_match").cast("double").alias("label"))
+    labelled = tested.select("score", _label())
     area = None
     if labelled.select("label").distinct().count() == 2:
         area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)

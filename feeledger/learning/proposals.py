@@ -1,68 +1,54 @@
-"""Propose a master record for every party that the exact rules leave unsettled."""
+"""Propose a master record for every party that the exact rules leave unsettled.
+
+The search runs between distinct typed names and distinct master spellings. Payments and records
+are joined in only afterwards, each to a single row, so namesakes never multiply the work.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.learning.name_features import sorted_characters, stem
-from feeledger.learning.name_model import NameModel
-from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.learning.name_features import folded, sorted_characters, stem
+from feeledger.learning.name_model import MATCH_SCORE, NameModel
+from feeledger.operators.joins import lookup
 from feeledger.operators.similarity import one_edit_pairs
+from feeledger.operators.substring import substring_join
 from feeledger.plans.masters import ENTITIES, FACILITY, Entity, Masters, for_both_entities
-from feeledger.plans.names import candidates, is_unsettled
+from feeledger.plans.names import is_unsettled
 from feeledger.schemas import LINE_ORIGIN
 from feeledger.sources.scratch import materialize
 
-_NAME = ("entity", "typed_name")
-
-# A proposal is marked as clear from this score on, unless another record is as likely.
-_CLEAR_SCORE = 0.5
+_TYPED = ("entity", "typed_name")
+_SPELLING = ("entity", "master_name")
 
 
 def propose_links(settled: DataFrame, masters: Masters, model: NameModel) -> DataFrame:
     """One row per payment and unsettled party, with the likeliest record, if any resembles it.
 
-    Each distinct name is searched for once. Where several records score best, as namesakes do, the
-    one most often paid together with the payment's other party wins. ``n_candidates`` counts the
-    records scored, ``n_tied`` the best ones, and ``n_evidence`` those joint payments. ``is_clear``
-    tells a clerk that the score is good and that no rival is as well supported.
+    The model picks the best of the ``n_candidates`` spellings that resemble the typed name. Among
+    namesakes, the one most often paid together with the payment's other party wins; ``n_evidence``
+    counts those payments. ``is_clear`` tells a clerk that the score is good and no rival remains.
     """
     parties = materialize(_parties(settled))
-    unsettled = parties.where("is_unsettled")
-    names = materialize(unsettled.select(*_NAME).dropna().distinct())
-    scored = materialize(
-        model.score(_resembling(names, masters))
-        .groupBy(*_NAME, "record")
-        .agg(F.max("score").alias("score"))
-    )
-    leaders = materialize(
-        with_group_figures(
-            scored, _NAME, F.max("score").alias("best"), F.count("*").alias("n_candidates")
-        ).where(F.col("score") == F.col("best"))
-    )
-    by_name = leaders.groupBy(*_NAME, "score", "n_candidates").agg(
-        F.count("*").alias("n_tied"), F.min("record").alias("first_record")
-    )
-    proposed = lookup(
-        lookup(unsettled, by_name, _NAME),
-        _best_supported(leaders, parties),
-        [*_NAME, "other_code"],
-        keys_from=unsettled,
-    ).withColumn("record", F.coalesce("supported.record", "first_record"))
-    is_alone = (F.col("n_tied") == 1) | (F.col("n_supported") == 1)
-    return proposed.select(
+    unsettled = parties.where("is_unsettled").withColumn("typed_name", folded("input_name"))
+    listed = materialize(for_both_entities(lambda entity: _spellings(entity, masters)))
+
+    named = materialize(lookup(unsettled, _best_spellings(unsettled, listed, model), _TYPED))
+    proposed = lookup(named, _support(named, listed, parties), [*_SPELLING, "other_code"])
+    is_only_supported = (F.col("n_best") == 1) & (F.col("n_supported") == 1)
+    is_clear = (F.col("score") >= MATCH_SCORE) & (F.col("is_unrivalled") | is_only_supported)
+    return proposed.withColumn("record", F.coalesce("supported.record", "first_record")).select(
         *LINE_ORIGIN,
         "entity",
         "status",
-        F.col("typed_name").alias("input_name"),
+        "input_name",
         "record.*",
         "score",
-        "n_candidates",
-        "n_tied",
-        "supported.n_evidence",
-        F.coalesce((F.col("score") >= _CLEAR_SCORE) & is_alone, F.lit(False)).alias("is_clear"),
-    ).fillna(0, ["n_candidates", "n_tied", "n_evidence"])
+        F.zeroifnull("n_candidates").alias("n_candidates"),
+        F.zeroifnull("supported.n_evidence").alias("n_evidence"),
+        F.coalesce(is_clear, F.lit(False)).alias("is_clear"),
+    )
 
 
 def _parties(settled: DataFrame) -> DataFrame:
@@ -72,7 +58,7 @@ def _parties(settled: DataFrame) -> DataFrame:
             F.lit(entity.label).alias("entity"),
             F.col(entity.own("status")).alias("status"),
             is_unsettled(entity).alias("is_unsettled"),
-            F.when(is_unsettled(entity), F.col(entity.own("name"))).alias("typed_name"),
+            F.when(is_unsettled(entity), F.col(entity.own("name"))).alias("input_name"),
             F.col(entity.master("code")).alias("code"),
             F.col(other.master("code")).alias("other_code"),
         )
@@ -81,60 +67,89 @@ def _parties(settled: DataFrame) -> DataFrame:
     return settled.select(*LINE_ORIGIN, F.inline(F.array(*sides)))
 
 
-def _resembling(names: DataFrame, masters: Masters) -> DataFrame:
-    """Pair each name with the ``record`` and ``master_name`` of all that could pass for it.
+def _spellings(entity: Entity, masters: Masters) -> DataFrame:
+    """The name, short name and reading of each code, with a ``record`` that has them."""
+    shown = [
+        F.col(entity.master(field)).cast("string").alias(f"proposed_{field}")
+        for field in ("id", "code", "name")
+    ]
+    names = [entity.master(field) for field in entity.fields if field not in ("id", "code")]
+    return (
+        masters.active(entity)
+        .withColumn("master_name", F.explode(F.array(*map(folded, names))))
+        .where(F.isnotnull(entity.master("code")) & (F.col("master_name") != ""))
+        .groupBy("master_name", F.col(entity.master("code")).alias("code"))
+        .agg(F.min(F.struct(*shown)).alias("record"))
+    )
 
-    That is any name, short name or reading whose stem is the same, has the same characters in
-    another order, or is one edit away; and any facility name that contains the typed one.
-    """
 
-    def record(entity: Entity) -> Column:
-        fields = ("id", "code", "name")
-        parts = (F.col(entity.master(f)).cast("string").alias(f"proposed_{f}") for f in fields)
-        return F.struct(*parts).alias("record")
+def _best_spellings(unsettled: DataFrame, listed: DataFrame, model: NameModel) -> DataFrame:
+    """Per typed name: its best ``score``, a spelling with it, and whether one code has them all."""
+    typed = materialize(_with_stems(unsettled, "typed_name"))
+    pairs = _resembling(typed, materialize(_with_stems(listed, "master_name")))
+    bearers = listed.groupBy(*_SPELLING).agg(
+        F.min("record").alias("first_record"),
+        F.min("code").alias("low"),
+        F.max("code").alias("high"),
+    )
+    return (
+        lookup(model.score(pairs), bearers, _SPELLING, keys_from=pairs)
+        .groupBy(*_TYPED, "score")
+        .agg(
+            F.count("*").alias("n_best"),
+            (F.min("low") == F.max("high")).alias("is_unrivalled"),
+            F.min(F.struct("master_name", "first_record")).alias("first"),
+        )
+        .groupBy(*_TYPED)
+        .agg(
+            F.sum("n_best").alias("n_candidates"),
+            F.max(F.struct("score", "n_best", "is_unrivalled", "first.*")).alias("best"),
+        )
+        .select(*_TYPED, "n_candidates", "best.*")
+    )
 
-    def linkable(entity: Entity) -> DataFrame:
-        return masters.active(entity).dropna(subset=entity.master("code"))
 
-    def spellings_of(entity: Entity) -> DataFrame:
-        spellings = [entity.master(f) for f in entity.fields if f not in ("id", "code")]
-        return linkable(entity).select(record(entity), F.explode(F.array(*spellings)).alias("master_name"))
+def _with_stems(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct names that have a distinctive part, with it as ``<name>_stem``."""
+    return rows.select("entity", name).distinct().withColumn(f"{name}_stem", stem(name)).dropna()
 
-    listed = materialize(
-        for_both_entities(spellings_of).withColumn("listed_stem", stem("master_name")).dropna().distinct()
-    )
-    typed = names.withColumn("typed_stem", stem("typed_name")).dropna()
-    typed_stems, listed_stems = (
+
+def _resembling(typed: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Pair each typed name with all the spellings that could pass for it.
+
+    These have the same stem, its characters in another order, or a stem that is one edit away. A
+    facility's name may also contain the typed one.
+    """
+    typed_stem, master_stem = "typed_name_stem", "master_name_stem"
+    typed_stems, master_stems = (
         rows.select(column).distinct().withColumn("characters", sorted_characters(column))
-        for rows, column in ((typed, "typed_stem"), (listed, "listed_stem"))
+        for rows, column in ((typed, typed_stem), (spellings, master_stem))
     )
-    stem_pairs = one_edit_pairs(typed, "typed_stem", listed, "listed_stem").unionByName(
-        typed_stems.join(listed_stems, "characters").drop("characters")
-    )
-    similar = typed.join(stem_pairs, "typed_stem").join(listed, ["entity", "listed_stem"])
+    reordered = typed_stems.join(master_stems, "characters").drop("characters")
+    stem_pairs = one_edit_pairs(typed, typed_stem, spellings, master_stem).unionByName(reordered)
+    similar = typed.join(stem_pairs, typed_stem).join(spellings, ["entity", master_stem])
 
-    facility_names = typed.where(F.col("entity") == FACILITY.label)
-    containing = candidates(
-        facility_names.withColumnRenamed("typed_name", "facility_name"), FACILITY, linkable(FACILITY)
-    ).select(F.lit(FACILITY.label), "facility_name", "fm_name", record(FACILITY))
-    return similar.select(*_NAME, "master_name", "record").union(containing)
+    is_facility = F.col("entity") == FACILITY.label
+    containing = substring_join(
+        typed.where(is_facility), "typed_name", spellings.where(is_facility), "master_name"
+    )
+    pair = (*_TYPED, "master_name")
+    return materialize(similar.select(*pair).union(containing.select(*pair)).distinct())
 
 
-def _best_supported(leaders: DataFrame, parties: DataFrame) -> DataFrame:
-    """Per name and other party, the leading record that was most often paid with that party."""
+def _support(named: DataFrame, listed: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per chosen spelling and other party, the bearer who was most often paid with that party."""
+    chosen = lookup(listed, named.select(*_SPELLING).distinct(), _SPELLING, "left_semi")
     joint = (
         parties.where(~F.col("is_unsettled"))
         .groupBy("entity", "code", "other_code")
         .agg(F.count("*").alias("n_evidence"))
     )
-    coded = leaders.select(*_NAME, "record", F.col("record.proposed_code").alias("code"))
-    wanted = parties.where("is_unsettled").select(*_NAME, "other_code").dropna().distinct()
     return (
-        lookup(wanted, coded, _NAME, "inner", keys_from=parties)
-        .join(joint, ["entity", "code", "other_code"])
-        .groupBy(*_NAME, "other_code")
+        lookup(joint, chosen, ["entity", "code"], "inner", keys_from=parties)
+        .groupBy(*_SPELLING, "other_code")
         .agg(
-            F.count_distinct("code").alias("n_supported"),
+            F.count("*").alias("n_supported"),
             F.max(F.struct("n_evidence", "record")).alias("supported"),
         )
     )

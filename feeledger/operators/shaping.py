@@ -66,7 +66,8 @@ class RowMapping:
 
 def optional_record(present: Column, **fields: str) -> Column:
     """A struct of renamed columns that is itself null where an outer join found nothing."""
-    return F.when(present, F.struct(*(F.col(source).alias(name) for name, source in fields.items())))
+    columns = [F.col(source).alias(name) for name, source in fields.items()]
+    return F.when(present, F.struct(*columns))
 
 
 def nested_list(child: Column, *order: str) -> Column:

@@ -45,7 +45,8 @@ def jaccard_pairs(sets: DataFrame, label: str, tokens: str, threshold: float) ->
     signatures = materialize(_signatures(sets, tokens, threshold))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({n: f"{n}_{suffix}" for n in ("_id", "_size", label, tokens)})
+        names = ("_id", "_size", label, tokens)
+        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
     sizes_allow = F.least("_size_a", "_size_b") >= _least_overlap(
         F.greatest("_size_a", "_size_b"), threshold
@@ -97,9 +98,10 @@ def _signatures(sets: DataFrame, tokens: str, threshold: float) -> DataFrame:
     signed = ranked.withColumn("_width", F.explode(widths)).withColumns(
         {"_place": F.lit(0), "_signature": F.xxhash64(width)}
     )
-    skippable = size - _least_overlap(size, threshold)
+    skippable = size - F.greatest(_least_overlap(size, threshold), width)
     for pick in range(1, _SIGNATURE_WIDTHS[0][1] + 1):
-        places = F.when(pick > width, F.array(place)).otherwise(F.sequence(place + 1, skippable + pick))
+        further = F.sequence(place + 1, skippable + pick)
+        places = F.when(pick <= width, further).otherwise(F.array(place))
         signed = signed.withColumn("_place", F.explode(places)).withColumn(
             "_signature", F.xxhash64("_signature", F.element_at("_ranked", place)["_token"])
         )

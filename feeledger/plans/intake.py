@@ -11,6 +11,8 @@ from feeledger.plans.cleaning import clean, typed_cell
 from feeledger.schemas import CELLS
 from feeledger.sources.xlsx_source import SheetLayout, decode_workbooks, rows_until_gap
 
+_EMPTY = "empty"
+
 
 def payment_sheet(sheet: str = "Payments", start_row: int = 2) -> SheetLayout:
     """The layout of a payment sheet: nine cells, down to the first missing payee name."""
@@ -31,10 +33,11 @@ def payment_lines(decoded: DataFrame, layout: SheetLayout = PAYMENT_SHEET) -> Da
     return clean(rows_until_gap(decoded)).select(row_id.alias("row_id"), "*")
 
 
-def rejected_workbooks(decoded: DataFrame) -> DataFrame:
-    """The workbooks that are unreadable or lack the sheet, with the reason."""
-    rejected = decoded.where(F.isnotnull("fault"))
-    return rejected.select("source_file", F.col("fault").alias("reason"), "detail")
+def rejected_workbooks(decoded: DataFrame, layout: SheetLayout = PAYMENT_SHEET) -> DataFrame:
+    """The workbooks that give no line, with the reason: 'unreadable', 'no_sheet' or 'empty'."""
+    reason = F.coalesce("fault", F.when(F.col("stop_row") == layout.start_row, _EMPTY))
+    workbooks = decoded.where(F.isnull("sheet_row") & reason.isNotNull())
+    return workbooks.select("source_file", reason.alias("reason"), "detail")
 
 
 def intake_audit(decoded: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def intake_audit(decoded: DataFrame) -> DataFrame:
         total(F.when(is_loaded, typed_cell("amount"))).alias("amount_loaded"),
         F.count_if(~is_loaded).alias("rows_ignored"),
     )
-    status = F.coalesce("fault", F.when(F.col("rows_loaded") == 0, "empty").otherwise("loaded"))
+    status = F.coalesce("fault", F.when(F.col("rows_loaded") == 0, _EMPTY).otherwise("loaded"))
     return figures.select(
         "source_file",
         status.alias("status"),

@@ -142,8 +142,8 @@ def _findings(
     else:
         by_code = records.groupBy(code).agg(*figures, record.alias(coded))
 
-    judged = with_verdict(typed, entity, masters.active(entity), literal=rules.literal_names)
-    return lookup(judged, by_code, [code], keys_from=typed).fillna({matches: 0, open_rows: 1})
+    by_name = with_verdict(typed, entity, masters.active(entity), literal=rules.literal_names)
+    return lookup(by_name, by_code, [code], keys_from=typed).fillna({matches: 0, open_rows: 1})
 
 
 def _apply_rules(rows: DataFrame, rules: LinkRules) -> DataFrame:

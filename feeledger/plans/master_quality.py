@@ -9,7 +9,7 @@ from feeledger.errors import DuplicateCodeError
 from feeledger.functions.money import as_amount, subtotal
 from feeledger.functions.text import blank_to_null, grams, without_spaces
 from feeledger.operators.components import with_component
-from feeledger.operators.joins import lookup, with_exists, with_group_figures
+from feeledger.operators.joins import with_exists, with_group_figures
 from feeledger.operators.keys import Expect, first_per_key
 from feeledger.operators.similarity import jaccard_pairs
 from feeledger.plans.masters import PAYEE, Entity, Masters, for_both_entities, is_active
@@ -58,7 +58,7 @@ def code_standing(
     payments: DataFrame, masters: Masters, territory: DataFrame, yearmon: str
 ) -> DataFrame:
     """Whether each code in the payments is listed, active and, for a facility, covered."""
-    covered = territory.where(F.col("yearmon") == yearmon).withColumnRenamed("facility_code", "code")
+    covered = territory.where(F.col("yearmon") == yearmon).selectExpr("facility_code AS code")
 
     def standing(entity: Entity) -> DataFrame:
         listed = (

@@ -40,7 +40,7 @@ def candidates(
 def with_verdict(
     rows: DataFrame, entity: Entity, records: DataFrame, *, literal: bool = False
 ) -> DataFrame:
-    """Judge each row's typed name by the rules of :func:`candidates`.
+    """Decide on each row's typed name by the rules of :func:`candidates`.
 
     Adds ``<entity>_candidates``, the number of candidate records; ``<entity>_verdict``; and
     ``<entity>_named``, the record if the verdict is 'name'. A lone candidate without any code is

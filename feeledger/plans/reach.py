@@ -12,7 +12,7 @@ _SKETCH_BITS = 13
 
 
 def monthly_sketches(payments: DataFrame) -> DataFrame:
-    """Per facility code and month of arrival, the payments and a HyperLogLog sketch of the payees."""
+    """Per facility code and month of arrival, a count and a HyperLogLog sketch of the payees."""
     return (
         payments.dropna(subset=["payee_code", "facility_code"])
         .groupBy("facility_code", utc_month("received_at").alias("yearmon"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.money import subtotal, total
+from feeledger.functions.text import fingerprint
 from feeledger.operators.changes import differences
 from feeledger.operators.joins import lookup, with_group_figures
 from feeledger.operators.ordering import first_by, nulls_last, number_rows
@@ -138,7 +139,7 @@ def report_changes(old_routed: DataFrame, new_routed: DataFrame) -> DataFrame:
 
 def _digest(columns: Sequence[str]) -> Column:
     """Aggregate: a checksum of the rows that is independent of their physical order."""
-    return subtotal(F.xxhash64(*(part for name in columns for part in (F.isnull(name), name))))
+    return subtotal(fingerprint(columns))
 
 
 def _base_name() -> Column:

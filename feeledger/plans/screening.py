@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.text import without_spaces
+from feeledger.functions.text import fingerprint, without_spaces
 from feeledger.operators.joins import lookup
 from feeledger.operators.ordering import lower_median
+from feeledger.operators.sizing import for_reuse
 from feeledger.schemas import CELLS, LINE_ORIGIN
 from feeledger.sources.scratch import materialize
 
@@ -20,12 +21,18 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def repeated_payments(payments: DataFrame) -> DataFrame:
-    """The lines that repeat an earlier line of the same delivery, spaces in the name ignored."""
-    lines = payments.withColumn("payee_name", without_spaces("payee_name"))
-    content = ("source_file", "received_at", *CELLS)
+    """The lines that repeat an earlier line of the same delivery, spaces in the name ignored.
+
+    The cells are shuffled as a 128-bit fingerprint rather than as text.
+    """
+    bare = payments.withColumn("payee_name", without_spaces("payee_name"))
+    halves = [fingerprint(["received_at", *CELLS], seed).alias(f"half_{seed}") for seed in (1, 2)]
+    lines = for_reuse(bare.select(*LINE_ORIGIN, "amount", *halves))
+    content = ("half_1", "half_2", "source_file")
+    first = F.min(F.struct("sheet_row", "row_id"))
     repeats = (
         lines.groupBy(*content)
-        .agg(F.min(F.struct("sheet_row", "row_id")).alias("first"), F.count("*").alias("group_size"))
+        .agg(first.alias("first"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
     return (

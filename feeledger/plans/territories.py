@@ -9,6 +9,7 @@ from feeledger.functions.money import subtotal, total
 from feeledger.functions.months import is_month, utc_month
 from feeledger.operators import snapshots
 from feeledger.operators.joins import lookup
+from feeledger.operators.sizing import for_reuse
 from feeledger.plans.masters import facility_records, only_active
 from feeledger.plans.routing import POSITION, Snapshot, has_position
 from feeledger.sources.scratch import materialize
@@ -141,7 +142,7 @@ def organisation_totals(settled: DataFrame, snapshot: Snapshot) -> DataFrame:
         for depth, level in enumerate(_LEVELS)
     ]
     districts = snapshot.holders().drop("employee_name", "area_name").distinct()
-    covering = (
+    covering = for_reuse(
         lookup(snapshot.positions(), districts, POSITION, "inner")
         .select(F.col("facility_code").alias("fm_code"), F.inline(F.array(*units)))
         .distinct()
@@ -151,13 +152,18 @@ def organisation_totals(settled: DataFrame, snapshot: Snapshot) -> DataFrame:
             F.count("*").alias("n_payments"), subtotal("amount").alias("amount")
         )
     )
+    # With one row for its figures, a facility is counted without a second distinct aggregate.
+    figures = paid.groupBy("fm_code").agg(
+        F.sum("n_payments").alias("n_payments"), subtotal("amount").alias("amount")
+    )
+    rows = figures.unionByName(paid.select("fm_code", "pm_code"), allowMissingColumns=True)
     return (
-        lookup(paid, covering, ["fm_code"], "inner")
+        lookup(rows, covering, ["fm_code"], "inner", keys_from=paid)
         .groupBy("level", *_UNIT)
         .agg(
             F.sum("n_payments").alias("n_payments"),
             total("amount").alias("total_amount"),
             F.count_distinct("pm_code").alias("n_payees"),
-            F.count_distinct("fm_code").alias("n_facilities"),
+            F.count("n_payments").alias("n_facilities"),
         )
     )

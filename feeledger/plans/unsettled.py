@@ -86,7 +86,7 @@ def file_verdicts(settled: DataFrame) -> DataFrame:
 
 
 def quality_gate(settled: DataFrame) -> DataFrame:
-    """The verdict on each file, and under a null ``source_file`` on the whole input, even if empty."""
+    """The verdict on each file, and under a null ``source_file`` on the whole input."""
     per_file = materialize(file_verdicts(settled))
     counts = ("n_payments", "payee_warnings", "facility_warnings")
     overall = per_file.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))

@@ -11,7 +11,8 @@ UNION ALL
 SELECT
     'facility', code, n_payments,
     EXISTS (
-        SELECT 1 FROM facility_master WHERE nullif(code_prefix, '') || nullif(code_suffix, '') = code
+        SELECT 1 FROM facility_master
+        WHERE nullif(code_prefix, '') || nullif(code_suffix, '') = code
     ),
     EXISTS (SELECT 1 FROM active_facilities WHERE facility_code = code),
     EXISTS (SELECT 1 FROM territory WHERE facility_code = code AND yearmon = '201305')

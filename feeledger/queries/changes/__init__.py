@@ -79,7 +79,9 @@ def reissue_changed_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Context(spark, sf_dir)
     publication = data.publication(RUN_TIME + timedelta(days=1))
     before, after = _corrected_run(data)
-    outcomes = refreshing.reissue_workbooks(data.workspace, before, after, data.snapshot, publication)
+    outcomes = refreshing.reissue_workbooks(
+        data.workspace, before, after, data.snapshot, publication
+    )
     return outcomes.select("recipient.*", *outcomes.drop("recipient").columns)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feeledger.jobs.disclosure import SUMMARY, DisclosureJob, OnWarning, RunSettings
 from feeledger.jobs.publishing import Publication
+from feeledger.operators.sizing import for_reuse
 from feeledger.plans import linking
 from feeledger.plans.cleaning import clean
 from feeledger.plans.masters import Masters, facility_records, only_active, payee_records
@@ -74,12 +75,12 @@ class Context:
     @cached_property
     def summary(self) -> DataFrame:
         """The summary of the resolved payments."""
-        return summarise(self.resolved)
+        return for_reuse(summarise(self.resolved))
 
     @cached_property
     def stored_summary(self) -> DataFrame:
         """The summary, stored in the workspace."""
-        return self.workspace.store(SUMMARY, self.summary)
+        return self.workspace.store(SUMMARY, summarise(self.resolved))
 
     @cached_property
     def snapshot(self) -> Snapshot:

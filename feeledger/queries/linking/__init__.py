@@ -96,9 +96,9 @@ def resolve_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resolve_payments_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link every payment under the cautious rules, which neither multiply nor erase anything."""
     data = Context(spark, sf_dir)
-    return linking.resolve(data.payments, data.masters, linking.CAUTIOUS).select(
-        "row_id", "amount", "payee_status", "pm_id", "pm_code", "facility_status", "fm_id", "fm_code"
-    )
+    resolved = linking.resolve(data.payments, data.masters, linking.CAUTIOUS)
+    payee, facility = ("payee_status", "pm_id", "pm_code"), ("facility_status", "fm_id", "fm_code")
+    return resolved.select("row_id", "amount", *payee, *facility)
 
 
 def match_exceptions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 -- uses: enrich_by_code
 WITH compared AS (
     SELECT
-        row_id, 'payee' AS entity, pm_code AS code, payee_name AS input_name, pm_name AS name, amount,
+        row_id, 'payee' AS entity, pm_code AS code, payee_name AS input_name,
+        pm_name AS name, amount,
         translate(pm_name, ' 　', '') = translate(payee_name, ' 　', '') AS agrees
     FROM enrich_by_code
     UNION ALL

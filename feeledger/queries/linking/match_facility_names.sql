@@ -8,8 +8,9 @@ WITH counted AS (
 )
 SELECT
     n.facility_name,
-    CASE WHEN n_candidates > 1 THEN 'ambiguous' WHEN fm_code IS NULL THEN 'not_found' ELSE 'name' END
-        AS status,
+    CASE
+        WHEN n_candidates > 1 THEN 'ambiguous' WHEN fm_code IS NULL THEN 'not_found' ELSE 'name'
+    END AS status,
     n_candidates, n_payments, fm_id, fm_code, fm_name, fm_alt_name, fm_kana
 FROM counted n
 LEFT JOIN match_substring m

@@ -1,6 +1,6 @@
 -- Code matches, then a pass over payee names, then a pass over facility names.
 -- uses: enrich_by_code, match_payee_names, match_facility_names
-WITH payee_judged AS (
+WITH payee_decided AS (
     SELECT
         e.*, v AS verdict,
         CASE count(*) FILTER (e.pm_id IS NULL) OVER (PARTITION BY source_file, row_id)
@@ -19,8 +19,8 @@ WITH payee_judged AS (
         if(payee_status = 'name', NULL, fm_alt_name) AS fm_alt_name,
         if(payee_status = 'name', NULL, fm_kana) AS fm_kana
     )
-    FROM payee_judged
-), facility_judged AS (
+    FROM payee_decided
+), facility_decided AS (
     SELECT
         e.*, v AS verdict,
         CASE count(*) FILTER (e.fm_name IS NULL) OVER (PARTITION BY source_file, row_id)
@@ -36,4 +36,4 @@ SELECT * EXCLUDE (verdict) REPLACE (
     if(facility_status = 'name', verdict.fm_alt_name, fm_alt_name) AS fm_alt_name,
     if(facility_status = 'name', verdict.fm_kana, fm_kana) AS fm_kana
 )
-FROM facility_judged
+FROM facility_decided

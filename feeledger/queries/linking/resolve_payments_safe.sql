@@ -3,7 +3,8 @@
 WITH payee_codes AS (
     SELECT pm_code AS code, count(*) AS n, min(pm_id) AS id FROM active_payees GROUP BY ALL
 ), facility_codes AS (
-    SELECT facility_code AS code, count(*) AS n, min(fm_id) AS id FROM active_facilities GROUP BY ALL
+    SELECT facility_code AS code, count(*) AS n, min(fm_id) AS id
+    FROM active_facilities GROUP BY ALL
 ), facility_names AS (
     SELECT facility_name, count(*) AS n, min(fm_id) AS id, min(fm_code) AS code
     FROM (SELECT DISTINCT facility_name FROM clean_payments)
@@ -12,7 +13,9 @@ WITH payee_codes AS (
 )
 SELECT
     row_id, amount,
-    CASE WHEN pc.n = 1 THEN 'code' WHEN pc.n > 1 THEN 'ambiguous' ELSE pn.status END AS payee_status,
+    CASE
+        WHEN pc.n = 1 THEN 'code' WHEN pc.n > 1 THEN 'ambiguous' ELSE pn.status
+    END AS payee_status,
     CASE payee_status WHEN 'code' THEN pc.id WHEN 'name' THEN pn.pm_id END AS pm_id,
     CASE payee_status WHEN 'code' THEN pc.code WHEN 'name' THEN pn.pm_code END AS pm_code,
     CASE

@@ -7,7 +7,8 @@ WITH counts AS (
         (SELECT count(*) FROM clean_payments) AS rows_loaded,
         (SELECT count(*) FROM resolve_payments) AS rows_resolved,
         (SELECT count(*) FROM settled_payments WHERE payee_status = 'name') AS payees_by_name,
-        (SELECT count(*) FROM settled_payments WHERE facility_status = 'name') AS facilities_by_name,
+        (SELECT count(*) FROM settled_payments WHERE facility_status = 'name')
+            AS facilities_by_name,
         (SELECT count(*) FROM match_exceptions WHERE entity = 'payee') AS payee_warnings,
         (SELECT count(*) FROM match_exceptions WHERE entity = 'facility') AS facility_warnings,
         (SELECT count(*) FROM resolve_payments WHERE fm_code IS NULL) AS rows_without_facility,

@@ -3,7 +3,8 @@
 WITH dated AS (
     SELECT facility_code, amount, (
         SELECT max(yearmon) FROM common_months
-        WHERE yearmon <= strftime(make_timestamp(epoch_us(coalesce(submitted_at, received_at))), '%Y%m')
+        WHERE yearmon
+            <= strftime(make_timestamp(epoch_us(coalesce(submitted_at, received_at))), '%Y%m')
     ) AS yearmon
     FROM clean_payments
 ), staffed AS (

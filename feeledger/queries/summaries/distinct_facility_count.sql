@@ -2,5 +2,6 @@
 -- uses: reportable_payments
 SELECT
     category, payee_name,
-    if(category IS NULL OR payee_name IS NULL, NULL, count(DISTINCT facility_code)) AS facility_count
+    if(category IS NULL OR payee_name IS NULL, NULL, count(DISTINCT facility_code))
+        AS facility_count
 FROM reportable_payments GROUP BY category, payee_name

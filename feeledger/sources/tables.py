@@ -188,7 +188,9 @@ class Workspace:
         """The growing table of that name."""
         return BatchTable(self.spark, self.path(name))
 
-    def upserts(self, name: str, keys: Sequence[str], precedence: Sequence[str] = ()) -> UpsertTable:
+    def upserts(
+        self, name: str, keys: Sequence[str], precedence: Sequence[str] = ()
+    ) -> UpsertTable:
         """The keyed table of that name."""
         return UpsertTable(self.spark, self.path(name), keys, precedence)
 

@@ -110,7 +110,7 @@ class Template:
         styles = {
             column_letters(index): column.get("style")
             for column in root.iterfind("{*}cols/{*}col[@style]")
-            for index in range(int(column.get("min")) - 1, min(int(column.get("max")), SHEET_COLUMNS))
+            for index in range(SHEET_COLUMNS)[int(column.get("min")) - 1 : int(column.get("max"))]
         }
         for cell in root.iterfind("{*}sheetData/{*}row[@r='2']/{*}c[@s][@r]"):
             styles[cell.get("r").rstrip(digits)] = cell.get("s")

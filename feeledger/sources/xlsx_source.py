@@ -137,7 +137,9 @@ def rows_until_gap(decoded: DataFrame) -> DataFrame:
     return sheet_rows(decoded.where(F.col("sheet_row") < F.col("stop_row")))
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
     reader = reader.options(pathGlobFilter=_XLSX_FILES, recursiveFileLookup="true")
     inside = len(files.qualified(spark, folder).rstrip("/")) + 2
     return reader.load(folder, format="binaryFile", schema=_BINARY_FILES).select(

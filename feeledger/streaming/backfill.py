@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class History(NamedTuple):
-    """Past rows of a feed, their non-null time column, and the Parquet folder that it arrives in."""
+    """Past rows of a feed, their non-null time column, and the feed's Parquet folder."""
 
     rows: DataFrame
     time: str

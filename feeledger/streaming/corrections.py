@@ -126,6 +126,8 @@ class CorrectionDelays(StreamJob):
             changes.dropDuplicates(["change_id", "changed_at"])
             .join(payments, (F.col("row_id") == F.col("line_id")) & is_timely)
             .withColumn("delay_seconds", delay)
-            .select("change_id", "row_id", "change_kind", "delay_seconds", "old_amount", "new_amount")
+            .select(
+                "change_id", "row_id", "change_kind", "delay_seconds", "old_amount", "new_amount"
+            )
         )
         return self._start(pairs, self.delays.append)

@@ -33,7 +33,7 @@ class WorkbookImport(StreamJob):
 
     @property
     def rejected(self) -> BatchTable:
-        """The workbooks that could not be read, with the reason."""
+        """The workbooks that gave no line, with the reason."""
         return self.workspace.batches("arrived_rejected_workbooks")
 
     def start(self, workbooks: DataFrame) -> StreamingQuery:
@@ -54,7 +54,7 @@ class WorkbookImport(StreamJob):
 
     def _store(self, workbooks: DataFrame, batch_id: int) -> bool:
         decoded = materialize(intake.decode(workbooks, self.layout))
-        self.rejected.append(intake.rejected_workbooks(decoded), batch_id)
+        self.rejected.append(intake.rejected_workbooks(decoded, self.layout), batch_id)
         return self.lines.append(intake.payment_lines(decoded, self.layout), batch_id)
 
 

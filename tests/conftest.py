@@ -15,6 +15,9 @@ from feeledger.sources.tables import Workspace
 from tests.support import odd_rows, worked_example
 from tests.support.tables import session_settings, write_inputs
 
+# Short jobs gain nothing from the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,7 +25,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },

@@ -33,7 +33,8 @@ class _Dice(Random):
         return self.gappy("".join(self.choices("山田𠮷川ｱ" * 2 + extras, k=self.randint(2, 3))))
 
     def time(self) -> datetime:
-        return _START + timedelta(days=self.choice([0, 3, 30, 31, 170, 200]), hours=self.randint(0, 1))
+        days = self.choice([0, 3, 30, 31, 170, 200])
+        return _START + timedelta(days=days, hours=self.randint(0, 1))
 
     def deleted_on(self):
         return self.choice([0, 0, 0, None, None, 20991231])

@@ -87,7 +87,8 @@ def read_cells(content: bytes, sheet: str) -> dict[int, dict[str, str]]:
         targets[link.getAttribute("Id")] = link.getAttribute("Target")
         if link.getAttribute("Type").endswith("sharedStrings"):
             strings = [text(item, "t") for item in elements(link.getAttribute("Target"), "si")]
-    ids = {s.getAttribute("name"): s.getAttribute("r:id") for s in elements("workbook.xml", "sheet")}
+    listed = elements("workbook.xml", "sheet")
+    ids = {entry.getAttribute("name"): entry.getAttribute("r:id") for entry in listed}
 
     rows = {}
     for cell in elements(targets[ids[sheet]], "c"):

@@ -1,4 +1,7 @@
-"""Fifteen payments that between them meet every rule of a run. All names are made up for the tests."""
+"""Fifteen payments that between them meet every rule of a run.
+
+All names are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -13,8 +13,8 @@ from feeledger.plans.master_quality import duplicate_code_exposure, reject_dupli
 from feeledger.queries import publishing
 from tests.support import worked_example
 from tests.support.brute_force import workbook_lines
+from tests.support.reports import FILE_TOTALS, SHEET_ROWS, assert_holds
 from tests.support.tables import bag, expected, records, run_sql, write_inputs
-from tests.test_publishing import FILE_TOTALS, SHEET_ROWS, assert_holds
 
 
 def example_with(folder, *workbook_names):

@@ -31,7 +31,8 @@ def test_payee_reach(spark, folder):
 
 
 def test_sketches_of_separate_loads_combine(odd):
-    first, second = (reach.monthly_sketches(odd.payments.where(f"row_id % 2 = {n}")) for n in (0, 1))
+    loads = odd.payments.where("row_id < 500"), odd.payments.where("row_id >= 500")
+    first, second = map(reach.monthly_sketches, loads)
     whole = reach.monthly_sketches(odd.payments)
     assert bag(reach.payee_reach(first.union(second))) == bag(reach.payee_reach(whole))
 

@@ -51,4 +51,5 @@ def test_salting_leaves_columns_prunable(odd):
 
 
 def test_existence_flag_never_multiplies(rows, table):
-    assert bag(with_exists(rows, table, ["key"], "found"), "found") == {(True,): 1001, (False,): 1999}
+    flagged = with_exists(rows, table, ["key"], "found")
+    assert bag(flagged, "found") == {(True,): 1001, (False,): 1999}

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they did not learn from. All names are made up for the tests."""
+"""The models, tried on rows that they did not learn from. All names are made up for the tests."""
 
 from collections import Counter, defaultdict
 from math import floor, log2, prod
@@ -82,9 +82,9 @@ def test_category_model_equals_scoring_every_category(spark, odd_dir):
     proposals = records(learning.learn_missing_category(spark, odd_dir))
     assert sorted(row["row_id"] for row in proposals) == sorted(lines)
     for row in proposals:
+        evidence = [seen[clue] for clue in clues(lines[row["row_id"]])]
         scores = {
-            category: prior
-            * prod((seen[clue][category] + 4 * prior) / prior for clue in clues(lines[row["row_id"]]))
+            category: prior * prod((counts[category] + 4 * prior) / prior for counts in evidence)
             for category, prior in priors.items()
         }
         assert scores[row["predicted_category"]] == pytest.approx(max(scores.values()))
@@ -133,8 +133,8 @@ def test_proposals_recover_codes_that_were_hidden(spark, medium_dir, trained):
     proposals = propose_links(
         linking.settle(hidden, data.masters), data.masters, NameModel.load(data.workspace)
     )
-    judged = proposals.where("entity = 'payee' AND status = 'not_found'").join(truth, "row_id")
-    outcomes = bag(judged.selectExpr("proposed_code <=> truth"))
+    tested = proposals.where("entity = 'payee' AND status = 'not_found'").join(truth, "row_id")
+    outcomes = bag(tested.selectExpr("proposed_code <=> truth"))
     assert outcomes.total() > 50 and outcomes[(True,)] / outcomes.total() >= 0.85
 
 

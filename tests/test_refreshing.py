@@ -91,7 +91,8 @@ def test_command_line_reissues_into_a_new_folder(workspace, tmp_path):
         f"--output={tmp_path}/out",
         f"--template={tmp_path}/template.xlsx",
     ]
-    assert cli.main(["run", "--raw-payments", "--on-warning=ignore", "--run-time=20130701", *options]) == 0
+    run = ["run", "--raw-payments", "--on-warning=ignore", "--run-time=20130701"]
+    assert cli.main([*run, *options]) == cli.DONE
     earlier = {path: path.read_bytes() for path in tmp_path.glob("out/*/*.xlsx")}
     assert cli.main(["correct", "--run-time=20130702", *options]) == cli.DONE
     assert len(earlier) == 5 and all(path.read_bytes() == earlier[path] for path in earlier)

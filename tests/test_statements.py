@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from feeledger.queries.catalog import all_queries
@@ -27,14 +30,23 @@ def check(spark, folder, name):
     return len(wanted)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir, small_dir):
+    """The selected checks, run side by side, since on small tables each mostly waits for Spark."""
+    tests = [test for test in request.session.items if "checks" in test.fixturenames]
+    cases = product((odd_dir, small_dir), sorted({test.callspec.params["name"] for test in tests}))
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(check, spark, *case) for case in cases}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, odd_dir, name) > 0
+def test_on_odd_rows(checks, odd_dir, name):
+    assert checks[odd_dir, name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_given_tables(spark, small_dir, name):
-    check(spark, small_dir, name)
+def test_on_given_tables(checks, small_dir, name):
+    checks[small_dir, name].result()
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -44,11 +44,12 @@ def test_imported_workbooks_equal_a_batch_import(spark, medium_dir):
 def test_watched_folder_gives_each_workbook_once(workspace, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    watch = ["watch", f"--input={inbox}", f"--workspace={workspace.folder}"]
     for name in ("a", "b"):
         (inbox / f"{name}.xlsx").write_bytes(payment_workbook([["1", name]]))
         (inbox / f"{name} broken.xlsx").write_bytes(b"no workbook")
         (inbox / f"{name} empty.xlsx").touch()
-        assert cli.main(["watch", f"--input={inbox}", f"--workspace={workspace.folder}"]) == cli.DONE
+        assert cli.main(watch) == cli.DONE
     job = WorkbookImport(workspace)
     assert bag(job.lines.read(), "source_file") == {("a.xlsx",): 1, ("b.xlsx",): 1}
     assert bag(job.rejected.read(), "reason") == {("unreadable",): 4}

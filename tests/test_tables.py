@@ -67,13 +67,12 @@ def test_scope_removes_its_own_scratch_tables_only(spark, tmp_path):
     def first_file(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
 
-    settings = {
-        "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
-    }
-    with session_settings(spark, settings):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            outer = first_file(materialize(spark.range(3)))
-            with scratch_scope(spark):
-                inner = first_file(materialize(spark.range(3)))
-                assert inner.exists() and inner.is_relative_to(tmp_path)
+    with (
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
+        outer = first_file(materialize(spark.range(3)))
+        with scratch_scope(spark):
+            inner = first_file(materialize(spark.range(3)))
+            assert inner.exists() and inner.is_relative_to(tmp_path)
     assert outer.exists() and not inner.exists()

@@ -60,7 +60,8 @@ def test_summary_and_reports(example):
         ]
     )
     assert example.snapshot.yearmon == "201305"
-    assert dict(list(bag(reports.manifest(example.summary, example.snapshot), "file_name", "n_lines"))) == {
+    manifest = reports.manifest(example.summary, example.snapshot)
+    assert {row.file_name: row.n_lines for row in manifest.collect()} == {
         "Area_1-East-K1.xlsx": 4,
         "Area_1-West-K2.xlsx": 1,
         "Area_1-East-K1-Rep_One.xlsx": 2,

@@ -15,14 +15,15 @@ from tests.support.workbooks import grid, read_cells, templates, workbook
 STANDARD = dict(templates())["standard"]
 TEMPLATE = Template.parse(STANDARD, "Sheet1")
 
-TEXTS = ["=1+1", " 007 ", "<a>&amp;]]>", "a\r\nb\tc", "\x00\x1f￿", "_x0041_", "_x0041\x01", "𠮷"]
+TEXTS = ["=1+1", " 007 ", "<a>&amp;]]>", "a\r\nb\tc", "\x00\x1f\uffff", "_x0041_ _x0041\x01", "𠮷"]
 
 
 def test_any_text_and_number_come_back_unchanged(spark, tmp_path):
     rows = [("a b.xlsx", text, 2**63 - 100 + n) for n, text in enumerate([*TEXTS, None])]
     lines = frame(spark, "file_name string, text string, number bigint", rows)
     folder = tmp_path / "out 100%"
-    assert xlsx_sink.write_workbooks(lines, ["text", "number"], ["number"], TEMPLATE, str(folder)) == 1
+    columns = ["text", "number"]
+    assert xlsx_sink.write_workbooks(lines, columns, ["number"], TEMPLATE, str(folder)) == 1
     found = read_sheet((folder / "a b.xlsx").read_bytes(), "Sheet1", 2, exact_numbers=True)
     assert found.pop(1) == ["Payee", None]
     assert found == {n: [text, str(number)] for n, (_, text, number) in enumerate(rows, 2)}
@@ -59,7 +60,11 @@ def test_template_without_any_row():
 
 @pytest.mark.parametrize(
     ("contents", "sheet", "message"),
-    [([], "Sheet1", "missing"), ([STANDARD], "Other", "'Other'"), ([b"text"], "Sheet1", "unusable")],
+    [
+        ([], "Sheet1", "missing"),
+        ([STANDARD], "Other", "'Other'"),
+        ([b"text"], "Sheet1", "unusable"),
+    ],
 )
 def test_unusable_template(spark, contents, sheet, message):
     with pytest.raises(TemplateError, match=message):

@@ -98,6 +98,7 @@ def test_import_from_a_folder_with_another_layout(workspace, tmp_path):
     }
     rejected = workspace.table(importing.REJECTED_WORKBOOKS).read()
     assert set(bag(rejected, "source_file", "reason")) == {
+        ("gap.XLSX", "empty"),
         ("other.xlsx", "no_sheet"),
         ("cut.xlsx", "unreadable"),
         ("unclosed.xlsx", "unreadable"),

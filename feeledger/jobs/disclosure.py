@@ -107,9 +107,15 @@ class DisclosureJob:
         return Publication(spark, self.output_folder, self.settings.run_time, self.template)
 
     def run(self, workbooks: DataFrame | str, masters: Masters) -> RunRecord:
-        """Do the whole job for a table or a folder of workbooks."""
+        """Do the whole job for a table or a folder of workbooks.
+
+        Raises:
+            EmptyImportError: if they hold no payment, and no gate is there to stop the run.
+        """
         with self._recorded() as record:
-            import_workbooks(self.workspace, workbooks, self.settings.layout)
+            n_payments = import_workbooks(self.workspace, workbooks, self.settings.layout)
+            if not n_payments and self.settings.on_warning is OnWarning.IGNORE:
+                raise EmptyImportError("The workbooks hold no payment")
             self._link_and_report(record, self.workspace.table(PAYMENTS).read(), masters)
         return record
 
@@ -168,8 +174,6 @@ class DisclosureJob:
                 record.status = "stopped"
                 record.message = f"No workbook passed; see {self.workspace.path(HELD_BACK)}"
                 return
-        elif self.template is not None and not record.rows_loaded:
-            raise EmptyImportError("There is no payment to publish")
 
         snapshot = routing.Snapshot.latest(self.territory, self.staff, self.settings.month)
         record.yearmon, record.folder = snapshot.yearmon, folder_name(self.settings.run_time)

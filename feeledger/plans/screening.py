@@ -88,8 +88,7 @@ def frequent_unmatched_names(
     typed = payments.where(F.isnotnull("facility_name")).groupBy("facility_code", "facility_name")
     usable = facilities.select("facility_code").distinct()
     names = materialize(
-        lookup(typed.count(), usable.withColumn("is_usable", F.lit(True)), ["facility_code"])
-        .where(F.isnull("is_usable"))
+        lookup(typed.count(), usable, ["facility_code"], "left_anti")
         .groupBy("facility_name")
         .agg(F.sum("count").alias("estimated_lines"))
     )

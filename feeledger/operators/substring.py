@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.text import text_id
 from feeledger.operators.joins import lookup
-from feeledger.operators.sizing import for_reuse
+from feeledger.operators.sizing import for_reuse, spread
 
 _CHUNK_WIDTH = 8
 
@@ -69,7 +69,7 @@ def _postings(texts: DataFrame, text: str, chunks: DataFrame) -> DataFrame:
     starts = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{0,{_CHUNK_WIDTH}}})).?"))
     widths = F.sequence(F.least(F.length("_start"), F.lit(1)), F.length("_start"))
     substrings = (
-        texts.select(text, _TEXT_ID)
+        spread(texts.select(text, _TEXT_ID), _TEXT_ID)
         .distinct()
         .withColumn("_start", F.explode(starts))
         .withColumn("_width", F.explode(widths))

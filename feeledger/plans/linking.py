@@ -1,8 +1,9 @@
 """Link each payment to a payee and a facility: by code first, then by a unique name.
 
-Everything that can be known about a party depends only on the code and name typed for it. So the
-masters are searched once per distinct (code, name), the payments are joined to those findings,
-once per party, and the rules then apply row by row.
+Everything that can be known about a party depends only on the code and name typed for it. Those
+findings are joined to the payments, and the rules then apply row by row. A small master's findings
+are joined directly, and Spark broadcasts them. A large master is searched once per distinct (code,
+name), so that the payments are shuffled only once for it, rather than by code and again by name.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup, with_group_figures
-from feeledger.operators.sizing import for_reuse
+from feeledger.operators.sizing import for_reuse, reads_little
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, Masters
 from feeledger.plans.names import AMBIGUOUS, BY_CODE, BY_NAME, with_verdict
 from feeledger.schemas import PAYMENT_COLUMNS
@@ -110,20 +111,24 @@ def once_per_payment(resolved: DataFrame) -> DataFrame:
 
 def _link(payments: DataFrame, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
     rows = payments
-    for entity in ENTITIES:
-        keys = [entity.own("code"), entity.own("name")]
-        typed = for_reuse(payments.groupBy(*keys).count())
-        findings = _findings(typed.select(*keys), entity, masters, rules, multiply)
-        rows = lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
+    # The facility search reads the rows for their names, so it goes first, while they are a scan.
+    for entity in (FACILITY, PAYEE):
+        if reads_little(masters.active(entity)):
+            rows = _with_findings(rows, entity, masters, rules, multiply)
+        else:
+            keys = [entity.own("code"), entity.own("name")]
+            typed = for_reuse(payments.groupBy(*keys).count())
+            findings = _with_findings(typed.select(*keys), entity, masters, rules, multiply)
+            rows = lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
     return _apply_rules(rows, rules)
 
 
-def _findings(
-    typed: DataFrame, entity: Entity, masters: Masters, rules: LinkRules, multiply: bool
+def _with_findings(
+    rows: DataFrame, entity: Entity, masters: Masters, rules: LinkRules, multiply: bool
 ) -> DataFrame:
-    """What the master holds for each distinct (code, name).
+    """Add what the master holds for each row's code and name.
 
-    To the name's verdict this adds ``<entity>_matches``, the number of records with the code;
+    Besides the name's verdict that is ``<entity>_matches``, the number of records with the code;
     ``<entity>_open``, how many rows they leave open; and ``<entity>_coded``, a record with the
     code. With ``multiply`` there is one row for each such record.
     """
@@ -142,8 +147,8 @@ def _findings(
     else:
         by_code = records.groupBy(code).agg(*figures, record.alias(coded))
 
-    by_name = with_verdict(typed, entity, masters.active(entity), literal=rules.literal_names)
-    return lookup(by_name, by_code, [code], keys_from=typed).fillna({matches: 0, open_rows: 1})
+    by_name = with_verdict(rows, entity, masters.active(entity), literal=rules.literal_names)
+    return lookup(by_name, by_code, [code], keys_from=rows).fillna({matches: 0, open_rows: 1})
 
 
 def _apply_rules(rows: DataFrame, rules: LinkRules) -> DataFrame:

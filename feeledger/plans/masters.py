@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,8 +108,12 @@ class Masters:
 
     def active(self, entity: Entity) -> DataFrame:
         """The records that a name can match."""
-        return only_active(self.records(entity))
+        return self._active[entity]
 
     def coded(self, entity: Entity) -> DataFrame:
         """The records that a code can match."""
         return self.active(entity).where(F.col(entity.own("code")).isNotNull())
+
+    @cached_property
+    def _active(self) -> dict[Entity, DataFrame]:
+        return {entity: only_active(self.records(entity)) for entity in ENTITIES}

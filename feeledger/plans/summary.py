@@ -48,17 +48,16 @@ def reportable(resolved: DataFrame) -> DataFrame:
 def summary_lines(resolved: DataFrame) -> DataFrame:
     """Reduce the payments to one line per category, payee and facility, with its own figures.
 
-    Spark sorts its input to find the greatest of a text. So the payments are first reduced by a
-    hash aggregation that keeps the department as a key.
+    Spark sorts the rows to find the greatest of a text, which is faster if the first key varies a
+    lot. So the category comes last.
     """
+    category, *parties = SUMMARY_KEY
     return (
         reportable(resolved)
-        .groupBy(*SUMMARY_KEY, "department")
-        .agg(F.count("*").alias("n_rows"), subtotal("amount").alias("amount"))
-        .groupBy(*SUMMARY_KEY)
+        .groupBy(*parties, category)
         .agg(
             F.max("department").alias("line_department"),
-            F.sum("n_rows").alias("line_count"),
+            F.count("*").alias("line_count"),
             subtotal("amount").alias("line_amount"),
         )
     )

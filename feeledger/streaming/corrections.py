@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feeledger.functions.months import MICROS_PER_SECOND, micros_between
+from feeledger.functions.months import MICROS_PER_HOUR, MICROS_PER_SECOND
 from feeledger.operators.changes import update_where
+from feeledger.operators.joins import lookup
 from feeledger.operators.keys import latest_per_key
 from feeledger.plans import corrections as feed
 from feeledger.plans.cleaning import typed_cell
@@ -84,18 +85,16 @@ class CorrectedPayments(StreamJob):
 
 @dataclass(frozen=True)
 class CorrectionDelays(StreamJob):
-    """Pairs updates and deletes with the recently received lines that they correct.
+    """Pairs updates and deletes with the lines that they correct ``within_hours`` of arrival.
 
-    Attributes:
-        within_hours: how long after a line's arrival a correction still counts.
-        forget_after: by default both sides stay in the state for good, so no pair is lost however
-            late it comes. An interval such as '90 days' bounds the state, and drops later rows.
+    Either side may come first, and late without limit, so a join in Spark's state store could never
+    forget a line. Instead both sides go to a narrow table, of which each batch reads only the span
+    of time that its own rows can reach. A pair is stored by the batch that completes it.
     """
 
     name = "correction_delays"
 
     within_hours: int = 720
-    forget_after: str | None = None
 
     @property
     def delays(self) -> BatchTable:
@@ -104,30 +103,43 @@ class CorrectionDelays(StreamJob):
 
     def start(self, lines: DataFrame, corrections: DataFrame) -> StreamingQuery:
         """Start on a stream of raw payment lines and one of corrections."""
-        amount = typed_cell("amount")
-        payments = lines.select(
-            F.col("row_id").alias("line_id"), "received_at", amount.alias("old_amount")
-        )
+        amount = typed_cell("amount").alias("amount")
+        payments = lines.select("row_id", F.unix_micros("received_at").alias("micros"), amount)
         changes = feed.line_changes(corrections).select(
-            "change_id",
-            "changed_at",
-            "row_id",
-            F.when(F.col("is_delete"), feed.DELETE).otherwise(feed.UPDATE).alias("change_kind"),
-            F.when(~F.col("is_delete"), amount).alias("new_amount"),
+            "row_id", F.unix_micros("changed_at").alias("micros"), amount, "change_id", "is_delete"
+        )
+        return self._start(payments.unionByName(changes, allowMissingColumns=True), self._store)
+
+    def _store(self, arrivals: DataFrame, batch_id: int) -> bool:
+        seen = self.workspace.batches("lines_and_changes_seen")
+        seen.append(arrivals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        reach = self.within_hours * MICROS_PER_HOUR
+        first, last = seen.read_last().agg(F.min("micros"), F.max("micros")).fillna(0).first()
+        nearby = seen.read().where(F.col("micros").between(first - reach, last + reach))
+
+        is_new, is_change = F.col("batch_id") == batch_id, F.isnotnull("change_id")
+        named = seen.read_last().where(is_change).select("row_id").distinct()
+        old_lines = nearby.where(~is_change & ~is_new).join(named, "row_id", "left_semi")
+        lines = old_lines.unionByName(nearby.where(~is_change & is_new)).select(
+            "row_id", F.struct("micros", "amount", "batch_id").alias("line")
+        )
+        changes = (
+            nearby.where(is_change)
+            .groupBy("change_id", "row_id", "micros", "amount", "is_delete")
+            .agg(F.min("batch_id").alias("batch_id"))
         )
-        if self.forget_after:
-            payments = payments.withWatermark("received_at", self.forget_after)
-            changes = changes.withWatermark("changed_at", self.forget_after)
 
-        deadline = F.col("received_at") + F.expr(f"INTERVAL {self.within_hours:d} HOURS")
-        is_timely = F.col("changed_at").between(F.col("received_at"), deadline)
-        delay = F.floor(micros_between("received_at", "changed_at") / MICROS_PER_SECOND)
+        delay, is_delete = F.col("micros") - F.col("line.micros"), F.col("is_delete")
         pairs = (
-            changes.dropDuplicates(["change_id", "changed_at"])
-            .join(payments, (F.col("row_id") == F.col("line_id")) & is_timely)
-            .withColumn("delay_seconds", delay)
+            lookup(changes, lines, ["row_id"], "inner")
+            .where(delay.between(0, reach) & (F.greatest("batch_id", "line.batch_id") == batch_id))
             .select(
-                "change_id", "row_id", "change_kind", "delay_seconds", "old_amount", "new_amount"
+                "change_id",
+                "row_id",
+                F.when(is_delete, feed.DELETE).otherwise(feed.UPDATE).alias("change_kind"),
+                F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds"),
+                F.col("line.amount").alias("old_amount"),
+                F.when(~is_delete, F.col("amount")).alias("new_amount"),
             )
         )
-        return self._start(pairs, self.delays.append)
+        return self.delays.append(pairs, batch_id)

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer whatever the order of arrival, and across crashes."""
 
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 from feeledger import cli
 from feeledger.plans.corrections import rejected
 from feeledger.queries import streams
-from feeledger.streaming.backfill import History, backfill
 from feeledger.streaming.corrections import CorrectedPayments, CorrectionDelays
 from feeledger.streaming.intake import PaymentLinking, WorkbookImport
 from feeledger.streaming.totals import PayeeTotals
 from tests.support.brute_force import workbook_lines
 from tests.support.tables import assert_same, bag, expected
 from tests.support.workbooks import payment_workbook
+from tests.support.worked_example import RECEIVED
 
 
 def deliver(job, *tables):
@@ -89,9 +90,12 @@ def test_corrections_may_arrive_before_their_lines(odd, odd_dir):
     assert_same(job.delays.read(), expected(odd_dir, "stream_correction_delays"))
 
 
-def test_bounded_state_loses_nothing_that_arrives_in_time(odd, odd_dir):
-    job = CorrectionDelays(odd.workspace, forget_after="1 day")
-    feeds = {"raw_payments": "received_at", "payment_corrections": "changed_at"}
-    histories = [History(odd.table(n), time, odd.workspace.path(n)) for n, time in feeds.items()]
-    backfill(job.start, *histories, periods=2)
-    assert_same(job.delays.read(), expected(odd_dir, "stream_correction_delays"))
+def test_both_ends_of_the_correction_window_count(spark, workspace):
+    job, tick, window = CorrectionDelays(workspace), timedelta(microseconds=1), timedelta(hours=720)
+    delays = [-tick, timedelta(0), window - tick, window, window + tick]
+    changes = [(n, RECEIVED + delay, "delete", 1) for n, delay in enumerate(delays)]
+    line = (1, "fees.xlsx", 2, None, RECEIVED)
+    for lines, feed in (([], changes[:3]), ([line], []), ([], changes[3:])):
+        deliver(job, frame(spark, "raw_payments", lines), frame(spark, "payment_corrections", feed))
+    found = bag(job.delays.read(), "change_id", "delay_seconds")
+    assert found == {(1, 0): 1, (2, 2_591_999): 1, (3, 2_592_000): 1}

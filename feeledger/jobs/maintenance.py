@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feeledger.jobs.journal import Journal
 from feeledger.operators import changes
 from feeledger.operators.changes import CHANGED, DELETED_BY, OUTCOME
 from feeledger.plans import corrections as feed
 from feeledger.schemas import CELLS
-from feeledger.sources.tables import BatchTable, StoredTable, counting
+from feeledger.sources.tables import StoredTable, counting
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ def update_lines(
         table.read(), updates, "row_id", ["changed_at", "change_id"], [*cells, "change_id"]
     )
     updated, counts = counting(updated, changed=F.col(CHANGED))
-    table.replace(updated.drop(CHANGED))
+    table.replace(updated.drop(CHANGED), "update")
     return _reported(table, counts.get)
 
 
@@ -37,7 +39,7 @@ def append_lines(
     new = feed.inserts(corrections).withColumn("is_new", F.lit(True))
     lines = changes.append_rows(table.read(), new, "row_id", ["change_id"], keep_keys=keep_keys)
     lines, counts = counting(lines, added=F.col("is_new"))
-    table.replace(lines.drop("is_new"))
+    table.replace(lines.drop("is_new"), "append")
     return _reported(table, counts.get)
 
 
@@ -47,7 +49,7 @@ def update_where(
     """Assign columns on the stored rows that meet a condition, and flag those as ``changed``."""
     updated = changes.update_where(table.read(), condition, assignments)
     updated, counts = counting(updated, changed=F.col(CHANGED))
-    table.replace(updated)
+    table.replace(updated, "update")
     return _reported(table, counts.get)
 
 
@@ -58,54 +60,42 @@ def delete_rows(
     marked = changes.mark_deletions(table.read(), doomed, key, condition)
     cause = F.col(DELETED_BY)
     marked, counts = counting(marked, by_key=cause == "key", by_condition=cause == "condition")
-    table.replace(changes.without_deleted(marked))
+    table.replace(changes.without_deleted(marked), "delete")
     return _reported(table, counts.get)
 
 
 def save_facilities(table: StoredTable, edits: DataFrame) -> dict[str, int]:
-    """Save edited records into the stored facility master; a rerun saves nothing twice.
+    """Save into the stored facility master those of the edits that it has not had yet.
 
     Each row is left with the ``outcome`` of this save and the ``edit_id`` that was applied to it.
     """
-    label = feed_label(edits, "edit_id")
-    if table.has_applied(label):
-        return _reported(table, dict.fromkeys(["inserted", "updated", "without_target"], 0))
-    master = table.read().drop(OUTCOME).withColumn("edit_id", F.lit(None).cast("bigint"))
-    edits = edits.distinct()
-    saved = changes.save_rows(master, edits, "facility_id", ["edited_at", "edit_id"], ["edit_id"])
-    saved, counts = counting(saved, **_outcomes("inserted", "updated"))
-    table.replace(saved, label)
-
-    aimed = edits.where(F.col("facility_id") != 0).groupBy("facility_id").count()
-    astray = aimed.join(master.select("facility_id").distinct(), "facility_id", "left_anti")
-    without_target = astray.agg(F.sum("count")).first()[0] or 0
-    return _reported(table, {**counts.get, "without_target": without_target})
-
-
-def merge_corrections(
-    table: StoredTable, corrections: DataFrame, rejections: BatchTable
-) -> dict[str, int]:
-    """Apply a feed of inserts, updates and deletes to the stored lines as one change.
-
-    The new version is labelled with the feed's fingerprint, so a rerun applies nothing twice. The
-    rejected corrections are stored first, under the number that the version is going to have.
-    """
+    journal = Journal(table, "edit_id", feed.review_facility_edits)
+    outcomes = _outcomes("inserted", "updated")
+    totals = Counter(dict.fromkeys([*outcomes, "without_target"], 0))
+    for due in journal.unapplied(edits):
+        master = table.read().drop(OUTCOME).withColumn("edit_id", F.lit(None).cast("bigint"))
+        saved = changes.save_rows(master, due, "facility_id", ["edited_at", "edit_id"], ["edit_id"])
+        saved, counts = counting(saved, **outcomes)
+        table.replace(saved, journal.label)
+        totals.update(counts.get, without_target=journal.latest_rejections())
+    return _reported(table, dict(totals))
+
+
+def merge_corrections(table: StoredTable, corrections: DataFrame) -> dict[str, int]:
+    """Apply the inserts, updates and deletes that the stored lines have not had, as one change."""
+    journal = correction_journal(table)
     outcomes = _outcomes("inserted", "updated", "deleted")
-    label = feed_label(corrections, "change_id")
-    if table.has_applied(label):
-        return _reported(table, dict.fromkeys(outcomes, 0))
-    lines = table.read()
-    rejections.append(feed.rejected(corrections, lines), table.next_number())
-    merged, counts = counting(feed.merge(lines, corrections), **outcomes)
-    table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), label)
-    return _reported(table, counts.get)
+    totals = Counter(dict.fromkeys([*outcomes, "rejected"], 0))
+    for due in journal.unapplied(corrections):
+        merged, counts = counting(feed.merge(table.read(), due), **outcomes)
+        table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), journal.label)
+        totals.update(counts.get, rejected=journal.latest_rejections())
+    return _reported(table, dict(totals))
 
 
-def feed_label(changes_feed: DataFrame, change_id: str) -> str:
-    """A fingerprint of the changes in a feed, whatever their order and however often they came."""
-    ids = changes_feed.select(change_id).distinct()
-    count, checksum = ids.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(change_id)))).first()
-    return f"{change_id}-{count}-{checksum or 0}"
+def correction_journal(table: StoredTable) -> Journal:
+    """The corrections that a table of payment lines has been given, rejected ones included."""
+    return Journal(table, "change_id", feed.review)
 
 
 def _outcomes(*names: str) -> dict[str, Column]:

@@ -81,6 +81,12 @@ def with_fresh_keys(rows: DataFrame, table: DataFrame, key: str, order: Sequence
     return numbered.withColumn(key, F.col(key) + greatest)
 
 
+def with_known_key(changes: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Flag the changes whose key the table has. A few keys are sought without shuffling it."""
+    named = table.select(key).join(changes.select(key).distinct(), key, "left_semi")
+    return with_exists(changes, named, [key], name)
+
+
 def mark_deletions(table: DataFrame, doomed: DataFrame, key: str, condition: Column) -> DataFrame:
     """Add ``deleted_by``: 'key' if ``doomed`` has the row's key, else 'condition' if that is true.
 

@@ -1,7 +1,7 @@
 """Group items that are connected through chains of shared links.
 
-The graph is contracted step by step: every node merges into a nearby node of least hash, which
-shrinks even a long chain by a constant factor. So the steps are logarithmic in number and each is
+The graph shrinks step by step: every node merges into a nearby node of least hash, which
+shortens even a long chain by a constant factor. So the steps are logarithmic in number and each is
 smaller than the last (local contraction, after Lacki, Mirrokni and Wlodarczyk, 2018).
 """
 

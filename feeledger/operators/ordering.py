@@ -32,13 +32,15 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 in the given order; without ``keys``, the whole table's.
 
-    Rows are cut into sorted ranges, so a large group spans many tasks. A row's number is its
-    place in its range plus the rows that its group has in earlier ranges.
+    Rows are cut into sorted ranges, so a large group spans many tasks; even equal rows can be
+    cut apart, by the partition that they come from. A row's number is its place in its range plus
+    the rows that its group has in earlier ranges.
     """
     if not keys:
         return number_rows(rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], order, name).drop(_WHOLE)
     ranged = materialize(
-        rows.repartitionByRange(*keys, *order)
+        rows.withColumn(_RANGE, F.spark_partition_id())
+        .repartitionByRange(*keys, *order, _RANGE)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )

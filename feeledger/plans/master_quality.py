@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feeledger.errors import DuplicateCodeError
 from feeledger.functions.money import as_amount, subtotal
+from feeledger.functions.months import utc_day
 from feeledger.functions.text import blank_to_null, grams, without_spaces
 from feeledger.operators.components import with_component
-from feeledger.operators.joins import with_exists, with_group_figures
+from feeledger.operators.joins import lookup, with_exists, with_group_figures
 from feeledger.operators.keys import Expect, first_per_key
 from feeledger.operators.similarity import jaccard_pairs
 from feeledger.plans.masters import PAYEE, Entity, Masters, for_both_entities, is_active
@@ -64,7 +65,7 @@ def code_standing(
         listed = (
             masters.records(entity)
             .groupBy(F.col(entity.own("code")).alias("code"))
-            .agg(F.lit(True).alias("is_listed"), F.bool_or("is_active").alias("is_active"))
+            .agg(F.lit(True).alias("is_listed"), F.bool_or(is_active()).alias("is_active"))
         )
         codes = _code_usage(payments, entity).drop("amount").join(listed, "code", "left")
         codes = codes.fillna(False, ["is_listed", "is_active"])
@@ -75,6 +76,29 @@ def code_standing(
     return for_both_entities(standing)
 
 
+def payments_to_deleted_codes(payments: DataFrame, masters: Masters) -> DataFrame:
+    """Payments whose code stands only on deleted rows, and whether it was valid when submitted.
+
+    Linking ignores a row from the moment that it has a deletion date, even for earlier payments.
+    """
+    day = F.date_format(utc_day(F.coalesce("submitted_at", "received_at")), "yyyyMMdd").cast("int")
+
+    def orphaned(entity: Entity) -> DataFrame:
+        code = F.col(entity.own("code")).alias("code")
+        deleted = (
+            masters.records(entity)
+            .groupBy(code)
+            .agg(F.bool_or(is_active()).alias("is_active"), F.max("deleted_on").alias("deleted_on"))
+            .where(~F.col("is_active"))
+        )
+        lines = payments.select("row_id", code, "amount", day.alias("day"))
+        return lookup(lines, deleted, ["code"], "inner")
+
+    was_valid = (F.col("day") < F.col("deleted_on")).alias("valid_when_submitted")
+    found = for_both_entities(orphaned)
+    return found.select("row_id", "entity", "code", "amount", "deleted_on", was_valid)
+
+
 def payee_rows_by_code(
     payments: DataFrame, payee_master: DataFrame, expect: Expect = Expect.ANY_NUMBER
 ) -> DataFrame:

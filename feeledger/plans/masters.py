@@ -59,10 +59,10 @@ def is_active() -> Column:
 
 
 def payee_records(payee_master: DataFrame) -> DataFrame:
-    """Every payee that has a code, as ``pm_`` columns with ``payee_code`` and ``is_active``."""
+    """Every payee that has a code, as ``pm_`` columns with ``payee_code`` and ``deleted_on``."""
     return payee_master.where(F.col("code") != "").select(
         F.col("code").alias("payee_code"),
-        is_active().alias("is_active"),
+        "deleted_on",
         blank_to_null("payee_id").alias("pm_id"),
         F.col("code").alias("pm_code"),
         blank_to_null("name").alias("pm_name"),
@@ -71,7 +71,7 @@ def payee_records(payee_master: DataFrame) -> DataFrame:
 
 
 def facility_records(facility_master: DataFrame) -> DataFrame:
-    """Every facility, as ``fm_`` columns with ``facility_code`` and ``is_active``.
+    """Every facility, as ``fm_`` columns with ``facility_code`` and ``deleted_on``.
 
     ``facility_code`` needs both halves of the code, while ``fm_code`` holds whatever there is: a
     facility with half a code cannot be found by code, but can by name.
@@ -79,7 +79,7 @@ def facility_records(facility_master: DataFrame) -> DataFrame:
     halves = [blank_to_null("code_prefix"), blank_to_null("code_suffix")]
     return facility_master.select(
         F.concat(*halves).alias("facility_code"),
-        is_active().alias("is_active"),
+        "deleted_on",
         F.col("facility_id").alias("fm_id"),
         blank_to_null(F.concat_ws("", *halves)).alias("fm_code"),
         blank_to_null("name").alias("fm_name"),
@@ -90,7 +90,7 @@ def facility_records(facility_master: DataFrame) -> DataFrame:
 
 def only_active(records: DataFrame) -> DataFrame:
     """The records that may be linked to."""
-    return records.where("is_active").drop("is_active")
+    return records.where(is_active()).drop("deleted_on")
 
 
 @dataclass(frozen=True)

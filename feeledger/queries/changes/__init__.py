@@ -64,8 +64,7 @@ def merge_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored lines after the whole feed of corrections has been applied as one change."""
     data = Context(spark, sf_dir)
     table = _stored_lines(data)
-    rejections = data.workspace.batches("rejected_corrections")
-    maintenance.merge_corrections(table, data.table("payment_corrections"), rejections)
+    maintenance.merge_corrections(table, data.table("payment_corrections"))
     return table.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feeledger.jobs import importing
 from feeledger.operators.joins import with_group_figures
-from feeledger.plans import cleaning, intake
+from feeledger.plans import cleaning, deliveries, intake
 from feeledger.queries.context import Context
 from feeledger.schemas import CELLS, LINE_ORIGIN
 from feeledger.sources.xlsx_source import rows_until_gap, sheet_rows
@@ -72,5 +72,10 @@ def reload_resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def resent_file_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines by which each file's latest delivery differs from its first."""
+    return deliveries.resent_file_differences(Context(spark, sf_dir).payments)
+
+
 def _decoded(spark: SparkSession, sf_dir: str) -> DataFrame:
     return intake.decode(Context(spark, sf_dir).table("payment_workbooks").drop("received_at"))

@@ -14,6 +14,12 @@ def master_duplicate_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return master_quality.duplicate_code_exposure(data.payments, data.masters)
 
 
+def payments_to_deleted_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments whose code has been deleted, and whether it was still valid when they were sent."""
+    data = Context(spark, sf_dir)
+    return master_quality.payments_to_deleted_codes(data.payments, data.masters)
+
+
 def payee_duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clusters of payee records that may be one person."""
     return master_quality.payee_clusters(Context(spark, sf_dir).table("payee_master"))

@@ -86,13 +86,18 @@ class StoredTable(_NumberedFolders):
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Store ``rows`` as the new version, and return their number.
 
-        A ``label`` names the change, so that a rerun can tell that it has been applied.
+        A ``label`` says that they are a change to the last version, and names it so that a rerun
+        can tell that it has been applied. Without one they are a fresh load.
         """
         rows, counts = counting(rows, stored=F.lit(True))
         self._write(rows, self.next_number(), label)
         log.info("Stored %d rows in %s", counts.get["stored"], self.folder)
         return counts.get["stored"]
 
+    def last_load(self) -> int:
+        """The number of the version with which the table was last loaded afresh."""
+        return next((commit.number for commit in self._newest_first() if not commit.label), 0)
+
     def has_applied(self, label: str) -> bool:
         """Whether a version was stored under this label."""
         return any(commit.label == label for commit in self._newest_first())

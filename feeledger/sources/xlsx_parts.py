@@ -18,6 +18,9 @@ SHEET_COLUMNS = 16_384
 
 _BLOCK_BYTES = 16_384
 
+_ROW = re.compile(r"<row\b([^>]*?)(?:/>|>.*?</row\s*>)", re.DOTALL)
+_CELL = re.compile(r"""<c\b[^>]*?\sr=["']([A-Z]+)[^>]*?(?:/>|>.*?</c\s*>)""", re.DOTALL)
+
 # XLSX spells a character that XML cannot hold as _xHHHH_, and shields text that looks so.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[_\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
@@ -88,7 +91,7 @@ class Template:
     """A workbook whose report sheet is cut open below its header row.
 
     Attributes:
-        own_rows: the template's rows below the header, which stay unless a report reaches them.
+        own_rows: the template's rows below the header, by number.
         styles: the style of each column's cells, by column letters.
     """
 
@@ -122,14 +125,17 @@ class Template:
         if not cut:
             raise ValueError(f"Sheet {sheet!r} has no plain grid of cells")
         rows, number = {}, 0
-        for row in re.finditer(r"<row\b([^>]*?)(?:/>|>.*?</row\s*>)", cut[2], re.DOTALL):
+        for row in _ROW.finditer(cut[2]):
             stated = re.search(r"""\sr=["'](\d+)""", row[1])
             number = int(stated[1]) if stated else number + 1
             rows[number] = row[0]
         return cls(content, sheet, sheet_part, cut[1] + rows.pop(1, ""), rows, cut[3], styles)
 
-    def filled(self, blocks: Iterable[tuple[str, int]]) -> bytes:
-        """A copy of the workbook, filled from row 2 on with blocks of (row markup, row count)."""
+    def filled(self, blocks: Iterable[str], width: int) -> bytes:
+        """A copy of the workbook with blocks of ``<row>`` elements, which run from row 2 on.
+
+        The template's own cells stay if they lie below those rows or beyond ``width`` columns.
+        """
         buffer = io.BytesIO()
         with (
             ZipFile(io.BytesIO(self.content)) as source,
@@ -141,14 +147,23 @@ class Template:
             with copy.open(self.sheet_part, "w") as part:
                 part.write(self.head.encode())
                 last_row = 1
-                for markup, n_rows in blocks:
-                    last_row += n_rows
-                    part.write(_TO_ESCAPE.sub(_escape, markup).encode())
+                for block in blocks:
+                    rows = _TO_ESCAPE.sub(_escape, block).split("</row>")
+                    for index in range(len(rows) - 1):
+                        last_row += 1
+                        if last_row in self.own_rows:
+                            rows[index] += _cells_beyond(self.own_rows[last_row], width)
+                    part.write("</row>".join(rows).encode())
                 kept = [row for number, row in self.own_rows.items() if number > last_row]
                 part.write("".join([*kept, self.tail]).encode())
         return buffer.getvalue()
 
 
+def _cells_beyond(row: str, width: int) -> str:
+    taken = set(map(column_letters, range(width)))
+    return "".join(cell[0] for cell in _CELL.finditer(row) if cell[1] not in taken)
+
+
 def _find_parts(book: ZipFile, sheet: str) -> tuple[str, str | None, str]:
     """The parts that hold the named sheet and the shared strings, and their XML namespace."""
     workbook_part = dict(_relationships(book, "").values())["officeDocument"]

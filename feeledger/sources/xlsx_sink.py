@@ -65,17 +65,16 @@ def write_workbooks(
     folder = files.qualified(spark, folder)
     files.make_folder(spark, f"{folder}/{_DRAFTS}")
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int]]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for batch in batches:
             runs = pc.run_end_encode(batch["file_name"])
             rows = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["markup"])
-            columns = (runs.values, pc.binary_join(rows, ""), rows.value_lengths())
-            yield from zip(*(column.to_pylist() for column in columns))
+            yield from zip(runs.values.to_pylist(), pc.binary_join(rows, "").to_pylist())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = TaskFolder(folder)
         for name, parts in groupby(blocks(batches), itemgetter(0)):
-            target.write(name, template.filled(block[1:] for block in parts), _DRAFTS)
+            target.write(name, template.filled(map(itemgetter(1), parts), len(columns)), _DRAFTS)
             yield pa.record_batch({"file_name": [name]})
 
     line_no = F.col("_line_no")

@@ -69,12 +69,11 @@ class CorrectedPayments(StreamJob):
         return self.workspace.batches("arrived_rejected_corrections")
 
     def _store(self, batch: DataFrame, batch_id: int) -> bool:
-        batch = materialize(batch)
-        self._rejections.append(feed.rejected(batch, self.original), batch_id)
-        is_insert = feed.kind() == feed.INSERT
-        contenders = batch.join(self._rejections.read_last(), "change_id", "left_anti").select(
-            F.when(~is_insert, F.col("row_id")).alias("row_id"),
-            F.when(is_insert, F.col("change_id")).alias("insert_id"),
+        reviewed = materialize(feed.review(batch, self.original))
+        self._rejections.append(reviewed.where(F.isnotnull("reason")).drop("target"), batch_id)
+        contenders = reviewed.where(F.isnull("reason")).select(
+            F.col("target").alias("row_id"),
+            F.when(F.isnull("target"), F.col("change_id")).alias("insert_id"),
             (feed.kind() == feed.DELETE).alias("is_delete"),
             "changed_at",
             "change_id",

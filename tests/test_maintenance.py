@@ -71,7 +71,7 @@ def test_deleting_twice_deletes_nothing_more(spark, lines):
     assert lines.read().count() == 10
 
 
-def test_merge_reports_rejects_and_applies_nothing_twice(spark, lines, workspace):
+def test_merge_reports_rejects_and_applies_nothing_twice(spark, lines):
     feed = corrections(
         spark,
         ("delete", 14, None),
@@ -83,14 +83,14 @@ def test_merge_reports_rejects_and_applies_nothing_twice(spark, lines, workspace
         ("hold", 2, None),
         (None, 2, None),
     )
-    rejections = workspace.batches("rejected")
-    counts = maintenance.merge_corrections(lines, feed, rejections)
-    assert counts == {"inserted": 1, "updated": 1, "deleted": 1}
-    assert not any(maintenance.merge_corrections(lines, feed.distinct(), rejections).values())
+    counts = maintenance.merge_corrections(lines, feed)
+    assert counts == {"inserted": 1, "updated": 1, "deleted": 1, "rejected": 4}
+    assert not any(maintenance.merge_corrections(lines, feed.distinct()).values())
 
     changed = lines.read().where("row_id > 13 OR change_id IS NOT NULL")
     assert bag(changed, "row_id", "amount") == {(1, "5"): 1, (15, "6"): 1}
-    assert sorted(bag(rejections.read(), "change_id", "reason").elements()) == [
+    rejected = maintenance.correction_journal(lines).rejected()
+    assert sorted(bag(rejected, "change_id", "reason").elements()) == [
         (5, "unknown_row_id"),
         (6, "missing_row_id"),
         (7, "unknown_kind"),
@@ -98,6 +98,28 @@ def test_merge_reports_rejects_and_applies_nothing_twice(spark, lines, workspace
     ]
 
 
+def test_feed_may_grow_between_a_stop_and_the_rerun(spark, lines, monkeypatch):
+    changes = [("update", 1, "older"), ("insert", None, "a"), ("update", 1, "newer")]
+    feed = corrections(spark, *changes, ("update", 16, "no such line yet"), ("insert", None, "b"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(maintenance, "counting", lambda *_, **__: 1 / 0)
+        maintenance.merge_corrections(lines, feed.where("change_id BETWEEN 2 AND 4"))
+    assert lines.read().where("change_id IS NOT NULL").isEmpty()
+
+    maintenance.merge_corrections(lines, feed)
+    changed = lines.read().where("change_id IS NOT NULL")
+    assert bag(changed, "row_id", "amount") == {(1, "newer"): 1, (15, "a"): 1, (16, "b"): 1}
+
+
+def test_reloaded_table_takes_its_corrections_again(spark, lines):
+    original, feed = lines.read(), corrections(spark, ("insert", None, "a"))
+    for _ in range(2):
+        assert maintenance.merge_corrections(lines, feed)["inserted"] == 1
+        maintenance.update_where(lines, F.lit(False), {})
+        assert maintenance.merge_corrections(lines, feed)["inserted"] == 0
+        lines.replace(original)
+
+
 def test_saving_counts_edits_without_a_target(spark, example):
     table = example.workspace.table("facilities")
     table.replace(example.table("facility_master"))

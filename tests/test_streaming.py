@@ -6,13 +6,13 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from feeledger import cli
-from feeledger.plans.corrections import rejected
+from feeledger.plans.corrections import review
 from feeledger.queries import streams
 from feeledger.streaming.corrections import CorrectedPayments, CorrectionDelays
 from feeledger.streaming.intake import PaymentLinking, WorkbookImport
 from feeledger.streaming.totals import PayeeTotals
 from tests.support.brute_force import workbook_lines
-from tests.support.tables import assert_same, bag, expected
+from tests.support.tables import assert_same, bag, expected, frame
 from tests.support.workbooks import payment_workbook
 from tests.support.worked_example import RECEIVED
 
@@ -80,7 +80,8 @@ def test_late_and_repeated_corrections_change_nothing(odd, odd_dir):
     for corrections in (later, earlier, earlier):
         deliver(job, corrections)
     assert_same(job.read(), expected(odd_dir, "stream_merge_corrections"))
-    assert bag(job.rejected()) == bag(rejected(feed, lines))
+    rejected = review(feed.distinct(), lines).dropna(subset="reason").drop("target")
+    assert bag(job.rejected()) == bag(rejected)
 
 
 def test_corrections_may_arrive_before_their_lines(odd, odd_dir):

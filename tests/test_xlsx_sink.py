@@ -47,14 +47,15 @@ def test_files_span_batches_and_keep_the_template(spark, tmp_path):
     assert "<dimension" not in sheet
 
 
-def test_template_rows_below_the_report_stay():
-    template = Template.parse(workbook({"S": grid([["head"], ["sample"], [], ["foot"]])}), "S")
-    filled = template.filled([('<row r="2"><c r="A2"><v>5</v></c></row>', 1)])
-    assert read_sheet(filled, "S", 1) == {1: ["head"], 2: ["5"], 4: ["foot"]}
+def test_template_cells_below_and_beside_the_report_stay():
+    sheet = grid([["head"], ["sample", "sample", "sign here"], [], ["foot"]])
+    template = Template.parse(workbook({"S": sheet}), "S")
+    cells = read_cells(template.filled(['<row r="2"><c r="A2"><v>5</v></c></row>'], 2), "S")
+    assert cells == {1: {"A": "head"}, 2: {"A": "5", "C": "sign here"}, 4: {"A": "foot"}}
 
 
 def test_template_without_any_row():
-    filled = Template.parse(workbook({"S": "<sheetData/>"}), "S").filled([])
+    filled = Template.parse(workbook({"S": "<sheetData/>"}), "S").filled([], 1)
     assert read_sheet(filled, "S", 1) == {}
 
 

@@ -68,6 +68,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     elif options.raw_payments:
         payments = clean(read_input(spark, options.tables, "raw_payments"))
         record = job.run_from_payments(payments, _masters(spark, options))
+    elif options.watched:
+        payments = WorkbookImport(job.workspace).lines.read()
+        record = job.run_from_payments(payments, _masters(spark, options))
     else:
         record = job.run(options.input, _masters(spark, options))
     print(record.as_text())
@@ -151,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder of submitted XLSX files")
     source.add_argument("--raw-payments", action="store_true", help="start from that input table")
+    source.add_argument("--watched", action="store_true", help="start from what 'watch' imported")
     source.add_argument("--skip-import", action="store_true", help="reuse the resolved table")
     run.add_argument("--on-warning", choices=[way.value for way in OnWarning], default="stop")
     run.add_argument("--unique-codes", action="store_true", help="refuse repeated master codes")

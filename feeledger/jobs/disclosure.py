@@ -144,7 +144,7 @@ class DisclosureJob:
             raise
         finally:
             record.ended_at = datetime.now(UTC)
-            log.info("Run ended: %s", record)
+            log.info("The run has %s", record.status)
             self.workspace.batches(RUNS).append(record.as_table(self.workspace.spark))
 
     def _link_and_report(self, record: RunRecord, payments: DataFrame, masters: Masters) -> None:

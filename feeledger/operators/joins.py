@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators.sizing import reads_little
+from feeledger.operators.sizing import is_scan, reads_little
 from feeledger.sources.scratch import materialize
 
 # A key with more rows than this session setting allows is spread over all shuffle partitions.
@@ -43,7 +43,7 @@ def lookup(
         weight: a column of ``keys_from`` that tells for how many rows each of its own stands.
     """
     if not reads_little(rows):
-        table = materialize(table)
+        table = table if is_scan(table) else materialize(table)
         hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys, weight)
         if hot:
             rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))

@@ -24,6 +24,8 @@ def one_edit_pairs(
     Two such texts agree before and after the edit. Each text is signed with every such (before,
     after) that it has, so texts only meet if they are equal or really one edit apart.
     """
+    left = _near_in_length(left, left_text, right, right_text)
+    right = _near_in_length(right, right_text, left, left_text)
     # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
     pairs = _edit_sites(left, left_text).join(_edit_sites(right, right_text).hint("merge"), "_site")
     return pairs.drop("_site").distinct().where(F.levenshtein(left_text, right_text) == 1)
@@ -70,6 +72,12 @@ def jaccard_pairs(sets: DataFrame, label: str, tokens: str, threshold: float) ->
     ).where(F.col("similarity") >= threshold)
 
 
+def _near_in_length(rows: DataFrame, text: str, others: DataFrame, other_text: str) -> DataFrame:
+    """The rows for which another text has nearly the same length. Long texts are costly to sign."""
+    lengths = others.select(F.length(other_text)).dropna().distinct().collect()
+    return rows.where(F.length(text).isin({n + step for (n,) in lengths for step in (-1, 0, 1)}))
+
+
 def _edit_sites(rows: DataFrame, text: str) -> DataFrame:
     """Each distinct text with a hash of what surrounds each of its gaps and code points."""
     value, cut = F.col(text), F.col("_cut")

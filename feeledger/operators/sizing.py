@@ -19,6 +19,11 @@ def reads_little(rows: DataFrame) -> bool:
     return largest_input(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the plan does nothing but read one table, so that its size is that table's."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def for_reuse(rows: DataFrame) -> DataFrame:
     """Materialize a result that has several readers, unless computing it again costs less."""
     return rows if reads_little(rows) else materialize(rows)

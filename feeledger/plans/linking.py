@@ -1,9 +1,9 @@
 """Link each payment to a payee and a facility: by code first, then by a unique name.
 
-Everything that can be known about a party depends only on the code and name typed for it. Those
-findings are joined to the payments, and the rules then apply row by row. A small master's findings
-are joined directly, and Spark broadcasts them. A large master is searched once per distinct (code,
-name), so that the payments are shuffled only once for it, rather than by code and again by name.
+Each master is condensed into one table by code and one by name. The payments are joined to those,
+and the rules then apply row by row. If neither of a master's two tables is small enough to be
+broadcast, they are first combined for each distinct typed (code, name), so that the payments are
+shuffled at most once per master.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup, with_group_figures
-from feeledger.operators.sizing import for_reuse, reads_little
+from feeledger.operators.sizing import reads_little
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, Masters
-from feeledger.plans.names import AMBIGUOUS, BY_CODE, BY_NAME, with_verdict
+from feeledger.plans.names import AMBIGUOUS, BY_CODE, BY_NAME, candidate_tallies, with_verdict
 from feeledger.schemas import PAYMENT_COLUMNS
+from feeledger.sources.scratch import materialize
 
 RESOLVED_COLUMNS = (
     *PAYMENT_COLUMNS,
@@ -111,26 +112,38 @@ def once_per_payment(resolved: DataFrame) -> DataFrame:
 
 def _link(payments: DataFrame, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
     rows = payments
-    # The facility search reads the rows for their names, so it goes first, while they are a scan.
     for entity in (FACILITY, PAYEE):
-        if reads_little(masters.active(entity)):
-            rows = _with_findings(rows, entity, masters, rules, multiply)
+        records = masters.active(entity)
+        tables = [
+            candidate_tallies(payments, entity, records, literal=rules.literal_names),
+            _code_matches(entity, masters, rules, multiply),
+        ]
+        if not reads_little(payments):
+            tables = [materialize(table) for table in tables]
+        if any(map(reads_little, [payments, *tables])):
+            rows = _with_findings(rows, entity, *tables, keys_from=payments)
         else:
             keys = [entity.own("code"), entity.own("name")]
-            typed = for_reuse(payments.groupBy(*keys).count())
-            findings = _with_findings(typed.select(*keys), entity, masters, rules, multiply)
+            typed = materialize(payments.groupBy(*keys).count())
+            findings = _with_findings(typed.select(*keys), entity, *tables, keys_from=typed)
             rows = lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
     return _apply_rules(rows, rules)
 
 
 def _with_findings(
-    rows: DataFrame, entity: Entity, masters: Masters, rules: LinkRules, multiply: bool
+    rows: DataFrame, entity: Entity, by_name: DataFrame, by_code: DataFrame, keys_from: DataFrame
 ) -> DataFrame:
-    """Add what the master holds for each row's code and name.
+    """A code that matches no record leaves the payment's one row open."""
+    named = with_verdict(rows, entity, by_name, keys_from)
+    coded = lookup(named, by_code, [entity.own("code")], keys_from=keys_from)
+    return coded.fillna({entity.own("matches"): 0, entity.own("open"): 1})
 
-    Besides the name's verdict that is ``<entity>_matches``, the number of records with the code;
-    ``<entity>_open``, how many rows they leave open; and ``<entity>_coded``, a record with the
-    code. With ``multiply`` there is one row for each such record.
+
+def _code_matches(entity: Entity, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
+    """What the master holds for each code.
+
+    That is ``<entity>_matches``, the number of its records; ``<entity>_open``, how many rows they
+    leave open; and ``<entity>_coded``, one of them. With ``multiply`` each has a row of its own.
     """
     code, matches, open_rows, coded = map(entity.own, ("code", "matches", "open", "coded"))
     records = masters.coded(entity).select(code, F.struct(*entity.record).alias(coded))
@@ -143,12 +156,8 @@ def _with_findings(
         record = F.min(coded)
     figures = [count.alias(matches), left_open.alias(open_rows)]
     if multiply:
-        by_code = with_group_figures(records, [code], *figures)
-    else:
-        by_code = records.groupBy(code).agg(*figures, record.alias(coded))
-
-    by_name = with_verdict(rows, entity, masters.active(entity), literal=rules.literal_names)
-    return lookup(by_name, by_code, [code], keys_from=rows).fillna({matches: 0, open_rows: 1})
+        return with_group_figures(records, [code], *figures)
+    return records.groupBy(code).agg(*figures, record.alias(coded))
 
 
 def _apply_rules(rows: DataFrame, rules: LinkRules) -> DataFrame:

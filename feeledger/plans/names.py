@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.text import without_spaces
 from feeledger.operators.joins import lookup
+from feeledger.operators.sizing import for_reuse
 from feeledger.operators.substring import substring_join
 from feeledger.plans.masters import PAYEE, Entity
 
 BY_CODE, BY_NAME, AMBIGUOUS, NOT_FOUND = "code", "name", "ambiguous", "not_found"
 UNSETTLED = (AMBIGUOUS, NOT_FOUND)
 
-_BARE_NAME = "_bare_name"
+_NAME_KEY = "_name_key"
 
 
 def candidates(
@@ -32,50 +33,60 @@ def candidates(
     records = records.select(*entity.record)
     if entity != PAYEE:
         return substring_join(names, name, records, "fm_name", wildcards=not literal)
-    typed = names.select(name).distinct().withColumn(_BARE_NAME, without_spaces(name))
-    listed = records.withColumn(_BARE_NAME, without_spaces("pm_name"))
-    return lookup(listed, typed, [_BARE_NAME], "inner").select(name, *entity.record)
+    typed = names.select(name).distinct().withColumn(_NAME_KEY, without_spaces(name))
+    listed = records.withColumn(_NAME_KEY, without_spaces("pm_name"))
+    return lookup(listed, typed, [_NAME_KEY], "inner").select(name, *entity.record)
 
 
-def with_verdict(
-    rows: DataFrame, entity: Entity, records: DataFrame, *, literal: bool = False
+def candidate_tallies(
+    names: DataFrame, entity: Entity, records: DataFrame, *, literal: bool = False
 ) -> DataFrame:
-    """Decide on each row's typed name by the rules of :func:`candidates`.
+    """For :func:`with_verdict`: how many :func:`candidates` each name has, and the only one.
 
-    Adds ``<entity>_candidates``, the number of candidate records; ``<entity>_verdict``; and
-    ``<entity>_named``, the record if the verdict is 'name'. A lone candidate without any code is
-    of no use and counts as not found. Namesakes are counted before they are joined.
+    Namesakes are counted before anything is joined to them.
     """
-    name = entity.own("name")
     tally = [F.count("*").alias("_count"), F.min(F.struct(*entity.record)).alias("_record")]
     if entity == PAYEE:
-        tallies = records.groupBy(without_spaces("pm_name").alias(_BARE_NAME)).agg(*tally)
-        tallied = lookup(rows.withColumn(_BARE_NAME, without_spaces(name)), tallies, [_BARE_NAME])
+        tallies = records.groupBy(_name_key(entity, "pm_name").alias(_NAME_KEY)).agg(*tally)
     else:
-        listed = records.groupBy("fm_name").agg(*tally)
+        name, listed = entity.own("name"), records.groupBy("fm_name").agg(*tally)
         tallies = (
-            substring_join(rows, name, listed, "fm_name", wildcards=not literal)
-            .groupBy(name)
+            substring_join(names, name, listed, "fm_name", wildcards=not literal)
+            .groupBy(_name_key(entity, name).alias(_NAME_KEY))
             .agg(F.sum("_count").alias("_count"), F.min("_record").alias("_record"))
         )
-        tallied = lookup(rows, tallies, [name], nulls_alike=True)
+    record = F.col("_record")
+    is_usable = (F.col("_count") == 1) & record[entity.master("code")].isNotNull()
+    return tallies.withColumn("_record", F.when(is_usable, record))
+
+
+def with_verdict(
+    rows: DataFrame, entity: Entity, tallies: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Decide on each row's typed name.
 
-    count, record = F.coalesce("_count", F.lit(0)), F.col("_record")
-    accepted = (count == 1) & record[entity.master("code")].isNotNull()
-    verdict = F.when(accepted, BY_NAME).when(count > 1, AMBIGUOUS).otherwise(NOT_FOUND)
+    Adds ``<entity>_candidates``, the number of candidate records; ``<entity>_verdict``; and
+    ``<entity>_named``, the record if the verdict is 'name'. A lone candidate without any code is
+    of no use and counts as not found.
+    """
+    key = _name_key(entity, entity.own("name"))
+    keys_from = keys_from and keys_from.select(key.alias(_NAME_KEY))
+    count, record = F.zeroifnull("_count"), F.col("_record")
+    verdict = F.when(record.isNotNull(), BY_NAME).when(count > 1, AMBIGUOUS).otherwise(NOT_FOUND)
+    tallied = lookup(rows.withColumn(_NAME_KEY, key), tallies, [_NAME_KEY], keys_from=keys_from)
     return tallied.select(
         *rows.columns,
         count.alias(entity.own("candidates")),
         verdict.alias(entity.own("verdict")),
-        F.when(accepted, record).alias(entity.own("named")),
+        record.alias(entity.own("named")),
     )
 
 
 def name_verdicts(payments: DataFrame, entity: Entity, records: DataFrame) -> DataFrame:
     """One row per distinct typed name: its status, candidates, payments and accepted record."""
     name = entity.own("name")
-    names = payments.groupBy(name).agg(F.count("*").alias("n_payments"))
-    return with_verdict(names, entity, records).select(
+    names = for_reuse(payments.groupBy(name).agg(F.count("*").alias("n_payments")))
+    return with_verdict(names, entity, candidate_tallies(names, entity, records)).select(
         name,
         F.col(entity.own("verdict")).alias("status"),
         F.col(entity.own("candidates")).alias("n_candidates"),
@@ -87,3 +98,8 @@ def name_verdicts(payments: DataFrame, entity: Entity, records: DataFrame) -> Da
 def is_unsettled(entity: Entity) -> Column:
     """Whether a linked payment's party is ambiguous or was not found."""
     return F.col(entity.own("status")).isin(*UNSETTLED)
+
+
+def _name_key(entity: Entity, name: str) -> Column:
+    """A missing facility name has candidates, so it needs a key; a missing payee name has none."""
+    return without_spaces(name) if entity == PAYEE else F.coalesce(name, F.lit(""))

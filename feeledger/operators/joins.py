@@ -43,7 +43,7 @@ def lookup(
         weight: a column of ``keys_from`` that tells for how many rows each of its own stands.
     """
     if not reads_little(rows):
-        table = table if is_scan(table) else materialize(table)
+        table = _written(table)
         hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys, weight)
         if hot:
             rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))
@@ -51,6 +51,18 @@ def lookup(
     return _join(rows, table, keys, how, nulls_alike)
 
 
+def measured_for(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The table in a form whose size tells what it costs to look up the rows of ``keys`` in it.
+
+    A large table is cut down to a few keys while it is scanned, and so is never shuffled for them.
+    """
+    if not reads_little(keys):
+        return _written(table)
+    if reads_little(table):
+        return table
+    return materialize(_join(table, keys, keys.columns, "left_semi", nulls_alike=False))
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Repeat aggregates of each group on all its rows, null keys alike.
 
@@ -66,6 +78,10 @@ def with_exists(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: st
     return lookup(rows, present, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def _written(table: DataFrame) -> DataFrame:
+    return table if is_scan(table) else materialize(table)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> list[int]:
     """The 64-bit hashes of the keys that have too many rows for one task."""
     most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))

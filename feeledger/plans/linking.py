@@ -8,16 +8,24 @@ shuffled at most once per master.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.joins import lookup, measured_for, with_group_figures
 from feeledger.operators.sizing import reads_little
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, Masters
-from feeledger.plans.names import AMBIGUOUS, BY_CODE, BY_NAME, candidate_tallies, with_verdict
+from feeledger.plans.names import (
+    AMBIGUOUS,
+    BY_CODE,
+    BY_NAME,
+    candidate_tallies,
+    listed_names,
+    name_key,
+    with_verdict,
+)
 from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import materialize
 
@@ -89,8 +97,7 @@ def resolve(
     name's verdict with exactly one. A name that is accepted applies to all the payment's rows.
     Accepting a payee by name erases the facility (id 0), which must then be found by name too.
     """
-    linked = _link(payments, masters, rules, multiply=not rules.never_multiply)
-    return linked.select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS, *keep)
+    return Linker.of(masters, rules).resolve(payments, keep)
 
 
 def settle(payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD) -> DataFrame:
@@ -99,7 +106,7 @@ def settle(payments: DataFrame, masters: Masters, rules: LinkRules = STANDARD) -
     Cheaper where only statuses and codes matter, since no copy is ever made. Besides the settled
     columns, ``facility_matches`` counts the facilities that the payment's code matches.
     """
-    linked = _link(payments, masters, rules, multiply=False)
+    linked = Linker.of(masters, rules, copies=False).resolve(payments, keep=["facility_matches"])
     return linked.select(*SETTLED_COLUMNS, "facility_matches")
 
 
@@ -110,24 +117,52 @@ def once_per_payment(resolved: DataFrame) -> DataFrame:
     return settled.where(~multiplied).unionByName(settled.where(multiplied).distinct())
 
 
-def _link(payments: DataFrame, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
-    rows = payments
-    for entity in (FACILITY, PAYEE):
-        records = masters.active(entity)
-        tables = [
-            candidate_tallies(payments, entity, records, literal=rules.literal_names),
-            _code_matches(entity, masters, rules, multiply),
-        ]
-        if not reads_little(payments):
-            tables = [materialize(table) for table in tables]
-        if any(map(reads_little, [payments, *tables])):
-            rows = _with_findings(rows, entity, *tables, keys_from=payments)
-        else:
-            keys = [entity.own("code"), entity.own("name")]
-            typed = materialize(payments.groupBy(*keys).count())
-            findings = _with_findings(typed.select(*keys), entity, *tables, keys_from=typed)
-            rows = lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
-    return _apply_rules(rows, rules)
+@dataclass(frozen=True)
+class Linker:
+    """The masters, condensed for linking under certain rules."""
+
+    rules: LinkRules
+    by_name: Mapping[Entity, DataFrame]
+    by_code: Mapping[Entity, DataFrame]
+
+    @classmethod
+    def of(cls, masters: Masters, rules: LinkRules = STANDARD, *, copies: bool = True) -> Linker:
+        """Without ``copies`` a payment keeps its single row, even where the rules multiply it."""
+        multiply = copies and not rules.never_multiply
+        return cls(
+            rules,
+            {entity: listed_names(entity, masters.active(entity)) for entity in ENTITIES},
+            {entity: _code_matches(entity, masters, rules, multiply) for entity in ENTITIES},
+        )
+
+    def prepared(self) -> Linker:
+        """Condense the masters once, now, for the sake of many batches of payments."""
+        by_name, by_code = (
+            {entity: materialize(table) for entity, table in tables.items()}
+            for tables in (self.by_name, self.by_code)
+        )
+        return Linker(self.rules, by_name, by_code)
+
+    def resolve(self, payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """See :func:`resolve`."""
+        rows = payments
+        for entity in (FACILITY, PAYEE):
+            rows = self._attach(rows, entity, payments)
+        return _apply_rules(rows, self.rules).select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS, *keep)
+
+    def _attach(self, rows: DataFrame, entity: Entity, payments: DataFrame) -> DataFrame:
+        code, name, literal = entity.own("code"), entity.own("name"), self.rules.literal_names
+        tallies = candidate_tallies(payments, entity, self.by_name[entity], literal=literal)
+        tables = (
+            measured_for(tallies, payments.select(name_key(entity, name))),
+            measured_for(self.by_code[entity], payments.select(code)),
+        )
+        if any(map(reads_little, tables)):
+            return _with_findings(rows, entity, *tables, keys_from=payments)
+        keys = [code, name]
+        typed = materialize(payments.groupBy(keys).count())
+        findings = _with_findings(typed.select(keys), entity, *tables, keys_from=typed)
+        return lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
 
 
 def _with_findings(

@@ -38,26 +38,26 @@ def candidates(
     return lookup(listed, typed, [_NAME_KEY], "inner").select(name, *entity.record)
 
 
-def candidate_tallies(
-    names: DataFrame, entity: Entity, records: DataFrame, *, literal: bool = False
-) -> DataFrame:
-    """For :func:`with_verdict`: how many :func:`candidates` each name has, and the only one.
+def listed_names(entity: Entity, records: DataFrame) -> DataFrame:
+    """Each distinct name in a master, with its number of records and the record if it is alone.
 
-    Namesakes are counted before anything is joined to them.
+    Namesakes are thus counted before anything is joined to them.
     """
-    tally = [F.count("*").alias("_count"), F.min(F.struct(*entity.record)).alias("_record")]
+    name = entity.master("name")
+    record = F.when(F.isnotnull(entity.master("code")), F.struct(*entity.record))
+    named = records.where(F.isnotnull(name)).withColumns({"_count": F.lit(1), "_record": record})
+    return _tally(named, name_key(entity, name))
+
+
+def candidate_tallies(
+    names: DataFrame, entity: Entity, listed: DataFrame, *, literal: bool = False
+) -> DataFrame:
+    """From :func:`listed_names`, how many :func:`candidates` typed names have, and the only one."""
     if entity == PAYEE:
-        tallies = records.groupBy(_name_key(entity, "pm_name").alias(_NAME_KEY)).agg(*tally)
-    else:
-        name, listed = entity.own("name"), records.groupBy("fm_name").agg(*tally)
-        tallies = (
-            substring_join(names, name, listed, "fm_name", wildcards=not literal)
-            .groupBy(_name_key(entity, name).alias(_NAME_KEY))
-            .agg(F.sum("_count").alias("_count"), F.min("_record").alias("_record"))
-        )
-    record = F.col("_record")
-    is_usable = (F.col("_count") == 1) & record[entity.master("code")].isNotNull()
-    return tallies.withColumn("_record", F.when(is_usable, record))
+        return listed
+    name, texts = entity.own("name"), listed.withColumnRenamed(_NAME_KEY, "_listed")
+    pairs = substring_join(names, name, texts, "_listed", wildcards=not literal)
+    return _tally(pairs, name_key(entity, name))
 
 
 def with_verdict(
@@ -69,11 +69,11 @@ def with_verdict(
     ``<entity>_named``, the record if the verdict is 'name'. A lone candidate without any code is
     of no use and counts as not found.
     """
-    key = _name_key(entity, entity.own("name"))
-    keys_from = keys_from and keys_from.select(key.alias(_NAME_KEY))
+    key = name_key(entity, entity.own("name"))
+    keys_from = keys_from and keys_from.select(key)
     count, record = F.zeroifnull("_count"), F.col("_record")
     verdict = F.when(record.isNotNull(), BY_NAME).when(count > 1, AMBIGUOUS).otherwise(NOT_FOUND)
-    tallied = lookup(rows.withColumn(_NAME_KEY, key), tallies, [_NAME_KEY], keys_from=keys_from)
+    tallied = lookup(rows.select("*", key), tallies, [_NAME_KEY], keys_from=keys_from)
     return tallied.select(
         *rows.columns,
         count.alias(entity.own("candidates")),
@@ -86,7 +86,8 @@ def name_verdicts(payments: DataFrame, entity: Entity, records: DataFrame) -> Da
     """One row per distinct typed name: its status, candidates, payments and accepted record."""
     name = entity.own("name")
     names = for_reuse(payments.groupBy(name).agg(F.count("*").alias("n_payments")))
-    return with_verdict(names, entity, candidate_tallies(names, entity, records)).select(
+    tallies = candidate_tallies(names, entity, listed_names(entity, records))
+    return with_verdict(names, entity, tallies).select(
         name,
         F.col(entity.own("verdict")).alias("status"),
         F.col(entity.own("candidates")).alias("n_candidates"),
@@ -100,6 +101,13 @@ def is_unsettled(entity: Entity) -> Column:
     return F.col(entity.own("status")).isin(*UNSETTLED)
 
 
-def _name_key(entity: Entity, name: str) -> Column:
-    """A missing facility name has candidates, so it needs a key; a missing payee name has none."""
-    return without_spaces(name) if entity == PAYEE else F.coalesce(name, F.lit(""))
+def name_key(entity: Entity, name: str) -> Column:
+    """The key under which a name is tallied. A missing facility name has one, since it matches."""
+    key = without_spaces(name) if entity == PAYEE else F.coalesce(name, F.lit(""))
+    return key.alias(_NAME_KEY)
+
+
+def _tally(rows: DataFrame, key: Column) -> DataFrame:
+    count = F.sum("_count")
+    alone = F.when(count == 1, F.min("_record"))
+    return rows.groupBy(key).agg(count.alias("_count"), alone.alias("_record"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +64,7 @@ class PaymentLinking(StreamJob):
     """Links arriving raw lines to the masters, and queues the unsettled ones for the clerks.
 
     A line's link depends on no other line, so the job keeps no state and no line is too late.
+    The masters are read once, at the first start.
     """
 
     name = "payment_linking"
@@ -82,10 +84,14 @@ class PaymentLinking(StreamJob):
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start on a stream of raw payment lines."""
-        return self._start(clean(lines).select(*PAYMENT_COLUMNS), self._store)
+        payments = clean(lines).select(*PAYMENT_COLUMNS)
+        return self._start(payments, partial(self._store, self._linker))
 
-    def _store(self, payments: DataFrame, batch_id: int) -> bool:
-        resolved = linking.resolve(materialize(payments), self.masters, self.rules)
-        self.resolved.append(resolved, batch_id)
+    @cached_property
+    def _linker(self) -> linking.Linker:
+        return linking.Linker.of(self.masters, self.rules).prepared()
+
+    def _store(self, linker: linking.Linker, payments: DataFrame, batch_id: int) -> bool:
+        self.resolved.append(linker.resolve(materialize(payments)), batch_id)
         settled = linking.once_per_payment(self.resolved.read_last())
         return self.warnings.append(match_warnings(settled), batch_id)

@@ -14,40 +14,46 @@ from feeledger.learning.name_model import MATCH_SCORE, NameModel
 from feeledger.operators.joins import lookup
 from feeledger.operators.similarity import one_edit_pairs
 from feeledger.operators.substring import substring_join
-from feeledger.plans.masters import ENTITIES, FACILITY, Entity, Masters, for_both_entities
-from feeledger.plans.names import is_unsettled
+from feeledger.plans.masters import (
+    ENTITIES,
+    FACILITY,
+    Entity,
+    Masters,
+    for_both_entities,
+    is_active,
+)
+from feeledger.plans.names import BY_CODE, BY_NAME, is_unsettled
 from feeledger.schemas import LINE_ORIGIN
 from feeledger.sources.scratch import materialize
 
 _TYPED = ("entity", "typed_name")
 _SPELLING = ("entity", "master_name")
+_SHOWN = ("id", "code", "name")
 
 
 def propose_links(settled: DataFrame, masters: Masters, model: NameModel) -> DataFrame:
-    """One row per payment and unsettled party, with the likeliest record, if any resembles it.
+    """One row per payment and unsettled party, with the likeliest record if there is any clue.
 
-    The model picks the best of the ``n_candidates`` spellings that resemble the typed name. Among
-    namesakes, the one most often paid together with the payment's other party wins; ``n_evidence``
-    counts those payments. ``is_clear`` tells a clerk that the score is good and no rival remains.
+    The model picks the best of the spellings that resemble the typed name. Among namesakes, the one
+    most often paid together with the payment's other party wins. The record with the typed code is
+    preferred if the model accepts its name, and is the last resort if nothing resembles the name.
+
+    Deleted records are proposed too, since they explain why the rules failed; such a record is
+    not ``is_linkable``. ``is_clear`` marks a linkable record with a good score and no rival.
     """
     parties = materialize(_parties(settled))
     unsettled = parties.where("is_unsettled").withColumn("typed_name", folded("input_name"))
-    listed = materialize(for_both_entities(lambda entity: _spellings(entity, masters)))
-
-    named = materialize(lookup(unsettled, _best_spellings(unsettled, listed, model), _TYPED))
-    proposed = lookup(named, _support(named, listed, parties), [*_SPELLING, "other_code"])
-    is_only_supported = (F.col("n_best") == 1) & (F.col("n_supported") == 1)
-    is_clear = (F.col("score") >= MATCH_SCORE) & (F.col("is_unrivalled") | is_only_supported)
-    return proposed.withColumn("record", F.coalesce("supported.record", "first_record")).select(
-        *LINE_ORIGIN,
-        "entity",
-        "status",
-        "input_name",
-        "record.*",
-        "score",
-        F.zeroifnull("n_candidates").alias("n_candidates"),
-        F.zeroifnull("supported.n_evidence").alias("n_evidence"),
-        F.coalesce(is_clear, F.lit(False)).alias("is_clear"),
+    records = for_both_entities(lambda entity: _records(entity, masters))
+    proposals = _with_proposal_by_code(
+        _with_proposal_by_name(unsettled, records, parties, model), records, model, unsettled
+    )
+    by_name, by_code = F.col("by_name"), F.col("by_code")
+    code_wins = by_code.is_clear | ((by_code.score >= MATCH_SCORE) & ~by_name.is_clear)
+    best = F.coalesce(F.when(code_wins, by_code), by_name, by_code)
+    return (
+        proposals.withColumn("best", best)
+        .select(*LINE_ORIGIN, "entity", "status", "input_name", "best.*")
+        .fillna({"is_clear": False})
     )
 
 
@@ -59,7 +65,7 @@ def _parties(settled: DataFrame) -> DataFrame:
             F.col(entity.own("status")).alias("status"),
             is_unsettled(entity).alias("is_unsettled"),
             F.when(is_unsettled(entity), F.col(entity.own("name"))).alias("input_name"),
-            F.col(entity.master("code")).alias("code"),
+            F.coalesce(entity.master("code"), entity.own("code")).alias("code"),
             F.col(other.master("code")).alias("other_code"),
         )
         for entity, other in (ENTITIES, ENTITIES[::-1])
@@ -67,28 +73,68 @@ def _parties(settled: DataFrame) -> DataFrame:
     return settled.select(*LINE_ORIGIN, F.inline(F.array(*sides)))
 
 
-def _spellings(entity: Entity, masters: Masters) -> DataFrame:
-    """The name, short name and reading of each code, with a ``record`` that has them."""
+def _records(entity: Entity, masters: Masters) -> DataFrame:
+    """Every master row as a ``record``, which sorts higher if linkable, with its ``spellings``."""
+    code = F.col(entity.master("code"))
     shown = [
-        F.col(entity.master(field)).cast("string").alias(f"proposed_{field}")
-        for field in ("id", "code", "name")
+        F.col(entity.master(field)).cast("string").alias(f"proposed_{field}") for field in _SHOWN
     ]
     names = [entity.master(field) for field in entity.fields if field not in ("id", "code")]
-    return (
-        masters.active(entity)
-        .withColumn("master_name", F.explode(F.array(*map(folded, names))))
-        .where(F.isnotnull(entity.master("code")) & (F.col("master_name") != ""))
-        .groupBy("master_name", F.col(entity.master("code")).alias("code"))
-        .agg(F.min(F.struct(*shown)).alias("record"))
+    return masters.records(entity).select(
+        code.alias("code"),
+        F.struct((is_active() & code.isNotNull()).alias("is_linkable"), *shown).alias("record"),
+        F.array(*map(folded, names)).alias("spellings"),
     )
 
 
+def _proposal(found_by: str, record: Column, is_unrivalled: Column) -> Column:
+    is_clear = record.is_linkable & (F.col("score") >= MATCH_SCORE) & is_unrivalled
+    fields = [*(f"proposed_{field}" for field in _SHOWN), "is_linkable"]
+    proposal = F.struct(
+        *(record[field].alias(field) for field in fields),
+        F.lit(found_by).alias("found_by"),
+        "score",
+        F.coalesce(is_clear, F.lit(False)).alias("is_clear"),
+    )
+    return F.when(record.isNotNull(), proposal).alias(f"by_{found_by}")
+
+
+def _with_proposal_by_code(
+    rows: DataFrame, records: DataFrame, model: NameModel, keys_from: DataFrame
+) -> DataFrame:
+    case = ("entity", "code", "typed_name")
+    holders = records.groupBy("entity", "code", F.col("record.proposed_name").alias("master_name"))
+    cases = keys_from.select(*case).distinct()
+    pairs = lookup(cases, holders.agg(F.max("record").alias("record")), case[:2], "inner")
+    proposal = _proposal(BY_CODE, F.col("record"), F.lit(True))
+    best = F.max_by(proposal, F.struct("score", "record")).alias("by_code")
+    proposals = model.score(pairs).groupBy(*case).agg(best)
+    return lookup(rows, proposals, case, nulls_alike=True, keys_from=keys_from)
+
+
+def _with_proposal_by_name(
+    rows: DataFrame, records: DataFrame, parties: DataFrame, model: NameModel
+) -> DataFrame:
+    listed = materialize(
+        records.withColumn("master_name", F.explode("spellings"))
+        .where(F.col("master_name") != "")
+        .groupBy(*_SPELLING, F.when(F.col("record.is_linkable"), F.col("code")).alias("code"))
+        .agg(F.max("record").alias("record"))
+    )
+    named = materialize(lookup(rows, _best_spellings(rows, listed, model), _TYPED))
+    supported = lookup(named, _support(named, listed, parties), [*_SPELLING, "other_code"])
+    is_only_supported = (F.col("n_best") == 1) & (F.col("n_supported") == 1)
+    record = F.coalesce("supported.record", "bearer")
+    proposal = _proposal(BY_NAME, record, F.col("is_unrivalled") | is_only_supported)
+    return supported.select(*rows.columns, proposal)
+
+
 def _best_spellings(unsettled: DataFrame, listed: DataFrame, model: NameModel) -> DataFrame:
     """Per typed name: its best ``score``, a spelling with it, and whether one code has them all."""
     typed = materialize(_with_stems(unsettled, "typed_name"))
     pairs = _resembling(typed, materialize(_with_stems(listed, "master_name")))
     bearers = listed.groupBy(*_SPELLING).agg(
-        F.min("record").alias("first_record"),
+        F.max("record").alias("bearer"),
         F.min("code").alias("low"),
         F.max("code").alias("high"),
     )
@@ -98,12 +144,12 @@ def _best_spellings(unsettled: DataFrame, listed: DataFrame, model: NameModel) -
         .agg(
             F.count("*").alias("n_best"),
             (F.min("low") == F.max("high")).alias("is_unrivalled"),
-            F.min(F.struct("master_name", "first_record")).alias("first"),
+            F.max(F.struct("bearer", "master_name")).alias("chosen"),
         )
         .groupBy(*_TYPED)
         .agg(
             F.sum("n_best").alias("n_candidates"),
-            F.max(F.struct("score", "n_best", "is_unrivalled", "first.*")).alias("best"),
+            F.max(F.struct("score", "n_best", "is_unrivalled", "chosen.*")).alias("best"),
         )
         .select(*_TYPED, "n_candidates", "best.*")
     )

@@ -104,10 +104,13 @@ def test_proposals_for_typical_slips(spark, example, trained):
         (None, "花子 佐藤", "01001", "x"),
         (None, "山田太郎 先生", "01001", "x"),
         (None, "サトウ", "01001", "x"),
-        (None, "鈴木一郎", "01002", "x"),
+        (None, "鈴木一郎", "01001", "x"),
         (None, "鈴木一郎", "02001", "x"),
         ("1", "x", None, "大坂中央クリニック"),
         ("1", "x", None, "どこにもない"),
+        (None, "山田太郎", "01002", "中央病院"),
+        (None, "田中次郎", "01001", "x"),
+        ("1", "x", "02002", None),
     ]
     settled = linking.settle(example.payments.union(payments(spark, lines)), example.masters)
     model = NameModel.load(trained[0].workspace)
@@ -117,10 +120,13 @@ def test_proposals_for_typical_slips(spark, example, trained):
         (101, "000002", True),
         (102, "000001", True),
         (103, "000002", True),
-        (104, "000004", True),
-        (105, "000003", False),
+        (104, "000003", True),
+        (105, "000004", False),
         (106, "01002", True),
         (107, None, False),
+        (108, "01002", True),
+        (109, "000005", False),
+        (110, "02002", False),
     ]
 
 

@@ -87,7 +87,8 @@ def merge_corrections(table: StoredTable, corrections: DataFrame) -> dict[str, i
     outcomes = _outcomes("inserted", "updated", "deleted")
     totals = Counter(dict.fromkeys([*outcomes, "rejected"], 0))
     for due in journal.unapplied(corrections):
-        merged, counts = counting(feed.merge(table.read(), due), **outcomes)
+        merged = feed.merge(table.read(), due, journal.keys_ever_used("row_id"))
+        merged, counts = counting(merged, **outcomes)
         table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), journal.label)
         totals.update(counts.get, rejected=journal.latest_rejections())
     return _reported(table, dict(totals))

@@ -74,9 +74,9 @@ def append_rows(
     return extended
 
 
-def with_fresh_keys(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Give ``rows``, in ``order``, the keys that follow the table's greatest, or 1 onwards."""
-    greatest = table.agg(F.max(key)).first()[0] or 0
+def with_fresh_keys(rows: DataFrame, taken: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Give ``rows``, in ``order``, the keys that follow the greatest in ``taken``, or 1 onwards."""
+    greatest = taken.agg(F.max(key)).first()[0] or 0
     numbered = number_rows(rows.drop(key), [], order or rows.drop(key).columns, key)
     return numbered.withColumn(key, F.col(key) + greatest)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from feeledger.operators.sizing import is_scan, reads_little
 from feeledger.sources.scratch import materialize
 
-# A key with more rows than this session setting allows is spread over all shuffle partitions.
+# A key with more rows than this session setting allows is spread over several partitions.
 HOT_KEY_ROWS_SETTING = "spark.feeledger.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 250_000
 
 # Any further key holds under a thousandth of the rows; Spark's adaptive skew join splits those.
 _MOST_SALTED_KEYS = 1_000
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 _SALT = "_salt"
 
 
@@ -46,7 +50,7 @@ def lookup(
         table = _written(table)
         hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys, weight)
         if hot:
-            rows, table = _salted(rows, table, F.xxhash64(*keys).isin(hot))
+            rows, table = _salted(rows, table, keys, hot)
             return _join(rows, table, [*keys, _SALT], how, nulls_alike).drop(_SALT)
     return _join(rows, table, keys, how, nulls_alike)
 
@@ -82,24 +86,33 @@ def _written(table: DataFrame) -> DataFrame:
     return table if is_scan(table) else materialize(table)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> list[int]:
-    """The 64-bit hashes of the keys that have too many rows for one task."""
-    most_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> dict[int, int]:
+    """The hashes of the keys that are too large for one task, each with its number of salts.
+
+    The hot keys share the shuffle partitions by size, which bounds how far the table is copied.
+    """
+    settings = rows.sparkSession.conf
+    most_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     size = F.sum(weight) if weight else F.count("*")
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
-    hottest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size"))
-    return [row.key_hash for row in hottest.take(_MOST_SALTED_KEYS)]
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(size.alias("size"))
+    hot = dict(sizes.where(f"size > {most_rows}").orderBy(F.desc("size")).take(_MOST_SALTED_KEYS))
+    all_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    all_rows = sum(hot.values())
+    return {key: ceil(all_salts * n_rows / all_rows) for key, n_rows in hot.items()}
 
 
-def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row one salt and its partners every salt.
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of its key's salts, and its partners in the table all of them.
 
-    A row's salt is the partition that it comes from. Unlike a random one, that is the same when a
-    task is retried, and unlike a hash of the row, it does not keep Spark from pruning columns.
+    A row's salt follows the partition that it comes from. Unlike a random one, that is the same
+    when a task is retried, and unlike a hash of the row, it lets Spark prune columns.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    key = F.xxhash64(*keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
+    one, every = F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
     return rows.withColumn(_SALT, one), table.withColumn(_SALT, F.explode(every))
 
 

@@ -33,13 +33,13 @@ def month_in_force(as_of: Column, months: Sequence[str]) -> Column:
 
 
 def month_before(yearmon: Column, months: Sequence[str]) -> Column:
-    """The latest of ``months`` before ``yearmon``; null if none is."""
-    return F.array_max(F.filter(_as_array(months), lambda month: month < yearmon))
+    """The month that ``yearmon`` follows in the ascending ``months``; null for the first."""
+    return F.map_from_arrays(_as_array(months[1:]), _as_array(months[:-1]))[yearmon]
 
 
 def month_after(yearmon: Column, months: Sequence[str]) -> Column:
-    """The earliest of ``months`` after ``yearmon``; null if none is."""
-    return F.array_min(F.filter(_as_array(months), lambda month: month > yearmon))
+    """The month that follows ``yearmon`` in the ascending ``months``; null for the last."""
+    return F.map_from_arrays(_as_array(months[:-1]), _as_array(months[1:]))[yearmon]
 
 
 def _as_array(months: Sequence[str]) -> Column:

@@ -70,7 +70,7 @@ def with_verdict(
     of no use and counts as not found.
     """
     key = name_key(entity, entity.own("name"))
-    keys_from = keys_from and keys_from.select(key)
+    keys_from = None if keys_from is None else keys_from.select(key)
     count, record = F.zeroifnull("_count"), F.col("_record")
     verdict = F.when(record.isNotNull(), BY_NAME).when(count > 1, AMBIGUOUS).otherwise(NOT_FOUND)
     tallied = lookup(rows.select("*", key), tallies, [_NAME_KEY], keys_from=keys_from)

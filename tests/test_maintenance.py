@@ -111,6 +111,13 @@ def test_feed_may_grow_between_a_stop_and_the_rerun(spark, lines, monkeypatch):
     assert bag(changed, "row_id", "amount") == {(1, "newer"): 1, (15, "a"): 1, (16, "b"): 1}
 
 
+def test_key_of_a_deleted_line_is_never_given_again(spark, lines):
+    feed = corrections(spark, ("delete", 14, None), ("insert", None, "a"))
+    for so_far in (feed.where("change_id = 1"), feed):
+        maintenance.merge_corrections(lines, so_far)
+    assert bag(lines.read().where("row_id > 13"), "row_id") == {(15,): 1}
+
+
 def test_reloaded_table_takes_its_corrections_again(spark, lines):
     original, feed = lines.read(), corrections(spark, ("insert", None, "a"))
     for _ in range(2):

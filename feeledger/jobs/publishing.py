@@ -73,8 +73,9 @@ class Publication:
 
         missing = self._record_start(plan).where(~F.col("is_present"))
         is_due = F.col("recipient.audience").isin(*audiences)
+        due = missing.where(is_due).select("recipient", "file_name")
         written = xlsx_sink.write_workbooks(
-            reports.lines_by_file(summary, snapshot, missing.where(is_due)),
+            reports.lines_of(summary, snapshot, due),
             reports.REPORT_COLUMNS,
             nulls_last(*reports.LINE_ORDER),
             self.template,

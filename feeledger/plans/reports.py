@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.money import subtotal, total
+from feeledger.functions.money import as_amount, subtotal
 from feeledger.functions.text import fingerprint
 from feeledger.operators.changes import differences
-from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.joins import lookup, with_exists, with_group_figures
 from feeledger.operators.ordering import first_by, nulls_last, number_rows
 from feeledger.plans.routing import AUDIENCES, DISTRICT, STAFF_LABELS, Snapshot, with_audience
 from feeledger.sources.scratch import materialize
@@ -74,6 +74,56 @@ def manifest(summary: DataFrame, snapshot: Snapshot) -> DataFrame:
 
     ``base_name`` is made of the labels on the first line. Labels do not identify a recipient, so
     a name that is shared, or unfit for a file, gives way to a substitute that is unique and stable.
+    """
+    reports = materialize(_outlines(summary, snapshot).drop("amount"))
+    named = with_group_figures(reports, ["base_name"], (F.count("*") > 1).alias("name_shared"))
+    return named.withColumn("file_name", _file_name())
+
+
+def lines_of(summary: DataFrame, snapshot: Snapshot, recipients: DataFrame) -> DataFrame:
+    """The report lines of each ``recipient`` in a table, with that table's other columns.
+
+    Recipients are attached on the staff's side, so the lines themselves are joined only once.
+    """
+    readers = snapshot.coverage().withColumn("audience", F.explode(F.lit(list(AUDIENCES))))
+    chosen = lookup(with_recipient(readers), recipients, ["recipient"], "inner")
+    return lookup(with_audience(summary), chosen, ["facility_code", "audience"], "inner")
+
+
+def report_changes(before: DataFrame, after: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Per recipient, whether the report is 'new', 'withdrawn', 'unchanged' or to be 'reissued'.
+
+    Only what the recipient would see counts: the cells of each line, and their order. Outlines
+    decide nearly every report; only those that changed yet kept their totals are put in order.
+    """
+    old, new = (
+        _outlines(summary, snapshot).withColumns(
+            {"lines": F.col("n_lines"), "amount": as_amount("amount")}
+        )
+        for summary in (before, after)
+    )
+    paired = materialize(differences(old, new, ["recipient"], ["lines", "amount", "digest"]))
+    change = F.col("change_type")
+    same_totals = F.expr("old_lines = new_lines AND old_amount = new_amount")
+    doubtful = paired.where((change == "changed") & same_totals).select("recipient")
+    alike = _looking_alike(before, after, snapshot, doubtful)
+    outcome = (
+        F.when(change == "added", "new")
+        .when(change == "removed", "withdrawn")
+        .when((change == "unchanged") | F.col("looks_alike"), "unchanged")
+        .otherwise("reissued")
+    )
+    figures = ["old_lines", "new_lines", "old_amount", "new_amount"]
+    return (
+        with_exists(paired, alike, ["recipient"], "looks_alike")
+        .select("recipient", outcome.alias("outcome"), *figures)
+        .fillna(0, figures)
+        .withColumn("written", F.col("outcome").isin("new", "reissued"))
+    )
+
+
+def _outlines(summary: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Each report's name, size, total and digest.
 
     A facility's lines for one audience all go the same ways, so they are routed as one bundle.
     """
@@ -83,57 +133,36 @@ def manifest(summary: DataFrame, snapshot: Snapshot) -> DataFrame:
         .agg(
             F.min("payee_code").alias("payee_code"),
             F.count("*").alias("n_lines"),
+            subtotal("total_amount").alias("amount"),
             _digest(["payee_code", *REPORT_COLUMNS]).alias("digest"),
         )
     )
     bundle_order = ("payee_code", "facility_code", "position_code", *STAFF_LABELS)
-    reports = materialize(
+    return (
         with_recipient(bundles.join(snapshot.coverage(), "facility_code"))
         .groupBy("recipient")
         .agg(
             first_by(_base_name(), *bundle_order).alias("base_name"),
             F.sum("n_lines").alias("n_lines"),
+            subtotal("amount").alias("amount"),
             _digest(["digest", *bundle_order]).alias("digest"),
         )
     )
-    named = with_group_figures(reports, ["base_name"], (F.count("*") > 1).alias("name_shared"))
-    return named.withColumn("file_name", _file_name())
-
 
-def lines_by_file(summary: DataFrame, snapshot: Snapshot, files: DataFrame) -> DataFrame:
-    """The lines of the reports listed in ``files``, each with its ``file_name``.
 
-    Names are attached on the staff's side, so the lines themselves are joined only once.
-    """
-    readers = snapshot.coverage().withColumn("audience", F.explode(F.lit(list(AUDIENCES))))
-    names = files.select("recipient", "file_name")
-    named = lookup(with_recipient(readers), names, ["recipient"], "inner").drop("recipient")
-    return lookup(with_audience(summary), named, ["facility_code", "audience"], "inner")
-
-
-def report_changes(old_routed: DataFrame, new_routed: DataFrame) -> DataFrame:
-    """Per recipient, whether the report is 'new', 'withdrawn', 'unchanged' or to be 'reissued'.
-
-    Only what the recipient would see counts: the cells of each line, and their order.
-    """
-    old, new = (
-        numbered_lines(routed)
-        .groupBy("recipient")
-        .agg(
-            F.count("*").alias("lines"),
-            total("total_amount").alias("amount"),
-            _digest(["line_no", *REPORT_COLUMNS]).alias("digest"),
-        )
-        for routed in (old_routed, new_routed)
+def _looking_alike(
+    before: DataFrame, after: DataFrame, snapshot: Snapshot, recipients: DataFrame
+) -> DataFrame:
+    """The recipients whose two reports show the same cells on every line, so all hashes cancel."""
+    both = before.withColumn("is_new", F.lit(False)).unionByName(
+        after.withColumn("is_new", F.lit(True))
     )
-    outcomes = {"added": "new", "removed": "withdrawn", "changed": "reissued"}
-    figures = ["old_lines", "new_lines", "old_amount", "new_amount"]
+    lines = lines_of(both, snapshot, recipients)
     return (
-        differences(old, new, ["recipient"], ["lines", "amount", "digest"])
-        .select("recipient", F.col("change_type").alias("outcome"), *figures)
-        .replace(outcomes, subset="outcome")
-        .fillna(0, figures)
-        .withColumn("written", F.col("outcome").isin("new", "reissued"))
+        number_rows(lines, ["recipient", "is_new"], nulls_last(*LINE_ORDER), "line_no")
+        .groupBy("recipient")
+        .agg(F.bit_xor(fingerprint(["line_no", *REPORT_COLUMNS])).alias("remainder"))
+        .where(F.col("remainder") == 0)
     )
 
 

@@ -10,7 +10,7 @@ from feeledger import cli
 from feeledger.errors import CardinalityError
 from feeledger.jobs import refreshing
 from feeledger.jobs.disclosure import RESOLVED, SUMMARY
-from feeledger.plans.reports import RECIPIENT, REPORT_COLUMNS
+from feeledger.plans.reports import RECIPIENT, REPORT_COLUMNS, report_changes
 from feeledger.plans.summary import SUMMARY_KEY
 from feeledger.queries import changes
 from tests.support import worked_example
@@ -81,6 +81,19 @@ def test_reissue_outcomes(spark, medium_dir):
     assert bag(changes.reissue_changed_workbooks(spark, medium_dir)) == wanted
 
 
+def test_only_visible_changes_cause_a_reissue(spark, example, example_dir):
+    before = spark.createDataFrame(expected(example_dir, "payment_summary"))
+
+    def outcomes(after):
+        changed = report_changes(before, after, example.snapshot).where("outcome <> 'unchanged'")
+        name = F.coalesce("recipient.position_code", "recipient.district_name")
+        return dict(changed.select(name, "outcome").collect())
+
+    assert outcomes(before.replace("000003", "000009")) == {}
+    assert outcomes(before.replace("000004", "000000")) == {"POS3": "reissued"}
+    assert outcomes(before.where("facility_code <> '02001'")) == {"K2": "withdrawn"}
+
+
 def test_command_line_reissues_into_a_new_folder(workspace, tmp_path):
     tables = worked_example.tables()
     tables["payment_corrections"] = [(1, CHANGED_AT, "delete", 3)]

@@ -3,39 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COUNTS = (
-    "rows_loaded",
-    "rows_resolved",
-    "payees_by_name",
-    "facilities_by_name",
-    "payee_warnings",
-    "facility_warnings",
-    "rows_without_facility",
-    "summary_rows",
-    "unrouted_rows",
-    "district_lines",
-    "representative_lines",
-    "district_files",
-    "representative_files",
-)
-
-_COLUMN_TYPES = {
-    "started_at": "timestamp",
-    "ended_at": "timestamp",
-    "status": "string",
-    "message": "string",
-    "yearmon": "string",
-    "folder": "string",
-    "gate_passed": "boolean",
-    **dict.fromkeys(COUNTS, "bigint"),
-}
-
 
 @dataclass(slots=True)
 class RunRecord:
@@ -87,3 +60,17 @@ class RunRecord:
         """The record as a table of one row."""
         values = [F.lit(getattr(self, n)).cast(kind).alias(n) for n, kind in _COLUMN_TYPES.items()]
         return spark.range(1, numPartitions=1).select(*values)
+
+
+COUNTS = tuple(field.name for field in fields(RunRecord) if field.default == 0)
+
+_COLUMN_TYPES = {
+    "started_at": "timestamp",
+    "ended_at": "timestamp",
+    "status": "string",
+    "message": "string",
+    "yearmon": "string",
+    "folder": "string",
+    "gate_passed": "boolean",
+    **dict.fromkeys(COUNTS, "bigint"),
+}

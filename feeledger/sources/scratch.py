@@ -34,13 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "step")
-    rows.write.parquet(folder)
-    written = _written_in_scope.get()
-    if written is None:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.deleteOnExit(location)
-    else:
-        written.append(folder)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        written = _written_in_scope.get()
+        if written is None:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.deleteOnExit(location)
+        else:
+            written.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -119,3 +119,19 @@ def test_command_line_lists_and_saves_queries(spark, example_dir, tmp_path, caps
     saved = str(tmp_path / "errors")
     assert cli.main(["query", "cell_errors", "--tables", example_dir, "--save", saved]) == cli.DONE
     assert set(bag(spark.read.parquet(saved), "cell_text")) == {("1,000",), ("12.5",)}
+
+
+def test_command_line_rehearses_on_watched_imports(workspace, example_dir, tmp_path, capsys):
+    tables = worked_example.tables()
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sound.xlsx").write_bytes(tables["payment_workbooks"][0][2])
+    (tmp_path / "template.xlsx").write_bytes(dict(tables["report_templates"])["standard"])
+    place = f"--workspace={workspace.folder}"
+    assert cli.main(["watch", place, f"--input={tmp_path}/in"]) == cli.DONE
+
+    run = ["run", "--watched", "--rehearse", place, f"--tables={example_dir}"]
+    files = [f"--output={tmp_path}/out", f"--template={tmp_path}/template.xlsx"]
+    assert cli.main([*run, *files]) == cli.DONE
+    record = capsys.readouterr().out
+    assert "status: rehearsed" in record and "rows_loaded: 4" in record
+    assert not (tmp_path / "out").exists()

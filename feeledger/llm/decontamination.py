@@ -32,7 +32,7 @@ from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
 # Lower-cases A-Z, and turns every ASCII byte that is neither letter nor digit into a space.
-_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_FOLDING = bytes(n if n > 0x7F or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
 
 # Documents send on only fingerprints whose bit is set in a bitmap of the benchmark's. It takes
 # 32 MiB at most; for a larger benchmark it merely lets more of them through to the join.

@@ -123,8 +123,8 @@ class _Merge(_Prefixes):
 
         # Each shift compares two classes. A key meets its own class twice and the others once.
         doubled = np.zeros(len(residues), np.int64)
-        meetings = (((one, near), (two, near)), ((zero, near), (one, far)), ((zero, far), (two, far)))
-        for shift, ((left, left_names), (right, right_names)) in enumerate(meetings):
+        meetings = ((one, near, two, near), (zero, near, one, far), (zero, far, two, far))
+        for shift, (left, left_names, right, right_names) in enumerate(meetings):
             both, skipped = np.concatenate([left, right]), shift * self.width
             names = np.hstack([left_names.take(left, axis=1), right_names.take(right, axis=1)])
             shifted = [head[:skipped].take(both, axis=1), names, tail[skipped:].take(both, axis=1)]
@@ -166,7 +166,7 @@ def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: in
 
 
 def _sample_depth(depth: int) -> int:
-    """How many triples lie within the prefix, whichever of its first three symbols they start at."""
+    """How many triples fit into the prefix after a shift by up to two symbols."""
     return (depth - 2) // 3
 
 
@@ -214,9 +214,11 @@ def _named(text: _Text, order: _Prefixes) -> tuple[DataFrame, int]:
         sorted_, twins = (_answers_in(told.filter(told["is_twin"].to_numpy() == x)) for x in (0, 1))
         names[sorted_["offset"]] = sorted_["value"]
         names[twins["offset"]] = names[twins["value"]]
-        return block.append_column("names", [[to_planes(names.astype(">i8"))[-name_width:].tobytes()]])
+        planes = to_planes(names.astype(">i8"))[-name_width:]
+        return block.append_column("names", [[planes.tobytes()]])
 
-    grouped = text.blocks.select("block", "wanted").groupBy("block").cogroup(answers.groupBy("block"))
+    blocks = text.blocks.select("block", "wanted")
+    grouped = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return grouped.applyInArrow(name, "block long, wanted binary, names binary"), name_width
 
 

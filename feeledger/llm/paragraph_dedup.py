@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
@@ -94,7 +94,8 @@ def paragraph_clusters(
     )
     members = materialize(_distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
     all_words = texts.mapInArrow(_paragraphs, _PARAGRAPHS).select("node", "words")
-    wanted = lookup(all_words, members.select("node").distinct(), ["node"], "left_semi", keys_from=places)
+    nodes = members.select("node").distinct()
+    wanted = lookup(all_words, nodes, ["node"], "left_semi", keys_from=places)
     roots = _verified_roots(members, materialize(wanted.distinct()), similarity, block_size)
     return to_roots(places, "node", roots).withColumnRenamed("node", "cluster")
 
@@ -182,7 +183,7 @@ def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     shingles = span_hashes(words.symbols, words.starts[firsts], words.ends[lasts]).astype(np.uint32)
 
     starts = offsets_of(counts)[:-1]
-    permutations = np.random.default_rng(0).integers(1 << 32, size=(n_bands, n_rows), dtype="u4") | 1
+    permutations = np.random.default_rng(0).integers(0, 1 << 32, (n_bands, n_rows), np.uint32) | 1
     records = np.empty((n_bands, len(counts)), _BAND)
     records["node"] = paragraphs["node"].to_numpy()
     for band, factors in enumerate(permutations):
@@ -196,8 +197,8 @@ def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
 def _distinct_buckets(collisions: DataFrame) -> DataFrame:
     """``bucket`` and ``node``, without buckets that only repeat the members of another."""
     members = materialize(collisions.distinct())
-    contents = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor("node").alias("all"))
-    needed = contents.groupBy("n", "all").agg(F.min("bucket").alias("bucket"))
+    contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("all_nodes"))
+    needed = contents.groupBy("all_nodes").agg(F.min("bucket").alias("bucket"))
     return lookup(members, needed.select("bucket"), ["bucket"], "left_semi")
 
 
@@ -224,22 +225,22 @@ def _verified_roots(
     crowded = blocks.where("n_blocks > 1")
     if crowded.isEmpty():
         return components(links)
-    is_earlier = F.col("other") < F.col("block")
-    roots = components(links.union(links_in(_pairs(crowded, crowded.where("block = 0"), is_earlier))))
+    with_first = _pairs(crowded.where("block > 0"), crowded.where("block = 0"))
+    roots = components(links.union(links_in(with_first)))
 
     crowd = crowded.select("bucket", F.explode("items.node").alias("node"))
     crowd = materialize(to_roots(crowd.withColumn("root", F.col("node")), "root", roots))
     sizes = crowd.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     outside = blocks_of(lookup(crowd, largest, ["bucket"]).where("root != main"))
-    return components(roots.union(links_in(_pairs(outside, crowded, F.lit(True)))))
+    return components(roots.union(links_in(_pairs(outside, crowded))))
 
 
-def _pairs(blocks: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
-    """``items`` and ``others`` of the pairs of blocks that share a bucket and meet a condition."""
+def _pairs(blocks: DataFrame, others: DataFrame) -> DataFrame:
+    """``items`` and ``others`` of the pairs of blocks that share a bucket."""
     left = blocks.select("bucket", "block", "items")
     right = others.select("bucket", F.col("block").alias("other"), F.col("items").alias("others"))
-    pairs = left.drop("items").join(right.drop("others"), "bucket").where(condition)
+    pairs = left.drop("items").join(right.drop("others"), "bucket")
     return tiles(pairs, left, right).select("items", "others")
 
 

@@ -35,7 +35,8 @@ URL_RULES = (
 
 # Words that mark advertising, adult, gambling, pharmacy and spam sites.
 BLOCKED_SITE_WORDS = (
-    "ads adult bets betting casino escort jackpot lottery payday pills poker porn spam viagra warez xxx"
+    "ads adult bets betting casino escort jackpot lottery payday pills poker porn spam viagra "
+    "warez xxx"
 ).split()
 
 
@@ -62,7 +63,8 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(summed, SEQUENCE_TOKENS)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +163,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     guess = train_language(docs.where(~is_held_out())).identify("text")
     guessed = docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")

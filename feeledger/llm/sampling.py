@@ -35,7 +35,7 @@ def labelled_sample(
         .withColumn("draw", F.xxhash64("text", "label"))
     )
     with scratch_scope(examples.sparkSession):
-        sizes = materialize(drawn.select("draw", "label", F.length("text").alias("size")).distinct())
+        sizes = materialize(drawn.selectExpr("draw", "label", "length(text) AS size").distinct())
         counted = with_group_figures(sizes, ["label"], F.count("*").alias("n_rows"))
         turn = (F.col("draw") / 2.0**63 + 1) * (F.col("n_rows") if stratified else 1)
         candidates = counted.orderBy(turn, "draw").select("draw", "size").take(bound.examples)

@@ -45,12 +45,13 @@ def assign_shards(
     """
     if not 1 <= n_shards <= _MOST_RANGES or overfull <= 1:
         raise ValueError(f"Need 1 to {_MOST_RANGES} shards, and an overfull factor above 1")
-    parts = [*(F.col(part) if isinstance(part, str) else part for part in order)]
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
     parts.append(F.monotonically_increasing_id())
+    key = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
     records = materialize(
         rows.select(
             F.struct("*").alias("row"),
-            F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts))).alias("key"),
+            key.alias("key"),
             F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         )
     )

@@ -79,15 +79,15 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 200_
 
 
 def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> DataFrame:
-    """Each row's ``doc_id``, ``n_bytes``, maximal ``removed`` spans and the bytes that are ``kept``.
+    """Each row's ``doc_id``, ``n_bytes``, maximal ``removed`` spans and ``kept`` bytes.
 
     What goes is decided on the input, by :func:`repeated_spans`. A cut may fall inside a character.
     A null text is empty, repeated rows each get the same result, and an empty table gives none.
     """
     spans = repeated_spans(docs, min_bytes, **options)
-    by_document = spans.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = spans.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return lookup(identified(docs), by_document, DOCUMENT, nulls_alike=True).mapInArrow(_cut, schema)
+    return lookup(identified(docs), cuts, DOCUMENT, nulls_alike=True).mapInArrow(_cut, schema)
 
 
 @stored_result
@@ -107,16 +107,18 @@ def _suspect_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
     suspects = anchors.groupBy("handle").agg(F.collect_set(run).alias("runs"))
     passages = materialize(
         lookup(texts, materialize(suspects), ["handle"], "inner").mapInArrow(
-            lambda batches: _passages(batches, min_bytes), f"{_PLACE}, end long, digest binary, text binary"
+            lambda batches: _passages(batches, min_bytes),
+            f"{_PLACE}, end long, digest binary, text binary",
         )
     )
     place = corpus_order("start", "end")
     distinct = materialize(
         passages.groupBy("digest").agg(F.min(place).alias("first"), F.first("text").alias("text"))
     )
-    copies = lookup(passages.drop("text"), distinct.drop("text"), ["digest"]).where(place != F.col("first"))
+    places = lookup(passages.drop("text"), distinct.drop("text"), ["digest"])
+    copies = places.where(place != F.col("first")).drop("digest", "first")
     firsts = distinct.select("first.*", "text").select(*DOCUMENT, "start", "end", "text")
-    return firsts.unionByName(copies.drop("digest", "first"), allowMissingColumns=True)
+    return firsts.unionByName(copies, allowMissingColumns=True)
 
 
 def _total_bytes(texts: DataFrame) -> int:
@@ -193,7 +195,8 @@ def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int) -> DataFra
         for batch in batches:
             for sources, repeated in zip(batch["sources"], batch["repeated"]):
                 windows = np.frombuffer(repeated.as_buffer(), "<u4").astype(np.int64)
-                yield _document_spans(pa.RecordBatch.from_struct_array(sources.values), windows, min_bytes)
+                origins = pa.RecordBatch.from_struct_array(sources.values)
+                yield _document_spans(origins, windows, min_bytes)
 
     length, place = _total_bytes(passages), corpus_order("start")
     n_tasks = max(passages.sparkSession.sparkContext.defaultParallelism, ceil(length / _TASK_BYTES))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Sequence
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from feeledger.llm.arrays import offsets_of, row_batches, with_columns
+from feeledger.llm.arrays import row_batches, with_columns
 from feeledger.llm.steps import identified
 
-_ID = np.dtype("<u4")
+_ID_BYTES = 4
 
-# A task forgets the words that it has tokenized when it holds more than this many.
-_REMEMBERED_WORDS = 600_000
+# A worker forgets the words that it has tokenized when it holds more than this many.
+_REMEMBERED_WORDS = 1_200_000
 
 
 def token_pieces(
@@ -31,22 +32,22 @@ def token_pieces(
 
     Args:
         tokenizer_file: a file of the tokenizers library, on the machine that starts the job.
-        by_word: tokenize each distinct word once per task. That is several times faster, but
-            right only for tokenizers that drop white space and never merge across it.
+        by_word: tokenize each distinct word once per worker. That is several times faster, but
+            right only for tokenizers that drop white space, never merge across it, and hand a
+            word of the letters a-z to their model as it is.
     """
     if max_tokens < 1:
         raise ValueError("A piece must hold at least one token")
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    ending, step = np.array(end_id, _ID).tobytes(), max_tokens * _ID.itemsize
+    # A worker keeps a broadcast value from task to task, and so the words that it has learned.
+    tools = (Tokenizer.from_file(tokenizer_file), {} if by_word else None)
+    shared = docs.sparkSession.sparkContext.broadcast(tools)
+    ending, step = _packed([end_id]), max_tokens * _ID_BYTES
 
     def cut(batches):
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
         for rows, texts in row_batches(batches):
-            encoded = _word_ids(tokenizer, texts, known) if by_word else _ids(tokenizer, texts)
             pieces = [
                 (row, start // step, ids[start : start + step])
-                for row, ids in enumerate(ids + ending for ids in encoded)
+                for row, ids in enumerate(ids + ending for ids in _encoded(texts, *shared.value))
                 for start in range(0, len(ids), step)
             ]
             owners, numbers, contents = zip(*pieces)
@@ -54,7 +55,7 @@ def token_pieces(
                 rows.take(list(owners)),
                 piece=np.array(numbers, np.int32),
                 start=np.array(numbers, np.int64) * max_tokens,
-                length=np.array([len(ids) for ids in contents], np.int64) // _ID.itemsize,
+                length=np.array([len(ids) for ids in contents], np.int64) // _ID_BYTES,
                 ids=pa.array(contents, pa.binary()),
             )
 
@@ -62,18 +63,32 @@ def token_pieces(
     return identified(docs).drop("text_hash").mapInArrow(cut, schema)
 
 
-def _ids(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    strings = [text.decode(errors="replace") for text in texts]
-    lists = [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-    flat = np.fromiter(chain.from_iterable(lists), _ID).tobytes()
-    edges = (offsets_of(list(map(len, lists))) * _ID.itemsize).tolist()
-    return [flat[start:end] for start, end in zip(edges, edges[1:])]
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _word_ids(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
+def _encoded(texts: list[bytes], tokenizer: Tokenizer, known: dict | None) -> list[bytes]:
+    """The packed ids of each text; word by word, if given a dictionary of ``known`` words."""
+    if known is None:
+        strings = [text.decode(errors="replace") for text in texts]
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return [_packed(encoding.ids) for encoding in encodings]
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
     split = [text.split() for text in texts]
-    new = list(set(chain.from_iterable(split)).difference(known))
-    known.update(zip(new, _ids(tokenizer, new)))
+    _learn(set(chain.from_iterable(split)).difference(known), tokenizer, known)
     return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def _learn(words: set[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
+    tokenize, others = tokenizer.model.tokenize, []
+    for word in words:
+        if word.isalpha() and word.islower():
+            known[word] = _packed([token.id for token in tokenize(word.decode())])
+        else:
+            others.append(word)
+    strings = [word.decode(errors="replace") for word in others]
+    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+    ids = _packed(encoding.ids)
+    edges = (_ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(others) + 1))).tolist()
+    known.update(zip(others, (ids[start:end] for start, end in zip(edges, edges[1:]))))

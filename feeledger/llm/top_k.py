@@ -86,7 +86,9 @@ def _measured(rows: DataFrame) -> DataFrame:
     """The rows that take part, with the ``norm`` of their vector."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.select(
-        F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.sqrt(squares).alias("norm")
+        F.col("vec_id").cast("long"),
+        F.col("vector").cast("array<long>"),
+        F.sqrt(squares).alias("norm"),
     ).where("vec_id IS NOT NULL AND norm IS NOT NULL")
 
 

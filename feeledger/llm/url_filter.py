@@ -74,12 +74,12 @@ def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     candidates = (
         distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
         .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select(F.xxhash64("name").alias("of"), F.substring("name", "start", "length").alias("word"))
+        .selectExpr("xxhash64(name) AS name_hash", "substring(name, start, length) AS word")
         .distinct()
     )
     known = (
         lookup(candidates, vocabulary, ["word"], "inner")
-        .groupBy("of")
+        .groupBy("name_hash")
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
     )
 
@@ -89,7 +89,7 @@ def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         found = [_viterbi(name, dict(counts or ()), log_total) for name, counts in pairs]
         return pa.array(found, pa.list_(pa.string()))
 
-    with_counts = distinct.join(known, F.xxhash64("name") == F.col("of"), "left")
+    with_counts = distinct.join(known, F.xxhash64("name") == F.col("name_hash"), "left")
     return with_counts.select("name", split("name", "counts").alias("words"))
 
 
@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     nothing. Every row is judged alone, whether or not its id is null or repeats.
     """
     urls = materialize(pages.select("page_id", *_parts("url")))
-    weighed = lookup(_tokens(urls.drop("page_id").distinct(), model.vocabulary), model.weights, ["token"])
+    tokens = _tokens(urls.drop("page_id").distinct(), model.vocabulary)
+    weighed = lookup(tokens, model.weights, ["token"])
     odds = weighed.groupBy("host", "path").agg(F.sum("weight").alias("odds"))
     chance = 0.5 + 0.5 * F.tanh((F.coalesce("odds", F.lit(0.0)) + model.prior) / 2)
     fit = _fitting_rule(rules)

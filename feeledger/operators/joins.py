@@ -33,6 +33,7 @@ def lookup(
     nulls_alike: bool = False,
     keys_from: DataFrame | None = None,
     weight: str | None = None,
+    measure: bool = True,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equally named and typed ``keys``, however skewed ``rows`` is.
 
@@ -45,9 +46,10 @@ def lookup(
         nulls_alike: let null keys match each other.
         keys_from: a cheaper table with the same keys as ``rows``, in which to count them.
         weight: a column of ``keys_from`` that tells for how many rows each of its own stands.
+        measure: False saves writing out a table that is about as large as what it is made from.
     """
     if not reads_little(rows):
-        table = _written(table)
+        table = _written(table) if measure else table
         hot = [] if reads_little(table) else _hot_keys(keys_from or rows, keys, weight)
         if hot:
             rows, table = _salted(rows, table, keys, hot)
@@ -55,14 +57,12 @@ def lookup(
     return _join(rows, table, keys, how, nulls_alike)
 
 
-def measured_for(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The table in a form whose size tells what it costs to look up the rows of ``keys`` in it.
+def cut_down(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table reduced to a few ``keys`` while it is scanned, so that it need not be shuffled.
 
-    A large table is cut down to a few keys while it is scanned, and so is never shuffled for them.
+    If the table is small or the keys are many, it is returned as it is.
     """
-    if not reads_little(keys):
-        return _written(table)
-    if reads_little(table):
+    if reads_little(table) or not reads_little(keys):
         return table
     return materialize(_join(table, keys, keys.columns, "left_semi", nulls_alike=False))
 
@@ -106,13 +106,16 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's salts, and its partners in the table all of them.
 
-    A row's salt follows the partition that it comes from. Unlike a random one, that is the same
-    when a task is retried, and unlike a hash of the row, it lets Spark prune columns.
+    A row's salt follows the partition that it comes from and its first other 64-bit number, which
+    as a rule is its id. Unlike a random salt, that is the same when a task is retried, and unlike a
+    hash of the row, it lets Spark prune the other columns.
     """
     key = F.xxhash64(*keys)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
-    one, every = F.spark_partition_id() % salts, F.sequence(F.lit(0), salts - 1)
+    numbers = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
+    one = (F.spark_partition_id() + F.pmod(F.hash(F.lit(0), *numbers[:1]), salts)) % salts
+    every = F.sequence(F.lit(0), salts - 1)
     return rows.withColumn(_SALT, one), table.withColumn(_SALT, F.explode(every))
 
 

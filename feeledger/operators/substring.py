@@ -3,7 +3,8 @@
 Patterns are cut into chunks of up to eight code points, which are equi-joined to the texts' short
 substrings. A text can only match a pattern if it holds every chunk of it, so only the texts with
 the pattern's rarest chunk are checked against the whole pattern (q-gram filtering, after Gravano
-et al., VLDB 2001).
+et al., VLDB 2001). Counting the substrings for hot keys would cost as much as joining them, so
+frequent ones are left to Spark's adaptive skew join.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import text_id
-from feeledger.operators.joins import lookup
 from feeledger.operators.sizing import for_reuse, spread
 
 _CHUNK_WIDTH = 8
@@ -32,7 +32,7 @@ def substring_join(
     texts = for_reuse(texts.where(F.isnotnull(text)).withColumn(_TEXT_ID, text_id(text)))
     chunks = for_reuse(_chunks(patterns, pattern, wildcards))
     postings = for_reuse(_postings(texts, text, chunks))
-    candidates = lookup(postings, _rarest(chunks, pattern, postings), [_GRAM], "inner")
+    candidates = postings.join(_rarest(chunks, pattern, postings), _GRAM)
     is_match = _like if wildcards else F.contains
     return (
         candidates.join(texts, _TEXT_ID)
@@ -41,6 +41,11 @@ def substring_join(
     )
 
 
+def is_only_wildcards(pattern: str) -> Column:
+    """Whether a pattern is null or has no literal character, and so says nothing of the text."""
+    return ~F.coalesce(pattern, F.lit("")).rlike("[^%_]")
+
+
 def _chunks(patterns: DataFrame, pattern: str, wildcards: bool) -> DataFrame:
     """Cut the literal parts of each distinct pattern into chunks.
 
@@ -75,7 +80,7 @@ def _postings(texts: DataFrame, text: str, chunks: DataFrame) -> DataFrame:
         .withColumn("_width", F.explode(widths))
         .select(_TEXT_ID, F.xxhash64(F.left("_start", "_width")).alias(_GRAM))
     )
-    return lookup(substrings, chunks.select(_GRAM).distinct(), [_GRAM], "left_semi").distinct()
+    return substrings.join(chunks.select(_GRAM).distinct(), _GRAM, "left_semi").distinct()
 
 
 def _rarest(chunks: DataFrame, pattern: str, postings: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def _rarest(chunks: DataFrame, pattern: str, postings: DataFrame) -> DataFrame:
     frequencies = postings.groupBy(_GRAM).agg(F.count("*").alias(_FREQUENCY))
     rarity = F.struct(F.zeroifnull(_FREQUENCY).alias(_FREQUENCY), _GRAM)
     return (
-        lookup(chunks, frequencies, [_GRAM])
+        chunks.join(frequencies, _GRAM, "left")
         .groupBy(_PATTERN_ID)
         .agg(F.max(pattern).alias(pattern), F.min(rarity).alias("_rarest"))
         .where(F.col("_rarest")[_FREQUENCY] > 0)

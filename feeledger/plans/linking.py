@@ -1,9 +1,9 @@
 """Link each payment to a payee and a facility: by code first, then by a unique name.
 
 Each master is condensed into one table by code and one by name. The payments are joined to those,
-and the rules then apply row by row. If neither of a master's two tables is small enough to be
-broadcast, they are first combined for each distinct typed (code, name), so that the payments are
-shuffled at most once per master.
+and the rules then apply row by row. The costly search for facility names comes last, and covers
+only the names that the codes leave open. If the masters are too large to be broadcast, all this is
+done for the distinct typed codes and names, so that the payments are shuffled only once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import lookup, measured_for, with_group_figures
+from feeledger.operators.joins import cut_down, lookup, with_exists
 from feeledger.operators.sizing import reads_little
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, Masters
 from feeledger.plans.names import (
@@ -22,6 +22,7 @@ from feeledger.plans.names import (
     BY_CODE,
     BY_NAME,
     candidate_tallies,
+    candidates,
     listed_names,
     name_key,
     with_verdict,
@@ -37,7 +38,8 @@ RESOLVED_COLUMNS = (
     "facility_status",
 )
 
-# How the statuses came about: records matching each name, and rows that the payment has.
+# How the statuses came about: records matching each name, and rows that the payment has. A
+# facility that its code has settled is not searched for by name, and has no count.
 EVIDENCE_COLUMNS = ("payee_candidates", "facility_candidates", "n_copies")
 
 # What all rows of one payment have in common.
@@ -50,6 +52,9 @@ SETTLED_COLUMNS = (
     *EVIDENCE_COLUMNS,
 )
 
+# All that a payment's links depend on.
+_TYPED = ("payee_code", "payee_name", "facility_code", "facility_name")
+
 
 @dataclass(frozen=True)
 class LinkRules:
@@ -145,33 +150,52 @@ class Linker:
 
     def resolve(self, payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """See :func:`resolve`."""
-        rows = payments
-        for entity in (FACILITY, PAYEE):
-            rows = self._attach(rows, entity, payments)
-        return _apply_rules(rows, self.rules).select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS, *keep)
-
-    def _attach(self, rows: DataFrame, entity: Entity, payments: DataFrame) -> DataFrame:
-        code, name, literal = entity.own("code"), entity.own("name"), self.rules.literal_names
-        tallies = candidate_tallies(payments, entity, self.by_name[entity], literal=literal)
-        tables = (
-            measured_for(tallies, payments.select(name_key(entity, name))),
-            measured_for(self.by_code[entity], payments.select(code)),
-        )
-        if any(map(reads_little, tables)):
-            return _with_findings(rows, entity, *tables, keys_from=payments)
-        keys = [code, name]
-        typed = materialize(payments.groupBy(keys).count())
-        findings = _with_findings(typed.select(keys), entity, *tables, keys_from=typed)
-        return lookup(rows, findings, keys, nulls_alike=True, keys_from=typed, weight="count")
-
-
-def _with_findings(
-    rows: DataFrame, entity: Entity, by_name: DataFrame, by_code: DataFrame, keys_from: DataFrame
+        tables = (*self.by_name.values(), *self.by_code.values())
+        if reads_little(payments) or all(map(reads_little, tables)):
+            rows = self._with_facility_verdict(self._coded(payments), payments)
+        else:
+            typed = materialize(payments.groupBy(*_TYPED).count())
+            coded = materialize(self._coded(typed.drop("count")))
+            findings = self._with_facility_verdict(coded, coded)
+            rows = lookup(
+                payments, findings, _TYPED, nulls_alike=True, keys_from=typed, weight="count"
+            )
+        return _apply_rules(rows).select(*RESOLVED_COLUMNS, *EVIDENCE_COLUMNS, *keep)
+
+    def _coded(self, typed: DataFrame) -> DataFrame:
+        """Settle the payee and look up the facility's code, which tells what is still open."""
+        names = cut_down(self.by_name[PAYEE], typed.select(name_key(PAYEE, "payee_name")))
+        rows = with_verdict(typed, PAYEE, names, keys_from=typed)
+        for entity in ENTITIES:
+            code = entity.own("code")
+            codes = cut_down(self.by_code[entity], typed.select(code))
+            # A code that matches no record leaves the payment's one row open.
+            unmatched = {entity.own("matches"): 0, entity.own("open"): 1}
+            rows = lookup(rows, codes, [code], keys_from=typed, measure=False).fillna(unmatched)
+        return _with_open_rows(rows, self.rules)
+
+    def _with_facility_verdict(self, rows: DataFrame, keys_from: DataFrame) -> DataFrame:
+        open_rows, listed = rows.where(F.col("facility_open") > 0), self.by_name[FACILITY]
+        tallies = candidate_tallies(open_rows, FACILITY, listed, literal=self.rules.literal_names)
+        return with_verdict(rows, FACILITY, tallies, keys_from)
+
+
+def with_facility_edited(
+    resolved: DataFrame, former: Masters, masters: Masters, rules: LinkRules = STANDARD
 ) -> DataFrame:
-    """A code that matches no record leaves the payment's one row open."""
-    named = with_verdict(rows, entity, by_name, keys_from)
-    coded = lookup(named, by_code, [entity.own("code")], keys_from=keys_from)
-    return coded.fillna({entity.own("matches"): 0, entity.own("open"): 1})
+    """Add ``is_edited``: whether the row's facility could differ between two sets of masters.
+
+    That takes an added or removed record that has the payment's code, or that contains its name
+    where the code has not settled it.
+    """
+    old, new = former.active(FACILITY), masters.active(FACILITY)
+    edited = materialize(old.exceptAll(new).union(new.exceptAll(old)))
+    by_name, key = F.col("facility_status") != BY_CODE, name_key(FACILITY, "facility_name")
+    names = candidates(resolved.where(by_name), FACILITY, edited, literal=rules.literal_names)
+    rows = with_exists(resolved.withColumn("_name", key), edited, ["facility_code"], "_by_code")
+    rows = with_exists(rows, materialize(names.select(key.alias("_name"))), ["_name"], "_by_name")
+    is_edited = F.col("_by_code") | (by_name & F.col("_by_name"))
+    return rows.select(*resolved.columns, is_edited.alias("is_edited"))
 
 
 def _code_matches(entity: Entity, masters: Masters, rules: LinkRules, multiply: bool) -> DataFrame:
@@ -191,21 +215,33 @@ def _code_matches(entity: Entity, masters: Masters, rules: LinkRules, multiply:
         record = F.min(coded)
     figures = [count.alias(matches), left_open.alias(open_rows)]
     if multiply:
-        return with_group_figures(records, [code], *figures)
+        return records.join(records.groupBy(code).agg(*figures), code)
     return records.groupBy(code).agg(*figures, record.alias(coded))
 
 
-def _apply_rules(rows: DataFrame, rules: LinkRules) -> DataFrame:
+def _with_open_rows(rows: DataFrame, rules: LinkRules) -> DataFrame:
+    """Decide on the payee, and turn ``facility_open`` into the open rows of the whole payment."""
     payee_rows, facility_rows = (
         F.lit(1) if rules.never_multiply else F.greatest(entity.own("matches"), F.lit(1))
         for entity in ENTITIES
     )
     erased = (F.col("payee_status") == BY_NAME) & F.lit(not rules.keep_code_match)
     open_facilities = F.when(erased, facility_rows).otherwise(F.col("facility_open"))
-    decided = (
-        rows.withColumn("payee_status", _status(PAYEE, F.col("payee_open") * facility_rows))
-        .withColumn("facility_status", _status(FACILITY, open_facilities * payee_rows))
-        .withColumn("n_copies", (payee_rows * facility_rows).cast("bigint"))
+    decided = rows.withColumn("payee_status", _status(PAYEE, F.col("payee_open") * facility_rows))
+    return decided.withColumns(
+        {
+            "is_erased": erased,
+            "facility_open": open_facilities * payee_rows,
+            "n_copies": (payee_rows * facility_rows).cast("bigint"),
+        }
+    )
+
+
+def _apply_rules(rows: DataFrame) -> DataFrame:
+    erased, open_rows = F.col("is_erased"), F.col("facility_open")
+    searched = F.when(open_rows > 0, F.col("facility_candidates"))
+    decided = rows.withColumns(
+        {"facility_status": _status(FACILITY, open_rows), "facility_candidates": searched}
     )
 
     columns = {}

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from feeledger.functions.text import without_spaces
 from feeledger.operators.joins import lookup
 from feeledger.operators.sizing import for_reuse
-from feeledger.operators.substring import substring_join
+from feeledger.operators.substring import is_only_wildcards, substring_join
 from feeledger.plans.masters import PAYEE, Entity
+from feeledger.sources.scratch import materialize
 
 BY_CODE, BY_NAME, AMBIGUOUS, NOT_FOUND = "code", "name", "ambiguous", "not_found"
 UNSETTLED = (AMBIGUOUS, NOT_FOUND)
@@ -56,8 +57,11 @@ def candidate_tallies(
     if entity == PAYEE:
         return listed
     name, texts = entity.own("name"), listed.withColumnRenamed(_NAME_KEY, "_listed")
-    pairs = substring_join(names, name, texts, "_listed", wildcards=not literal)
-    return _tally(pairs, name_key(entity, name))
+    names = materialize(names.select(name).distinct())
+    is_bare = F.lit(not literal) & is_only_wildcards(name)
+    pairs = substring_join(names.where(~is_bare), name, texts, "_listed", wildcards=not literal)
+    bare = _bare_matches(names.where(is_bare), name, listed)
+    return _tally(pairs.select(bare.columns).union(bare), name_key(entity, name))
 
 
 def with_verdict(
@@ -73,7 +77,8 @@ def with_verdict(
     keys_from = None if keys_from is None else keys_from.select(key)
     count, record = F.zeroifnull("_count"), F.col("_record")
     verdict = F.when(record.isNotNull(), BY_NAME).when(count > 1, AMBIGUOUS).otherwise(NOT_FOUND)
-    tallied = lookup(rows.select("*", key), tallies, [_NAME_KEY], keys_from=keys_from)
+    keyed, is_searched = rows.select("*", key), entity != PAYEE
+    tallied = lookup(keyed, tallies, [_NAME_KEY], keys_from=keys_from, measure=is_searched)
     return tallied.select(
         *rows.columns,
         count.alias(entity.own("candidates")),
@@ -107,6 +112,15 @@ def name_key(entity: Entity, name: str) -> Column:
     return key.alias(_NAME_KEY)
 
 
+def _bare_matches(names: DataFrame, name: str, listed: DataFrame) -> DataFrame:
+    """A name of wildcards only matches whatever is long enough, so lengths settle it, not pairs."""
+    by_length = _tally(listed, F.length(_NAME_KEY).alias("_length"))
+    long_enough = by_length.withColumn("_least", F.explode(F.sequence(F.lit(0), "_length")))
+    least = F.regexp_count(F.coalesce(name, F.lit("")), F.lit("_"))
+    matches = names.withColumn("_least", least).join(long_enough, "_least")
+    return matches.select(name, "_count", "_record")
+
+
 def _tally(rows: DataFrame, key: Column) -> DataFrame:
     count = F.sum("_count")
     alone = F.when(count == 1, F.min("_record"))

@@ -8,12 +8,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from feeledger.operators.joins import HOT_KEY_ROWS_SETTING
 from feeledger.queries.context import Context
 from feeledger.session import build_session
 from feeledger.sources.tables import Workspace
 from tests.support import odd_rows, worked_example
-from tests.support.tables import session_settings, write_inputs
+from tests.support.tables import AS_IF_LARGE, session_settings, write_inputs
+
+
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +37,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the given sets of tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A set of tables large enough to learn from and to estimate on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,11 +75,6 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcast, salting, many ranges."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS_SETTING: "5",
-    }
-    with session_settings(spark, settings):
+    """Make small tables take the paths of large ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

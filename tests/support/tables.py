@@ -13,9 +13,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from feeledger.operators.joins import HOT_KEY_ROWS_SETTING
 from feeledger.queries.statements import statement
 from feeledger.schemas import INPUT_SCHEMAS
 
+# No broadcast, salting and many ranges, however small the tables.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

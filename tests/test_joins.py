@@ -31,8 +31,10 @@ def test_salted_join_equals_plain_join(rows, table, how, nulls_alike):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_hot_key_is_shared_among_tasks(rows, table):
-    joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("partitions", [8, 1])
+def test_hot_key_is_shared_among_tasks(rows, table, partitions):
+    joined = lookup(rows.coalesce(partitions), table, ["key"])
+    joined = joined.withColumn("task", F.spark_partition_id())
     shares = bag(joined.where("key = 1"), "task")
     assert max(shares.values()) <= shares.total() / 2
 

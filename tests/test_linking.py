@@ -1,12 +1,17 @@
 """Linking gives the same rows, and shuffles no more than it must, at every mix of sizes."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from feeledger.operators import joins
 from feeledger.operators.joins import HOT_KEY_ROWS_SETTING
-from feeledger.plans import linking
+from feeledger.plans import linking, names
+from feeledger.plans.cleaning import clean
 from feeledger.plans.masters import Masters
 from feeledger.queries.summaries import amount_reconciliation
-from tests.support.tables import assert_same, bag, expected, physical_plan, session_settings
+from feeledger.sources import scratch
+from tests.support.tables import assert_same, bag, expected, frame, physical_plan, session_settings
 
 
 def seemingly_large(rows):
@@ -35,7 +40,29 @@ def test_few_payments_and_large_masters(odd, odd_dir):
 def test_many_payments_and_large_masters(spark, odd, odd_dir):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "2"}
     with session_settings(spark, settings):
-        assert check(odd.payments.repartition(5), odd.masters, odd_dir) == 2
+        assert check(odd.payments.repartition(5), odd.masters, odd_dir) == 1
+
+
+def test_large_path_makes_few_extra_passes(odd, as_if_large, monkeypatch):
+    counted, written = Mock(wraps=joins._hot_keys), Mock(wraps=scratch.new_shared_folder)
+    monkeypatch.setattr(joins, "_hot_keys", counted)
+    monkeypatch.setattr(scratch, "new_shared_folder", written)
+    linking.resolve(odd.payments, odd.masters)
+    assert counted.call_count <= 5 and written.call_count <= 8
+
+
+def test_only_open_facility_names_are_searched_for(spark, example, monkeypatch):
+    lines = [
+        ("1", "山田太郎", "01001", "settled by code"),
+        (None, "nobody", "01001", "kept despite the payee"),
+        (None, "山田太郎", "01001", "erased"),
+        ("1", "山田太郎", "99999", "unknown code"),
+    ]
+    rows = [(n, "fees.xlsx", n, None, None, *line) for n, line in enumerate(lines)]
+    search = Mock(wraps=names.substring_join)
+    monkeypatch.setattr(names, "substring_join", search)
+    linking.resolve(clean(frame(spark, "raw_payments", rows)), example.masters)
+    assert set(bag(search.call_args.args[0], "facility_name")) == {("erased",), ("unknown code",)}
 
 
 @pytest.mark.parametrize("rules", [linking.STANDARD, linking.LinkRules(keep_code_match=True)])

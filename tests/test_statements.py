@@ -9,6 +9,7 @@ from feeledger.queries.catalog import all_queries
 from feeledger.queries.statements import statement_names
 from tests.support import worked_example
 from tests.support.tables import (
+    AS_IF_LARGE,
     assert_same,
     expected,
     physical_plan,
@@ -30,15 +31,25 @@ def check(spark, folder, name):
     return len(wanted)
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark, odd_dir, small_dir):
-    """The selected checks, run side by side, since on small tables each mostly waits for Spark."""
-    tests = [test for test in request.session.items if "checks" in test.fixturenames]
-    cases = product((odd_dir, small_dir), sorted({test.callspec.params["name"] for test in tests}))
+def side_by_side(request, spark, *folders):
+    """Run a fixture's selected checks at once, since on small tables each mostly waits."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = product(folders, sorted({test.callspec.params["name"] for test in tests}))
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(check, spark, *case) for case in cases}
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir, small_dir):
+    return side_by_side(request, spark, odd_dir, small_dir)
+
+
+@pytest.fixture(scope="module")
+def large_checks(request, spark, odd_dir):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+        return side_by_side(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows(checks, odd_dir, name):
     assert checks[odd_dir, name].result() > 0
@@ -49,12 +60,9 @@ def test_on_given_tables(checks, small_dir, name):
     checks[small_dir, name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name", ["district_report", "amount_outliers", "repeated_payments", "merge_corrections"]
-)
-def test_without_broadcasts_and_with_salting(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+@pytest.mark.parametrize("name", STATED)
+def test_without_broadcasts_and_with_salting(large_checks, odd_dir, name):
+    assert large_checks[odd_dir, name].result() > 0
 
 
 @pytest.mark.parametrize(

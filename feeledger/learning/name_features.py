@@ -61,6 +61,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         )
         for side, name in (("_typed", "typed_name"), ("_master", "master_name"))
     }
+    # Edits are counted up to two, which keeps long notes cheap; -1 stands for more.
     edits = F.col("_edits")
     traits = {
         "any": F.lit(True),
@@ -68,7 +69,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         "contained": master.text.contains(typed.text) & typed.stem.isNotNull(),
         "same_stem": edits == 0,
         "stem_contained": master.stem.contains(typed.stem) | typed.stem.contains(master.stem),
-        "stem_reordered": (edits > 0) & (typed.characters == master.characters),
+        "stem_reordered": (edits != 0) & (typed.characters == master.characters),
         "one_edit": edits == 1,
         "two_edits": edits == 2,
         "same_length": F.length(typed.text) == F.length(master.text),
@@ -79,7 +80,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
     }
     compared = (
         pairs.withColumns(forms)
-        .withColumn("_edits", F.levenshtein(typed.stem, master.stem))
+        .withColumn("_edits", F.levenshtein(typed.stem, master.stem, threshold=2))
         .withColumn("_traits", F.struct(*(traits[t].cast("double").alias(t) for t in _TRAITS)))
     )
     features = []

@@ -6,14 +6,14 @@ are joined in only afterwards, each to a single row, so namesakes never multiply
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.learning.name_features import folded, sorted_characters, stem
 from feeledger.learning.name_model import MATCH_SCORE, NameModel
 from feeledger.operators.joins import lookup
 from feeledger.operators.similarity import one_edit_pairs
-from feeledger.operators.substring import substring_join
+from feeledger.operators.substring import is_only_wildcards, substring_join
 from feeledger.plans.masters import (
     ENTITIES,
     FACILITY,
@@ -164,7 +164,8 @@ def _resembling(typed: DataFrame, spellings: DataFrame) -> DataFrame:
     """Pair each typed name with all the spellings that could pass for it.
 
     These have the same stem, its characters in another order, or a stem that is one edit away. A
-    facility's name may also contain the typed one.
+    facility's name may also contain the typed one, unless wildcards are all that is distinctive
+    about that.
     """
     typed_stem, master_stem = "typed_name_stem", "master_name_stem"
     typed_stems, master_stems = (
@@ -176,9 +177,8 @@ def _resembling(typed: DataFrame, spellings: DataFrame) -> DataFrame:
     similar = typed.join(stem_pairs, typed_stem).join(spellings, ["entity", master_stem])
 
     is_facility = F.col("entity") == FACILITY.label
-    containing = substring_join(
-        typed.where(is_facility), "typed_name", spellings.where(is_facility), "master_name"
-    )
+    telling = typed.where(is_facility & ~is_only_wildcards(typed_stem))
+    containing = substring_join(telling, "typed_name", spellings.where(is_facility), "master_name")
     pair = (*_TYPED, "master_name")
     return materialize(similar.select(*pair).union(containing.select(*pair)).distinct())
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from math import floor, log2, prod
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.learning import category_model, name_model
 from feeledger.learning.category_model import CategoryModel
@@ -11,6 +12,7 @@ from feeledger.learning.name_model import NameModel
 from feeledger.learning.proposals import propose_links
 from feeledger.plans import linking
 from feeledger.plans.cleaning import clean
+from feeledger.plans.masters import ENTITIES
 from feeledger.queries import learning
 from feeledger.queries.context import Context
 from tests.support.tables import bag, expected, frame, records
@@ -144,6 +146,24 @@ def test_proposals_recover_codes_that_were_hidden(spark, medium_dir, trained):
     assert outcomes.total() > 50 and outcomes[(True,)] / outcomes.total() >= 0.85
 
 
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.label)
+def test_proposals_are_measured_on_every_hidden_code(trained, entity):
+    data, _ = trained
+    code, by_code = entity.own("code"), F.col(entity.own("status")) == "code"
+    truth = data.settled().where(by_code).select("row_id", entity.master("code"))
+    hidden = data.payments.withColumn(code, F.when(F.col("row_id") % 2 == 1, F.col(code)))
+    proposals = propose_links(
+        linking.settle(hidden, data.masters), data.masters, NameModel.load(data.workspace)
+    )
+    tested = records(proposals.where(F.col("entity") == entity.label).join(truth, "row_id"))
+    for status, least_recovered in (("not_found", 0.75), ("ambiguous", 0.8)):
+        cases = [row for row in tested if row["status"] == status]
+        right = [row for row in cases if row["proposed_code"] == row[entity.master("code")]]
+        n_clear, n_clear_right = (sum(row["is_clear"] for row in rows) for rows in (cases, right))
+        assert len(cases) > 50 and len(right) >= least_recovered * len(cases)
+        assert n_clear_right >= 0.95 * n_clear > 0
+
+
 def test_every_unsettled_party_gets_one_row(spark, odd_dir):
     columns = ("row_id", "entity", "status", "input_name")
     wanted = bag(expected(odd_dir, "match_exceptions"), *columns)

@@ -13,7 +13,12 @@ from feeledger.plans.cleaning import clean
 from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.tables import BatchTable, Workspace
-from feeledger.sources.xlsx_source import SheetLayout, workbook_folder
+from feeledger.sources.xlsx_source import (
+    SheetLayout,
+    decode_workbooks,
+    read_workbooks,
+    workbook_files,
+)
 
 PAYMENTS = "payments"
 REJECTED_WORKBOOKS = "rejected_workbooks"
@@ -29,10 +34,12 @@ def import_workbooks(
     ``workbooks`` is a folder of XLSX files, or a table with ``source_file`` and ``content``. Those
     that give no line are listed in a table of their own. Each is decoded only once.
     """
-    if isinstance(workbooks, str):
-        workbooks = workbook_folder(workspace.spark, workbooks)
     with scratch_scope(workspace.spark):
-        decoded = materialize(intake.decode(workbooks.select("source_file", "content"), layout))
+        if isinstance(workbooks, str):
+            listing = workbook_files(workspace.spark, workbooks)
+            decoded = materialize(decode_workbooks(read_workbooks(listing, workbooks), layout))
+        else:
+            decoded = materialize(intake.decode(workbooks.select("source_file", "content"), layout))
         workspace.table(REJECTED_WORKBOOKS).replace(intake.rejected_workbooks(decoded, layout))
         lines = intake.payment_lines(decoded, layout).select(*PAYMENT_COLUMNS)
         return workspace.table(PAYMENTS).replace(lines)

@@ -15,7 +15,7 @@ from feeledger.functions.money import total
 from feeledger.operators.ordering import nulls_last
 from feeledger.plans import reports
 from feeledger.plans.routing import AUDIENCES, Snapshot
-from feeledger.sources import xlsx_sink
+from feeledger.sources import folders, xlsx_sink
 from feeledger.sources.tables import BatchTable, StoredTable
 from feeledger.sources.xlsx_parts import Template
 from feeledger.sources.xlsx_source import SheetLayout, decode_workbooks, sheet_rows
@@ -98,7 +98,7 @@ class Publication:
         """Open the written files and return their sheet rows, beside their manifest columns."""
         listing = self.manifest().drop("n_lines", "digest")
         layout = SheetLayout(self.template.sheet, xlsx_sink.FIRST_ROW, reports.REPORT_COLUMNS)
-        workbooks = xlsx_sink.with_content(listing, self.folder)
+        workbooks = folders.with_content(listing, self.folder)
         rows = sheet_rows(decode_workbooks(workbooks, layout, exact_numbers=True))
         return rows.withColumns({n: F.col(n).cast("bigint") for n in reports.REPORT_NUMBERS})
 
@@ -131,7 +131,7 @@ class Publication:
             listed = begun.unionByName(plan).groupBy("file_name", "digest").count()
             if not listed.where(F.col("count") != 2).isEmpty():
                 raise PublishError(f"{self.folder} holds other reports; choose a new run time")
-            state = xlsx_sink.with_presence(plan, self.folder)
+            state = folders.with_presence(plan, self.folder)
         self._starts.append(state.withColumn("attempt", F.lit(attempt)))
         return self._starts.read_last()
 

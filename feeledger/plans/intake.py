@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.money import total
+from feeledger.functions.money import subtotal, total
+from feeledger.functions.text import fingerprint
+from feeledger.operators.joins import with_group_figures
 from feeledger.operators.sizing import spread
 from feeledger.plans.cleaning import clean, typed_cell
 from feeledger.schemas import CELLS
+from feeledger.sources.scratch import materialize
 from feeledger.sources.xlsx_source import SheetLayout, decode_workbooks, rows_until_gap
 
 _EMPTY = "empty"
@@ -58,3 +61,28 @@ def intake_audit(decoded: DataFrame) -> DataFrame:
         "stop_row",
         "detail",
     )
+
+
+def duplicate_workbooks(lines: DataFrame) -> DataFrame:
+    """Per workbook with typed lines: the earliest workbook that holds the same ones, in any order.
+
+    Two sums of independent 64-bit hashes stand for the lines, so no workbook's lines are gathered.
+    """
+    content = ["digest", "second_digest"]
+    workbooks = materialize(
+        lines.groupBy("source_file", "received_at").agg(
+            F.count("*").alias("n_lines"),
+            total("amount").alias("total_amount"),
+            *(subtotal(fingerprint(CELLS, seed)).alias(name) for seed, name in enumerate(content)),
+        )
+    )
+    original = F.min(F.struct("received_at", "source_file"))["source_file"]
+    figures = (original.alias("original_file"), F.count("*").alias("n_workbooks"))
+    return with_group_figures(workbooks, content, *figures).select(
+        "source_file",
+        "original_file",
+        (F.col("source_file") != F.col("original_file")).alias("is_copy"),
+        "n_workbooks",
+        "n_lines",
+        "total_amount",
+    )

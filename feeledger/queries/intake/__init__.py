@@ -35,6 +35,12 @@ def workbook_intake_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return intake.intake_audit(_decoded(spark, sf_dir))
 
 
+def duplicate_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which workbooks repeat another under a different name, and so would be disclosed twice."""
+    decoded = intake.decode(Context(spark, sf_dir).table("payment_workbooks"))
+    return intake.duplicate_workbooks(intake.payment_lines(decoded))
+
+
 def clean_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the raw lines with their cells typed, and return the stored table."""
     data = Context(spark, sf_dir)

@@ -7,7 +7,7 @@ import uuid
 from datetime import datetime
 from urllib.parse import quote
 
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -26,11 +26,11 @@ class TaskFolder:
         found = self._files.get_file_info([f"{self._path}/{name}" for name in names])
         return [entry.is_file for entry in found]
 
-    def empty_files(self) -> list[tuple[str, datetime]]:
-        """The relative name and modification time of each zero-byte file below the folder."""
-        below = self._files.get_file_info(FileSelector(self._path, recursive=True))
-        empty = (entry for entry in below if entry.is_file and entry.size == 0)
-        return [(entry.path.removeprefix(f"{self._path}/"), entry.mtime) for entry in empty]
+    def entries(self, subfolder: str) -> list[tuple[str, datetime | None, bool]]:
+        """What is directly in a subfolder: relative name, modification time, whether a folder."""
+        top = self._path.rstrip("/") + "/"
+        listed = self._files.get_file_info(FileSelector(top + subfolder))
+        return [(e.path.removeprefix(top), e.mtime, e.type == FileType.Directory) for e in listed]
 
     def read(self, name: str) -> bytes:
         """A file's content."""

@@ -7,7 +7,6 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from decimal import Decimal
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -206,9 +205,8 @@ def _children(book: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
 
 
 def _number_text(number: float) -> str:
-    """Fifteen significant digits, as a spreadsheet keeps; an exponent only from 10^15 on."""
-    text = f"{number + 0.0:.15G}"
-    return f"{Decimal(text):f}" if "E-" in text else text
+    """Fifteen significant digits; with an exponent below 0.0001 and from 10^15 on."""
+    return f"{number + 0.0:.15G}"
 
 
 def _unescape(text: str) -> str:

@@ -20,32 +20,25 @@ from feeledger.sources.xlsx_parts import SHEET_ROWS, Template, column_letters
 FIRST_ROW = 2
 MOST_LINES = SHEET_ROWS - FIRST_ROW + 1
 
-# The template is sent to every executor, so its size is bounded.
-MOST_TEMPLATE_BYTES = 16 * 1024 * 1024
-
 _DRAFTS = "_drafts"
+_TEMPLATE = "_template"
 _XML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"))
 
 
 def load_template(workbooks: DataFrame, sheet: str) -> Template:
     """Fetch the single workbook in ``workbooks`` and check that its sheet can be filled."""
-    fits = F.length("content") <= MOST_TEMPLATE_BYTES
-    found = workbooks.select(F.when(fits, F.col("content"))).take(2)
+    found = workbooks.select("content").take(2)
     if len(found) != 1:
         raise TemplateError("The report template is " + ("ambiguous" if found else "missing"))
-    if found[0][0] is None:
-        raise TemplateError(f"The report template is larger than {MOST_TEMPLATE_BYTES:,} bytes")
-    try:
-        return Template.parse(bytes(found[0][0]), sheet)
-    except Exception as error:
-        raise TemplateError(f"The report template is unusable: {error}") from error
+    return _parsed(bytes(found[0][0] or b""), sheet)
 
 
 def load_template_file(spark: SparkSession, path: str, sheet: str) -> Template:
     """Like :func:`load_template`, for an XLSX file."""
     if not files.exists(spark, path):
         raise TemplateError(f"The report template {path} is missing")
-    return load_template(spark.read.load(path, format="binaryFile"), sheet)
+    folder, name = files.qualified(spark, path).rsplit("/", 1)
+    return _parsed(TaskFolder(f"{folder}/").read(name), sheet)
 
 
 def write_workbooks(
@@ -59,11 +52,14 @@ def write_workbooks(
 
     ``columns`` go to sheet columns A, B, C and so on: numbers as numbers, all else as text that
     is never taken for a formula. Spark sorts the lines and renders them as XML, and a task streams
-    them into one file at a time. A file of more than ``MOST_LINES`` lines fails the job.
+    them into one file at a time. A file of more than ``MOST_LINES`` lines fails the job. The tasks
+    read the template from a copy in the folder, so it may have any size.
     """
     spark = lines.sparkSession
     folder = files.qualified(spark, folder)
     files.make_folder(spark, f"{folder}/{_DRAFTS}")
+    sheet = template.sheet
+    TaskFolder(folder).write(_TEMPLATE, template.content, _DRAFTS)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for batch in batches:
@@ -73,8 +69,9 @@ def write_workbooks(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = TaskFolder(folder)
+        form = Template.parse(target.read(_TEMPLATE), sheet)
         for name, parts in groupby(blocks(batches), itemgetter(0)):
-            target.write(name, template.filled(map(itemgetter(1), parts), len(columns)), _DRAFTS)
+            target.write(name, form.filled(map(itemgetter(1), parts), len(columns)), _DRAFTS)
             yield pa.record_batch({"file_name": [name]})
 
     line_no = F.col("_line_no")
@@ -92,32 +89,11 @@ def write_workbooks(
     )
 
 
-def with_presence(listing: DataFrame, folder: str) -> DataFrame:
-    """Add ``is_present``: whether the folder holds the row's ``file_name``."""
-    folder = files.qualified(listing.sparkSession, folder)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = TaskFolder(folder)
-        for batch in batches:
-            present = source.has(batch["file_name"].to_pylist())
-            yield batch.append_column("is_present", pa.array(present, pa.bool_()))
-
-    return listing.mapInArrow(check, StructType(list(listing.schema)).add("is_present", "boolean"))
-
-
-def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of each row's ``file_name``, spreading the files over the cluster."""
-    spark = listing.sparkSession
-    folder = files.qualified(spark, folder)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = TaskFolder(folder)
-        for batch in batches:
-            for index, name in enumerate(batch["file_name"].to_pylist()):
-                yield batch.slice(index, 1).append_column("content", pa.array([source.read(name)]))
-
-    spread = listing.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return spread.mapInArrow(fetch, StructType(list(listing.schema)).add("content", "binary"))
+def _parsed(content: bytes, sheet: str) -> Template:
+    try:
+        return Template.parse(content, sheet)
+    except Exception as error:
+        raise TemplateError(f"The report template is unusable: {error}") from error
 
 
 def _row_markup(schema: StructType, template: Template) -> Column:

@@ -8,25 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from feeledger.sources import files
-from feeledger.sources.task_files import TaskFolder
+from feeledger.sources.folders import files_below, with_content
 from feeledger.sources.xlsx_parts import MissingSheetError, read_sheet
 
 UNREADABLE, NO_SHEET = "unreadable", "no_sheet"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_WORKBOOKS = pa.schema(
-    {"source_file": pa.string(), "received_at": pa.timestamp("us", "UTC"), "content": pa.binary()}
-)
 _XLSX_FILES = "*.[xX][lL][sS][xX]"
 _ROWS_PER_BATCH = 10_000
 
@@ -52,27 +45,15 @@ class SheetLayout:
             raise ValueError("Sheet rows are counted from 1")
 
 
-def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files below a folder as ``source_file``, ``received_at`` and ``content``."""
-    return _scan(spark, spark.read, folder).unionByName(empty_workbooks(spark, folder))
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every XLSX file below a folder, whatever its name and size, without its content."""
+    return files_below(spark, folder, _XLSX_FILES)
 
 
-def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the XLSX files that appear below a folder, except :func:`empty_workbooks`."""
-    # A workbook that is moved in keeps its old modification time, and must still be seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _scan(spark, reader, folder)
-
-
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte XLSX files below a folder, which Spark's file scan passes over in silence."""
-    empty = TaskFolder(files.qualified(spark, folder)).empty_files()
-    rows = [
-        {"source_file": name, "received_at": modified, "content": b""}
-        for name, modified in empty
-        if fnmatchcase(name, _XLSX_FILES)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _WORKBOOKS))
+def read_workbooks(listing: DataFrame, folder: str) -> DataFrame:
+    """Some of :func:`workbook_files` as ``source_file``, ``received_at`` and ``content``."""
+    names = {"file_name": "source_file", "modified_at": "received_at"}
+    return with_content(listing, folder).withColumnsRenamed(names)
 
 
 def decode_workbooks(
@@ -135,15 +116,3 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
 def rows_until_gap(decoded: DataFrame) -> DataFrame:
     """Each workbook's sheet rows above the first that lacks the required column."""
     return sheet_rows(decoded.where(F.col("sheet_row") < F.col("stop_row")))
-
-
-def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    reader = reader.options(pathGlobFilter=_XLSX_FILES, recursiveFileLookup="true")
-    inside = len(files.qualified(spark, folder).rstrip("/")) + 2
-    return reader.load(folder, format="binaryFile", schema=_BINARY_FILES).select(
-        F.substr("path", F.lit(inside)).alias("source_file"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )

@@ -15,7 +15,7 @@ from feeledger.plans.unsettled import match_warnings
 from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import BatchTable
-from feeledger.sources.xlsx_source import SheetLayout, arriving_workbooks, empty_workbooks
+from feeledger.sources.xlsx_source import SheetLayout, read_workbooks, workbook_files
 from feeledger.streaming.base import StreamJob
 
 
@@ -41,17 +41,26 @@ class WorkbookImport(StreamJob):
         """Start on a stream of ``source_file``, ``received_at`` and ``content``."""
         return self._start(workbooks, self._store)
 
-    def watch(self, folder: str, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Start on a folder into which complete XLSX files are moved."""
-        spark = self.workspace.spark
-
-        def store(workbooks: DataFrame, batch_id: int) -> bool:
-            empty = empty_workbooks(spark, folder)
-            if self.rejected.exists():
-                empty = empty.join(self.rejected.read(), "source_file", "left_anti")
-            return self._store(workbooks.unionByName(empty), batch_id)
-
-        return self._start(arriving_workbooks(spark, folder, files_per_batch), store)
+    def watch(self, folder: str) -> StreamingQuery:
+        """Start on a folder into which complete XLSX files are moved.
+
+        Spark's file stream would pass over some names, so the stream only supplies the beat. Each
+        batch lists the folder on the executors, and enters the new files in a table before it
+        reads them. A batch that is repeated after a stop therefore reads the same files.
+        """
+        spark, claimed = self.workspace.spark, self.workspace.batches("arrived_workbooks")
+
+        def store(_: DataFrame, batch_id: int) -> bool:
+            if batch_id >= claimed.next_number():
+                new = workbook_files(spark, folder)
+                if claimed.exists():
+                    new = materialize(new.join(claimed.read(), "file_name", "left_anti"))
+                    if new.isEmpty():
+                        return False
+                claimed.append(new, batch_id)
+            return self._store(read_workbooks(claimed.read_last(), folder), batch_id)
+
+        return self._start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), store)
 
     def _store(self, workbooks: DataFrame, batch_id: int) -> bool:
         decoded = materialize(intake.decode(workbooks, self.layout))

@@ -1,6 +1,7 @@
 """Writing workbooks. The hostile cell texts here are made up for the tests."""
 
 import io
+import random
 from zipfile import ZipFile
 
 import pytest
@@ -54,6 +55,17 @@ def test_template_cells_below_and_beside_the_report_stay():
     assert cells == {1: {"A": "head"}, 2: {"A": "5", "C": "sign here"}, 4: {"A": "foot"}}
 
 
+def test_template_may_be_large(spark, tmp_path):
+    picture = random.Random(1).randbytes(20 << 20)
+    (tmp_path / "_large.xlsx").write_bytes(STANDARD)
+    with ZipFile(tmp_path / "_large.xlsx", "a") as book:
+        book.writestr("xl/media/picture.bin", picture)
+    template = xlsx_sink.load_template_file(spark, str(tmp_path / "_large.xlsx"), "Sheet1")
+    lines = spark.range(3).withColumn("file_name", F.lit("report.xlsx"))
+    assert xlsx_sink.write_workbooks(lines, ["id"], ["id"], template, str(tmp_path / "out")) == 1
+    assert ZipFile(tmp_path / "out/report.xlsx").read("xl/media/picture.bin") == picture
+
+
 def test_template_without_any_row():
     filled = Template.parse(workbook({"S": "<sheetData/>"}), "S").filled([], 1)
     assert read_sheet(filled, "S", 1) == {}

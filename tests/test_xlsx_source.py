@@ -1,14 +1,17 @@
 """Reading workbooks. The broken files and corrupted cells here are made up for the tests."""
 
+from datetime import UTC, datetime
+
 import pytest
 
+from feeledger.errors import JobError
 from feeledger.jobs import importing
 from feeledger.plans.intake import payment_sheet
 from feeledger.queries import intake
 from feeledger.schemas import CELLS, PAYMENT_COLUMNS
 from feeledger.sources.xlsx_parts import read_sheet
 from tests.support.brute_force import submitted_workbooks, workbook_lines
-from tests.support.tables import assert_same, bag, expected, records
+from tests.support.tables import assert_same, bag, expected, records, write_inputs
 from tests.support.workbooks import grid, payment_workbook, workbook
 
 SHARED = (
@@ -35,7 +38,9 @@ SHARED = (
         ("<c><v>12.50</v></c>", "12.5"),
         ("<c><v>1e15</v></c>", "1E+15"),
         ("<c><v>999999999999999</v></c>", "999999999999999"),
-        ("<c><v>1.5E-7</v></c>", "0.00000015"),
+        ("<c><v>1.5E-7</v></c>", "1.5E-07"),
+        ("<c><v>0.00001</v></c>", "1E-05"),
+        ("<c><v>0.00009999999999999999</v></c>", "0.0001"),
         ("<c><v>-0</v></c>", "0"),
         ('<c s="2"/>', None),
     ],
@@ -104,3 +109,42 @@ def test_import_from_a_folder_with_another_layout(workspace, tmp_path):
         ("unclosed.xlsx", "unreadable"),
         ("nothing.xlsx", "unreadable"),
     }
+
+
+def test_no_name_hides_a_workbook(workspace, tmp_path):
+    names = ["a.xlsx", "_b.xlsx", ".c.xlsx", "_late/d.xlsx", "k=v/.deep/e[1].xlsx", "f.xlsx/g.xlsx"]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(payment_workbook([["1", name]]))
+    assert importing.import_workbooks(workspace, f"{tmp_path}/in/") == len(names)
+    lines = workspace.table(importing.PAYMENTS).read()
+    assert bag(lines, "source_file", "payee_name") == {(name, name): 1 for name in names}
+
+
+def test_missing_folder_is_a_clear_error(workspace, tmp_path):
+    with pytest.raises(JobError, match="is missing"):
+        importing.import_workbooks(workspace, f"{tmp_path}/nowhere")
+
+
+def test_workbooks_with_the_same_typed_lines_are_one_submission(spark, tmp_path):
+    one, other = ["1", "a", None, "x", None, None, None, "5"], ["2", "b"]
+    submissions = {
+        "late original.xlsx": (2, [one, other]),
+        "reordered.xlsx": (1, [other, ["000001", *one[1:]], [], ["9", "ignored"]]),
+        "same day.xlsx": (1, [one, other]),
+        "line twice.xlsx": (1, [one, one, other]),
+        "cell moved.xlsx": (1, [["1", "a", "x", *[None] * 4, "5"], other]),
+        "empty.xlsx": (1, []),
+    }
+    rows = [
+        (name, datetime(2013, 6, day, tzinfo=UTC), payment_workbook(lines))
+        for name, (day, lines) in submissions.items()
+    ]
+    found = intake.duplicate_workbooks(spark, write_inputs(tmp_path, {"payment_workbooks": rows}))
+    assert sorted(bag(found).elements()) == [
+        ("cell moved.xlsx", "cell moved.xlsx", False, 1, 2, 5),
+        ("late original.xlsx", "reordered.xlsx", True, 3, 2, 5),
+        ("line twice.xlsx", "line twice.xlsx", False, 1, 3, 10),
+        ("reordered.xlsx", "reordered.xlsx", False, 3, 2, 5),
+        ("same day.xlsx", "reordered.xlsx", True, 3, 2, 5),
+    ]

@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+import tomllib
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.errors import JobError
+from feeledger.errors import GateError, JobError
 from feeledger.jobs import refreshing
-from feeledger.jobs.disclosure import DisclosureJob, OnWarning, RunSettings
+from feeledger.jobs.disclosure import DisclosureJob, RunSettings
+from feeledger.jobs.exchange import fetch_inputs
+from feeledger.jobs.gate import OnWarning
 from feeledger.jobs.publishing import Publication
 from feeledger.plans.cleaning import clean
 from feeledger.plans.intake import PAYMENT_SHEET, payment_sheet
@@ -21,6 +25,7 @@ from feeledger.plans.masters import Masters
 from feeledger.plans.routing import Snapshot
 from feeledger.queries.catalog import all_queries
 from feeledger.session import build_session
+from feeledger.sources.database import Database
 from feeledger.sources.inputs import read_input
 from feeledger.sources.tables import Workspace
 from feeledger.sources.xlsx_sink import load_template_file
@@ -28,6 +33,9 @@ from feeledger.streaming.intake import WorkbookImport
 
 DONE, FAILED, STOPPED_AT_GATE = 0, 1, 3
 
+_MASTERS = ("payee_master", "facility_master")
+_SNAPSHOTS = ("territory", "staff")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -42,14 +50,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(SparkSession.getActiveSession() or build_session(), options)
     except JobError as error:
         print(f"feeledger: {error}", file=sys.stderr)
-        return FAILED
+        return STOPPED_AT_GATE if isinstance(error, GateError) else FAILED
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = RunSettings(
         layout=payment_sheet(options.sheet, options.start_row),
         on_warning=OnWarning(options.on_warning),
-        rules=_rules(options),
+        rules=LinkRules(options.keep_code_match, options.literal_names, options.never_multiply),
         unique_codes=options.unique_codes,
         run_time=options.run_time,
         as_of=options.as_of,
@@ -57,8 +65,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     template = load_template_file(spark, options.template, options.output_sheet)
     job = DisclosureJob(
         Workspace(spark, options.workspace),
-        read_input(spark, options.tables, "territory"),
-        read_input(spark, options.tables, "staff"),
+        *_inputs(spark, options, _SNAPSHOTS),
         None if options.rehearse else template,
         options.output,
         settings,
@@ -66,7 +73,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.skip_import:
         record = job.run_from_resolved()
     elif options.raw_payments:
-        payments = clean(read_input(spark, options.tables, "raw_payments"))
+        payments = clean(read_input(spark, _tables(options), "raw_payments"))
         record = job.run_from_payments(payments, _masters(spark, options))
     elif options.watched:
         payments = WorkbookImport(job.workspace).lines.read()
@@ -79,17 +86,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
     workspace = Workspace(spark, options.workspace)
-    territory, staff, corrections = (
-        read_input(spark, options.tables, name)
-        for name in ("territory", "staff", "payment_corrections")
-    )
+    corrections = read_input(spark, _tables(options), "payment_corrections", "source_file string")
     month = RunSettings(run_time=options.run_time, as_of=options.as_of).month
-    snapshot = Snapshot.latest(territory, staff, month)
+    snapshot = Snapshot.latest(*_inputs(spark, options, _SNAPSHOTS), month)
     template = load_template_file(spark, options.template, options.output_sheet)
     publication = Publication(spark, options.output, options.run_time, template)
-    masters = _masters(spark, options)
-    before, after = refreshing.apply_corrections(workspace, corrections, masters, _rules(options))
-    outcomes = refreshing.reissue_workbooks(workspace, before, after, snapshot, publication)
+    refreshing.apply_corrections(workspace, corrections, _masters(spark, options))
+    outcomes = refreshing.reissue_workbooks(workspace, snapshot, publication)
     outcomes.groupBy("outcome").count().show()
     return DONE
 
@@ -111,19 +114,36 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _masters(spark: SparkSession, options: argparse.Namespace) -> Masters:
-    names = ("payee_master", "facility_master")
-    return Masters(*(read_input(spark, options.tables, name) for name in names))
+    return Masters(*_inputs(spark, options, _MASTERS))
+
+
+def _inputs(
+    spark: SparkSession, options: argparse.Namespace, names: Sequence[str]
+) -> list[DataFrame]:
+    """Masters or snapshots: from the database if one is given, or else from the tables folder."""
+    if options.database is None:
+        return [read_input(spark, _tables(options), name) for name in names]
+    settings = options.database
+    database = Database(spark, **settings["connection"])
+    tables = {name: settings.get("tables", {}).get(name, name) for name in names}
+    return list(fetch_inputs(database, tables, settings.get("split_by")).values())
+
 
+def _tables(options: argparse.Namespace) -> str:
+    if options.tables is None:
+        raise JobError("Name the folder of the input tables with --tables")
+    return options.tables
 
-def _rules(options: argparse.Namespace) -> LinkRules:
-    return LinkRules(options.keep_code_match, options.literal_names, options.never_multiply)
+
+def _toml_file(path: str) -> dict:
+    try:
+        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, workspace, reading, reporting = (
-        argparse.ArgumentParser(add_help=False) for _ in range(4)
-    )
-    tables.add_argument("--tables", required=True, help="folder of the input tables")
+    workspace, reading, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     workspace.add_argument("--workspace", required=True, help="folder for the job's own tables")
     reading.add_argument("--sheet", default=PAYMENT_SHEET.sheet, help="sheet with the payments")
     reading.add_argument("--start-row", type=int, default=PAYMENT_SHEET.start_row)
@@ -137,18 +157,18 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(UTC),
         help="names the report folder; repeat it to resume a run",
     )
-    for switch, purpose in {
-        "--keep-code-match": "keep a facility found by code when the payee is found by name",
-        "--literal-names": "allow no wildcards in facility names",
-        "--never-multiply": "treat a code on several master rows as ambiguous",
-    }.items():
-        reporting.add_argument(switch, action="store_true", help=purpose)
+    reporting.add_argument("--tables", help="folder of the input tables")
+    reporting.add_argument(
+        "--database",
+        type=_toml_file,
+        help="TOML file that names a database from which to take the masters and snapshots",
+    )
 
     parser = argparse.ArgumentParser("feeledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     run = commands.add_parser(
-        "run", parents=[tables, workspace, reading, reporting], help="do a disclosure run"
+        "run", parents=[workspace, reading, reporting], help="do a disclosure run"
     )
     run.set_defaults(command=_run)
     source = run.add_mutually_exclusive_group(required=True)
@@ -159,11 +179,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--on-warning", choices=[way.value for way in OnWarning], default="stop")
     run.add_argument("--unique-codes", action="store_true", help="refuse repeated master codes")
     run.add_argument("--rehearse", action="store_true", help="do everything but write workbooks")
+    for switch, purpose in {
+        "--keep-code-match": "keep a facility found by code when the payee is found by name",
+        "--literal-names": "allow no wildcards in facility names",
+        "--never-multiply": "treat a code on several master rows as ambiguous",
+    }.items():
+        run.add_argument(switch, action="store_true", help=purpose)
 
     correct = commands.add_parser(
         "correct",
-        parents=[tables, workspace, reporting],
-        help="apply corrections to a finished run and reissue the reports that change",
+        parents=[workspace, reporting],
+        help="apply corrections under the run's own gate and rules, and reissue what changes",
     )
     correct.set_defaults(command=_correct)
 
@@ -174,9 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--input", required=True, help="folder to watch")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop when drained")
 
-    query = commands.add_parser("query", parents=[tables], help="run a ready-made query")
+    query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--tables", required=True, help="folder of the input tables")
     query.add_argument("--save", help="new folder for the whole result, as Parquet")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=None)

@@ -10,7 +10,11 @@ class MissingTableError(JobError):
 
 
 class EmptyImportError(JobError):
-    """The workbooks hold no payment at all."""
+    """A run that would publish has no payment at all."""
+
+
+class GateError(JobError):
+    """Corrections were applied, but the run's gate still forbids publishing."""
 
 
 class NoSnapshotError(JobError):
@@ -26,7 +30,7 @@ class CardinalityError(JobError):
 
 
 class TemplateError(JobError):
-    """The report template is missing, unreadable, too large, or lacks the report sheet."""
+    """The report template is missing, unreadable, or lacks the report sheet."""
 
 
 class PublishError(JobError):

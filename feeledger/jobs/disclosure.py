@@ -7,21 +7,29 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from enum import Enum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feeledger.errors import EmptyImportError
+from feeledger.jobs.editions import SUMMARY, record_edition
+from feeledger.jobs.gate import (
+    HELD_BACK,
+    RESOLVED,
+    WARNINGS,
+    OnWarning,
+    Policy,
+    hold_back,
+    store_work_lists,
+)
 from feeledger.jobs.importing import PAYMENTS, import_workbooks
 from feeledger.jobs.publishing import Publication, folder_name
 from feeledger.jobs.run_record import RunRecord
-from feeledger.operators.joins import lookup
-from feeledger.plans import accounting, linking, reports, routing, unsettled
+from feeledger.plans import accounting, linking, reports, routing
 from feeledger.plans.intake import PAYMENT_SHEET
 from feeledger.plans.master_quality import reject_duplicate_codes
 from feeledger.plans.masters import Masters
 from feeledger.plans.summary import summarise
+from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.tables import Workspace
 from feeledger.sources.xlsx_parts import Template
@@ -29,22 +37,9 @@ from feeledger.sources.xlsx_source import SheetLayout
 
 log = logging.getLogger(__name__)
 
-RESOLVED = "resolved"
-WARNINGS = "match_warnings"
-CANDIDATES = "match_candidates"
-HELD_BACK = "held_back_workbooks"
-SUMMARY = "summary"
 RUNS = "runs"
 
 
-class OnWarning(Enum):
-    """What a run does about payments whose facility is not settled."""
-
-    STOP = "stop"
-    HOLD_BACK = "hold-back"
-    IGNORE = "ignore"
-
-
 @dataclass(frozen=True)
 class RunSettings:
     """The settings of a disclosure run.
@@ -72,14 +67,12 @@ class RunSettings:
 
 
 def store_resolved(
-    workspace: Workspace,
-    payments: DataFrame,
-    masters: Masters,
-    rules: linking.LinkRules = linking.STANDARD,
+    workspace: Workspace, payments: DataFrame, masters: Masters, policy: Policy = Policy()
 ) -> dict[str, int]:
-    """Replace the stored resolved table, and report how the payments were matched."""
+    """Replace the stored resolved table and its policy; report how the payments were matched."""
+    policy.store(workspace, workspace.table(RESOLVED).next_number())
     with scratch_scope(workspace.spark):
-        resolved = workspace.store(RESOLVED, linking.resolve(payments, masters, rules))
+        resolved = workspace.store(RESOLVED, linking.resolve(payments, masters, policy.rules))
     figures = accounting.link_figures(resolved).first().asDict()
     log.info("Linked payments: %s", figures)
     return figures
@@ -91,6 +84,9 @@ class DisclosureJob:
 
     Tables are kept in the workspace, and every run, failed ones included, adds a row to its table
     of runs. Without a ``template`` the run is a rehearsal that writes no workbook.
+
+    A run that would publish but has no payment fails with ``EmptyImportError``, before it replaces
+    the resolved table or the summary.
     """
 
     workspace: Workspace
@@ -107,30 +103,34 @@ class DisclosureJob:
         return Publication(spark, self.output_folder, self.settings.run_time, self.template)
 
     def run(self, workbooks: DataFrame | str, masters: Masters) -> RunRecord:
-        """Do the whole job for a table or a folder of workbooks.
-
-        Raises:
-            EmptyImportError: if they hold no payment, and no gate is there to stop the run.
-        """
+        """Do the whole job for a table or a folder of workbooks."""
         with self._recorded() as record:
             n_payments = import_workbooks(self.workspace, workbooks, self.settings.layout)
-            if not n_payments and self.settings.on_warning is OnWarning.IGNORE:
-                raise EmptyImportError("The workbooks hold no payment")
-            self._link_and_report(record, self.workspace.table(PAYMENTS).read(), masters)
+            self._link_and_report(record, n_payments, masters)
         return record
 
     def run_from_payments(self, payments: DataFrame, masters: Masters) -> RunRecord:
         """Do the job for payment lines that are already typed."""
         with self._recorded() as record:
-            self._link_and_report(record, payments, masters)
+            n_payments = self.workspace.table(PAYMENTS).replace(payments.select(*PAYMENT_COLUMNS))
+            self._link_and_report(record, n_payments, masters)
         return record
 
     def run_from_resolved(self) -> RunRecord:
-        """Skip the import and publish from the stored resolved table. Warnings do not stop it."""
+        """Skip the import and publish from the stored resolved table.
+
+        This overrules a stop at the gate, for later corrections too. Workbooks that were held back
+        stay so, unless the settings ignore warnings.
+        """
         with self._recorded() as record:
-            resolved = self.workspace.table(RESOLVED).read()
-            record.update(accounting.link_figures(resolved).first().asDict())
-            self._report(record, resolved)
+            table, policy = self.workspace.table(RESOLVED), Policy.stored_in(self.workspace)
+            record.update(accounting.link_figures(table.read()).first().asDict())
+            ways = (self.settings.on_warning, policy.on_warning, OnWarning.IGNORE)
+            policy = Policy(next(way for way in ways if way is not OnWarning.STOP), policy.rules)
+            self._require_payments(record.rows_loaded)
+            if self.template is not None:
+                policy.store(self.workspace, table.last_load())
+            self._report(record, policy)
         return record
 
     @contextmanager
@@ -147,17 +147,19 @@ class DisclosureJob:
             log.info("The run has %s", record.status)
             self.workspace.batches(RUNS).append(record.as_table(self.workspace.spark))
 
-    def _link_and_report(self, record: RunRecord, payments: DataFrame, masters: Masters) -> None:
+    def _require_payments(self, n_payments: int) -> None:
+        if not n_payments and self.template is not None:
+            raise EmptyImportError("There is no payment to publish")
+
+    def _link_and_report(self, record: RunRecord, n_payments: int, masters: Masters) -> None:
         workspace, settings = self.workspace, self.settings
+        if settings.on_warning is not OnWarning.STOP:
+            self._require_payments(n_payments)
         if settings.unique_codes:
             reject_duplicate_codes(masters)
-        record.update(store_resolved(workspace, payments, masters, settings.rules))
-        resolved = workspace.table(RESOLVED).read()
-        warnings = unsettled.match_warnings(linking.once_per_payment(resolved))
-        warnings = workspace.store(WARNINGS, warnings)
-        workspace.table(CANDIDATES).replace(
-            unsettled.warning_candidates(warnings, masters, literal=settings.rules.literal_names)
-        )
+        policy = Policy(settings.on_warning, settings.rules)
+        record.update(store_resolved(workspace, workspace.table(PAYMENTS).read(), masters, policy))
+        store_work_lists(workspace, masters, settings.rules)
         if settings.on_warning is OnWarning.STOP and not record.gate_passed:
             record.status = "stopped"
             record.message = (
@@ -165,11 +167,12 @@ class DisclosureJob:
                 f"facility; see {workspace.path(WARNINGS)}"
             )
         else:
-            self._report(record, resolved)
+            self._report(record, policy)
 
-    def _report(self, record: RunRecord, resolved: DataFrame) -> None:
-        if self.settings.on_warning is OnWarning.HOLD_BACK:
-            resolved = self._passing_files(resolved)
+    def _report(self, record: RunRecord, policy: Policy) -> None:
+        resolved = self.workspace.table(RESOLVED).read()
+        if policy.on_warning is OnWarning.HOLD_BACK:
+            resolved = hold_back(self.workspace, resolved)
             if resolved.isEmpty():
                 record.status = "stopped"
                 record.message = f"No workbook passed; see {self.workspace.path(HELD_BACK)}"
@@ -177,8 +180,8 @@ class DisclosureJob:
 
         snapshot = routing.Snapshot.latest(self.territory, self.staff, self.settings.month)
         record.yearmon, record.folder = snapshot.yearmon, folder_name(self.settings.run_time)
-        table = self.workspace.table(SUMMARY)
-        record.summary_rows = table.replace(summarise(resolved))
+        table, label = self.workspace.table(SUMMARY), policy.summary_label(self.workspace)
+        record.summary_rows = table.replace(summarise(resolved), label)
         summary = table.read()
         record.unrouted_rows = routing.unrouted(summary, snapshot).count()
 
@@ -186,11 +189,7 @@ class DisclosureJob:
             status, manifest = "rehearsed", reports.manifest(summary, snapshot)
         else:
             self.publication.write(summary, snapshot)
+            record_edition(self.workspace, snapshot, self.publication.folder)
             status, manifest = "published", self.publication.manifest()
         record.update(accounting.report_figures(manifest).first().asDict())
         record.status = status
-
-    def _passing_files(self, resolved: DataFrame) -> DataFrame:
-        verdicts = unsettled.file_verdicts(linking.once_per_payment(resolved))
-        held_back = self.workspace.store(HELD_BACK, verdicts.where(~F.col("passed")))
-        return lookup(resolved, held_back, ["source_file"], "left_anti")

@@ -35,12 +35,18 @@ def update_lines(
 def append_lines(
     table: StoredTable, corrections: DataFrame, *, keep_keys: bool = False
 ) -> dict[str, int]:
-    """Add the inserts among the corrections, under fresh keys or with ``keep_keys`` their own."""
-    new = feed.inserts(corrections).withColumn("is_new", F.lit(True))
-    lines = changes.append_rows(table.read(), new, "row_id", ["change_id"], keep_keys=keep_keys)
-    lines, counts = counting(lines, added=F.col("is_new"))
-    table.replace(lines.drop("is_new"), "append")
-    return _reported(table, counts.get)
+    """Add the inserts that the table has not had, under fresh keys or with ``keep_keys`` their own.
+
+    Raises:
+        CardinalityError: if a kept key is null or not free. Nothing is then added or journalled.
+    """
+    journal, added = correction_journal(table), 0
+    inserts = corrections.where(feed.kind() == feed.INSERT)
+    if keep_keys:
+        changes.require_free_keys(table.read(), journal.unseen(inserts), "row_id")
+    for due in journal.unapplied(inserts):
+        added += _merge(table, journal, due, keep_keys)["inserted"]
+    return _reported(table, {"added": added})
 
 
 def update_where(
@@ -84,13 +90,9 @@ def save_facilities(table: StoredTable, edits: DataFrame) -> dict[str, int]:
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> dict[str, int]:
     """Apply the inserts, updates and deletes that the stored lines have not had, as one change."""
     journal = correction_journal(table)
-    outcomes = _outcomes("inserted", "updated", "deleted")
-    totals = Counter(dict.fromkeys([*outcomes, "rejected"], 0))
+    totals = Counter(inserted=0, updated=0, deleted=0, rejected=0)
     for due in journal.unapplied(corrections):
-        merged = feed.merge(table.read(), due, journal.keys_ever_used("row_id"))
-        merged, counts = counting(merged, **outcomes)
-        table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), journal.label)
-        totals.update(counts.get, rejected=journal.latest_rejections())
+        totals.update(_merge(table, journal, due), rejected=journal.latest_rejections())
     return _reported(table, dict(totals))
 
 
@@ -99,6 +101,16 @@ def correction_journal(table: StoredTable) -> Journal:
     return Journal(table, "change_id", feed.review)
 
 
+def _merge(
+    table: StoredTable, journal: Journal, due: DataFrame, keep_keys: bool = False
+) -> dict[str, int]:
+    outcomes = _outcomes("inserted", "updated", "deleted")
+    taken = None if keep_keys else journal.keys_ever_used("row_id")
+    merged, counts = counting(feed.merge(table.read(), due, taken), **outcomes)
+    table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), journal.label)
+    return counts.get
+
+
 def _outcomes(*names: str) -> dict[str, Column]:
     return {name: F.col(OUTCOME) == name for name in names}
 

@@ -1,6 +1,7 @@
 """Insert, update and delete, for whole tables of changes at once.
 
-Each operator returns the table's new content, to be stored as its next version.
+Each operator returns the table's new content, to be stored as its next version. A table's key
+identifies its rows and so cannot be hot, which is why changes reach them by plain joins.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import lookup, with_exists
+from feeledger.operators.joins import with_exists
 from feeledger.operators.keys import Expect, first_per_key, latest_per_key
 from feeledger.operators.ordering import number_rows
 
@@ -36,7 +37,8 @@ def update_by_key(
     winners = latest_per_key(updates, [key], order).select(key, F.struct(*columns).alias("_new"))
     new = F.col("_new")
     assignments = {name: new[name] for name in columns}
-    return update_where(lookup(table, winners, [key]), new.isNotNull(), assignments).drop("_new")
+    matched = table.join(winners, key, "left").select(*table.columns, "_new")
+    return update_where(matched, new.isNotNull(), assignments).drop("_new")
 
 
 def update_where(
@@ -53,25 +55,10 @@ def update_where(
     return table.withColumns({**values, CHANGED: changed})
 
 
-def append_rows(
-    table: DataFrame,
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str] = (),
-    *,
-    keep_keys: bool = False,
-) -> DataFrame:
-    """Add rows under fresh keys, or with ``keep_keys`` under their own. Missing columns are null.
-
-    Raises:
-        CardinalityError: if a kept key is null or would not be unique.
-    """
-    if not keep_keys:
-        return table.unionByName(with_fresh_keys(rows, table, key, order), allowMissingColumns=True)
-    extended = table.unionByName(rows, allowMissingColumns=True)
-    all_keys = extended.select(key, F.lit(True).alias("_present"))
+def require_free_keys(table: DataFrame, rows: DataFrame, key: str) -> None:
+    """Raise ``CardinalityError`` if a key of the new rows is null or would not be unique."""
+    all_keys = table.select(key).union(rows.select(key)).withColumn("_present", F.lit(True))
     first_per_key(rows.select(key), all_keys, [key], [key], Expect.EXACTLY_ONE)
-    return extended
 
 
 def with_fresh_keys(rows: DataFrame, taken: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -93,7 +80,8 @@ def mark_deletions(table: DataFrame, doomed: DataFrame, key: str, condition: Col
     Rows for which it is null remain; see :func:`without_deleted`.
     """
     cause = F.when(F.col(DELETED_BY), "key").when(condition, "condition")
-    return with_exists(table, doomed, [key], DELETED_BY).withColumn(DELETED_BY, cause)
+    keys = doomed.select(key).distinct().withColumn(DELETED_BY, F.lit(True))
+    return table.join(keys, key, "left").select(*table.columns, cause.alias(DELETED_BY))
 
 
 def without_deleted(marked: DataFrame) -> DataFrame:

@@ -90,23 +90,25 @@ def lines_of(summary: DataFrame, snapshot: Snapshot, recipients: DataFrame) -> D
     return lookup(with_audience(summary), chosen, ["facility_code", "audience"], "inner")
 
 
-def report_changes(before: DataFrame, after: DataFrame, snapshot: Snapshot) -> DataFrame:
+def report_changes(
+    before: DataFrame, after: DataFrame, snapshot: Snapshot, earlier: Snapshot | None = None
+) -> DataFrame:
     """Per recipient, whether the report is 'new', 'withdrawn', 'unchanged' or to be 'reissued'.
 
     Only what the recipient would see counts: the cells of each line, and their order. Outlines
     decide nearly every report; only those that changed yet kept their totals are put in order.
+    ``earlier`` is the snapshot by which ``before`` was routed, if that was another one.
     """
+    editions = ((before, earlier or snapshot), (after, snapshot))
     old, new = (
-        _outlines(summary, snapshot).withColumns(
-            {"lines": F.col("n_lines"), "amount": as_amount("amount")}
-        )
-        for summary in (before, after)
+        _outlines(*edition).withColumns({"lines": F.col("n_lines"), "amount": as_amount("amount")})
+        for edition in editions
     )
     paired = materialize(differences(old, new, ["recipient"], ["lines", "amount", "digest"]))
     change = F.col("change_type")
     same_totals = F.expr("old_lines = new_lines AND old_amount = new_amount")
     doubtful = paired.where((change == "changed") & same_totals).select("recipient")
-    alike = _looking_alike(before, after, snapshot, doubtful)
+    alike = _looking_alike(*(lines_of(*edition, doubtful) for edition in editions))
     outcome = (
         F.when(change == "added", "new")
         .when(change == "removed", "withdrawn")
@@ -150,14 +152,11 @@ def _outlines(summary: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _looking_alike(
-    before: DataFrame, after: DataFrame, snapshot: Snapshot, recipients: DataFrame
-) -> DataFrame:
+def _looking_alike(before: DataFrame, after: DataFrame) -> DataFrame:
     """The recipients whose two reports show the same cells on every line, so all hashes cancel."""
-    both = before.withColumn("is_new", F.lit(False)).unionByName(
+    lines = before.withColumn("is_new", F.lit(False)).unionByName(
         after.withColumn("is_new", F.lit(True))
     )
-    lines = lines_of(both, snapshot, recipients)
     return (
         number_rows(lines, ["recipient", "is_new"], nulls_last(*LINE_ORDER), "line_no")
         .groupBy("recipient")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.money import subtotal, total
-from feeledger.operators.joins import lookup
+from feeledger.operators.joins import lookup, with_exists
 from feeledger.sources.scratch import materialize
 
 SUMMARY_KEY = (
@@ -25,6 +25,8 @@ SUMMARY_FIGURES = ("department", "payment_count", "total_amount", "facility_coun
 # Disclosed totals are per name, so namesakes merge.
 PER_NAME = ("category", "payee_name")
 
+_POST = ("payee_code", "facility_code")
+
 
 def reportable(resolved: DataFrame) -> DataFrame:
     """The resolved rows that have a facility, under the names that the reports show.
@@ -46,21 +48,8 @@ def reportable(resolved: DataFrame) -> DataFrame:
 
 
 def summary_lines(resolved: DataFrame) -> DataFrame:
-    """Reduce the payments to one line per category, payee and facility, with its own figures.
-
-    Spark sorts the rows to find the greatest of a text, which is faster if the first key varies a
-    lot. So the category comes last.
-    """
-    category, *parties = SUMMARY_KEY
-    return (
-        reportable(resolved)
-        .groupBy(*parties, category)
-        .agg(
-            F.max("department").alias("line_department"),
-            F.count("*").alias("line_count"),
-            subtotal("amount").alias("line_amount"),
-        )
-    )
+    """Reduce the payments to one line per category, payee and facility, with its own figures."""
+    return _lines(reportable(resolved))
 
 
 def payee_figures(lines: DataFrame, identity: Sequence[str] = PER_NAME) -> DataFrame:
@@ -80,7 +69,7 @@ def departments(lines: DataFrame) -> DataFrame:
     """The greatest department of each known payee at each facility, over all categories."""
     return (
         lines.where(F.col("payee_code").isNotNull())
-        .groupBy("payee_code", "facility_code")
+        .groupBy(*_POST)
         .agg(F.max("line_department").alias("department"))
     )
 
@@ -93,5 +82,40 @@ def summarise(resolved: DataFrame, identity: Sequence[str] = PER_NAME) -> DataFr
     """
     lines = materialize(summary_lines(resolved))
     totalled = lookup(lines, payee_figures(lines, identity), identity, nulls_alike=True)
-    summary = lookup(totalled, departments(lines), ["payee_code", "facility_code"], keys_from=lines)
+    summary = lookup(totalled, departments(lines), _POST, keys_from=lines)
     return summary.select(*SUMMARY_KEY, *SUMMARY_FIGURES)
+
+
+def resummarise(summary: DataFrame, resolved: DataFrame, changed: DataFrame) -> DataFrame:
+    """The summary of ``resolved``, from an earlier one and the rows gained or lost since.
+
+    Only two kinds of group are aggregated again: the categories and names of the ``changed`` rows
+    for their totals, and their payees at their facilities for the department.
+    """
+    touched = materialize(reportable(changed).select(*PER_NAME, *_POST).distinct())
+    name = F.struct(*PER_NAME).alias("_name")
+    names, posts = touched.select(name), touched.select(*_POST)
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        named = with_exists(rows.select("*", name), names, ["_name"], "_total")
+        return with_exists(named, posts, _POST, "_department")
+
+    due = flagged(reportable(resolved)).where("_total OR _department")
+    lines, old = materialize(_lines(due, "_total", "_department")), flagged(summary)
+    retotalled = lines.where("_total")
+    totalled = lookup(retotalled, payee_figures(retotalled), PER_NAME, nulls_alike=True)
+    kept = old.where("NOT _total").select(summary.drop("department").columns)
+    known = old.where("NOT _department").withColumnRenamed("department", "line_department")
+    all_departments = departments(lines.where("_department")).union(departments(known))
+    rows = kept.union(totalled.select(kept.columns))
+    return lookup(rows, all_departments, _POST).select(*SUMMARY_KEY, *SUMMARY_FIGURES)
+
+
+def _lines(rows: DataFrame, *flags: str) -> DataFrame:
+    """The category comes last, as Spark sorts by the keys to find the greatest department."""
+    category, *parties = SUMMARY_KEY
+    return rows.groupBy(*parties, category, *flags).agg(
+        F.max("department").alias("line_department"),
+        F.count("*").alias("line_count"),
+        subtotal("amount").alias("line_amount"),
+    )

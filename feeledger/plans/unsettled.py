@@ -73,10 +73,13 @@ def warning_candidates(
     )
 
 
-def file_verdicts(settled: DataFrame) -> DataFrame:
-    """Each file's payments and warnings, and whether it is clean enough to publish."""
+def file_verdicts(settled: DataFrame, *apart_by: str) -> DataFrame:
+    """Each file's payments and warnings, and whether it is clean enough to publish.
+
+    Lines that differ in a column of ``apart_by`` are judged apart.
+    """
     return (
-        settled.groupBy("source_file")
+        settled.groupBy("source_file", *apart_by)
         .agg(
             F.count("*").alias("n_payments"),
             *(F.count_if(is_unsettled(e)).alias(e.own("warnings")) for e in ENTITIES),

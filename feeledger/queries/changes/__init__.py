@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.jobs import maintenance, refreshing
-from feeledger.jobs.disclosure import RESOLVED, SUMMARY
+from feeledger.jobs.disclosure import store_resolved
+from feeledger.jobs.editions import SUMMARY, record_edition
+from feeledger.jobs.gate import RESOLVED, OnWarning, Policy
+from feeledger.jobs.publishing import Publication
 from feeledger.plans import corrections
 from feeledger.plans.masters import Masters
 from feeledger.plans.summary import summarise
@@ -16,6 +19,9 @@ from feeledger.queries.context import RUN_TIME, Context
 from feeledger.schemas import CELLS, FACILITY_FIELDS
 from feeledger.sources.tables import StoredTable
 
+_EARLY_CORRECTIONS_UNTIL = datetime(2013, 4, 1, tzinfo=UTC)
+_FILE_TOTALS = ("n_lines", "amount_sum")
+
 
 def update_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored lines after each has taken the cells of its latest update."""
@@ -70,26 +76,48 @@ def merge_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_summary_after_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Update the stored summary for the corrections; returns the disclosed figures that change."""
-    return refreshing.summary_changes(*_corrected_run(Context(spark, sf_dir)))
+    data = Context(spark, sf_dir)
+    before, feed = _stored_run(data), data.table("payment_corrections")
+    after = refreshing.apply_corrections(data.workspace, feed, data.masters)
+    return refreshing.summary_changes(before, after)
 
 
 def reissue_changed_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A day after the run, write new workbooks for those whose report the corrections change."""
     data = Context(spark, sf_dir)
     publication = data.publication(RUN_TIME + timedelta(days=1))
-    before, after = _corrected_run(data)
-    outcomes = refreshing.reissue_workbooks(
-        data.workspace, before, after, data.snapshot, publication
-    )
+    _stored_run(data)
+    record_edition(data.workspace, data.snapshot, folder=None)
+    refreshing.apply_corrections(data.workspace, data.table("payment_corrections"), data.masters)
+    outcomes = refreshing.reissue_workbooks(data.workspace, data.snapshot, publication)
     return outcomes.select("recipient.*", *outcomes.drop("recipient").columns)
 
 
+def disclosure_correction_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish what passes the gate, correct twice with a stop between, and reissue what differs."""
+    data = Context(spark, sf_dir)
+    workspace, feed = data.workspace, data.table("payment_corrections")
+    first, last = data.publication(), data.publication(RUN_TIME + timedelta(hours=2))
+
+    store_resolved(workspace, data.payments, data.masters, Policy(OnWarning.HOLD_BACK))
+    refreshing.apply_corrections(workspace, feed.limit(0), data.masters)
+    opening = _with_totals(refreshing.reissue_workbooks(workspace, data.snapshot, first), first)
+    for arrived in (feed.where(F.col("changed_at") < _EARLY_CORRECTIONS_UNTIL), feed):
+        refreshing.apply_corrections(workspace, arrived, data.masters)
+    outcomes = refreshing.reissue_workbooks(workspace, data.snapshot, last)
+    closing = _with_totals(outcomes, last, earlier=first)
+
+    both = opening.withColumn("round_no", F.lit(1)).union(closing.withColumn("round_no", F.lit(3)))
+    return both.select("round_no", "recipient.*", "outcome", "written", *_FILE_TOTALS)
+
+
 def rematch_after_facility_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments that gain, lose or change their facility once the master has been edited."""
     data = Context(spark, sf_dir)
-    data.workspace.table(RESOLVED).replace(data.resolved)
+    data.store_resolved()
     edited = Masters(data.table("payee_master"), _edited_facilities(data))
-    return refreshing.rematch_facilities(data.workspace, edited).drop("source_file", "sheet_row")
+    changed = refreshing.rematch_facilities(data.workspace, data.masters, edited)
+    return changed.drop("source_file", "sheet_row")
 
 
 def _stored(data: Context, name: str, rows: DataFrame) -> StoredTable:
@@ -108,8 +136,24 @@ def _edited_facilities(data: Context) -> DataFrame:
     return table.read()
 
 
-def _corrected_run(data: Context) -> tuple[DataFrame, DataFrame]:
-    resolved = data.workspace.store(RESOLVED, data.resolved)
-    data.workspace.table(SUMMARY).replace(summarise(resolved))
-    feed = data.table("payment_corrections")
-    return refreshing.apply_corrections(data.workspace, feed, data.masters)
+def _stored_run(data: Context) -> DataFrame:
+    """Store the resolved table and the summary, and return the latter."""
+    label = data.store_resolved().summary_label(data.workspace)
+    summary = data.workspace.table(SUMMARY)
+    summary.replace(summarise(data.workspace.table(RESOLVED).read()), label)
+    return summary.read()
+
+
+def _with_totals(
+    outcomes: DataFrame, publication: Publication, earlier: Publication | None = None
+) -> DataFrame:
+    """Add what each recipient's newest workbook holds, as read back; 0 if it is withdrawn."""
+    rows = outcomes.select("recipient", "outcome", "written")
+    found = rows.where("outcome = 'withdrawn'").withColumns(
+        dict.fromkeys(_FILE_TOTALS, F.lit(0).cast("bigint"))
+    )
+    for source, served in ((publication, "written"), (earlier, "outcome = 'unchanged'")):
+        if source and source.is_complete():
+            totals = source.read_totals().select("recipient", *_FILE_TOTALS)
+            found = found.unionByName(rows.where(served).join(totals, "recipient", "left"))
+    return found

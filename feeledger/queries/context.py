@@ -9,7 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.jobs.disclosure import SUMMARY, DisclosureJob, OnWarning, RunSettings
+from feeledger.jobs.disclosure import DisclosureJob, RunSettings, store_resolved
+from feeledger.jobs.editions import SUMMARY
+from feeledger.jobs.gate import OnWarning, Policy
 from feeledger.jobs.publishing import Publication
 from feeledger.operators.sizing import for_reuse
 from feeledger.plans import linking
@@ -68,6 +70,12 @@ class Context:
         """The payments linked under the standard rules."""
         return linking.resolve(self.payments, self.masters)
 
+    def store_resolved(self) -> Policy:
+        """Store the resolved table as a run does that ignores warnings, and return its policy."""
+        policy = Policy(OnWarning.IGNORE)
+        store_resolved(self.workspace, self.payments, self.masters, policy)
+        return policy
+
     def settled(self, rules: linking.LinkRules = linking.STANDARD) -> DataFrame:
         """Each payment once, with the statuses and codes that the rules give it."""
         return linking.settle(self.payments, self.masters, rules)

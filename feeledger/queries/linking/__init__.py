@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.jobs.disclosure import RESOLVED, store_resolved
+from feeledger.jobs.disclosure import store_resolved
+from feeledger.jobs.gate import RESOLVED
 from feeledger.plans import accounting, linking, match_review, names, unsettled
 from feeledger.plans.masters import ENTITIES, FACILITY, PAYEE, Entity, for_both_entities
 from feeledger.queries.context import Context

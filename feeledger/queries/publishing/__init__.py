@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.jobs.disclosure import RESOLVED, RUNS, OnWarning
+from feeledger.errors import EmptyImportError
+from feeledger.jobs.disclosure import RUNS
+from feeledger.jobs.gate import OnWarning
 from feeledger.jobs.run_record import COUNTS
 from feeledger.plans.reports import RECIPIENT, REPORT_COLUMNS
 from feeledger.plans.routing import DISTRICT
@@ -43,7 +47,8 @@ def disclosure_run_passing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole job for the workbooks without facility warnings; returns each file's totals."""
     data = Context(spark, sf_dir)
     job = data.job(data.template(), OnWarning.HOLD_BACK)
-    job.run(data.table("payment_workbooks"), data.masters)
+    with suppress(EmptyImportError):
+        job.run(data.table("payment_workbooks"), data.masters)
     if not job.publication.is_complete():
         texts = [f"{name} string" for name in (*RECIPIENT, *_FILE_NAMES)]
         return spark.createDataFrame([], ", ".join(texts + [f"{n} bigint" for n in _FILE_TOTALS]))
@@ -61,7 +66,7 @@ def publish_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def republish_from_resolved(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the resolved table, then publish from it alone, as of January with another template."""
     data = Context(spark, sf_dir)
-    data.workspace.table(RESOLVED).replace(data.resolved)
+    data.store_resolved()
     job = data.job(data.template("notes_first", "Report"), OnWarning.IGNORE, as_of="201301")
     yearmon = F.lit(job.run_from_resolved().yearmon).alias("yearmon")
     return job.publication.read_totals().select("recipient.*", yearmon, *_FILE_NAMES, *_FILE_TOTALS)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feeledger.schemas import INPUT_SCHEMAS
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, *optional: str) -> DataFrame:
     """Scan an input table, which may be one file or a partitioned folder.
 
-    The declared schema keeps partition columns such as ``yearmon`` as text.
+    The declared schema keeps partition columns such as ``yearmon`` as text. ``optional`` declares
+    further columns, which are null if the table lacks them.
     """
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = ", ".join([INPUT_SCHEMAS[name], *optional])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

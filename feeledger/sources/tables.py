@@ -12,7 +12,9 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
+from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feeledger.errors import MissingTableError
 from feeledger.sources import files
+from feeledger.sources.notes import Notes
 from feeledger.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +32,7 @@ _FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]+(?:-(.+))?")
 
 # Labels a batch that holds the table's whole content, so that earlier ones need not be read.
 _WHOLE = "whole"
-_UPSERTS_PER_COMPACTION = 32
+_BATCHES_PER_COMPACTION = 32
 
 
 def counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
@@ -58,11 +61,21 @@ class _NumberedFolders:
         """The number after that of the last complete write, or 0."""
         return next((commit.number + 1 for commit in self._newest_first()), 0)
 
+    def require(self) -> None:
+        """Raise ``MissingTableError`` unless something has been stored completely."""
+        if not self.exists():
+            raise MissingTableError(f"No table is stored in {self.folder}")
+
     def _newest_first(self) -> Iterator[_Commit]:
+        return filter(self._is_complete, self._listed())
+
+    def _listed(self) -> Iterator[_Commit]:
         for name in reversed(files.child_names(self.spark, self.folder)):
-            parts, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if parts and files.exists(self.spark, f"{path}/_SUCCESS"):
-                yield _Commit(int(parts[1]), parts[2], path)
+            if parts := _FOLDER_NAME.fullmatch(name):
+                yield _Commit(int(parts[1]), parts[2], f"{self.folder}/{name}")
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        return files.exists(self.spark, f"{commit.path}/_SUCCESS")
 
     def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
         paths = [commit.path for commit in commits]
@@ -79,9 +92,18 @@ class _NumberedFolders:
 class StoredTable(_NumberedFolders):
     """A table whose content is its newest complete version."""
 
-    def read(self) -> DataFrame:
-        """The current version. The DataFrame stays valid when the table is replaced."""
-        return self._scan(islice(self._newest_first(), 1))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current or an earlier version. It stays readable when the table is replaced."""
+        wanted = (commit for commit in self._newest_first() if version in (None, commit.number))
+        return self._scan(islice(wanted, 1))
+
+    def version(self) -> int:
+        """The number of the current version."""
+        return self.next_number() - 1
+
+    def label(self) -> str | None:
+        """The label of the current version, if it has one."""
+        return next((commit.label for commit in self._newest_first()), None)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Store ``rows`` as the new version, and return their number.
@@ -102,31 +124,62 @@ class StoredTable(_NumberedFolders):
         """Whether a version was stored under this label."""
         return any(commit.label == label for commit in self._newest_first())
 
-    def read_around(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The table just before and just after the labelled change."""
-        commits = list(self._newest_first())
-        at = [commit.label for commit in commits].index(label)
-        return self._scan(commits[at + 1 : at + 2]), self._scan([commits[at]])
-
 
+@dataclass(frozen=True)
 class BatchTable(_NumberedFolders):
-    """A table that grows by batches in rising order, at a cost that depends only on the batch."""
+    """A table that grows by batches in rising order, at a cost that depends only on the batch.
+
+    Every so many batches are copied into one pack, so many packs into a larger one, and so on.
+    Readers thus open few folders however long the history is.
+
+    Attributes:
+        clustered_by: a column by which the rows are sorted, so that filters on it skip most.
+    """
+
+    clustered_by: str | None = None
+    compact_every: int = _BATCHES_PER_COMPACTION
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add a batch, by default the next one. Returns False if it was already stored."""
         expected = self.next_number()
         if batch_id is not None and batch_id < expected:
             return False
-        self._write(rows, expected if batch_id is None else batch_id)
+        self._compact()
+        self._write(self._clustered(rows), expected if batch_id is None else batch_id)
         return True
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(self._newest_first())
+        return self._scan(commit for commit, _, _ in self._parts())
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch."""
-        return self._scan(islice(self._newest_first(), 1))
+        return self._scan(islice((each for each in self._newest_first() if not each.label), 1))
+
+    def _parts(self) -> Iterator[tuple[_Commit, int, int]]:
+        """Folders that hold each batch once, newest first, with their level and first batch."""
+        listed = [(commit, *_pack_of(commit)) for commit in self._listed()]
+        covered_from = inf
+        for commit, level, first in sorted(listed, key=lambda part: (-part[0].number, -part[1])):
+            if commit.number < covered_from and self._is_complete(commit):
+                covered_from = first
+                yield commit, level, first
+
+    def _compact(self) -> None:
+        for level, parts in groupby(self._parts(), itemgetter(1)):
+            commits, _, firsts = zip(*parts)
+            if len(commits) >= self.compact_every:
+                label = f"pack-{level + 1}-{firsts[-1]}"
+                self._write(self._clustered(self._scan(commits)), commits[0].number, label)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.clustered_by) if self.clustered_by else rows
+
+
+def _pack_of(commit: _Commit) -> tuple[int, int]:
+    """The level and first batch in a label ``pack-<level>-<first>``; a batch is of level 0."""
+    _, level, first = (commit.label or f"batch-0-{commit.number}").split("-")
+    return int(level), int(first)
 
 
 @dataclass(frozen=True)
@@ -139,7 +192,7 @@ class UpsertTable(_NumberedFolders):
 
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    compact_every: int = _UPSERTS_PER_COMPACTION
+    compact_every: int = _BATCHES_PER_COMPACTION
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Apply a batch with one row per key. Returns False if it was already applied."""
@@ -189,9 +242,13 @@ class Workspace:
         """The replaceable table of that name."""
         return StoredTable(self.spark, self.path(name))
 
-    def batches(self, name: str) -> BatchTable:
+    def batches(self, name: str, clustered_by: str | None = None) -> BatchTable:
         """The growing table of that name."""
-        return BatchTable(self.spark, self.path(name))
+        return BatchTable(self.spark, self.path(name), clustered_by)
+
+    def notes(self, name: str) -> Notes:
+        """The notes of that name."""
+        return Notes(self.spark, self.path(name))
 
     def upserts(
         self, name: str, keys: Sequence[str], precedence: Sequence[str] = ()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +89,9 @@ class CorrectionDelays(StreamJob):
     """Pairs updates and deletes with the lines that they correct ``within_hours`` of arrival.
 
     Either side may come first, and late without limit, so a join in Spark's state store could never
-    forget a line. Instead both sides go to a narrow table, of which each batch reads only the span
-    of time that its own rows can reach. A pair is stored by the batch that completes it.
+    forget a line. Instead both sides go to a narrow table that is clustered by time, of which each
+    batch reads only the days that its own rows can reach. A pair is stored by the batch that
+    completes it.
     """
 
     name = "correction_delays"
@@ -110,11 +113,11 @@ class CorrectionDelays(StreamJob):
         return self._start(payments.unionByName(changes, allowMissingColumns=True), self._store)
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> bool:
-        seen = self.workspace.batches("lines_and_changes_seen")
+        seen = self.workspace.batches("lines_and_changes_seen", clustered_by="micros")
         seen.append(arrivals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         reach = self.within_hours * MICROS_PER_HOUR
-        first, last = seen.read_last().agg(F.min("micros"), F.max("micros")).fillna(0).first()
-        nearby = seen.read().where(F.col("micros").between(first - reach, last + reach))
+        spans = (F.col("micros").between(*span) for span in reachable(seen.read_last(), reach))
+        nearby = seen.read().where(reduce(or_, spans, F.lit(False)))
 
         is_new, is_change = F.col("batch_id") == batch_id, F.isnotnull("change_id")
         named = seen.read_last().where(is_change).select("row_id").distinct()
@@ -142,3 +145,19 @@ class CorrectionDelays(StreamJob):
             )
         )
         return self.delays.append(pairs, batch_id)
+
+
+def reachable(arrivals: DataFrame, reach: int) -> list[tuple[int, int]]:
+    """The separate spans of ``micros`` in which arrived lines and changes can have partners.
+
+    A line reaches forward from its day, and a change, which has a ``change_id``, back. So one very
+    late row adds a span of its own rather than all the time up to the others.
+    """
+    day = 24 * MICROS_PER_HOUR
+    midnight = F.col("micros") - F.pmod("micros", day)
+    start = F.when(F.isnull("change_id"), midnight).otherwise(midnight - reach)
+    spans = []
+    for (first,) in sorted(arrivals.select(start.alias("start")).dropna().distinct().collect()):
+        joins_last = spans and first <= spans[-1][1]
+        spans.append((spans.pop()[0] if joins_last else first, first + day + reach))
+    return spans

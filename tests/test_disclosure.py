@@ -7,8 +7,8 @@ import pytest
 
 from feeledger import cli
 from feeledger.errors import DuplicateCodeError, EmptyImportError, MissingTableError
-from feeledger.jobs import disclosure, importing
-from feeledger.jobs.disclosure import OnWarning
+from feeledger.jobs import disclosure, editions, gate, importing
+from feeledger.jobs.gate import OnWarning
 from feeledger.plans.master_quality import duplicate_code_exposure, reject_duplicate_codes
 from feeledger.queries import publishing
 from tests.support import worked_example
@@ -37,8 +37,9 @@ def test_only_passing_workbooks_are_published(spark, medium_dir):
     assert_holds(publishing.disclosure_run_passing_files(spark, medium_dir), wanted)
 
 
-def test_nothing_is_published_if_no_workbook_passes(spark, tmp_path):
-    result = publishing.disclosure_run_passing_files(spark, example_with(tmp_path, "doubtful.xlsx"))
+@pytest.mark.parametrize("name", ["doubtful.xlsx", "text.xlsx"])
+def test_nothing_is_published_if_no_workbook_passes(spark, tmp_path, name):
+    result = publishing.disclosure_run_passing_files(spark, example_with(tmp_path, name))
     assert result.isEmpty() and len(result.columns) == 10
 
 
@@ -54,20 +55,20 @@ def test_stopped_run_leaves_work_lists_but_no_summary_or_folder(example):
     assert (record.status, record.facility_warnings, record.folder) == ("stopped", 4, None)
 
     table = example.workspace.table
-    assert bag(table(disclosure.WARNINGS).read(), "entity") == {("payee",): 3, ("facility",): 4}
-    assert bag(table(disclosure.CANDIDATES).read(), "input_name") == {
+    assert bag(table(gate.WARNINGS).read(), "entity") == {("payee",): 3, ("facility",): 4}
+    assert bag(table(gate.CANDIDATES).read(), "input_name") == {
         ("鈴木一郎",): 2,
         ("中央病院",): 2,
         (None,): 5,
     }
     assert bag(table(importing.REJECTED_WORKBOOKS).read(), "source_file") == {("text.xlsx",): 1}
-    assert not table(disclosure.SUMMARY).exists() and not Path(job.output_folder).exists()
+    assert not table(editions.SUMMARY).exists() and not Path(job.output_folder).exists()
     [stored] = records(example.workspace.batches(disclosure.RUNS).read())
     assert stored["status"] == "stopped" and stored["started_at"] < stored["ended_at"]
 
 
 def test_empty_import_never_publishes_earlier_data(example):
-    example.workspace.table(disclosure.RESOLVED).replace(example.resolved)
+    example.workspace.table(gate.RESOLVED).replace(example.resolved)
     job = example.job(example.template(), OnWarning.IGNORE)
     unreadable = example.table("payment_workbooks").where("source_file = 'text.xlsx'")
     with pytest.raises(EmptyImportError):
@@ -76,6 +77,22 @@ def test_empty_import_never_publishes_earlier_data(example):
     assert bag(example.workspace.batches(disclosure.RUNS).read(), "status") == {("failed",): 1}
 
 
+@pytest.mark.parametrize("on_warning", [OnWarning.IGNORE, OnWarning.HOLD_BACK])
+def test_run_without_payments_fails_and_leaves_the_summary(example, on_warning):
+    before = bag(example.stored_summary)
+    job = example.job(example.template(), on_warning)
+    with pytest.raises(EmptyImportError):
+        job.run_from_payments(example.payments.limit(0), example.masters)
+    assert bag(example.workspace.table(editions.SUMMARY).read()) == before
+
+
+def test_stopped_empty_run_cannot_be_published_by_skipping_the_import(example):
+    job = example.job(example.template(), OnWarning.STOP)
+    assert job.run_from_payments(example.payments.limit(0), example.masters).status == "stopped"
+    with pytest.raises(EmptyImportError):
+        job.run_from_resolved()
+
+
 def test_skipping_the_import_needs_a_resolved_table(example):
     with pytest.raises(MissingTableError, match="resolved"):
         example.job(example.template(), OnWarning.IGNORE).run_from_resolved()
@@ -110,7 +127,7 @@ def test_command_line_stops_at_the_gate_and_restarts(workspace, example_dir, tmp
     assert cli.main([*run, "--skip-import"]) == cli.DONE
     assert "district_files: 2" in capsys.readouterr().out
     assert len(list(tmp_path.glob("out/20130630090000/*.xlsx"))) == 5
-    assert workspace.table(disclosure.RESOLVED).next_number() == 1
+    assert workspace.table(gate.RESOLVED).next_number() == 1
 
 
 def test_command_line_lists_and_saves_queries(spark, example_dir, tmp_path, capsys):

@@ -47,6 +47,15 @@ def test_keys_start_at_one_in_an_empty_table(spark, lines):
     assert set(bag(lines.read(), "row_id", "amount")) == {(1, "a"), (2, "b")}
 
 
+@pytest.mark.parametrize("keep_keys", [False, True])
+def test_a_second_append_adds_only_what_is_new(spark, lines, keep_keys):
+    inserts = [("insert", 70, "a"), ("insert", 71, "b")]
+    for count, added in ((1, 1), (1, 0), (2, 1)):
+        feed = corrections(spark, *inserts[:count])
+        assert maintenance.append_lines(lines, feed, keep_keys=keep_keys) == {"added": added}
+    assert bag(lines.read().where("row_id > 14"), "amount") == {("a",): 1, ("b",): 1}
+
+
 def test_given_keys_are_kept_only_if_all_are_free(spark, lines):
     for key in (3, None, 70):
         feed = corrections(spark, ("insert", 70, "a"), ("insert", key, "b"))

@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger import cli
-from feeledger.errors import CardinalityError
 from feeledger.jobs import refreshing
-from feeledger.jobs.disclosure import RESOLVED, SUMMARY
+from feeledger.jobs.editions import SUMMARY
+from feeledger.jobs.gate import RESOLVED
+from feeledger.jobs.importing import PAYMENTS
+from feeledger.plans import linking
+from feeledger.plans.masters import Masters
 from feeledger.plans.reports import RECIPIENT, REPORT_COLUMNS, report_changes
-from feeledger.plans.summary import SUMMARY_KEY
+from feeledger.plans.summary import SUMMARY_KEY, resummarise
 from feeledger.queries import changes
+from feeledger.schemas import PAYMENT_COLUMNS
 from tests.support import worked_example
-from tests.support.tables import assert_same, bag, expected, frame, records, write_inputs
+from tests.support.tables import assert_same, bag, expected, records, write_inputs
 
 CHANGED_AT = datetime(2013, 7, 1, tzinfo=UTC)
 
@@ -39,28 +43,37 @@ def test_changed_summary_figures(spark, odd_dir):
     assert wanted and bag(changes.refresh_summary_after_corrections(spark, odd_dir)) == wanted
 
 
-def test_refresh_resumes_between_its_two_tables(spark, odd, odd_dir, monkeypatch):
+def test_refresh_resumes_between_its_two_tables(odd, odd_dir, monkeypatch):
     old_summary, new_summary = before_and_after(odd_dir, "payment_summary")
     workspace, feed = odd.workspace, odd.table("payment_corrections")
-    workspace.table(RESOLVED).replace(odd.resolved)
-    workspace.table(SUMMARY).replace(spark.createDataFrame(old_summary))
+    odd.store_resolved()
+    assert_same(refreshing.apply_corrections(workspace, feed.limit(0), odd.masters), old_summary)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(refreshing, "summarise", lambda _: 1 / 0)
+        patch.setattr(refreshing, "resummarise", lambda *_: 1 / 0)
         refreshing.apply_corrections(workspace, feed, odd.masters)
+    assert_same(workspace.table(SUMMARY).read(), old_summary)
 
     for _ in range(2):
-        before, after = refreshing.apply_corrections(workspace, feed, odd.masters)
-        assert_same(before, old_summary)
-        assert_same(after, new_summary)
+        assert_same(refreshing.apply_corrections(workspace, feed, odd.masters), new_summary)
     _, resolved = before_and_after(odd_dir, "resolve_payments")
     assert_same(workspace.table(RESOLVED).read().select(resolved.column_names), resolved)
+    _, payments = before_and_after(odd_dir, "clean_payments")
+    assert_same(workspace.table(PAYMENTS).read(), payments.select(PAYMENT_COLUMNS))
 
 
-def test_correction_must_name_one_line(spark, example):
-    example.workspace.table(RESOLVED).replace(example.resolved.withColumn("row_id", F.lit(0)))
-    feed = frame(spark, "payment_corrections", [(1, CHANGED_AT, "delete", 0)])
-    with pytest.raises(CardinalityError):
-        refreshing.apply_corrections(example.workspace, feed, example.masters)
+def test_untouched_groups_are_not_totalled_again(example):
+    resolved = example.workspace.store(RESOLVED, example.resolved)
+    marked = example.stored_summary.withColumn("total_amount", F.lit(-1).cast("bigint"))
+    refreshed = resummarise(marked, resolved.where("row_id != 0"), resolved.where("row_id = 0"))
+    totals = refreshed.select("category", "payee_code", "total_amount")
+    assert bag(totals.where("total_amount != -1")) == {("C1", "000001", 20_000): 1}
+
+
+def test_only_payments_that_an_edit_can_affect_are_linked_again(example):
+    renamed = example.table("facility_master").replace("さくら医院", "もみじ医院")
+    edited = Masters(example.table("payee_master"), renamed)
+    flagged = linking.with_facility_edited(example.resolved, example.masters, edited)
+    assert sorted(bag(flagged.where("is_edited"), "row_id")) == [(3,), (9,), (10,), (12,)]
 
 
 def test_reissue_outcomes(spark, medium_dir):

@@ -3,12 +3,14 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from feeledger import cli
+from feeledger.plans import intake
 from feeledger.plans.corrections import review
 from feeledger.queries import streams
-from feeledger.streaming.corrections import CorrectedPayments, CorrectionDelays
+from feeledger.streaming.corrections import CorrectedPayments, CorrectionDelays, reachable
 from feeledger.streaming.intake import PaymentLinking, WorkbookImport
 from feeledger.streaming.totals import PayeeTotals
 from tests.support.brute_force import workbook_lines
@@ -43,17 +45,30 @@ def test_imported_workbooks_equal_a_batch_import(spark, medium_dir):
 
 
 def test_watched_folder_gives_each_workbook_once(workspace, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+    inbox, names = tmp_path / "inbox", ("a", "_b", ".c", "_late/d")
+    (inbox / "_late").mkdir(parents=True)
     watch = ["watch", f"--input={inbox}", f"--workspace={workspace.folder}"]
-    for name in ("a", "b"):
-        (inbox / f"{name}.xlsx").write_bytes(payment_workbook([["1", name]]))
-        (inbox / f"{name} broken.xlsx").write_bytes(b"no workbook")
-        (inbox / f"{name} empty.xlsx").touch()
+    for arriving in ((), names[:2], (), names[2:]):
+        for name in arriving:
+            (inbox / f"{name}.xlsx").write_bytes(payment_workbook([["1", name]]))
+            (inbox / f"{name} broken.xlsx").write_bytes(b"no workbook")
+            (inbox / f"{name} empty.xlsx").touch()
         assert cli.main(watch) == cli.DONE
     job = WorkbookImport(workspace)
-    assert bag(job.lines.read(), "source_file") == {("a.xlsx",): 1, ("b.xlsx",): 1}
-    assert bag(job.rejected.read(), "reason") == {("unreadable",): 4}
+    assert bag(job.lines.read(), "source_file") == {(f"{name}.xlsx",): 1 for name in names}
+    assert bag(job.rejected.read(), "reason") == {("unreadable",): 8}
+
+
+def test_watch_that_fails_after_listing_loses_nothing(workspace, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/a.xlsx").write_bytes(payment_workbook([["1", "a"]]))
+    job = WorkbookImport(workspace)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(intake, "payment_lines", lambda *_: 1 / 0)
+        job.watch(f"{tmp_path}/inbox").awaitTermination()
+    (tmp_path / "inbox/b.xlsx").write_bytes(payment_workbook([["1", "b"]]))
+    job.watch(f"{tmp_path}/inbox").awaitTermination()
+    assert bag(job.lines.read(), "payee_name") == {("a",): 1, ("b",): 1}
 
 
 def test_linking_queues_each_warning_once(odd, odd_dir):
@@ -100,3 +115,10 @@ def test_both_ends_of_the_correction_window_count(spark, workspace):
         deliver(job, frame(spark, "raw_payments", lines), frame(spark, "payment_corrections", feed))
     found = bag(job.delays.read(), "change_id", "delay_seconds")
     assert found == {(1, 0): 1, (2, 2_591_999): 1, (3, 2_592_000): 1}
+
+
+def test_one_late_row_does_not_widen_the_days_that_are_read(spark):
+    day = 86_400_000_000
+    rows = [(1_000 * day + 5, None), (1_010 * day, None), (100 * day + 5, 7), (None, 8)]
+    spans = reachable(frame(spark, "micros bigint, change_id bigint", rows), 30 * day)
+    assert spans == [(70 * day, 101 * day), (1_000 * day, 1_041 * day)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feeledger.errors import MissingTableError
 from feeledger.sources.scratch import materialize, scratch_scope
-from feeledger.sources.tables import UpsertTable
+from feeledger.sources.tables import BatchTable, UpsertTable
 from tests.support.tables import bag, frame, session_settings
 
 
@@ -34,7 +34,8 @@ def test_failed_write_leaves_the_table_as_it_was(spark, workspace):
         table.replace(failing_rows(spark), "doomed")
     assert table.read().count() == 3 and not table.has_applied("doomed")
     table.replace(spark.range(5), "second")
-    assert [rows.count() for rows in table.read_around("second")] == [3, 5]
+    assert (table.version(), table.label()) == (1, "second")
+    assert [table.read(version).count() for version in (0, 1)] == [3, 5]
 
 
 def test_missing_table_is_a_clear_error(workspace):
@@ -53,6 +54,23 @@ def test_batch_is_taken_once_and_only_whole(spark, workspace):
     assert (table.read().count(), table.read_last().count()) == (5, 3)
 
 
+def test_batches_are_packed_and_each_is_still_read_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), clustered_by="id", compact_every=2)
+    for count, batch_id in enumerate(range(0, 24, 2), 1):
+        assert table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert bag(table.read()) == {(2 * n,): 1 for n in range(count)}
+    assert bag(table.read_last()) == {(22,): 1} and not table.append(spark.range(1), 22)
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 5
+
+
+def test_notes_give_back_the_last_one(workspace):
+    notes = workspace.notes("settings")
+    assert notes.latest() is None
+    for month in ("五月", "六月"):
+        notes.add({"month": month})
+    assert notes.latest() == {"month": "六月"}
+
+
 def test_upserts_survive_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], ["rank"], compact_every=2)
     batches = [[("a", 5), (None, 1)], [("a", 4), (None, 2)], [("b", 1)], [("b", 3), ("a", 1)]]

@@ -26,24 +26,26 @@ class Words(NamedTuple):
     firsts: np.ndarray
 
 
-def text_batches(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole binary texts, a few at a time and in order. A null is an empty text."""
+def text_batches(texts: pa.Array, size: int = _BATCH_BYTES) -> Iterator[list[bytes]]:
+    """Whole binary texts, in order, about ``size`` bytes at a time. A null is an empty text."""
     batch, held = [], 0
     for text in texts:
         batch.append(text.as_py() or b"")
         held += len(batch[-1]) + 1
-        if held >= _BATCH_BYTES:
+        if held >= size:
             yield batch
             batch, held = [], 0
     if batch:
         yield batch
 
 
-def row_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def row_batches(
+    batches: Iterable[pa.RecordBatch], size: int = _BATCH_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """A few rows at a time: their other columns, and the values of their ``text`` column."""
     for batch in batches:
         others, done = batch.drop_columns("text"), 0
-        for texts in text_batches(batch["text"]):
+        for texts in text_batches(batch["text"], size):
             yield others.slice(done, len(texts)), texts
             done += len(texts)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Sequence
-from itertools import chain
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,6 +16,10 @@ from feeledger.llm.arrays import row_batches, with_columns
 from feeledger.llm.steps import identified
 
 _ID_BYTES = 4
+_BATCH_BYTES = 8 << 20
+
+# Latin letters and the punctuation after them are looked up apart, which leaves far fewer words.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
 
 # A worker forgets the words that it has tokenized when it holds more than this many.
 _REMEMBERED_WORDS = 1_200_000
@@ -33,8 +38,8 @@ def token_pieces(
     Args:
         tokenizer_file: a file of the tokenizers library, on the machine that starts the job.
         by_word: tokenize each distinct word once per worker. That is several times faster, but
-            right only for tokenizers that drop white space, never merge across it, and hand a
-            word of the letters a-z to their model as it is.
+            right only for tokenizers that lower-case, drop white space, part letters from the
+            punctuation after them, and hand a word of a-z to their model as it is.
     """
     if max_tokens < 1:
         raise ValueError("A piece must hold at least one token")
@@ -44,7 +49,7 @@ def token_pieces(
     ending, step = _packed([end_id]), max_tokens * _ID_BYTES
 
     def cut(batches):
-        for rows, texts in row_batches(batches):
+        for rows, texts in row_batches(batches, _BATCH_BYTES):
             pieces = [
                 (row, start // step, ids[start : start + step])
                 for row, ids in enumerate(ids + ending for ids in _encoded(texts, *shared.value))
@@ -75,12 +80,23 @@ def _encoded(texts: list[bytes], tokenizer: Tokenizer, known: dict | None) -> li
         return [_packed(encoding.ids) for encoding in encodings]
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
-    split = [text.split() for text in texts]
-    _learn(set(chain.from_iterable(split)).difference(known), tokenizer, known)
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    words = split.flatten().dictionary_encode()
+    letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+    parts = (pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null(""))
+    ids = pc.binary_join_element_wise(*(_looked_up(part, tokenizer, known) for part in parts), b"")
+    by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+    return pc.binary_join(by_text, b"").to_pylist()
+
+
+def _looked_up(words: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> pa.Array:
+    numbered = words.view(pa.binary()).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    _learn(list(filterfalse(known.__contains__, distinct)), tokenizer, known)
+    return pa.array(list(map(known.__getitem__, distinct)), pa.binary()).take(numbered.indices)
 
 
-def _learn(words: set[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
+def _learn(words: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
     tokenize, others = tokenizer.model.tokenize, []
     for word in words:
         if word.isalpha() and word.islower():

@@ -58,11 +58,12 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 def test_sequences_give_back_each_documents_tokens(spark, name, by_word):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
     tricky = "It's 2024, ΟΔΟΣ e\u0301 \u0301x <|endoftext|>İ a\u00a0b \u3000 \x1c'll ''s"
+    tricky += " Élan!! DOG's dogs' J\u030c. a<|ENDOFTEXT|> b=\u0338 Straße,***"
     rows = [(1, tricky), (2, "a " * 63), (3, "a " * 64), *odd_rows()]
     pieces = token_pieces(documents(spark, rows), tokenizer_file, 64, end_id=0, by_word=by_word)
     packed = pack_best_fit(pieces, 64)
     sequence_count(packed.collect(), 64)
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in packed_sequences(packed).collect()}
+    sequences = {n: np.frombuffer(ids, "<u4") for n, ids, _ in packed_sequences(packed).collect()}
     found = Counter(
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset :][: row.length])
         for row in packed.collect()

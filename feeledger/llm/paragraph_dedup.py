@@ -3,6 +3,11 @@
 Paragraphs whose MinHash signatures agree in a band share a bucket. Within a bucket the exact
 Jaccard similarity of their word shingles decides which are linked, and the links' connected
 components are the clusters. Only the first paragraph of a cluster is an original.
+
+A passage that was pasted into the middle of a paragraph does not make it similar to any other. So
+every run of words as long as a passage counts as a paragraph too, with a single band: the least
+hash among its long shingles. Neighbouring runs mostly share that shingle, which keeps them cheap,
+and equal runs always do, so no exact copy is missed.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +25,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
+    Words,
+    find_words,
+    gram_hashes,
     mixed,
     offsets_of,
     ranges,
     row_batches,
+    run_heads,
     span_hashes,
     split_words,
+    window_minima,
     with_columns,
 )
 from feeledger.llm.clusters import LINKS, components, in_blocks, spanning_forest, to_roots
 from feeledger.llm.exchange import colliding
-from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result, tiles, wrapped
+from feeledger.llm.steps import (
+    DOCUMENT,
+    corpus_order,
+    identified,
+    stored_result,
+    tiles,
+    utf8,
+    wrapped,
+)
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
 # ``node`` is the hash of ``words``, the paragraph in lower case with single spaces.
-_PARAGRAPHS = (
-    "doc_id long, text_hash long, line int, ordinal int, n_words int, node long, words binary"
-)
+_PLACES = "doc_id long, text_hash long, start long, end long, node long"
+_PARAGRAPHS = f"{_PLACES}, words binary"
+
 _BAND = np.dtype([("key", "<i8"), ("node", "<i8")])
+_LONG_SHINGLE = np.dtype(
+    [("key", "<i8"), ("doc_id", "<i8"), ("has_id", "?"), ("text_hash", "<i8"), ("start", "<u4")]
+)
+
+_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 _MOST_HASHES = 64
 _SHINGLES_AT_ONCE = 4_096
@@ -71,18 +95,17 @@ class Similarity:
 def paragraph_clusters(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
 ) -> DataFrame:
-    """Each paragraph's ``doc_id``, ``text_hash``, ``line``, ``ordinal``, ``n_words``, ``cluster``.
+    """Each paragraph's ``doc_id``, ``text_hash``, ``start``, ``end`` and ``cluster``.
 
-    A paragraph is a line with at least one word, so null and blank texts have none. ``line``
-    counts all lines from 0, and ``ordinal`` only paragraphs. A bucket with more than
-    ``block_size`` different paragraphs is verified in blocks, with the same result.
+    A paragraph is a line with at least one word, so null and blank texts have none. ``start``
+    and ``end`` count the words of the text from 0. A bucket with more than ``block_size``
+    different paragraphs is verified in blocks, with the same result.
     """
     n_bands, _ = similarity.banding()
     texts = identified(docs)
     places = materialize(
         texts.mapInArrow(
-            lambda batches: (each.drop_columns("words") for each in _paragraphs(batches)),
-            _PARAGRAPHS.removesuffix(", words binary"),
+            lambda batches: (each.drop_columns("words") for each in _paragraphs(batches)), _PLACES
         )
     )
     collisions = colliding(
@@ -104,73 +127,128 @@ def paragraph_clusters(
 def repeated_passages(
     docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = 50
 ) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``removed_lines`` and ``removed_words`` of documents with repeats.
+    """``doc_id``, ``text_hash``, and the ``start`` and ``end`` word of each repeated passage.
 
-    A paragraph repeats if its cluster has an earlier one: in a document of smaller ``doc_id``,
-    null ids last, or further up in the same document. A passage is a run of such paragraphs with
-    ``min_words`` words in all, so a stock phrase alone is left in place. Rows equal in id and text
-    are one document. Different texts under one id are ordered by their hash.
+    Text repeats if it also stands earlier: in a document of smaller ``doc_id``, null ids last, or
+    further up in the same document. A passage is a run of repeated paragraphs and long shingles.
+    It must have the similarity threshold's share of ``min_words``, 40 words by default, so a stock
+    phrase is left in place. Every exact repeat of ``min_words`` is found, wherever the lines
+    break, though up to 10 of its words may remain at either end.
+
+    Rows equal in id and text are one document. Different texts under one id are ordered by their
+    hash.
     """
+    shortest = ceil(min_words * similarity.threshold)
     paragraphs = paragraph_clusters(docs, similarity)
-    place = corpus_order("line")
-    shared = paragraphs.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    down_the_text = Window.partitionBy(DOCUMENT).orderBy("ordinal")
+    n_words = paragraphs.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    units = paragraphs.unionByName(_shared_shingles(identified(docs), n_words, min_words, shortest))
+
+    place = corpus_order("start")
+    clusters = units.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    down_the_text = Window.partitionBy(DOCUMENT).orderBy("start", "end")
+    covered = F.max("end").over(down_the_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(paragraphs, shared.where("n > 1"), ["cluster"], "inner")
+        lookup(units, clusters.where("n > 1"), ["cluster"], "inner")
         .where(place != F.col("first"))
-        .select(*DOCUMENT, "line", "ordinal", "n_words")
+        .select(*DOCUMENT, "start", "end")
         .distinct()
-        .withColumn("run", F.col("ordinal") - F.row_number().over(down_the_text))
+        .withColumn("follows_gap", F.col("start") > covered)
+        .withColumn("run", F.count_if("follows_gap").over(down_the_text))
         .groupBy(*DOCUMENT, "run")
-        .agg(F.collect_list("line").alias("lines"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= min_words)
-        .groupBy(DOCUMENT)
-        .agg(
-            F.sort_array(F.flatten(F.collect_list("lines"))).alias("removed_lines"),
-            F.sum("n_words").alias("removed_words"),
-        )
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .where(F.col("end") - F.col("start") >= shortest)
+        .drop("run")
     )
 
 
 def cut_repeated_passages(
     docs: DataFrame, similarity: Similarity = Similarity(), min_words: int = 50
 ) -> DataFrame:
-    """Each input ``row`` as a struct, its remaining ``text``, ``removed_lines``, ``removed_words``.
+    """Each input ``row`` as a struct, its remaining ``text``, and what was removed from it.
 
-    The lines that :func:`repeated_passages` names go with their line breaks, and all else stays
-    byte for byte. A null text stays null, and an empty table gives no rows.
+    ``removed`` lists the :func:`repeated_passages`, and ``removed_words`` counts their words. Each
+    goes with the white space on one side, and all else stays byte for byte. A null text stays
+    null, and an empty table gives no rows.
     """
-    passages = repeated_passages(docs, similarity, min_words)
-    lines, removed = F.col("lines"), F.col("removed_lines")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rest = F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
-    return (
-        lookup(wrapped(docs), passages, DOCUMENT, nulls_alike=True)
-        .withColumn("lines", F.when(removed.isNotNull(), F.split("row.text", "\n")))
-        .select(
-            "row",
-            F.when(removed.isNotNull(), rest).otherwise(F.col("row.text")).alias("text"),
-            F.coalesce(removed, F.array()).alias("removed_lines"),
-            F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
-        )
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), passages.to_pylist())
+        return pa.array([text and _without(text, spans) for text, spans in pairs], pa.binary())
+
+    by_document = repeated_passages(docs, similarity, min_words).groupBy(DOCUMENT).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"),
+        F.sum(F.col("end") - F.col("start")).alias("removed_words"),
+    )
+    rest = cut(F.when(F.isnotnull("removed"), utf8("row.text")), "removed").cast("string")
+    return lookup(wrapped(docs), by_document, DOCUMENT, nulls_alike=True).select(
+        "row",
+        F.coalesce(rest, "row.text").alias("text"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
     )
 
 
+def _words(texts: Sequence[bytes]) -> Words:
+    symbols = np.frombuffer(b" ".join(texts).lower(), np.uint8)
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    return find_words(symbols, _IS_IN_WORD.take(symbols), offsets)
+
+
+def _without(text: bytes, passages: Sequence[dict]) -> bytes:
+    """Where a passage is cut out of the middle, the side with more line breaks closes the gap."""
+    words, kept, done = _words([text]), [], 0
+    gap_starts, gap_ends = np.append(0, words.ends), np.append(words.starts, len(text))
+    for start, end in map(dict.values, passages):
+        kept.append(text[done : gap_starts[start]])
+        if start > 0 and end < len(words.starts):
+            sides = (text[gap_starts[gap] : gap_ends[gap]] for gap in (end, start))
+            kept.append(max(sides, key=lambda side: side.count(b"\n")))
+        done = gap_ends[end]
+    return b"".join([*kept, text[done:]])
+
+
 def _paragraphs(batches) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_batches(batches):
         found = []
         for row, text in enumerate(texts):
-            lines = enumerate(map(bytes.split, text.lower().split(b"\n")))
-            for ordinal, (line, words) in enumerate(each for each in lines if each[1]):
-                found.append((row, line, ordinal, len(words), b" ".join(words)))
+            start = 0
+            for words in filter(None, map(bytes.split, text.lower().split(b"\n"))):
+                found.append((row, start, start + len(words), b" ".join(words)))
+                start += len(words)
         if found:
-            owners, *numbers, words = zip(*found)
-            yield with_columns(
-                rows.take(list(owners)),
-                **dict(zip(("line", "ordinal", "n_words"), np.array(numbers, np.int32))),
-                node=np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64),
-                words=pa.array(words, pa.binary()),
-            )
+            owners, starts, ends, words = map(list, zip(*found))
+            nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
+            yield with_columns(rows.take(owners), start=starts, end=ends, node=nodes, words=words)
+
+
+@stored_result
+def _shared_shingles(texts: DataFrame, n_words: int, run_words: int, length: int) -> DataFrame:
+    """Where the least shingle of a run of words is also that of another, in a ``cluster`` each."""
+
+    def least_shingles(batches) -> Iterator[np.ndarray]:
+        for rows, contents in row_batches(batches):
+            words = _words(contents)
+            hashes = gram_hashes(span_hashes(words.symbols, words.starts, words.ends), length)
+            runs = ranges(words.firsts[:-1], np.maximum(np.diff(words.firsts) - run_words + 1, 0))
+            places = window_minima(hashes, run_words - length + 1)[runs]
+            places = places[run_heads(places)]
+            owners = np.searchsorted(words.firsts, places, "right") - 1
+            ids, records = rows["doc_id"].take(owners), np.empty(len(places), _LONG_SHINGLE)
+            records["key"] = hashes[places].view(np.int64)
+            records["doc_id"], records["has_id"] = ids.fill_null(0), ids.is_valid()
+            records["text_hash"] = rows["text_hash"].take(owners)
+            records["start"] = places - words.firsts[owners]
+            yield records
+
+    expected = 2 * n_words // (run_words - length + 2)
+    return colliding(texts, least_shingles, _LONG_SHINGLE, expected).select(
+        F.when(F.col("has_id") == 1, F.col("doc_id")).alias("doc_id"),
+        "text_hash",
+        "start",
+        (F.col("start") + length).alias("end"),
+        F.col("key").alias("cluster"),
+    )
 
 
 def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:

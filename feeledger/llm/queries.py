@@ -109,7 +109,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that repeat earlier ones, and what it lost."""
     return cut_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "row.doc_id",
-        F.size("removed_lines").cast("long").alias("removed_paragraphs"),
+        F.size("removed").cast("long").alias("removed_passages"),
         "removed_words",
         "text",
     )

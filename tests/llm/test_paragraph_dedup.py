@@ -54,7 +54,7 @@ def test_later_long_repeats_go_and_all_else_stays(spark):
     own = [prose(20 + n, 60) for n in range(6)]
     cases = [
         (f"{stock}\n{long}\n{own[0]}\n{short_lines}", None),
-        (f"{own[1]}\r\n\n{edited(long, 40)}\n  end ", f"{own[1]}\r\n\n  end "),
+        (f"{own[1]}\r\n\n{edited(long, 40)}\n  end ", f"{own[1]}\r\n\nend "),
         (f"{stock}\n{own[2]}", None),
         (f"{own[3]}\n{short_lines}", own[3]),
         (f"{own[4]}\n{own[5]}\n{own[4]}", f"{own[4]}\n{own[5]}"),
@@ -66,6 +66,24 @@ def test_later_long_repeats_go_and_all_else_stays(spark):
     assert [row.removed_words for row in cut] == [0, 80, 0, 55, 60, 80]
 
 
+def test_passages_inside_paragraphs_are_found_from_fifty_words_on(spark):
+    lengths = [39] * 10 + [50] * 20 + [140] * 5
+    rows = []
+    for seed, length in enumerate(lengths):
+        passage = prose(seed, length)
+        in_lines = passage.replace(". ", ".\n")
+        rows.append((seed, f"{prose(100 + seed, 70)} {in_lines} {prose(200 + seed, 9)}"))
+        rows.append((100 + seed, f"{prose(300 + seed, 90)} {passage} {prose(400 + seed, 60)}"))
+    cut = {row.row.doc_id: row for row in cut_repeated_passages(documents(spark, rows)).collect()}
+    for seed, length in enumerate(lengths):
+        source, copy = cut[seed], cut[100 + seed]
+        assert source.text == source.row.text and len(copy.removed) == (length >= 50)
+        for start, end in copy.removed:
+            assert 90 <= start <= 100 and 80 + length <= end <= 90 + length
+            words = copy.row.text.split(" ")
+            assert copy.text == " ".join(words[:start] + words[end:])
+
+
 def test_odd_rows_keep_their_text_unless_an_earlier_id_has_it(spark):
     docs, copies = documents(spark, odd_rows()), {(None, prose(9007, 70)), (2**62, prose(9011, 70))}
     cut = cut_repeated_passages(docs)

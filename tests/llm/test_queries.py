@@ -55,7 +55,8 @@ def test_query_matches_its_sql(spark, medium_dir, query, sql):
 
 
 def test_fingerprints_are_sixteen_hex_digits(spark, small_dir):
-    wanted = Counter((n, f"{test_simhash.fingerprint(text):016x}") for n, text in texts_in(small_dir))
+    rows = texts_in(small_dir)
+    wanted = Counter((doc_id, f"{test_simhash.fingerprint(text):016x}") for doc_id, text in rows)
     assert bag(queries.simhash_components(spark, small_dir), "doc_id", "fingerprint") == wanted
 
 

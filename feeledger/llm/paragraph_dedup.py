@@ -118,7 +118,7 @@ def paragraph_clusters(
     members = materialize(_distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
     all_words = texts.mapInArrow(_paragraphs, _PARAGRAPHS).select("node", "words")
     nodes = members.select("node").distinct()
-    wanted = lookup(all_words, nodes, ["node"], "left_semi", keys_from=places)
+    wanted = lookup(all_words.hint("merge"), nodes, ["node"], "left_semi", keys_from=places)
     roots = _verified_roots(members, materialize(wanted.distinct()), similarity, block_size)
     return to_roots(places, "node", roots).withColumnRenamed("node", "cluster")
 

@@ -55,8 +55,11 @@ def corpus_order(*within_document: str) -> Column:
 
 
 def wrapped(docs: DataFrame) -> DataFrame:
-    """The ``DOCUMENT`` columns, and the whole ``row`` as a struct whose names cannot clash."""
-    return docs.select(*_identity(), F.struct("*").alias("row"))
+    """The ``DOCUMENT`` columns, and the whole ``row`` as a struct whose names cannot clash.
+
+    Findings about documents grow with the corpus, so they are never broadcast to join these rows.
+    """
+    return docs.select(*_identity(), F.struct("*").alias("row")).hint("merge")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup
@@ -15,7 +15,12 @@ from feeledger.sources.scratch import materialize, scratch_scope
 # An id may be null or repeat, so a document is known by its id together with its text.
 DOCUMENT = ["doc_id", "text_hash"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Session settings for the length of a step.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch outside the heap, and rows here can be large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -28,13 +33,12 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark, callers_scope = rows.sparkSession, copy_context()
-        cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        former = _configure(spark, _STEP_SETTINGS)
         try:
             with scratch_scope(spark):
                 return callers_scope.run(materialize, step(rows, *arguments, **options))
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+            _configure(spark, former)
 
     return run
 
@@ -81,5 +85,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _configure(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Apply session settings, and return the values that they had."""
+    former = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return former
+
+
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]

@@ -30,7 +30,8 @@ from feeledger.llm.arrays import run_heads, with_columns
 from feeledger.llm.exchange import PACKETS, from_planes, packets, to_planes, unpacked
 from feeledger.sources.scratch import materialize
 
-BLOCKS = "block long, symbols binary, wanted binary"
+_BLOCKS = "block long, symbols binary, wanted binary"
+TEXT_BLOCKS = f"{_BLOCKS}, offsets array<long>, turns array<long>"
 
 # A position is its block's number followed by this many bits of offset.
 OFFSET_BITS = 24
@@ -43,7 +44,8 @@ _SAMPLES_PER_RANGE = 16
 # Bounds the sample of keys from which the splitters are chosen. Beyond it, the ranges grow.
 _MOST_RANGES = 100_000
 
-# What a sort tells a block about one of its suffixes.
+# Where a suffix comes from, and what a sort tells its block about it.
+_ORIGIN = np.dtype([("position", "<i8"), ("turn", "<i8")])
 _ANSWER = np.dtype([("offset", "<u4"), ("value", "<i8")])
 
 
@@ -146,15 +148,17 @@ class _Text:
 def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: int) -> DataFrame:
     """Each ``block`` with the offsets of the wanted suffixes whose prefix also starts earlier.
 
-    ``blocks`` is a stored table of ``length`` bytes of text, in the order of the block numbers.
-    The column ``repeated`` holds ascending little-endian 32-bit offsets.
+    ``blocks`` is a stored table of ``length`` bytes of text. It may hold the stretches of the text
+    in any arrangement: ``offsets`` lists where those of a block begin, and ``turns`` their
+    ascending places in the text. The result's ``repeated`` holds ascending little-endian 32-bit
+    offsets.
     """
     text, order = _prepared(_Text(blocks, length, range_rows), width=1, depth=depth)
 
-    def like_their_predecessor(_, ranks: np.ndarray, positions: np.ndarray):
-        suffix_array = np.argsort(positions, kind="stable")
+    def like_their_predecessor(_, ranks: np.ndarray, origins: np.ndarray):
+        suffix_array = np.argsort(origins["turn"])
         suffix_array = suffix_array[_stable_order(ranks[suffix_array].view(np.uint64))]
-        repeated = positions[suffix_array[~run_heads(ranks[suffix_array])]]
+        repeated = origins["position"][suffix_array[~run_heads(ranks[suffix_array])]]
         return repeated, np.zeros_like(repeated)
 
     def gathered(answers: pa.Table) -> pa.Table:
@@ -194,7 +198,7 @@ def _prepared(text: _Text, width: int, depth: int) -> tuple[_Text, _Prefixes]:
             shorter = {"symbols": [names.tobytes()], "wanted": [needed[sample].tobytes()]}
             yield pa.record_batch({"block": [block["block"]], **shorter})
 
-    blocks = materialize(named.mapInArrow(shortened, BLOCKS))
+    blocks = materialize(named.mapInArrow(shortened, _BLOCKS))
     shorter = _Text(blocks, text.length * 2 // 3, text.range_rows)
     sample, name_width = _named(*_prepared(shorter, triple_width, _sample_depth(depth)))
     blocks = materialize(text.blocks.join(sample.select("block", "names"), "block"))
@@ -206,7 +210,9 @@ def _named(text: _Text, order: _Prefixes) -> tuple[DataFrame, int]:
 
     A name is the number of the suffix's range followed by its rank there.
     """
-    answers, n_ranges = _sample_sort(text, order, lambda part, ranks, at: (at, part << 32 | ranks))
+    answers, n_ranges = _sample_sort(
+        text, order, lambda part, ranks, origins: (origins["position"], part << 32 | ranks)
+    )
     name_width = 4 + (n_ranges.bit_length() + 7) // 8
 
     def name(block: pa.Table, told: pa.Table) -> pa.Table:
@@ -225,7 +231,7 @@ def _named(text: _Text, order: _Prefixes) -> tuple[DataFrame, int]:
 def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataFrame, int]:
     """Sort the suffixes in ranges. Gives packets of answers by ``block``, and the range count.
 
-    ``answer`` turns a range's number, ranks and positions into positions and their values. Of
+    ``answer`` turns a range's number, ranks and origins into positions and their values. Of
     suffixes that tie within a block only the first is shuffled, so no frequent string can overload
     a range. The others come back in ``is_twin`` packets, with that first one's offset as value.
     """
@@ -242,9 +248,9 @@ def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataF
             np.minimum.at(firsts, ranks, places)
             firsts = firsts[ranks]
             sent, twins = np.flatnonzero(places == firsts), np.flatnonzero(places != firsts)
-            positions = to_planes(block["block"] << OFFSET_BITS | places[sent])
+            origins = to_planes(_origins(block, places[sent]))
             parts = np.cumsum(np.bincount(cuts, minlength=len(ranks) + len(cuts)))[ranks[sent]]
-            yield packets(np.vstack([keys.take(sent, axis=1), positions]), parts)
+            yield packets(np.vstack([keys.take(sent, axis=1), origins]), parts)
             yield _answer_packets(n_ranges + block["block"], places[twins], firsts[twins])
 
     def receive(packed: pa.Table) -> pa.Table:
@@ -252,8 +258,9 @@ def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataF
         if part >= n_ranges:
             twins = {"block": [part - n_ranges], "records": packed["records"], "is_twin": [True]}
             return pa.table(twins)
-        keys, positions = np.vsplit(unpacked(packed["records"], order.key_width + 8), [-8])
-        positions, values = answer(part, order.ranks(keys), from_planes(positions, "<i8"))
+        planes = unpacked(packed["records"], order.key_width + _ORIGIN.itemsize)
+        keys, origins = np.vsplit(planes, [order.key_width])
+        positions, values = answer(part, order.ranks(keys), from_planes(origins, _ORIGIN))
         told = _answer_packets(*np.divmod(positions, 1 << OFFSET_BITS), values)
         told = with_columns(told, is_twin=np.zeros(len(told), bool))
         return pa.table(told.rename_columns({"part": "block"}))
@@ -276,6 +283,16 @@ def _splitters(text: _Text, order: _Prefixes) -> np.ndarray:
     return keys[:, np.argsort(order.ranks(keys))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
 
+def _origins(block: dict, places: np.ndarray) -> np.ndarray:
+    """Only the blocks of the original text have turns."""
+    origins = np.zeros(len(places), _ORIGIN)
+    origins["position"] = block["block"] << OFFSET_BITS | places
+    if "turns" in block:
+        stretches = np.searchsorted(block["offsets"], places, "right") - 1
+        origins["turn"] = np.take(block["turns"], stretches)
+    return origins
+
+
 def _answer_packets(blocks: np.ndarray | int, offsets: np.ndarray, values: np.ndarray):
     answers = np.empty(len(offsets), _ANSWER)
     answers["offset"], answers["value"] = offsets, values

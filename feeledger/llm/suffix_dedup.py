@@ -35,7 +35,7 @@ from feeledger.llm.arrays import (
     window_minima,
     with_columns,
 )
-from feeledger.llm.difference_cover import BLOCKS, OFFSET_BITS, repeated_prefixes
+from feeledger.llm.difference_cover import OFFSET_BITS, TEXT_BLOCKS, repeated_prefixes
 from feeledger.llm.exchange import colliding
 from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result
 from feeledger.operators.joins import lookup
@@ -52,7 +52,9 @@ _ANCHOR = np.dtype([("key", "<i8"), ("handle", "<i8"), ("offset", "<u4"), ("wind
 _SENTENCE_END = re.compile(rb"[.\n]")
 _FEWEST_WINDOWS, _MOST_WINDOWS = 100, 840
 
-_NARROWINGS = 2
+# An anchor's share of a window in each narrowing. Longer anchors are more, but tell more.
+_ANCHOR_SHARES = (0.64, 0.86)
+
 _TASK_BYTES = 4 << 20
 
 
@@ -71,8 +73,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 200_
     if not 1 <= min_bytes < 1 << (OFFSET_BITS - 1):
         raise ValueError("A repeated string must have from 1 byte to 8 MiB")
     passages, spans = identified(docs).withColumn("start", F.lit(0).cast("long")), []
-    for _ in range(_NARROWINGS):
-        suspects = _suspect_passages(passages, min_bytes)
+    for share in _ANCHOR_SHARES:
+        suspects = _suspect_passages(passages, min_bytes, gram=ceil(min_bytes * share))
         spans.append(suspects.where("text IS NULL").drop("text"))
         passages = suspects.where("text IS NOT NULL").drop("end")
     return reduce(DataFrame.unionByName, spans, _sorted_out(passages, min_bytes, range_rows))
@@ -91,12 +93,11 @@ def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> Data
 
 
 @stored_result
-def _suspect_passages(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _suspect_passages(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
     """Passages that hold every window that might repeat. Only the first of equal ones has text."""
     # Passages that share a handle only get more suspects than they need.
     handle = F.coalesce(*DOCUMENT).bitwiseXOR(F.shiftleft("start", 40))
     texts = texts.where(F.length("text") >= min_bytes).withColumn("handle", handle)
-    gram = ceil(min_bytes * 0.64)
     anchors = colliding(
         texts.select("handle", "text"),
         lambda batches: (_anchors(*each, min_bytes, gram) for each in row_batches(batches)),
@@ -143,9 +144,8 @@ def _anchors(rows: pa.RecordBatch, texts: list[bytes], min_bytes: int, gram: int
 def _passages(batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_batches(batches):
         found = [
-            (row, start, text[start : stop + min_bytes - 1])
-            for row, (text, runs) in enumerate(zip(texts, rows["runs"]))
-            for start, stop in _window_ranges(text, runs.values.to_numpy(), min_bytes)
+            (row, start, texts[row][start : stop + min_bytes - 1])
+            for row, start, stop in _window_ranges(texts, rows["runs"], min_bytes)
         ]
         if found:
             owners, offsets, contents = map(list, zip(*found))
@@ -159,61 +159,98 @@ def _passages(batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _window_ranges(text: bytes, runs: np.ndarray, min_bytes: int) -> Iterator[tuple[int, int]]:
-    """The suspect windows of a text, cut into one range for each passage."""
-    starts, counts = np.divmod(runs, 1 << 32)
-    starts, stops = merged(starts, starts + counts)
-    for start, stop in zip(starts.tolist(), np.minimum(stops, len(text) - min_bytes + 1).tolist()):
+def _window_ranges(
+    texts: list[bytes], runs: pa.ListArray, min_bytes: int
+) -> Iterator[tuple[int, int, int]]:
+    """The suspect windows of some texts, as a row and a range for each passage."""
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    owners = np.repeat(np.arange(len(texts)), runs.value_lengths().to_numpy())
+    starts, counts = np.divmod(runs.flatten().to_numpy(), 1 << 32)
+    starts += offsets[owners]
+    stops = np.minimum(starts + counts, offsets[owners + 1] - min_bytes)
+    starts, stops = merged(starts[starts < stops], stops[starts < stops])
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    for row, start, stop in np.c_[rows, starts - offsets[rows], stops - offsets[rows]].tolist():
         while start < stop:
             limit = min(start + _MOST_WINDOWS, stop)
-            sentence_end = _SENTENCE_END.search(text, start + _FEWEST_WINDOWS, limit)
+            sentence_end = _SENTENCE_END.search(texts[row], start + _FEWEST_WINDOWS, limit)
             cut = sentence_end.start() if sentence_end else limit
-            yield start, cut
+            yield row, start, cut
             start = cut
 
 
 def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int) -> DataFrame:
     """The repeated spans that the suffix array of the passages shows."""
 
-    def laid_out(batches):
-        partition = TaskContext.get().partitionId()
-        for number, (rows, texts) in enumerate(row_batches(batches)):
-            offsets = offsets_of([len(text) for text in texts])
-            wanted = np.zeros(offsets[-1], bool)
-            wanted[ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)] = True
-            sources = with_columns(rows, offset=offsets[:-1]).to_struct_array()
-            yield pa.record_batch(
-                {
-                    "block": [partition << 16 | number],
-                    "symbols": [b"".join(texts)],
-                    "wanted": [wanted.tobytes()],
-                    "sources": pa.ListArray.from_arrays([0, len(sources)], sources),
-                }
-            )
-
     def located(batches):
         for batch in batches:
-            for sources, repeated in zip(batch["sources"], batch["repeated"]):
+            for offsets, sources, repeated in zip(*batch.columns):
                 windows = np.frombuffer(repeated.as_buffer(), "<u4").astype(np.int64)
                 origins = pa.RecordBatch.from_struct_array(sources.values)
-                yield _document_spans(origins, windows, min_bytes)
+                yield _document_spans(origins, offsets.values.to_numpy(), windows, min_bytes)
 
-    length, place = _total_bytes(passages), corpus_order("start")
-    n_tasks = max(passages.sparkSession.sparkContext.defaultParallelism, ceil(length / _TASK_BYTES))
-    blocks = materialize(
-        passages.select(*DOCUMENT, "start", "text")
-        .repartitionByRange(n_tasks, place)
-        .sortWithinPartitions(place)
-        .mapInArrow(laid_out, f"{BLOCKS}, sources array<struct<{_PLACE}, offset long>>")
-    )
+    length = _total_bytes(passages)
+    blocks = _blocks(passages, length, min_bytes)
     repeats = repeated_prefixes(blocks.drop("sources"), length, min_bytes, range_rows)
-    joined = blocks.select("block", "sources").join(repeats, "block")
+    joined = blocks.join(repeats, "block").select("offsets", "sources", "repeated")
     return joined.mapInArrow(located, f"{_PLACE}, end long")
 
 
-def _document_spans(sources: pa.RecordBatch, windows: np.ndarray, min_bytes: int) -> pa.RecordBatch:
+@stored_result
+def _blocks(passages: DataFrame, length: int, min_bytes: int) -> DataFrame:
+    """Number the passages in corpus order, and lay those of equal MinHash side by side.
+
+    Most equal suffixes then meet within a block, where they are shuffled as one.
+    """
+    gram = ceil(min_bytes * _ANCHOR_SHARES[0])
+
+    def with_minhash(batches):
+        for rows, texts in row_batches(batches):
+            offsets = offsets_of([len(text) for text in texts])
+            hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), gram).view(np.int64)
+            counts = np.diff(offsets) - gram + 1
+            own = hashes[ranges(offsets[:-1], counts)]
+            minhash = np.minimum.reduceat(own, offsets_of(counts)[:-1])
+            yield with_columns(rows, text=texts, minhash=minhash)
+
+    place, cores = corpus_order("start"), passages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, ceil(length / _TASK_BYTES))
+    numbered = materialize(
+        passages.repartitionByRange(n_tasks, place)
+        .sortWithinPartitions(place)
+        .select(*DOCUMENT, "start", F.monotonically_increasing_id().alias("turn"), "text")
+        .mapInArrow(with_minhash, f"{_PLACE}, turn long, text binary, minhash long")
+    )
+    alike = numbered.repartitionByRange(n_tasks, "minhash", "turn").sortWithinPartitions("minhash")
+    schema = f"{TEXT_BLOCKS}, sources array<struct<{_PLACE}>>"
+    return alike.mapInArrow(lambda batches: _laid_out(batches, min_bytes), schema)
+
+
+def _laid_out(batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    partition = TaskContext.get().partitionId()
+    for number, (rows, texts) in enumerate(row_batches(batches)):
+        in_turn = np.argsort(rows["turn"].to_numpy())
+        rows, texts = rows.take(in_turn), [texts[row] for row in in_turn]
+        offsets = offsets_of([len(text) for text in texts])
+        wanted = np.zeros(offsets[-1], bool)
+        wanted[ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)] = True
+        sources = rows.select([*DOCUMENT, "start"]).to_struct_array()
+        yield pa.record_batch(
+            {
+                "block": [partition << 16 | number],
+                "symbols": [b"".join(texts)],
+                "wanted": [wanted.tobytes()],
+                "offsets": [offsets[:-1]],
+                "turns": [rows["turn"].to_numpy()],
+                "sources": pa.ListArray.from_arrays([0, len(sources)], sources),
+            }
+        )
+
+
+def _document_spans(
+    sources: pa.RecordBatch, offsets: np.ndarray, windows: np.ndarray, min_bytes: int
+) -> pa.RecordBatch:
     """Turn a block's ascending window offsets into spans of the documents behind it."""
-    offsets = sources["offset"].to_numpy()
     owners = np.searchsorted(offsets, windows, "right") - 1
     opens = run_heads(windows - np.arange(len(windows))) | run_heads(owners)
     shifts = (sources["start"].to_numpy() - offsets)[owners[opens]]

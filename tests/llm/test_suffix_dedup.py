@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feeledger.llm.difference_cover import BLOCKS, repeated_prefixes
+from feeledger.llm.difference_cover import TEXT_BLOCKS, repeated_prefixes
 from feeledger.llm.suffix_dedup import cut_repeated_spans
 from tests.llm.brute_force import in_corpus_order
 from tests.llm.corpus import documents, edited, odd_rows, prose
@@ -70,13 +70,14 @@ def test_each_depth_of_recursion_finds_the_equal_prefixes(spark, depth):
         for place in draw.sample(range(len(text)), 5):
             text[place] = draw.choice(b"\x00\x01\xff")
     rows, wanted, seen = [], set(), set()
-    for block, text in enumerate(map(bytes, texts)):
+    for turn, text in enumerate(map(bytes, texts)):
+        block = turn * 3 % len(texts)
         takes_part = [at + depth <= len(text) and draw.random() < 0.8 for at in range(len(text))]
-        rows.append((block, text, bytes(takes_part)))
+        rows.append((block, text, bytes(takes_part), [0], [turn]))
         for at in np.flatnonzero(takes_part):
             if text[at : at + depth] in seen:
                 wanted.add((block, at))
             seen.add(text[at : at + depth])
-    blocks = spark.createDataFrame(rows, BLOCKS)
+    blocks = spark.createDataFrame(rows, TEXT_BLOCKS)
     result = repeated_prefixes(blocks, sum(map(len, texts)), depth, range_rows=300).collect()
     assert {(block, at) for block, some in result for at in np.frombuffer(some, "<u4")} == wanted

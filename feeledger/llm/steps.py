@@ -18,8 +18,10 @@ DOCUMENT = ["doc_id", "text_hash"]
 # Session settings for the length of a step.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the JVM and Python hold a batch outside the heap, and rows here can be large.
+    # Batches and pages are held outside the heap, and rows here can be large.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
 }
 
 
@@ -85,11 +87,14 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _configure(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
-    """Apply session settings, and return the values that they had."""
-    former = {name: spark.conf.get(name) for name in settings}
+def _configure(spark: SparkSession, settings: dict) -> dict:
+    """Apply session settings, and return the values that they had. None stands for unset."""
+    former = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
     return former
 
 

@@ -53,7 +53,8 @@ def components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     shrinks any graph by a constant factor. The last step, once no more than ``task_links`` links
     are left between the merged nodes, is a single union-find.
     """
-    links, merges = _distinct(links), []
+    # A retried task may make another forest, so the links are stored before they are shuffled.
+    links, merges = _distinct(materialize(links)), []
     while links.count() > task_links:
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
         links = _distinct(to_roots(to_roots(links, "node", merges[-1]), "root", merges[-1]))

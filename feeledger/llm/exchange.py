@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feeledger.llm.arrays import run_heads
+from feeledger.sources.scratch import materialize
 
 PACKETS = "part long, records binary"
 
@@ -81,7 +82,16 @@ def colliding(
         return pa.table({name: records[name][collides].astype(np.int64) for name in fields})
 
     schema = ", ".join(f"{name} long" for name in fields)
-    return rows.mapInArrow(send, PACKETS).groupBy("part").applyInArrow(receive, schema)
+    packed = _in_fixed_order(rows).mapInArrow(send, PACKETS)
+    return packed.groupBy("part").applyInArrow(receive, schema)
+
+
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows as a scan, so that a retried task sends each record where the lost one did."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
 
 
 def _gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -31,7 +31,6 @@ _STATE = "row long, size long, sequence_id long, offset long"
 _STATE_TYPE = pa.schema([(name, pa.int64()) for name in ("row", "size", "sequence_id", "offset")])
 
 
-@stored_result
 def pack_best_fit(
     pieces: DataFrame, capacity: int, supersteps: int = 3, lane_rows: int = 16_384
 ) -> DataFrame:
@@ -50,24 +49,13 @@ def pack_best_fit(
     """
     if supersteps < 1 or lane_rows < 1:
         raise ValueError("Need at least one superstep and one row in a lane")
-    content = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("content"))
-    numbered = materialize(content.withColumn("row", F.monotonically_increasing_id()))
+    numbered = _numbered(pieces.drop("sequence_id", "offset"))
     waiting = numbered.select(
         "row", F.col("content.length").cast("long").alias("size"), "content.doc_id", "content.piece"
     )
     if not waiting.where(f"size IS NULL OR size NOT BETWEEN 1 AND {capacity}").isEmpty():
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-
-    edges = [capacity >> step for step in range(supersteps)] + [0]
-    gaps, placed, first_id = pieces.sparkSession.createDataFrame(_STATE_TYPE.empty_table()), [], 0
-    for longest, below in zip(edges, edges[1:]):
-        band = waiting.where(F.col("size").between(below + 1, longest))
-        entries = band.unionByName(gaps, allowMissingColumns=True)
-        n_entries = entries.count()
-        state = _superstep(entries, capacity, max(1, ceil(n_entries / lane_rows)), first_id)
-        gaps, first_id = state.where("row IS NULL"), first_id + n_entries
-        placed.append(state.where("row IS NOT NULL"))
-    places = reduce(DataFrame.unionByName, placed)
+    places = _places(waiting, capacity, supersteps, lane_rows)
     return numbered.join(places, "row").select("content.*", "sequence_id", "offset")
 
 
@@ -82,6 +70,26 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+@stored_result
+def _numbered(pieces: DataFrame) -> DataFrame:
+    content = pieces.select(F.struct("*").alias("content"))
+    return content.withColumn("row", F.monotonically_increasing_id())
+
+
+@stored_result
+def _places(waiting: DataFrame, capacity: int, supersteps: int, lane_rows: int) -> DataFrame:
+    edges = [capacity >> step for step in range(supersteps)] + [0]
+    gaps, placed, first_id = waiting.sparkSession.createDataFrame(_STATE_TYPE.empty_table()), [], 0
+    for longest, below in zip(edges, edges[1:]):
+        band = waiting.where(F.col("size").between(below + 1, longest))
+        entries = band.unionByName(gaps, allowMissingColumns=True)
+        n_entries = entries.count()
+        state = _superstep(entries, capacity, max(1, ceil(n_entries / lane_rows)), first_id)
+        gaps, first_id = state.where("row IS NULL"), first_id + n_entries
+        placed.append(state.where("row IS NOT NULL"))
+    return reduce(DataFrame.unionByName, placed)
+
+
 def _superstep(entries: DataFrame, capacity: int, n_lanes: int, first_id: int) -> DataFrame:
     order = [F.desc("size"), "doc_id", "piece", "sequence_id"]
     ranked = number_rows(entries.withColumn("is_gap", F.isnull("row")), ["is_gap"], order, "rank")

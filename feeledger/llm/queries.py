@@ -56,15 +56,13 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with its ids' checksum.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence.
 
     The tokenizer is read from the given folder, or else from that which ``TOKENIZER_DIR`` names.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(summed, SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +132,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of at most 2048 tokens."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(summed, SEQUENCE_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

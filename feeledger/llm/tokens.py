@@ -16,13 +16,13 @@ from feeledger.llm.arrays import row_batches, with_columns
 from feeledger.llm.steps import identified
 
 _ID_BYTES = 4
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 # Latin letters and the punctuation after them are looked up apart, which leaves far fewer words.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
 
 # A worker forgets the words that it has tokenized when it holds more than this many.
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 600_000
 
 
 def token_pieces(

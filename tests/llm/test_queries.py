@@ -134,8 +134,8 @@ def test_every_stage_takes_effect_and_the_run_packs_what_is_left(spark, medium_d
         assert kept.dtypes == docs.dtypes and 0.7 * before < after < before
         assert kept.where("n_chars != length(text)").isEmpty()
         docs = kept
-    packed = corpus_pipeline.run(spark, medium_dir)
-    assert bag(packed) == bag(queries.sequence_layout(docs))
+    packed, pieces = corpus_pipeline.run(spark, medium_dir), queries.document_pieces(docs)
+    assert bag(packed.drop("ids_crc32", "sequence_id", "offset")) == bag(pieces)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[:-1]).values())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm import queries
 from feeledger.llm.decontamination import drop_contaminated
+from feeledger.llm.packing import pack_best_fit
 from feeledger.llm.paragraph_dedup import cut_repeated_passages
 from feeledger.llm.quality import drop_low_quality
 from feeledger.llm.simhash import drop_near_duplicates
@@ -46,8 +47,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences. A null text is one end token."""
-    return queries.sequence_layout(docs)
+    """Each row's pieces, with their token ids and places. A null text is one end token."""
+    pieces = queries.document_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_best_fit(pieces, queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -61,12 +63,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each one's result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _applied(docs, stage, sf_dir)
-    return docs
+    return _after(queries.read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
 
 
 @stored_result
-def _applied(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return stage(docs.sparkSession, docs, sf_dir)
+def _after(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """The last stage's table. Once it is written, that of the stage before it is removed."""
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _after(docs, earlier, sf_dir) if earlier else docs, sf_dir)

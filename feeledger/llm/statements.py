@@ -49,9 +49,9 @@ WHERE NOT is_item
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT row_number() OVER () AS line, vec_id,
-        list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+        list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scored AS (
     SELECT query.line, query.vec_id AS query_id, candidate.vec_id,

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 
 from feeledger.llm.arrays import run_heads, with_columns
 from feeledger.llm.exchange import PACKETS, from_planes, packets, to_planes, unpacked
+from feeledger.llm.steps import stored_result
 from feeledger.sources.scratch import materialize
 
 _BLOCKS = "block long, symbols binary, wanted binary"
@@ -145,6 +146,7 @@ class _Text:
     range_rows: int
 
 
+@stored_result
 def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: int) -> DataFrame:
     """Each ``block`` with the offsets of the wanted suffixes whose prefix also starts earlier.
 
@@ -183,30 +185,38 @@ def _prepared(text: _Text, width: int, depth: int) -> tuple[_Text, _Prefixes]:
     """The text with all that is needed to order its suffixes by short keys, and that order."""
     if depth <= _DIRECT_DEPTH:
         return text, _Prefixes(width, depth)
-    named, triple_width = (text.blocks, 3) if width == 1 else _named(text, _Triples(width))
-
-    def shortened(batches):
-        for block in _rows(batches):
-            wanted = np.frombuffer(block["wanted"], bool)
-            sample, needed = _sample(len(wanted)), wanted.copy()
-            for shift in (1, 2):
-                needed[shift:] |= wanted[:-shift]
-            if width == 1:
-                names = _Triples(width).keys(block, sample)
-            else:
-                names = _planes(block["names"], triple_width).take(sample, axis=1)
-            shorter = {"symbols": [names.tobytes()], "wanted": [needed[sample].tobytes()]}
-            yield pa.record_batch({"block": [block["block"]], **shorter})
-
-    blocks = materialize(named.mapInArrow(shortened, _BLOCKS))
-    shorter = _Text(blocks, text.length * 2 // 3, text.range_rows)
-    sample, name_width = _named(*_prepared(shorter, triple_width, _sample_depth(depth)))
-    blocks = materialize(text.blocks.join(sample.select("block", "names"), "block"))
+    if width == 1:
+        blocks, triple_width = text.blocks.mapInArrow(_shortened_bytes, _BLOCKS), 3
+    else:
+        blocks, triple_width = _named(text, _Triples(width), _shortened, _BLOCKS)
+    shorter = _Text(materialize(blocks), text.length * 2 // 3, text.range_rows)
+    sample, name_width = _named(
+        *_prepared(shorter, triple_width, _sample_depth(depth)),
+        lambda block, names: pa.table({"block": [block["block"]], "names": [names.tobytes()]}),
+        "block long, names binary",
+    )
+    blocks = materialize(text.blocks.join(sample, "block"))
     return _Text(blocks, text.length, text.range_rows), _Merge(width, depth, name_width)
 
 
-def _named(text: _Text, order: _Prefixes) -> tuple[DataFrame, int]:
-    """Each block's ``wanted``, and ``names`` that compare as its suffixes do; and their width.
+def _shortened(block: dict, triple_names: np.ndarray) -> pa.Table:
+    """The block of the shorter text, in which the suffixes are wanted that the merge will need."""
+    wanted = np.frombuffer(block["wanted"], bool)
+    sample, needed = _sample(len(wanted)), wanted.copy()
+    for shift in (1, 2):
+        needed[shift:] |= wanted[:-shift]
+    row = (block["block"], triple_names.take(sample, axis=1).tobytes(), needed[sample].tobytes())
+    return pa.table([[value] for value in row], ["block", "symbols", "wanted"])
+
+
+def _shortened_bytes(batches) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        triples = _Triples(width=1).keys(block, np.arange(len(block["wanted"])))
+        yield from _shortened(block, triples).to_batches()
+
+
+def _named(text: _Text, order: _Prefixes, use: Callable, schema: str) -> tuple[DataFrame, int]:
+    """What ``use`` makes of each block and names that compare as its suffixes do; and their width.
 
     A name is the number of the suffix's range followed by its rank there.
     """
@@ -215,17 +225,16 @@ def _named(text: _Text, order: _Prefixes) -> tuple[DataFrame, int]:
     )
     name_width = 4 + (n_ranges.bit_length() + 7) // 8
 
-    def name(block: pa.Table, told: pa.Table) -> pa.Table:
-        names = np.zeros(len(block["wanted"][0].as_buffer()), np.int64)
-        sorted_, twins = (_answers_in(told.filter(told["is_twin"].to_numpy() == x)) for x in (0, 1))
-        names[sorted_["offset"]] = sorted_["value"]
+    def name(rows: pa.Table, told: pa.Table) -> pa.Table:
+        [block], is_twin = rows.to_pylist(), told["is_twin"].to_numpy()
+        firsts, twins = _answers_in(told.filter(~is_twin)), _answers_in(told.filter(is_twin))
+        names = np.zeros(len(block["wanted"]), np.int64)
+        names[firsts["offset"]] = firsts["value"]
         names[twins["offset"]] = names[twins["value"]]
-        planes = to_planes(names.astype(">i8"))[-name_width:]
-        return block.append_column("names", [[planes.tobytes()]])
+        return use(block, to_planes(names.astype(">i8"))[-name_width:])
 
-    blocks = text.blocks.select("block", "wanted")
-    grouped = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return grouped.applyInArrow(name, "block long, wanted binary, names binary"), name_width
+    blocks = text.blocks.select("block", "wanted").groupBy("block")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(name, schema), name_width
 
 
 def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataFrame, int]:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -138,13 +139,21 @@ class _Merge(_Prefixes):
 
 
 @dataclass(frozen=True)
-class _Text:
-    """Stored blocks, how many symbols they have, and how many suffixes one task should sort."""
+class _Size:
+    """How many symbols a text has, and how many suffixes one task should sort."""
 
-    blocks: DataFrame
     length: int
     range_rows: int
 
+    @property
+    def most_ranges(self) -> int:
+        return min(self.length // self.range_rows + 1, _MOST_RANGES)
+
+    @property
+    def name_width(self) -> int:
+        """A name is the number of the suffix's range, followed by four bytes of rank there."""
+        return (self.most_ranges.bit_length() + 7) // 8 + 4
+
 
 @stored_result
 def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: int) -> DataFrame:
@@ -155,7 +164,7 @@ def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: in
     ascending places in the text. The result's ``repeated`` holds ascending little-endian 32-bit
     offsets.
     """
-    text, order = _prepared(_Text(blocks, length, range_rows), width=1, depth=depth)
+    size = _Size(length, range_rows)
 
     def like_their_predecessor(_, ranks: np.ndarray, origins: np.ndarray):
         suffix_array = np.argsort(origins["turn"])
@@ -167,7 +176,7 @@ def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: in
         offsets = np.sort(_answers_in(answers)["offset"])
         return pa.table({"block": answers["block"][:1], "repeated": [offsets.tobytes()]})
 
-    answers, _ = _sample_sort(text, order, like_their_predecessor)
+    answers = _sample_sort(*_prepared(blocks, size, 1, depth), size, like_their_predecessor)
     return answers.groupBy("block").applyInArrow(gathered, "block long, repeated binary")
 
 
@@ -181,22 +190,34 @@ def _sample(length: int) -> np.ndarray:
     return np.concatenate([np.arange(1, length, 3), np.arange(2, length, 3)])
 
 
-def _prepared(text: _Text, width: int, depth: int) -> tuple[_Text, _Prefixes]:
-    """The text with all that is needed to order its suffixes by short keys, and that order."""
+def _prepared(
+    blocks: DataFrame, size: _Size, width: int, depth: int
+) -> tuple[DataFrame, _Prefixes]:
+    """The blocks with all that is needed to order their suffixes by short keys, and that order."""
     if depth <= _DIRECT_DEPTH:
-        return text, _Prefixes(width, depth)
+        return blocks, _Prefixes(width, depth)
+    shorter = _Size(size.length * 2 // 3, size.range_rows)
+    named = _with_sample_names(blocks, size, shorter, width, depth)
+    return named, _Merge(width, depth, shorter.name_width)
+
+
+@stored_result
+def _with_sample_names(
+    blocks: DataFrame, size: _Size, shorter: _Size, width: int, depth: int
+) -> DataFrame:
+    """Name the triples, and then the suffixes of the shorter text that those names form."""
+
+    def names_only(block: dict, names: np.ndarray) -> pa.Table:
+        return pa.table({"block": [block["block"]], "names": [names.tobytes()]})
+
     if width == 1:
-        blocks, triple_width = text.blocks.mapInArrow(_shortened_bytes, _BLOCKS), 3
+        triples, triple_width = blocks.mapInArrow(_shortened_bytes, _BLOCKS), 3
     else:
-        blocks, triple_width = _named(text, _Triples(width), _shortened, _BLOCKS)
-    shorter = _Text(materialize(blocks), text.length * 2 // 3, text.range_rows)
-    sample, name_width = _named(
-        *_prepared(shorter, triple_width, _sample_depth(depth)),
-        lambda block, names: pa.table({"block": [block["block"]], "names": [names.tobytes()]}),
-        "block long, names binary",
-    )
-    blocks = materialize(text.blocks.join(sample, "block"))
-    return _Text(blocks, text.length, text.range_rows), _Merge(width, depth, name_width)
+        triples = _named(blocks, _Triples(width), size, _shortened, _BLOCKS)
+        triple_width = size.name_width
+    text, order = _prepared(materialize(triples), shorter, triple_width, _sample_depth(depth))
+    sample = materialize(_named(text, order, shorter, names_only, "block long, names binary"))
+    return blocks.join(sample, "block")
 
 
 def _shortened(block: dict, triple_names: np.ndarray) -> pa.Table:
@@ -215,15 +236,13 @@ def _shortened_bytes(batches) -> Iterator[pa.RecordBatch]:
         yield from _shortened(block, triples).to_batches()
 
 
-def _named(text: _Text, order: _Prefixes, use: Callable, schema: str) -> tuple[DataFrame, int]:
-    """What ``use`` makes of each block and names that compare as its suffixes do; and their width.
-
-    A name is the number of the suffix's range followed by its rank there.
-    """
-    answers, n_ranges = _sample_sort(
-        text, order, lambda part, ranks, origins: (origins["position"], part << 32 | ranks)
+def _named(
+    blocks: DataFrame, order: _Prefixes, size: _Size, use: Callable, schema: str
+) -> DataFrame:
+    """What ``use`` makes of each block and of names that compare as its suffixes do."""
+    answers = _sample_sort(
+        blocks, order, size, lambda part, ranks, origins: (origins["position"], part << 32 | ranks)
     )
-    name_width = 4 + (n_ranges.bit_length() + 7) // 8
 
     def name(rows: pa.Table, told: pa.Table) -> pa.Table:
         [block], is_twin = rows.to_pylist(), told["is_twin"].to_numpy()
@@ -231,22 +250,22 @@ def _named(text: _Text, order: _Prefixes, use: Callable, schema: str) -> tuple[D
         names = np.zeros(len(block["wanted"]), np.int64)
         names[firsts["offset"]] = firsts["value"]
         names[twins["offset"]] = names[twins["value"]]
-        return use(block, to_planes(names.astype(">i8"))[-name_width:])
+        return use(block, to_planes(names.astype(">i8"))[-size.name_width :])
 
-    blocks = text.blocks.select("block", "wanted").groupBy("block")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(name, schema), name_width
+    asking = blocks.select("block", "wanted").groupBy("block")
+    return asking.cogroup(answers.groupBy("block")).applyInArrow(name, schema)
 
 
-def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataFrame, int]:
-    """Sort the suffixes in ranges. Gives packets of answers by ``block``, and the range count.
+def _sample_sort(blocks: DataFrame, order: _Prefixes, size: _Size, answer: Callable) -> DataFrame:
+    """Sort the suffixes in ranges, and give packets of answers by ``block``.
 
     ``answer`` turns a range's number, ranks and origins into positions and their values. Of
     suffixes that tie within a block only the first is shuffled, so no frequent string can overload
     a range. The others come back in ``is_twin`` packets, with that first one's offset as value.
     """
-    splitters = _splitters(text, order)
+    splitters = _splitters(blocks, order, size)
     n_ranges = splitters.shape[1] + 1
-    shared = text.blocks.sparkSession.sparkContext.broadcast(splitters)
+    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
 
     def send(batches):
         for block in _rows(batches):
@@ -274,13 +293,13 @@ def _sample_sort(text: _Text, order: _Prefixes, answer: Callable) -> tuple[DataF
         told = with_columns(told, is_twin=np.zeros(len(told), bool))
         return pa.table(told.rename_columns({"part": "block"}))
 
-    in_ranges = text.blocks.mapInArrow(send, PACKETS).groupBy("part")
-    return in_ranges.applyInArrow(receive, "block long, records binary, is_twin boolean"), n_ranges
+    in_ranges = blocks.mapInArrow(send, PACKETS).groupBy("part")
+    return in_ranges.applyInArrow(receive, "block long, records binary, is_twin boolean")
 
 
-def _splitters(text: _Text, order: _Prefixes) -> np.ndarray:
+def _splitters(blocks: DataFrame, order: _Prefixes, size: _Size) -> np.ndarray:
     """Keys that cut the suffixes into ranges of about ``range_rows``."""
-    chance = min(1, _SAMPLES_PER_RANGE / max(text.range_rows, text.length / _MOST_RANGES))
+    chance = min(1, _SAMPLES_PER_RANGE / max(size.range_rows, size.length / _MOST_RANGES))
 
     def draw(batches):
         for block in _rows(batches):
@@ -288,8 +307,9 @@ def _splitters(text: _Text, order: _Prefixes) -> np.ndarray:
             drawn = random.choice(places, random.binomial(len(places), chance))
             yield packets(order.keys(block, drawn), np.zeros(len(drawn), np.int64))
 
-    keys = unpacked(text.blocks.mapInArrow(draw, PACKETS).toArrow()["records"], order.key_width)
-    return keys[:, np.argsort(order.ranks(keys))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+    keys = unpacked(blocks.mapInArrow(draw, PACKETS).toArrow()["records"], order.key_width)
+    step = max(_SAMPLES_PER_RANGE, ceil(keys.shape[1] / size.most_ranges))
+    return keys[:, np.argsort(order.ranks(keys))[step::step]]
 
 
 def _origins(block: dict, places: np.ndarray) -> np.ndarray:

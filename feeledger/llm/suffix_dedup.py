@@ -6,9 +6,9 @@ Sorting a suffix costs many times its byte, so the corpus is first narrowed, wit
   occurs once cannot repeat, and is left out.
 * What remains is cut into passages. Equal passages are sorted as one, their first.
 
-Doing that twice also leaves out the passages that had nothing but exact copies. The suffixes of
-the rest are sorted by :mod:`~feeledger.llm.difference_cover`, and a window repeats if the one
-before it in the suffix array is equal (Lee et al., 2022).
+Winnowing once more leaves out the passages that had nothing but exact copies. The suffixes of the
+rest are sorted by :mod:`~feeledger.llm.difference_cover`, and a window repeats if the one before
+it in the suffix array is equal (Lee et al., 2022).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -53,7 +52,7 @@ _SENTENCE_END = re.compile(rb"[.\n]")
 _FEWEST_WINDOWS, _MOST_WINDOWS = 100, 840
 
 # An anchor's share of a window in each narrowing. Longer anchors are more, but tell more.
-_ANCHOR_SHARES = (0.64, 0.86)
+_COARSE_ANCHOR, _FINE_ANCHOR = 0.64, 0.86
 
 _TASK_BYTES = 4 << 20
 
@@ -72,12 +71,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 200_
     """
     if not 1 <= min_bytes < 1 << (OFFSET_BITS - 1):
         raise ValueError("A repeated string must have from 1 byte to 8 MiB")
-    passages, spans = identified(docs).withColumn("start", F.lit(0).cast("long")), []
-    for share in _ANCHOR_SHARES:
-        suspects = _suspect_passages(passages, min_bytes, gram=ceil(min_bytes * share))
-        spans.append(suspects.where("text IS NULL").drop("text"))
-        passages = suspects.where("text IS NOT NULL").drop("end")
-    return reduce(DataFrame.unionByName, spans, _sorted_out(passages, min_bytes, range_rows))
+    whole = identified(docs).withColumn("start", F.lit(0).cast("long"))
+    passages = _collapsed_suspects(whole, min_bytes)
+    copies = passages.where("text IS NULL").drop("text")
+    firsts = passages.where("text IS NOT NULL").drop("end")
+    return copies.unionByName(_sorted_out(firsts, min_bytes, range_rows))
 
 
 def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> DataFrame:
@@ -93,8 +91,22 @@ def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> Data
 
 
 @stored_result
-def _suspect_passages(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
-    """Passages that hold every window that might repeat. Only the first of equal ones has text."""
+def _collapsed_suspects(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The suspect passages. Of equal ones, only the first keeps its text."""
+    passages = _suspects(texts, min_bytes, gram=ceil(min_bytes * _COARSE_ANCHOR))
+    place = corpus_order("start", "end")
+    distinct = materialize(
+        passages.groupBy("digest").agg(F.min(place).alias("first"), F.first("text").alias("text"))
+    )
+    places = lookup(passages.drop("text"), distinct.drop("text"), ["digest"], measure=False)
+    copies = places.where(place != F.col("first")).drop("digest", "first")
+    firsts = distinct.select("first.*", "text").select(*DOCUMENT, "start", "end", "text")
+    return firsts.unionByName(copies, allowMissingColumns=True)
+
+
+@stored_result
+def _suspects(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
+    """Passages that hold every window whose anchor of ``gram`` bytes occurs more than once."""
     # Passages that share a handle only get more suspects than they need.
     handle = F.coalesce(*DOCUMENT).bitwiseXOR(F.shiftleft("start", 40))
     texts = texts.where(F.length("text") >= min_bytes).withColumn("handle", handle)
@@ -106,24 +118,14 @@ def _suspect_passages(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
     )
     run = F.shiftleft("offset", 32) + F.col("windows")
     suspects = anchors.groupBy("handle").agg(F.collect_set(run).alias("runs"))
-    passages = materialize(
-        lookup(texts, materialize(suspects), ["handle"], "inner").mapInArrow(
-            lambda batches: _passages(batches, min_bytes),
-            f"{_PLACE}, end long, digest binary, text binary",
-        )
+    return lookup(texts, materialize(suspects), ["handle"], "inner").mapInArrow(
+        lambda batches: _passages(batches, min_bytes),
+        f"{_PLACE}, end long, digest binary, text binary",
     )
-    place = corpus_order("start", "end")
-    distinct = materialize(
-        passages.groupBy("digest").agg(F.min(place).alias("first"), F.first("text").alias("text"))
-    )
-    places = lookup(passages.drop("text"), distinct.drop("text"), ["digest"])
-    copies = places.where(place != F.col("first")).drop("digest", "first")
-    firsts = distinct.select("first.*", "text").select(*DOCUMENT, "start", "end", "text")
-    return firsts.unionByName(copies, allowMissingColumns=True)
 
 
-def _total_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+def _total_bytes(rows: DataFrame, column: str = "text") -> int:
+    return rows.agg(F.sum(F.length(column))).first()[0] or 0
 
 
 def _anchors(rows: pa.RecordBatch, texts: list[bytes], min_bytes: int, gram: int) -> np.ndarray:
@@ -189,20 +191,21 @@ def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int) -> DataFra
                 origins = pa.RecordBatch.from_struct_array(sources.values)
                 yield _document_spans(origins, offsets.values.to_numpy(), windows, min_bytes)
 
-    length = _total_bytes(passages)
-    blocks = _blocks(passages, length, min_bytes)
+    blocks = _blocks(passages, min_bytes)
+    length = _total_bytes(blocks, "wanted")
     repeats = repeated_prefixes(blocks.drop("sources"), length, min_bytes, range_rows)
     joined = blocks.join(repeats, "block").select("offsets", "sources", "repeated")
     return joined.mapInArrow(located, f"{_PLACE}, end long")
 
 
 @stored_result
-def _blocks(passages: DataFrame, length: int, min_bytes: int) -> DataFrame:
-    """Number the passages in corpus order, and lay those of equal MinHash side by side.
+def _blocks(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Number the suspect passages in corpus order, and lay those of equal MinHash side by side.
 
     Most equal suffixes then meet within a block, where they are shuffled as one.
     """
-    gram = ceil(min_bytes * _ANCHOR_SHARES[0])
+    passages = _suspects(texts, min_bytes, gram=ceil(min_bytes * _FINE_ANCHOR))
+    gram = ceil(min_bytes * _COARSE_ANCHOR)
 
     def with_minhash(batches):
         for rows, texts in row_batches(batches):
@@ -214,7 +217,7 @@ def _blocks(passages: DataFrame, length: int, min_bytes: int) -> DataFrame:
             yield with_columns(rows, text=texts, minhash=minhash)
 
     place, cores = corpus_order("start"), passages.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, ceil(length / _TASK_BYTES))
+    n_tasks = max(cores, ceil(_total_bytes(passages) / _TASK_BYTES))
     numbered = materialize(
         passages.repartitionByRange(n_tasks, place)
         .sortWithinPartitions(place)

@@ -174,10 +174,12 @@ class Linker:
             rows = lookup(rows, codes, [code], keys_from=typed, measure=False).fillna(unmatched)
         return _with_open_rows(rows, self.rules)
 
-    def _with_facility_verdict(self, rows: DataFrame, keys_from: DataFrame) -> DataFrame:
-        open_rows, listed = rows.where(F.col("facility_open") > 0), self.by_name[FACILITY]
-        tallies = candidate_tallies(open_rows, FACILITY, listed, literal=self.rules.literal_names)
-        return with_verdict(rows, FACILITY, tallies, keys_from)
+    def _with_facility_verdict(self, rows: DataFrame, typed: DataFrame) -> DataFrame:
+        """Search for the open names. In tiny tables, picking them costs more than it saves."""
+        names = typed if reads_little(rows) else rows.where(F.col("facility_open") > 0)
+        listed, literal = self.by_name[FACILITY], self.rules.literal_names
+        tallies = candidate_tallies(names, FACILITY, listed, literal=literal)
+        return with_verdict(rows, FACILITY, tallies, keys_from=typed)
 
 
 def with_facility_edited(

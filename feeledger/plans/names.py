@@ -14,7 +14,6 @@ from feeledger.operators.joins import lookup
 from feeledger.operators.sizing import for_reuse
 from feeledger.operators.substring import is_only_wildcards, substring_join
 from feeledger.plans.masters import PAYEE, Entity
-from feeledger.sources.scratch import materialize
 
 BY_CODE, BY_NAME, AMBIGUOUS, NOT_FOUND = "code", "name", "ambiguous", "not_found"
 UNSETTLED = (AMBIGUOUS, NOT_FOUND)
@@ -57,7 +56,7 @@ def candidate_tallies(
     if entity == PAYEE:
         return listed
     name, texts = entity.own("name"), listed.withColumnRenamed(_NAME_KEY, "_listed")
-    names = materialize(names.select(name).distinct())
+    names = for_reuse(names.select(name).distinct())
     is_bare = F.lit(not literal) & is_only_wildcards(name)
     pairs = substring_join(names.where(~is_bare), name, texts, "_listed", wildcards=not literal)
     bare = _bare_matches(names.where(is_bare), name, listed)

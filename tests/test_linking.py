@@ -51,7 +51,8 @@ def test_large_path_makes_few_extra_passes(odd, as_if_large, monkeypatch):
     assert counted.call_count <= 5 and written.call_count <= 8
 
 
-def test_only_open_facility_names_are_searched_for(spark, example, monkeypatch):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small masters", "large masters"])
+def test_of_many_payments_only_open_names_are_searched_for(spark, example, monkeypatch, threshold):
     lines = [
         ("1", "山田太郎", "01001", "settled by code"),
         (None, "nobody", "01001", "kept despite the payee"),
@@ -61,7 +62,8 @@ def test_only_open_facility_names_are_searched_for(spark, example, monkeypatch):
     rows = [(n, "fees.xlsx", n, None, None, *line) for n, line in enumerate(lines)]
     search = Mock(wraps=names.substring_join)
     monkeypatch.setattr(names, "substring_join", search)
-    linking.resolve(clean(frame(spark, "raw_payments", rows)), example.masters)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        linking.resolve(seemingly_large(clean(frame(spark, "raw_payments", rows))), example.masters)
     assert set(bag(search.call_args.args[0], "facility_name")) == {("erased",), ("unknown code",)}
 
 

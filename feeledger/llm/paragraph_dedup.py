@@ -180,7 +180,9 @@ def cut_repeated_passages(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"),
         F.sum(F.col("end") - F.col("start")).alias("removed_words"),
     )
-    rest = cut(F.when(F.isnotnull("removed"), utf8("row.text")), "removed").cast("string")
+    # Otherwise a later filter on the text would have Spark cut it twice, in two Python workers.
+    cut_once = cut.asNondeterministic()
+    rest = cut_once(F.when(F.isnotnull("removed"), utf8("row.text")), "removed").cast("string")
     return lookup(wrapped(docs), by_document, DOCUMENT, nulls_alike=True).select(
         "row",
         F.coalesce(rest, "row.text").alias("text"),

@@ -52,9 +52,8 @@ from feeledger.llm.steps import (
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
-# ``node`` is the hash of ``words``, the paragraph in lower case with single spaces.
+# A paragraph's ``node`` is the hash of its ``words``, in lower case with single spaces.
 _PLACES = "doc_id long, text_hash long, start long, end long, node long"
-_PARAGRAPHS = f"{_PLACES}, words binary"
 
 _BAND = np.dtype([("key", "<i8"), ("node", "<i8")])
 _LONG_SHINGLE = np.dtype(
@@ -116,7 +115,7 @@ def paragraph_clusters(
         owner="node",
     )
     members = materialize(_distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
-    all_words = texts.mapInArrow(_paragraphs, _PARAGRAPHS).select("node", "words")
+    all_words = texts.mapInArrow(_words_by_node, "node long, words binary")
     nodes = members.select("node").distinct()
     wanted = lookup(all_words.hint("merge"), nodes, ["node"], "left_semi", keys_from=places)
     roots = _verified_roots(members, materialize(wanted.distinct()), similarity, block_size)
@@ -224,6 +223,13 @@ def _paragraphs(batches) -> Iterator[pa.RecordBatch]:
             yield with_columns(rows.take(owners), start=starts, end=ends, node=nodes, words=words)
 
 
+def _words_by_node(batches) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct paragraphs, so that one in very many documents is no hot key."""
+    for paragraphs in _paragraphs(batches):
+        _, firsts = np.unique(paragraphs["node"].to_numpy(), return_index=True)
+        yield paragraphs.select(["node", "words"]).take(np.sort(firsts))
+
+
 @stored_result
 def _shared_shingles(texts: DataFrame, n_words: int, run_words: int, length: int) -> DataFrame:
     """Where the least shingle of a run of words is also that of another, in a ``cluster`` each."""

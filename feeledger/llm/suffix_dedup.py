@@ -54,11 +54,13 @@ _FEWEST_WINDOWS, _MOST_WINDOWS = 100, 840
 # An anchor's share of a window in each narrowing. Longer anchors are more, but tell more.
 _COARSE_ANCHOR, _FINE_ANCHOR = 0.64, 0.86
 
-_TASK_BYTES = 4 << 20
+# A block sends a packet to every range, so small blocks would drown the sort in packets.
+_BLOCK_BYTES = 1 << 20
+_TASK_BYTES = 4 * _BLOCK_BYTES
 
 
 @stored_result
-def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 200_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 400_000) -> DataFrame:
     """``doc_id``, ``text_hash``, ``start`` and ``end`` of spans that cover the repeated bytes.
 
     A byte of a UTF-8 text is repeated if it lies in a string of ``min_bytes`` that also starts
@@ -231,7 +233,7 @@ def _blocks(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _laid_out(batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
     partition = TaskContext.get().partitionId()
-    for number, (rows, texts) in enumerate(row_batches(batches)):
+    for number, (rows, texts) in enumerate(row_batches(batches, _BLOCK_BYTES)):
         in_turn = np.argsort(rows["turn"].to_numpy())
         rows, texts = rows.take(in_turn), [texts[row] for row in in_turn]
         offsets = offsets_of([len(text) for text in texts])

@@ -66,6 +66,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def bit_split(values: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that each value's upper bits and its ``low_bits`` form."""
+    return values >> low_bits, values & ((1 << low_bits) - 1)
+
+
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     heads = np.ones(len(values), bool)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feeledger.llm.arrays import run_heads
+from feeledger.llm.arrays import offsets_of, run_heads
 from feeledger.sources.scratch import materialize
 
 PACKETS = "part long, records binary"
@@ -17,34 +17,81 @@ PACKETS = "part long, records binary"
 # How many records a task sorts at once, on either side of the shuffle.
 _HELD_RECORDS = 1 << 19
 
+_TILE_RECORDS = 1 << 13
+
 
 def to_planes(records: np.ndarray) -> np.ndarray:
     """A byte matrix whose row ``i`` holds byte ``i`` of every record."""
-    return np.ascontiguousarray(records.view(np.uint8).reshape(len(records), records.itemsize).T)
+    planes = np.empty((records.itemsize, len(records)), np.uint8)
+    _copy_in_tiles(records.view(np.uint8).reshape(planes.T.shape), planes.T)
+    return planes
 
 
 def from_planes(planes: np.ndarray, layout: np.dtype | str) -> np.ndarray:
     """The records of which :func:`to_planes` made these planes."""
-    return np.ascontiguousarray(planes.T).reshape(-1).view(layout)
+    records = np.empty(planes.T.shape, np.uint8)
+    _copy_in_tiles(planes.T, records)
+    return records.reshape(-1).view(layout)
+
+
+def picked(planes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The records at these places. Clipping a place to the last is faster than checking it."""
+    return planes.take(places, axis=-1, mode="clip")
+
+
+def is_varying(planes: np.ndarray) -> np.ndarray:
+    """Whether each plane holds different bytes."""
+    return planes.min(axis=1, initial=255) < planes.max(axis=1, initial=0)
+
+
+def by_part(parts: np.ndarray) -> np.ndarray:
+    """The stable order of part numbers, which a narrow type lets NumPy find by counting."""
+    return np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
 
 
 def packets(planes: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """One row of ``PACKETS`` for each part that gets any of the records.
 
-    They travel as planes, where bytes that hardly vary form runs that compression removes.
+    They travel as planes, where bytes that hardly vary form runs that compression removes. A
+    packet holds a bit per plane that tells if it is sent whole, one byte of each of the others,
+    and the whole planes. The first always is, which gives the number of records.
     """
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(run_heads(parts[order]))
-    contents = [part.tobytes() for part in np.hsplit(planes.take(order, axis=1), firsts)[1:]]
+    is_whole = is_varying(planes)
+    is_whole[0] = True
+    header = np.packbits(is_whole).tobytes() + planes[~is_whole, :1].tobytes()
+    planes = planes[is_whole]
+    if (parts[1:] < parts[:-1]).any():
+        order = by_part(parts)
+        planes, parts = picked(planes, order), parts[order]
+    firsts = np.flatnonzero(run_heads(parts))
+    # A slice is copied row by row, whereas ``tobytes`` would walk through it byte by byte.
+    contents = [header + part.copy().tobytes() for part in np.hsplit(planes, firsts)[1:]]
     return pa.record_batch(
-        {"part": parts[order[firsts]].astype(np.int64), "records": pa.array(contents, pa.binary())}
+        {"part": parts[firsts].astype(np.int64), "records": pa.array(contents, pa.binary())}
     )
 
 
 def unpacked(contents: Iterable[pa.BinaryScalar], width: int) -> np.ndarray:
     """The planes of all records in some packets, each record ``width`` bytes wide."""
-    planes = [np.frombuffer(packet.as_buffer(), np.uint8).reshape(width, -1) for packet in contents]
-    return np.hstack([np.empty((width, 0), np.uint8), *planes])
+    opened, flag_bytes = [], ceil(width / 8)
+    for packet in contents:
+        content = np.frombuffer(packet.as_buffer(), np.uint8)
+        is_whole = np.unpackbits(content[:flag_bytes], count=width).view(bool)
+        n_whole = np.count_nonzero(is_whole)
+        body = flag_bytes + width - n_whole
+        constant, whole = content[flag_bytes:body, None], content[body:].reshape(n_whole, -1)
+        opened.append((is_whole, constant, whole))
+    edges = offsets_of([whole.shape[1] for _, _, whole in opened])
+    planes = np.empty((width, edges[-1]), np.uint8)
+    for (is_whole, constant, whole), start, end in zip(opened, edges, edges[1:]):
+        planes[is_whole, start:end], planes[~is_whole, start:end] = whole, constant
+    return planes
+
+
+def part_count(rows: DataFrame, expected_records: int) -> int:
+    """Into how many parts to deal records, so that a task can hold one and no core is idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(expected_records / _HELD_RECORDS))
 
 
 def colliding(
@@ -53,39 +100,50 @@ def colliding(
     layout: np.dtype,
     expected_records: int,
     owner: str | None = None,
+    forward: Callable[[np.ndarray], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """Those records, made from ``rows``, whose hash ``key`` another record has too.
 
     If an ``owner`` field is named, only records of different owners collide, and those of one
-    owner may come out once or several times. All fields come out as long columns.
+    owner may come out once or several times. All fields come out as long columns, unless
+    ``forward`` turns each part's colliding records into ``PACKETS`` for another shuffle.
 
     A key that collides within the task that made it is settled there. One of its records goes on
     to the key's part as a witness and the others go anywhere, so no key can overload a part.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_parts = max(cores, ceil(expected_records / _HELD_RECORDS))
+    n_parts = part_count(rows, expected_records)
     sent = np.dtype([*layout.descr, ("collides", "?")])
-    fields = list(layout.names)
 
     def send(batches):
-        for made in _gathered(records_of(batches)):
-            records = np.zeros(len(made), sent)
-            records[fields] = made
-            is_first, records["collides"] = _collisions(records, owner)
+        for records in _gathered(records_of(batches)):
+            is_first, collides = _collisions(records, owner)
             parts = np.where(is_first, records["key"], np.arange(len(records))) % n_parts
-            needed = np.flatnonzero(is_first | records["collides"])
-            yield packets(to_planes(records.take(needed)), parts[needed])
+            needed = np.flatnonzero(is_first | collides)
+            needed = needed[by_part(parts[needed])]
+            planes = np.vstack([to_planes(records.take(needed)), collides[needed]])
+            yield packets(planes, parts[needed])
 
     def receive(part: pa.Table) -> pa.Table:
         records = from_planes(unpacked(part["records"], sent.itemsize), sent)
-        _, collides = _collisions(records, owner)
-        return pa.table({name: records[name][collides].astype(np.int64) for name in fields})
+        _, collides = _collisions(records, owner, known=records["collides"])
+        found = records.compress(collides)
+        if forward:
+            return pa.table(forward(found))
+        return pa.table({name: found[name].astype(np.int64) for name in layout.names})
 
-    schema = ", ".join(f"{name} long" for name in fields)
+    schema = PACKETS if forward else ", ".join(f"{name} long" for name in layout.names)
     packed = _in_fixed_order(rows).mapInArrow(send, PACKETS)
     return packed.groupBy("part").applyInArrow(receive, schema)
 
 
+def _copy_in_tiles(source: np.ndarray, target: np.ndarray) -> None:
+    """Copy a tall byte matrix column by column, so few rows at a time that they stay in cache."""
+    for start in range(0, len(source), _TILE_RECORDS):
+        tile = slice(start, start + _TILE_RECORDS)
+        for column in range(source.shape[1]):
+            target[tile, column] = source[tile, column]
+
+
 def _in_fixed_order(rows: DataFrame) -> DataFrame:
     """The rows as a scan, so that a retried task sends each record where the lost one did."""
     plan = rows._jdf.queryExecution().analyzed()
@@ -106,12 +164,16 @@ def _gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _collisions(records: np.ndarray, owner: str | None) -> tuple[np.ndarray, np.ndarray]:
+def _collisions(
+    records: np.ndarray, owner: str | None, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """For each record, whether it stands for its key, and whether that key collides."""
     order = np.argsort(records["key"])
     heads = run_heads(records["key"][order])
-    is_other = ~heads & run_heads(records[owner][order]) if owner else ~heads
-    by_key = np.logical_or.reduceat(is_other | records["collides"][order], np.flatnonzero(heads))
+    proves = ~heads & run_heads(records[owner][order]) if owner else ~heads
+    if known is not None:
+        proves |= known[order]
+    by_key = np.logical_or.reduceat(proves, np.flatnonzero(heads))
     is_first, collides = np.empty((2, len(records)), bool)
     is_first[order], collides[order] = heads, by_key[np.cumsum(heads) - 1]
     return is_first, collides

@@ -21,14 +21,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feeledger.llm.arrays import run_heads, with_columns
-from feeledger.llm.exchange import PACKETS, from_planes, packets, to_planes, unpacked
+from feeledger.llm.arrays import bit_split, offsets_of, run_heads, with_columns
+from feeledger.llm.exchange import (
+    PACKETS,
+    by_part,
+    from_planes,
+    is_varying,
+    packets,
+    picked,
+    to_planes,
+    unpacked,
+)
 from feeledger.llm.steps import stored_result
 from feeledger.sources.scratch import materialize
 
@@ -43,6 +53,9 @@ _DIRECT_DEPTH = 10
 
 _SAMPLES_PER_RANGE = 16
 
+# So many digits stay in the processor's cache while their bytes are filled in.
+_CACHED_DIGITS = 1 << 14
+
 # Bounds the sample of keys from which the splitters are chosen. Beyond it, the ranges grow.
 _MOST_RANGES = 100_000
 
@@ -70,11 +83,11 @@ class _Prefixes:
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """For each key, how many of the others are smaller."""
-        return _count_smaller(keys, np.ones(keys.shape[1], bool))[0]
+        return _unsorted(*_radix_sort(keys))
 
     def symbols_at(self, block: dict, places: np.ndarray, shifts: Iterable[int]) -> np.ndarray:
         symbols = _planes(block["symbols"], self.width)
-        return np.vstack([symbols.take(places + shift, axis=1, mode="clip") for shift in shifts])
+        return np.vstack([picked(symbols, places + shift) for shift in shifts])
 
 
 @dataclass(frozen=True)
@@ -106,16 +119,15 @@ class _Merge(_Prefixes):
         return 1 + 2 * self.name_width + (2 + len(self.tail)) * self.width
 
     def keys(self, block: dict, places: np.ndarray) -> np.ndarray:
-        names = np.zeros((self.name_width, len(block["wanted"])), np.uint8)
-        ones = names[:, 1::3].shape[1]
-        names[:, 1::3], names[:, 2::3] = np.hsplit(_planes(block["names"], len(names)), [ones])
-        residues = (places % 3).astype(np.uint8)
+        names, ones = _planes(block["names"], self.name_width), places // 3
+        twos = ones + (len(block["wanted"]) + 1) // 3
+        residues = (places - 3 * ones).astype(np.uint8)
         return np.vstack(
             [
                 residues,
                 self.symbols_at(block, places, range(2)),
-                names.take(places + (residues == 0), axis=1),
-                names.take(places + 2 - (residues == 1), axis=1),
+                picked(names, np.where(residues == 2, twos, ones)),
+                picked(names, np.where(residues == 2, ones + 1, twos)),
                 self.symbols_at(block, places, self.tail),
             ]
         )
@@ -130,11 +142,13 @@ class _Merge(_Prefixes):
         meetings = ((one, near, two, near), (zero, near, one, far), (zero, far, two, far))
         for shift, (left, left_names, right, right_names) in enumerate(meetings):
             both, skipped = np.concatenate([left, right]), shift * self.width
-            names = np.hstack([left_names.take(left, axis=1), right_names.take(right, axis=1)])
-            shifted = [head[:skipped].take(both, axis=1), names, tail[skipped:].take(both, axis=1)]
-            is_left = np.arange(len(both)) < len(left)
-            smaller, smaller_left = _count_smaller(np.vstack(shifted), is_left)
-            doubled[both] += smaller + np.where(is_left, smaller - smaller_left, smaller_left)
+            names = np.hstack([picked(left_names, left), picked(right_names, right)])
+            shifted = [picked(head[:skipped], both), names, picked(tail[skipped:], both)]
+            order, smaller = _radix_sort(np.vstack(shifted))
+            is_left = order < len(left)
+            smaller_left = offsets_of(is_left)[smaller]
+            smaller += smaller_left + is_left * (smaller - 2 * smaller_left)
+            doubled[both] += _unsorted(order, smaller)
         return doubled // 2
 
 
@@ -167,9 +181,10 @@ def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: in
     size = _Size(length, range_rows)
 
     def like_their_predecessor(_, ranks: np.ndarray, origins: np.ndarray):
-        suffix_array = np.argsort(origins["turn"])
-        suffix_array = suffix_array[_stable_order(ranks[suffix_array].view(np.uint64))]
-        repeated = origins["position"][suffix_array[~run_heads(ranks[suffix_array])]]
+        in_turn = np.argsort(origins["turn"])
+        ranks, places = bit_split(np.sort(ranks[in_turn] << 32 | np.arange(len(ranks))), 32)
+        suffix_array = origins["position"][in_turn[places]]
+        repeated = suffix_array[~run_heads(ranks)]
         return repeated, np.zeros_like(repeated)
 
     def gathered(answers: pa.Table) -> pa.Table:
@@ -226,7 +241,7 @@ def _shortened(block: dict, triple_names: np.ndarray) -> pa.Table:
     sample, needed = _sample(len(wanted)), wanted.copy()
     for shift in (1, 2):
         needed[shift:] |= wanted[:-shift]
-    row = (block["block"], triple_names.take(sample, axis=1).tobytes(), needed[sample].tobytes())
+    row = (block["block"], picked(triple_names, sample).tobytes(), needed[sample].tobytes())
     return pa.table([[value] for value in row], ["block", "symbols", "wanted"])
 
 
@@ -276,9 +291,10 @@ def _sample_sort(blocks: DataFrame, order: _Prefixes, size: _Size, answer: Calla
             np.minimum.at(firsts, ranks, places)
             firsts = firsts[ranks]
             sent, twins = np.flatnonzero(places == firsts), np.flatnonzero(places != firsts)
+            parts = np.cumsum(np.bincount(cuts, minlength=len(ranks) + len(cuts)))[ranks]
+            sent = sent[by_part(parts[sent])]
             origins = to_planes(_origins(block, places[sent]))
-            parts = np.cumsum(np.bincount(cuts, minlength=len(ranks) + len(cuts)))[ranks[sent]]
-            yield packets(np.vstack([keys.take(sent, axis=1), origins]), parts)
+            yield packets(np.vstack([picked(keys, sent), origins]), parts[sent])
             yield _answer_packets(n_ranges + block["block"], places[twins], firsts[twins])
 
     def receive(packed: pa.Table) -> pa.Table:
@@ -289,7 +305,7 @@ def _sample_sort(blocks: DataFrame, order: _Prefixes, size: _Size, answer: Calla
         planes = unpacked(packed["records"], order.key_width + _ORIGIN.itemsize)
         keys, origins = np.vsplit(planes, [order.key_width])
         positions, values = answer(part, order.ranks(keys), from_planes(origins, _ORIGIN))
-        told = _answer_packets(*np.divmod(positions, 1 << OFFSET_BITS), values)
+        told = _answer_packets(*bit_split(positions, OFFSET_BITS), values)
         told = with_columns(told, is_twin=np.zeros(len(told), bool))
         return pa.table(told.rename_columns({"part": "block"}))
 
@@ -333,41 +349,55 @@ def _answers_in(packed: pa.Table) -> np.ndarray:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    def plain(value: pa.Scalar):
+        return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
+
     for batch in batches:
-        for row in range(len(batch)):
-            yield from batch.slice(row, 1).to_pylist()
+        for row in zip(*batch.columns):
+            yield dict(zip(batch.schema.names, map(plain, row)))
 
 
 def _planes(content: bytes, width: int) -> np.ndarray:
     return np.frombuffer(content, np.uint8).reshape(width, len(content) // width)
 
 
-def _count_smaller(keys: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, how many are smaller, and how many marked ones; by a radix sort."""
+def _radix_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys and, in that order, how many are smaller than each.
+
+    A digit leaves room for its index below it, so that a plain sort can stand in for the much
+    slower argsort.
+    """
     count = keys.shape[1]
-    varying = keys[(keys != keys[:, :1]).any(axis=1)]
-    step = (64 - count.bit_length()) // 8
-    order, all_digits = np.arange(count), []
-    for start in reversed(range(0, len(varying), step)):
-        digits = np.zeros(count, np.uint64)
-        for plane in varying[start : start + step]:
-            digits <<= 8
-            digits |= plane
-        order = order[_stable_order(digits[order])]
-        all_digits.append(digits)
-
-    is_new = np.zeros(count, bool)
-    for digits in all_digits:
-        is_new |= run_heads(digits[order])
-    smaller = np.empty(count, np.int64)
-    smaller[order] = np.maximum.accumulate(np.arange(count) * is_new)
-    marks = marked[order]
-    return smaller, (np.cumsum(marks) - marks)[smaller]
-
-
-def _stable_order(digits: np.ndarray) -> np.ndarray:
-    """A stable argsort of digits that leave room for their index, by the much faster plain sort."""
-    bits = len(digits).bit_length()
-    tagged = digits << bits | np.arange(len(digits), dtype=np.uint64)
-    tagged.sort()
-    return (tagged & ((1 << bits) - 1)).view(np.int64)
+    varying = list(compress(keys, is_varying(keys)))
+    step, index_mask = (64 - count.bit_length()) // 8, (1 << count.bit_length()) - 1
+    all_digits = [_digits(varying[start : start + step]) for start in range(0, len(varying), step)]
+    order = index = np.arange(count)
+    if not all_digits:
+        return order, np.zeros(count, np.int64)
+    for digits in reversed(all_digits):
+        tagged = (digits if order is index else picked(digits, order)) | index.view(np.uint64)
+        tagged.sort()
+        moved = tagged.view(np.int64) & index_mask
+        order = moved if order is index else picked(order, moved)
+
+    is_new = run_heads(tagged | index_mask)
+    for digits in all_digits[1:]:
+        is_new |= run_heads(picked(digits, order))
+    return order, np.maximum.accumulate(index * is_new)
+
+
+def _digits(planes: list[np.ndarray]) -> np.ndarray:
+    """Unsigned 64-bit numbers whose leading bytes are the planes."""
+    digits = np.zeros((len(planes[0]), 8), np.uint8)
+    for start in range(0, len(digits), _CACHED_DIGITS):
+        some = slice(start, start + _CACHED_DIGITS)
+        for byte, plane in enumerate(planes):
+            digits[some, 7 - byte] = plane[some]
+    return digits.reshape(-1).view("<u8")
+
+
+def _unsorted(order: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values that are listed in sorted order, put back where their keys stood."""
+    result = np.empty_like(values)
+    result[order] = values
+    return result

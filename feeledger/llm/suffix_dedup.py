@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
+    bit_split,
     gram_hashes,
     merged,
+    mixed,
     offsets_of,
     ranges,
     row_batches,
@@ -35,7 +37,7 @@ from feeledger.llm.arrays import (
     with_columns,
 )
 from feeledger.llm.difference_cover import OFFSET_BITS, TEXT_BLOCKS, repeated_prefixes
-from feeledger.llm.exchange import colliding
+from feeledger.llm.exchange import colliding, from_planes, packets, part_count, to_planes, unpacked
 from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
@@ -43,8 +45,9 @@ from feeledger.sources.scratch import materialize
 # A passage is part of a document, whose ``text`` begins at byte ``start``.
 _PLACE = "doc_id long, text_hash long, start long"
 
-# So many ``windows``, from ``offset`` on in the passage with this ``handle``, share an anchor.
-_ANCHOR = np.dtype([("key", "<i8"), ("handle", "<i8"), ("offset", "<u4"), ("windows", "<u4")])
+# So many ``windows``, from ``offset`` on in the passage with this ``handle``, and their anchor.
+_RUN = np.dtype([("handle", "<i8"), ("offset", "<u4"), ("windows", "<u4")])
+_ANCHOR = np.dtype([("key", "<i8"), *_RUN.descr])
 
 # Passages end where sentences do, so that copies are cut alike. Failing that, they end after a
 # number of windows that most short periods divide, so that periodic text gives equal passages.
@@ -89,7 +92,8 @@ def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> Data
     spans = repeated_spans(docs, min_bytes, **options)
     cuts = spans.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return lookup(identified(docs), cuts, DOCUMENT, nulls_alike=True).mapInArrow(_cut, schema)
+    marked = lookup(identified(docs), _for_hashing(cuts), DOCUMENT, nulls_alike=True, measure=False)
+    return marked.mapInArrow(_cut, schema)
 
 
 @stored_result
@@ -112,20 +116,32 @@ def _suspects(texts: DataFrame, min_bytes: int, gram: int) -> DataFrame:
     # Passages that share a handle only get more suspects than they need.
     handle = F.coalesce(*DOCUMENT).bitwiseXOR(F.shiftleft("start", 40))
     texts = texts.where(F.length("text") >= min_bytes).withColumn("handle", handle)
-    anchors = colliding(
+    n_anchors = 2 * _total_bytes(texts) // (min_bytes - gram + 2)
+    n_parts = part_count(texts, n_anchors)
+
+    def by_handle(anchors: np.ndarray) -> pa.RecordBatch:
+        runs = _maximal_runs(anchors)
+        return packets(to_planes(runs), mixed(runs["handle"].astype(np.uint64)) % n_parts)
+
+    runs = colliding(
         texts.select("handle", "text"),
         lambda batches: (_anchors(*each, min_bytes, gram) for each in row_batches(batches)),
         _ANCHOR,
-        2 * _total_bytes(texts) // (min_bytes - gram + 2),
+        n_anchors,
+        forward=by_handle,
     )
-    run = F.shiftleft("offset", 32) + F.col("windows")
-    suspects = anchors.groupBy("handle").agg(F.collect_set(run).alias("runs"))
-    return lookup(texts, materialize(suspects), ["handle"], "inner").mapInArrow(
+    suspects = runs.groupBy("part").applyInArrow(_listed_runs, "handle long, runs array<long>")
+    return lookup(texts, _for_hashing(suspects), ["handle"], "inner", measure=False).mapInArrow(
         lambda batches: _passages(batches, min_bytes),
         f"{_PLACE}, end long, digest binary, text binary",
     )
 
 
+def _for_hashing(findings: DataFrame) -> DataFrame:
+    """Findings are smaller than the texts they are about, so a join need not sort those."""
+    return materialize(findings).hint("shuffle_hash")
+
+
 def _total_bytes(rows: DataFrame, column: str = "text") -> int:
     return rows.agg(F.sum(F.length(column))).first()[0] or 0
 
@@ -145,6 +161,26 @@ def _anchors(rows: pa.RecordBatch, texts: list[bytes], min_bytes: int, gram: int
     return anchors
 
 
+def _maximal_runs(records: np.ndarray) -> np.ndarray:
+    """The fewest ``_RUN`` records that cover the same windows, in order of their handles."""
+    handles, owners = np.unique(records["handle"], return_inverse=True)
+    starts = owners << 32 | records["offset"]
+    starts, ends = merged(starts, starts + records["windows"])
+    runs = np.empty(len(starts), _RUN)
+    owners, runs["offset"] = bit_split(starts, 32)
+    runs["handle"], runs["windows"] = handles[owners], ends - starts
+    return runs
+
+
+def _listed_runs(part: pa.Table) -> pa.Table:
+    """Each handle's runs, as their offset followed by 32 bits for the number of windows."""
+    runs = _maximal_runs(from_planes(unpacked(part["records"], _RUN.itemsize), _RUN))
+    firsts = np.flatnonzero(run_heads(runs["handle"]))
+    values = runs["offset"].astype(np.int64) << 32 | runs["windows"]
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(runs)), values)
+    return pa.table({"handle": runs["handle"][firsts], "runs": lists})
+
+
 def _passages(batches, min_bytes: int) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_batches(batches):
         found = [
@@ -169,7 +205,7 @@ def _window_ranges(
     """The suspect windows of some texts, as a row and a range for each passage."""
     offsets = offsets_of([len(text) + 1 for text in texts])
     owners = np.repeat(np.arange(len(texts)), runs.value_lengths().to_numpy())
-    starts, counts = np.divmod(runs.flatten().to_numpy(), 1 << 32)
+    starts, counts = bit_split(runs.flatten().to_numpy(), 32)
     starts += offsets[owners]
     stops = np.minimum(starts + counts, offsets[owners + 1] - min_bytes)
     starts, stops = merged(starts[starts < stops], stops[starts < stops])

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feeledger.learning.name_features import folded, sorted_characters, stem
 from feeledger.learning.name_model import MATCH_SCORE, NameModel
-from feeledger.operators.joins import lookup
+from feeledger.operators.joins import lookup, pair_up
 from feeledger.operators.similarity import one_edit_pairs
+from feeledger.operators.sizing import for_reuse
 from feeledger.operators.substring import is_only_wildcards, substring_join
 from feeledger.plans.masters import (
     ENTITIES,
@@ -172,9 +173,10 @@ def _resembling(typed: DataFrame, spellings: DataFrame) -> DataFrame:
         rows.select(column).distinct().withColumn("characters", sorted_characters(column))
         for rows, column in ((typed, typed_stem), (spellings, master_stem))
     )
-    reordered = typed_stems.join(master_stems, "characters").drop("characters")
+    reordered = pair_up(typed_stems, master_stems, ["characters"]).drop("characters")
     stem_pairs = one_edit_pairs(typed, typed_stem, spellings, master_stem).unionByName(reordered)
-    similar = typed.join(stem_pairs, typed_stem).join(spellings, ["entity", master_stem])
+    reached = for_reuse(pair_up(typed, for_reuse(stem_pairs), [typed_stem]))
+    similar = pair_up(reached, spellings, ["entity", master_stem])
 
     is_facility = F.col("entity") == FACILITY.label
     telling = typed.where(is_facility & ~is_only_wildcards(typed_stem))

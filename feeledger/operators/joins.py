@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,11 @@ _MOST_SALTED_KEYS = 1_000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 4
 
+# A sample in which a block's worth of rows leaves so many is enough to tell the crowded keys.
+_SAMPLES_PER_BLOCK = 16
+
 _SALT = "_salt"
+_BLOCKS = ("_left_block", "_right_block")
 
 
 def lookup(
@@ -57,6 +61,27 @@ def lookup(
     return _join(rows, table, keys, how, nulls_alike)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join on ``keys`` that both sides repeat, so that few rows may make very many pairs.
+
+    Spark's adaptive skew join sees only the bytes that go in. Here a key with more pairs than the
+    hot-key setting allows is cut into blocks on both sides, and each pair of blocks is a join key
+    of its own. A sample finds those keys; it shapes the plan and never the result. Large sides are
+    read twice, so pass tables that are cheap to compute.
+    """
+    grids = {} if reads_little(left) and reads_little(right) else _grids(left, right, keys)
+    if not grids:
+        return _join(left, right, keys, "inner", nulls_alike=False)
+    counts = [_by_key(keys, dict(zip(grids, side))) for side in zip(*grids.values())]
+    left, right = (
+        rows.withColumn(_BLOCKS[own], F.pmod(F.hash(*rows.columns), counts[own])).withColumn(
+            _BLOCKS[other], F.explode(F.sequence(F.lit(0), counts[other] - 1))
+        )
+        for rows, own, other in ((left, 0, 1), (right, 1, 0))
+    )
+    return _join(left, right, [*keys, *_BLOCKS], "inner", nulls_alike=False).drop(*_BLOCKS)
+
+
 def cut_down(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A large table reduced to a few ``keys`` while it is scanned, so that it need not be shuffled.
 
@@ -86,13 +111,40 @@ def _written(table: DataFrame) -> DataFrame:
     return table if is_scan(table) else materialize(table)
 
 
+def _most_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _by_key(keys: Sequence[str], numbers: dict[int, int]) -> Column:
+    """The number that is listed for the hash of a row's keys, or else 1."""
+    key = F.xxhash64(*keys)
+    listed = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return F.when(key.isin(*numbers), listed[key]).otherwise(1)
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys with too many pairs, each with the number of blocks on either side."""
+    block_rows = sqrt(max(_most_rows(left), 1))
+    drawn = min(block_rows, _SAMPLES_PER_BLOCK)
+    left_sizes, right_sizes = (
+        rows.select(*keys)
+        .dropna()
+        .sample(drawn / block_rows, seed)
+        .groupBy(F.xxhash64(*keys).alias("key"))
+        .agg((F.count("*") / drawn).alias(name))
+        for seed, (rows, name) in enumerate(zip((left, right), _BLOCKS))
+    )
+    tiles = F.col(_BLOCKS[0]) * F.col(_BLOCKS[1])
+    crowded = left_sizes.join(right_sizes, "key").where(tiles > 1).orderBy(tiles.desc())
+    return {key: list(map(ceil, blocks)) for key, *blocks in crowded.take(_MOST_SALTED_KEYS)}
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> dict[int, int]:
     """The hashes of the keys that are too large for one task, each with its number of salts.
 
     The hot keys share the shuffle partitions by size, which bounds how far the table is copied.
     """
-    settings = rows.sparkSession.conf
-    most_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    settings, most_rows = rows.sparkSession.conf, _most_rows(rows)
     size = F.sum(weight) if weight else F.count("*")
     sizes = rows.groupBy(F.xxhash64(*keys)).agg(size.alias("size"))
     hot = dict(sizes.where(f"size > {most_rows}").orderBy(F.desc("size")).take(_MOST_SALTED_KEYS))
@@ -110,9 +162,7 @@ def _salted(
     as a rule is its id. Unlike a random salt, that is the same when a task is retried, and unlike a
     hash of the row, it lets Spark prune the other columns.
     """
-    key = F.xxhash64(*keys)
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
+    salts = _by_key(keys, hot)
     numbers = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
     one = (F.spark_partition_id() + F.pmod(F.hash(F.lit(0), *numbers[:1]), salts)) % salts
     every = F.sequence(F.lit(0), salts - 1)

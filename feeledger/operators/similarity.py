@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import text_id
-from feeledger.operators.joins import with_group_figures
+from feeledger.operators.joins import pair_up, with_group_figures
 from feeledger.sources.scratch import materialize
 
 # (largest set, tokens per signature): wider signatures are rarer, but large sets have too many.
@@ -27,7 +27,8 @@ def one_edit_pairs(
     left = _near_in_length(left, left_text, right, right_text)
     right = _near_in_length(right, right_text, left, left_text)
     # Spark sizes exploded rows like their source, and would broadcast far more than it expects.
-    pairs = _edit_sites(left, left_text).join(_edit_sites(right, right_text).hint("merge"), "_site")
+    right_sites = _edit_sites(right, right_text).hint("merge")
+    pairs = pair_up(_edit_sites(left, left_text), right_sites, ["_site"])
     return pairs.drop("_site").distinct().where(F.levenshtein(left_text, right_text) == 1)
 
 
@@ -54,8 +55,7 @@ def jaccard_pairs(sets: DataFrame, label: str, tokens: str, threshold: float) ->
         F.greatest("_size_a", "_size_b"), threshold
     )
     pairs = (
-        side(signatures, "a")
-        .join(side(signatures, "b"), "_signature")
+        pair_up(side(signatures, "a"), side(signatures, "b"), ["_signature"])
         .where((F.col("_id_a") < F.col("_id_b")) & sizes_allow)
         .select("_id_a", "_id_b")
         .distinct()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import without_spaces
-from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.joins import lookup, pair_up, with_group_figures
 from feeledger.operators.similarity import one_edit_pairs
+from feeledger.operators.sizing import for_reuse
 from feeledger.plans.masters import PAYEE, Entity, Masters, for_both_entities
 from feeledger.sources.scratch import materialize
 
@@ -66,11 +67,8 @@ def payee_spellings(payments: DataFrame, payees: DataFrame) -> DataFrame:
     )
     known = listed.select(F.col("listed_name").alias("typed_name")).distinct()
     unknown = materialize(names.join(known, "typed_name", "left_anti"))
-    suggestions = materialize(
-        one_edit_pairs(unknown, "typed_name", listed, "listed_name")
-        .join(unknown, "typed_name")
-        .join(listed, "listed_name")
-    )
+    near = one_edit_pairs(unknown, "typed_name", listed, "listed_name").join(unknown, "typed_name")
+    suggestions = materialize(pair_up(for_reuse(near), listed, ["listed_name"]))
     counted = with_group_figures(suggestions, ["payee_name"], F.count("*").alias("n_suggestions"))
     return counted.select(
         "payee_name", "candidate_code", "candidate_name", "n_suggestions", "n_payments"

@@ -3,8 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import lookup, with_exists, with_group_figures
-from tests.support.tables import bag, frame, physical_plan
+from feeledger.operators.joins import (
+    HOT_KEY_ROWS_SETTING,
+    lookup,
+    pair_up,
+    with_exists,
+    with_group_figures,
+)
+from tests.support.tables import bag, frame, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -39,6 +45,24 @@ def test_hot_key_is_shared_among_tasks(rows, table, partitions):
     assert max(shares.values()) <= shares.total() / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pairing_in_blocks_equals_plain_join(rows, table):
+    doubled = table.union(table)
+    paired = pair_up(rows, doubled, ["key"])
+    assert "_left_block" in physical_plan(paired)
+    assert bag(paired) == bag(rows.join(doubled, "key").select(paired.columns))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_key_with_few_rows_but_many_pairs_is_shared_among_tasks(spark, rows):
+    others = rows.where("id < 900").withColumnRenamed("id", "other")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "10000"}):
+        paired = pair_up(rows, others, ["key"]).withColumn("task", F.spark_partition_id())
+    shares = dict(paired.where("key = 1").groupBy("task").count().collect())
+    assert sum(shares.values()) == 1000 * 300
+    assert max(shares.values()) <= 1000 * 300 / 2
+
+
 def test_small_table_is_left_for_spark_to_broadcast(rows, table):
     plan = physical_plan(lookup(rows, table, ["key"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

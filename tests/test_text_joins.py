@@ -68,12 +68,20 @@ def test_long_texts_and_patterns_are_matched_whole(spark):
     check_substring_join(spark, patterns, [long, long[:-1], "b" + "a" * 200])
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.mark.usefixtures("either_plan")
 def test_one_edit_pairs(spark):
     left, right = words(4, "a𠮷𠮹山", range(1, 6), 150), words(5, "a𠮷𠮹山", range(1, 6), 150)
     pairs = one_edit_pairs(column(spark, "a", left + [None]), "a", column(spark, "b", right), "b")
     assert bag(pairs, "a", "b") == {p: 1 for p in product(left, right) if edit_distance(*p) == 1}
 
 
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("threshold", [0.6, 0.75, 1.0])
 def test_jaccard_pairs_of_every_size(spark, threshold):
     dice, sets = Random(6), {}

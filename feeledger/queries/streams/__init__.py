@@ -67,8 +67,9 @@ def _lines(data: Context) -> History:
 
 
 def _corrections(data: Context) -> History:
-    return _history(data, "payment_corrections", "changed_at")
+    """The feed is stored as it arrived. Going by ``changed_at`` would hide the late corrections."""
+    return _history(data, "payment_corrections", None)
 
 
-def _history(data: Context, table: str, time: str) -> History:
+def _history(data: Context, table: str, time: str | None) -> History:
     return History(data.table(table), time, data.workspace.path(f"inbox/{table}"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,27 +12,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class History(NamedTuple):
-    """Past rows of a feed, their non-null time column, and the feed's Parquet folder."""
+    """Past rows of a feed, their non-null time of arrival, and the feed's Parquet folder.
+
+    Without a ``time``, the rows must be a Parquet scan, and arrive as they stand in its files.
+    """
 
     rows: DataFrame
-    time: str
+    time: str | None
     inbox: str
 
+    def in_periods(self, count: int) -> list[DataFrame]:
+        """The rows in so many equal spans of arrival, the earliest first."""
+        arrival = F.col(self.time or "_metadata.row_index")
+        numbers = self.rows.select((F.unix_micros(arrival) if self.time else arrival).alias("at"))
+        first, last = numbers.agg(F.min("at"), F.max("at")).fillna(0).first()
+        span = (last - first) // count + 1
+        edges = [F.lit(first + period * span) for period in range(count + 1)]
+        spans = pairwise(map(F.timestamp_micros, edges) if self.time else edges)
+        return [self.rows.where((low <= arrival) & (arrival < high)) for low, high in spans]
+
 
 def backfill(start: Callable[..., StreamingQuery], *histories: History, periods: int = 3) -> None:
-    """Deliver the histories to their inboxes in equal spans of time, and work off each span.
+    """Deliver each history to its inbox period by period, and work off each delivery.
 
-    ``start`` takes one stream per history. The job is stopped after each span and restarted from
+    ``start`` takes one stream per history. The job is stopped after each period and restarted from
     its checkpoint for the next, and can afterwards go on with live arrivals in the same inboxes.
     """
     spark = histories[0].rows.sparkSession
-    times = [history.rows.select(F.unix_micros(history.time).alias("at")) for history in histories]
-    first, last = reduce(DataFrame.union, times).agg(F.min("at"), F.max("at")).fillna(0).first()
-    span = (last - first) // periods + 1
-
-    for begin in range(first, last + 1, span):
-        for rows, time, inbox in histories:
-            low, high = (F.timestamp_micros(F.lit(at)) for at in (begin, begin + span - 1))
-            rows.where(F.col(time).between(low, high)).write.parquet(inbox, mode="append")
+    for deliveries in zip(*(history.in_periods(periods) for history in histories)):
+        for rows, history in zip(deliveries, histories):
+            rows.write.parquet(history.inbox, mode="append")
         streams = [spark.readStream.schema(h.rows.schema).parquet(h.inbox) for h in histories]
         start(*streams).awaitTermination()

@@ -10,6 +10,7 @@ from feeledger import cli
 from feeledger.plans import intake
 from feeledger.plans.corrections import review
 from feeledger.queries import streams
+from feeledger.streaming.backfill import History
 from feeledger.streaming.corrections import CorrectedPayments, CorrectionDelays, reachable
 from feeledger.streaming.intake import PaymentLinking, WorkbookImport
 from feeledger.streaming.totals import PayeeTotals
@@ -122,3 +123,17 @@ def test_one_late_row_does_not_widen_the_days_that_are_read(spark):
     rows = [(1_000 * day + 5, None), (1_010 * day, None), (100 * day + 5, 7), (None, 8)]
     spans = reachable(frame(spark, "micros bigint, change_id bigint", rows), 30 * day)
     assert spans == [(70 * day, 101 * day), (1_000 * day, 1_041 * day)]
+
+
+def test_history_without_arrival_times_keeps_its_late_rows_late(spark, tmp_path):
+    made = [10, 11, 12, 13, 14, 0]
+    at = F.timestamp_seconds(F.lit(made)[F.col("id")]).alias("at")
+    spark.range(len(made), numPartitions=1).select("id", at).write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+
+    def ids(time):
+        periods = History(feed, time, f"{tmp_path}/inbox").in_periods(3)
+        return [sorted(row.id for row in period.collect()) for period in periods]
+
+    assert ids(None) == [[0, 1], [2, 3], [4, 5]]
+    assert ids("at") == [[5], [], [0, 1, 2, 3, 4]]

@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library imports this package. Its task code travels with each job, so
-executors need NumPy, PyArrow, pandas, xxhash and tokenizers, but not the library itself.
+executors need the packages that it imports, but not the library itself.
 
 An operator on documents reads ``doc_id`` and ``text`` and ignores all other columns, whatever
 their names. Its own docstring says what it makes of nulls, repeats, ties and empty input.

@@ -13,6 +13,8 @@ _BATCH_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 
+_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 
 class Words(NamedTuple):
     """Where the words of several texts lie in their concatenation.
@@ -92,6 +94,12 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return find_words(symbols, symbols != ord(" "), offsets_of([len(text) + 1 for text in texts]))
 
 
+def spaced_words(texts: Sequence[bytes]) -> Words:
+    """The words of texts in which any ASCII white space separates words."""
+    symbols = np.frombuffer(b" ".join(texts), np.uint8)
+    return find_words(symbols, _IS_IN_WORD[symbols], offsets_of([len(text) + 1 for text in texts]))
+
+
 def find_words(symbols: np.ndarray, in_word: np.ndarray, text_offsets: np.ndarray) -> Words:
     """The runs of ``in_word``, none of which may reach from one text into the next."""
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
@@ -99,6 +107,33 @@ def find_words(symbols: np.ndarray, in_word: np.ndarray, text_offsets: np.ndarra
     return Words(symbols, starts, ends, np.searchsorted(starts, text_offsets))
 
 
+def slices(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values from each edge up to the next, without copying them."""
+    offsets = np.multiply(edges, values.itemsize, dtype=np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
+
+
+def unsliced(items: pa.Array, layout: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and edges of which :func:`slices` would make these items."""
+    _, offsets, content = (items := items.cast(pa.large_binary())).buffers()
+    edges = np.frombuffer(offsets, np.int64, len(items) + 1, 8 * items.offset)
+    values = np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]].view(layout)
+    return values, (edges - edges[0]) // values.itemsize
+
+
+def word_numbers(words: Words) -> np.ndarray:
+    """A number for each word, equal exactly for equal words."""
+    edges = np.append(np.column_stack([words.starts, words.ends]), len(words.symbols))
+    spelled = slices(words.symbols, edges).take(np.arange(0, len(edges) - 1, 2))
+    return spelled.dictionary_encode().indices.to_numpy()
+
+
+def sums_between(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The sum of the integers from each edge up to the next."""
+    return np.diff(offsets_of(values)[edges])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits stirred, one to one."""
     values = (values ^ (values >> 32)) * np.uint64(_BASE)

@@ -7,15 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.llm.byte_tokenizers import ByteTokenizer
 from feeledger.llm.decontamination import benchmark_overlap
 from feeledger.llm.language import train_language
 from feeledger.llm.packing import pack_best_fit
 from feeledger.llm.paragraph_dedup import cut_repeated_passages
+from feeledger.llm.periodic_runs import RunRule, collapse_periodic_runs
 from feeledger.llm.quality import QualityModel, train_quality
+from feeledger.llm.secret_scan import BASE_RULES, find_secrets
 from feeledger.llm.sharding import assign_shards
 from feeledger.llm.simhash import simhash_groups
 from feeledger.llm.steps import utf8
 from feeledger.llm.suffix_dedup import cut_repeated_spans
+from feeledger.llm.token_alignment import align_tokens
 from feeledger.llm.tokens import token_pieces
 from feeledger.llm.top_k import quantized, top_inner_products
 from feeledger.llm.url_filter import Rule, count_words, judge_urls, seeded_examples, train_url_model
@@ -25,6 +29,9 @@ MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW_WORDS = 10
 SEQUENCE_TOKENS = 2048
 
+# ASCII white space other than a single space.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -56,12 +63,14 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token ids, in pieces that fit a sequence.
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in that which ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
-    The tokenizer is read from the given folder, or else from that which ``TOKENIZER_DIR`` names.
-    """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_word=True)
 
 
@@ -164,3 +173,65 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guess = train_language(docs.where(~is_held_out())).identify("text")
     guessed = docs.select("doc_id", is_held_out().alias("held_out"), guess.alias("guess"))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repetitive one, and digests of runs and text.
+
+    That run has the greatest length per period; of equal ones it starts first, and then has the
+    smallest period. Its four columns are null without a run. A null text counts as an empty one.
+    """
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        is_greater = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(is_greater, run).otherwise(best)
+
+    def as_line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " "))
+    return (
+        collapse_periodic_runs(docs, RunRule(min_words=24, min_repeats=3))
+        .withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repetitive))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.*",
+            F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", as_line), ""), 256).alias("runs_sha256"),
+            F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual that is."""
+    a, b = (
+        ByteTokenizer.load(spark, tokenizer_file(name, tokenizer_dir))
+        for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    )
+    alignment = align_tokens(read_table(spark, data_dir, "documents"), a, b, by_word=True)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = alignment.notation().select("row", digest.alias("groups_sha256"))
+    return alignment.agreement().hint("merge").join(digests, "row").drop("row")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those known by their look."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -55,6 +55,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), utf8("text").alias("text"))
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and the binary ``text`` of each row."""
+    return identified(docs).drop("text_hash")
+
+
 def corpus_order(*within_document: str) -> Column:
     """A struct that sorts by ``doc_id``, nulls last. Texts that share an id sort by their hash."""
     return F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT, *within_document)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
 
+import numpy as np
+
 
 def groups(items: Iterable[Hashable], are_linked: Callable) -> dict:
     """Each item's connected component, found by trying all pairs."""
@@ -19,3 +21,22 @@ def groups(items: Iterable[Hashable], are_linked: Callable) -> dict:
 def in_corpus_order(rows: Iterable[tuple]) -> list[tuple]:
     """The distinct rows by id, nulls last."""
     return sorted(dict.fromkeys(rows), key=lambda row: (row[0] is None, row[0] or 0))
+
+
+def periodic_runs(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """The start, length and period of each run, found by comparing all words at every lag."""
+    numbers, found = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        differs = numbers[:-period] != numbers[period:]
+        breaks = np.flatnonzero(np.concatenate([[True], differs, [True]]))
+        lengths = np.diff(breaks) - 1 + period
+        for stretch in np.flatnonzero(lengths >= max(min_words, min_repeats * period)):
+            found.setdefault((int(breaks[stretch]), int(lengths[stretch])), period)
+    runs = [(start, length, period) for (start, length), period in found.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence, runs: Iterable[tuple]) -> list:
+    """The words that no run holds beyond its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]

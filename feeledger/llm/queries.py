@@ -225,9 +225,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
+    def as_span(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, as_span), ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

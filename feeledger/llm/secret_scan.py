@@ -118,7 +118,7 @@ class _Finding(NamedTuple):
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Each row's ``doc_id`` and its ``secrets``, sorted by start and then in the order of the rules.
+    """Each row's ``doc_id`` and its ``secrets``, by start and then in the order of the rules.
 
     A secret has a ``kind``, the ``start`` and ``end`` of its match, and the ``value_start`` and
     ``value_end`` of the secret itself. They count code points from 0, and ends are exclusive. Each

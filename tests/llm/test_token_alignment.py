@@ -137,7 +137,8 @@ def test_a_long_interval_without_a_cut_is_one_group():
 
 def test_a_very_long_text(spark, sides):
     text = prose(4, 5_000)
-    [found] = align_tokens(documents(spark, [(1, " ".join([text] * 100))]), *sides, True).table.take(2)
+    docs = documents(spark, [(1, " ".join([text] * 100))])
+    [found] = align_tokens(docs, *sides, by_word=True).table.collect()
     [wanted] = plain_agreement([(1, text)])
     assert [found.n_a, found.n_b, found.n_groups] == [100 * count for count in wanted[1:4]]
 
@@ -150,12 +151,14 @@ def test_tables_without_any_token(spark, tmp_path, rows):
 
 
 def test_query_on_the_given_documents(spark, small_dir):
-    given_rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    docs = queries.read_table(spark, small_dir, "documents")
+    given_rows = docs.select("doc_id", "text").collect()
     lines = (plain_notation(text) for _, text in given_rows)
     wanted = {
         (*figures, line and sha256(line.encode()).hexdigest())
         for figures, line in zip(plain_agreement(given_rows), lines)
     }
     result = queries.tokenizer_agreement(spark, small_dir)
-    assert result.columns == "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256".split()
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    assert result.columns == ["doc_id", *counts, "groups_sha256"]
     assert set(map(tuple, result.collect())) == wanted

@@ -1,4 +1,4 @@
-"""Change stored tables. Each job replaces its table wholly or not at all, and reports counts."""
+"""Change stored tables. Each job changes its table wholly or not at all, and reports counts."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feeledger.jobs.journal import Journal
 from feeledger.operators import changes
 from feeledger.operators.changes import CHANGED, DELETED_BY, OUTCOME
+from feeledger.operators.joins import lookup
 from feeledger.plans import corrections as feed
 from feeledger.schemas import CELLS
 from feeledger.sources.tables import StoredTable, counting
@@ -37,6 +38,8 @@ def append_lines(
 ) -> dict[str, int]:
     """Add the inserts that the table has not had, under fresh keys or with ``keep_keys`` their own.
 
+    Only the new lines are written, all or none. Of the stored lines only the keys are read.
+
     Raises:
         CardinalityError: if a kept key is null or not free. Nothing is then added or journalled.
     """
@@ -96,6 +99,21 @@ def merge_corrections(table: StoredTable, corrections: DataFrame) -> dict[str, i
     return _reported(table, dict(totals))
 
 
+def exchange_rows(
+    table: StoredTable, keys: Sequence[str], outdated: DataFrame, new: DataFrame, label: str
+) -> None:
+    """As one change, remove the rows with the ``keys`` of ``outdated`` ones and add ``new`` ones.
+
+    Null keys are alike. Without an outdated row, only the new ones are written.
+    """
+    if outdated.isEmpty():
+        table.append(new, label)
+    else:
+        gone = outdated.select(*keys).distinct()
+        kept = lookup(table.read(), gone, keys, "left_anti", nulls_alike=True)
+        table.replace(kept.unionByName(new), label)
+
+
 def correction_journal(table: StoredTable) -> Journal:
     """The corrections that a table of payment lines has been given, rejected ones included."""
     return Journal(table, "change_id", feed.review)
@@ -106,6 +124,9 @@ def _merge(
 ) -> dict[str, int]:
     outcomes = _outcomes("inserted", "updated", "deleted")
     taken = None if keep_keys else journal.keys_ever_used("row_id")
+    if due.where(F.isnotnull("target")).isEmpty():
+        added = table.append(feed.new_lines(due, taken), journal.label)
+        return {**dict.fromkeys(outcomes, 0), "inserted": added}
     merged, counts = counting(feed.merge(table.read(), due, taken), **outcomes)
     table.replace(merged.where(~outcomes["deleted"]).drop(OUTCOME), journal.label)
     return counts.get

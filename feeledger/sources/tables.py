@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import dropwhile, groupby, islice
 from math import inf
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,8 +27,8 @@ from feeledger.sources.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
 
-# <number>-<unique suffix>[-<label>]
-_FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]+(?:-(.+))?")
+# <number>-<unique suffix>[.added][-<label>]
+_FOLDER_NAME = re.compile(r"(\d+)-[0-9a-f]+(\.added)?(?:-(.+))?")
 
 # Labels a batch that holds the table's whole content, so that earlier ones need not be read.
 _WHOLE = "whole"
@@ -46,6 +46,7 @@ class _Commit(NamedTuple):
     number: int
     label: str | None
     path: str
+    is_addition: bool
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class _NumberedFolders:
     def _listed(self) -> Iterator[_Commit]:
         for name in reversed(files.child_names(self.spark, self.folder)):
             if parts := _FOLDER_NAME.fullmatch(name):
-                yield _Commit(int(parts[1]), parts[2], f"{self.folder}/{name}")
+                yield _Commit(int(parts[1]), parts[3], f"{self.folder}/{name}", bool(parts[2]))
 
     def _is_complete(self, commit: _Commit) -> bool:
         return files.exists(self.spark, f"{commit.path}/_SUCCESS")
@@ -83,8 +84,11 @@ class _NumberedFolders:
             raise MissingTableError(f"No table is stored in {self.folder}")
         return self.spark.read.parquet(*paths)
 
-    def _write(self, rows: DataFrame, number: int, label: str | None = None) -> None:
-        name = "-".join(filter(None, [f"{number:010d}", uuid.uuid4().hex[:12], label]))
+    def _write(
+        self, rows: DataFrame, number: int, label: str | None = None, is_addition: bool = False
+    ) -> None:
+        suffix = uuid.uuid4().hex[:12] + (".added" if is_addition else "")
+        name = "-".join(filter(None, [f"{number:010d}", suffix, label]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{name}")
 
@@ -94,8 +98,7 @@ class StoredTable(_NumberedFolders):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current or an earlier version. It stays readable when the table is replaced."""
-        wanted = (commit for commit in self._newest_first() if version in (None, commit.number))
-        return self._scan(islice(wanted, 1))
+        return self._scan(self._parts(version))
 
     def version(self) -> int:
         """The number of the current version."""
@@ -111,10 +114,23 @@ class StoredTable(_NumberedFolders):
         A ``label`` says that they are a change to the last version, and names it so that a rerun
         can tell that it has been applied. Without one they are a fresh load.
         """
-        rows, counts = counting(rows, stored=F.lit(True))
-        self._write(rows, self.next_number(), label)
-        log.info("Stored %d rows in %s", counts.get["stored"], self.folder)
-        return counts.get["stored"]
+        return self._store(rows, label, is_addition=False)
+
+    def append(self, rows: DataFrame, label: str) -> int:
+        """Add ``rows`` as a new version for which only they are written; return their number.
+
+        They take the table's types, and are null in the columns that they lack. Readers open the
+        last whole version and all additions since, until the next :meth:`replace` unites them.
+
+        Raises:
+            ValueError: if they have a column that the table lacks.
+        """
+        schema = self.read().schema
+        if unknown := set(rows.columns) - set(schema.names):
+            raise ValueError(f"{self.folder} has no column {min(unknown)}")
+        filled = rows.withColumns(dict.fromkeys(set(schema.names) - set(rows.columns), F.lit(None)))
+        typed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
+        return self._store(typed, label, is_addition=True)
 
     def last_load(self) -> int:
         """The number of the version with which the table was last loaded afresh."""
@@ -124,6 +140,19 @@ class StoredTable(_NumberedFolders):
         """Whether a version was stored under this label."""
         return any(commit.label == label for commit in self._newest_first())
 
+    def _store(self, rows: DataFrame, label: str | None, is_addition: bool) -> int:
+        rows, counts = counting(rows, stored=F.lit(True))
+        self._write(rows, self.next_number(), label, is_addition)
+        log.info("Stored %d rows in %s", counts.get["stored"], self.folder)
+        return counts.get["stored"]
+
+    def _parts(self, version: int | None) -> Iterator[_Commit]:
+        commits = dropwhile(lambda each: version not in (None, each.number), self._newest_first())
+        for commit in commits:
+            yield commit
+            if not commit.is_addition:
+                return
+
 
 @dataclass(frozen=True)
 class BatchTable(_NumberedFolders):

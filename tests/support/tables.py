@@ -95,6 +95,12 @@ def assert_same(result: DataFrame, wanted: pa.Table) -> None:
     assert not extra and not missing, f"extra {list(extra)[:3]}, missing {list(missing)[:3]}"
 
 
+def rows_per_write(folder: str) -> list[int]:
+    """How many rows each complete write has put into a stored table's folder, oldest first."""
+    markers = sorted(Path(folder.removeprefix("file:")).glob("*/_SUCCESS"))
+    return [pq.read_table(marker.parent).num_rows for marker in markers]
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

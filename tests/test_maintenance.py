@@ -10,7 +10,7 @@ from feeledger.jobs import maintenance
 from feeledger.jobs.importing import DeliveryTable
 from feeledger.operators.keys import Expect, first_per_key
 from feeledger.plans.corrections import correctable
-from tests.support.tables import bag, frame
+from tests.support.tables import bag, frame, rows_per_write
 
 
 def day(number):
@@ -56,6 +56,42 @@ def test_a_second_append_adds_only_what_is_new(spark, lines, keep_keys):
     assert bag(lines.read().where("row_id > 14"), "amount") == {("a",): 1, ("b",): 1}
 
 
+def test_an_append_writes_only_its_new_rows(spark, lines):
+    feed = corrections(spark, ("insert", None, "a"), ("insert", None, "b"), ("insert", None, "c"))
+    for _ in range(2):
+        maintenance.append_lines(lines, feed.where("change_id < 3"))
+    maintenance.merge_corrections(lines, feed)
+    assert rows_per_write(lines.folder) == [15, 2, 1]
+    assert [lines.read(version).count() for version in range(3)] == [15, 17, 18]
+
+    doomed = frame(spark, "row_id bigint", [(0,), (16,)])
+    maintenance.delete_rows(lines, doomed, "row_id", F.lit(False))
+    assert rows_per_write(lines.folder)[-1] == lines.read().count() == 16
+
+
+def test_an_append_that_fails_midway_adds_nothing_until_it_is_repeated(spark, lines, monkeypatch):
+    feed = corrections(spark, ("insert", None, "a"), ("insert", None, "b"))
+    second_task_fails = spark.range(15, 17, numPartitions=2).selectExpr(
+        "if(id = 15, id, raise_error('made up')) AS row_id"
+    )
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(maintenance.feed, "new_lines", lambda *_: second_task_fails)
+        maintenance.append_lines(lines, feed)
+    assert lines.read().count() == 15
+    assert maintenance.append_lines(lines, feed) == {"added": 2}
+    added = lines.read().where("row_id > 14")
+    assert bag(added, "row_id", "amount") == {(15, "a"): 1, (16, "b"): 1}
+
+
+def test_appended_rows_must_fit_the_table(spark, lines):
+    schema = lines.read().schema
+    assert lines.append(frame(spark, "amount int, row_id int", [(5, 99)]), "by-hand") == 1
+    assert lines.read().schema == schema
+    assert bag(lines.read().where("row_id = 99"), "amount", "title") == {("5", None): 1}
+    with pytest.raises(ValueError, match="no column remark"):
+        lines.append(frame(spark, "remark string", [("x",)]), "by-hand")
+
+
 def test_given_keys_are_kept_only_if_all_are_free(spark, lines):
     for key in (3, None, 70):
         feed = corrections(spark, ("insert", 70, "a"), ("insert", key, "b"))

@@ -66,7 +66,8 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
     Spark's adaptive skew join sees only the bytes that go in. Here a key with more pairs than the
     hot-key setting allows is cut into blocks on both sides, and each pair of blocks is a join key
-    of its own. A sample finds those keys; it shapes the plan and never the result. Large sides are
+    of its own. Those are dealt to a fixed number of tasks, which Spark cannot merge for holding few
+    bytes. A sample finds the crowded keys; it shapes the plan and never the result. Large sides are
     read twice, so pass tables that are cheap to compute.
     """
     grids = {} if reads_little(left) and reads_little(right) else _grids(left, right, keys)
@@ -74,9 +75,9 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         return _join(left, right, keys, "inner", nulls_alike=False)
     counts = [_by_key(keys, dict(zip(grids, side))) for side in zip(*grids.values())]
     left, right = (
-        rows.withColumn(_BLOCKS[own], F.pmod(F.hash(*rows.columns), counts[own])).withColumn(
-            _BLOCKS[other], F.explode(F.sequence(F.lit(0), counts[other] - 1))
-        )
+        rows.withColumn(_BLOCKS[own], F.pmod(F.hash(*rows.columns), counts[own]))
+        .withColumn(_BLOCKS[other], F.explode(F.sequence(F.lit(0), counts[other] - 1)))
+        .repartition(_partitions(rows), *keys, *_BLOCKS)
         for rows, own, other in ((left, 0, 1), (right, 1, 0))
     )
     return _join(left, right, [*keys, *_BLOCKS], "inner", nulls_alike=False).drop(*_BLOCKS)
@@ -115,6 +116,10 @@ def _most_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _by_key(keys: Sequence[str], numbers: dict[int, int]) -> Column:
     """The number that is listed for the hash of a row's keys, or else 1."""
     key = F.xxhash64(*keys)
@@ -135,8 +140,16 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[int,
         for seed, (rows, name) in enumerate(zip((left, right), _BLOCKS))
     )
     tiles = F.col(_BLOCKS[0]) * F.col(_BLOCKS[1])
-    crowded = left_sizes.join(right_sizes, "key").where(tiles > 1).orderBy(tiles.desc())
-    return {key: list(map(ceil, blocks)) for key, *blocks in crowded.take(_MOST_SALTED_KEYS)}
+    sizes = left_sizes.join(right_sizes, "key", "full").fillna(1 / drawn, list(_BLOCKS))
+    crowded = sizes.where(tiles > 1).orderBy(tiles.desc()).take(_MOST_SALTED_KEYS)
+    most_tiles = _SALTS_PER_PARTITION * _partitions(left)
+    return {key: _grid(*blocks, most_tiles) for key, *blocks in crowded}
+
+
+def _grid(left_blocks: float, right_blocks: float, most_tiles: int) -> list[int]:
+    """Blocks grow once there are enough pairs of them for all tasks, which bounds the copying."""
+    shrinking = min(1, sqrt(most_tiles / (left_blocks * right_blocks)))
+    return [min(ceil(blocks * shrinking), most_tiles) for blocks in (left_blocks, right_blocks)]
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> dict[int, int]:
@@ -144,11 +157,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None) -> dict[
 
     The hot keys share the shuffle partitions by size, which bounds how far the table is copied.
     """
-    settings, most_rows = rows.sparkSession.conf, _most_rows(rows)
+    most_rows = _most_rows(rows)
     size = F.sum(weight) if weight else F.count("*")
     sizes = rows.groupBy(F.xxhash64(*keys)).agg(size.alias("size"))
     hot = dict(sizes.where(f"size > {most_rows}").orderBy(F.desc("size")).take(_MOST_SALTED_KEYS))
-    all_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    all_salts = _SALTS_PER_PARTITION * _partitions(rows)
     all_rows = sum(hot.values())
     return {key: ceil(all_salts * n_rows / all_rows) for key, n_rows in hot.items()}
 

@@ -3,8 +3,8 @@
 Patterns are cut into chunks of up to eight code points, which are equi-joined to the texts' short
 substrings. A text can only match a pattern if it holds every chunk of it, so only the texts with
 the pattern's rarest chunk are checked against the whole pattern (q-gram filtering, after Gravano
-et al., VLDB 2001). Counting the substrings for hot keys would cost as much as joining them, so
-frequent ones are left to Spark's adaptive skew join.
+et al., VLDB 2001). A chunk that many patterns and many texts share is cut into blocks on both
+sides, and a text that stands on many rows is salted, so neither makes all its pairs in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import text_id
+from feeledger.operators.joins import lookup, pair_up
 from feeledger.operators.sizing import for_reuse, spread
 
 _CHUNK_WIDTH = 8
@@ -32,12 +33,12 @@ def substring_join(
     texts = for_reuse(texts.where(F.isnotnull(text)).withColumn(_TEXT_ID, text_id(text)))
     chunks = for_reuse(_chunks(patterns, pattern, wildcards))
     postings = for_reuse(_postings(texts, text, chunks))
-    candidates = postings.join(_rarest(chunks, pattern, postings), _GRAM)
+    candidates = pair_up(postings, for_reuse(_rarest(chunks, pattern, postings)), [_GRAM])
     is_match = _like if wildcards else F.contains
     return (
-        candidates.join(texts, _TEXT_ID)
+        lookup(texts, candidates, [_TEXT_ID], "inner", measure=False)
         .where(is_match(F.col(text), F.coalesce(pattern, F.lit(""))))
-        .drop(_GRAM, _TEXT_ID)
+        .select(pattern, *texts.drop(_TEXT_ID).columns)
     )
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feeledger.operators import substring
 from feeledger.operators.joins import (
     HOT_KEY_ROWS_SETTING,
     lookup,
@@ -10,6 +11,7 @@ from feeledger.operators.joins import (
     with_exists,
     with_group_figures,
 )
+from feeledger.operators.substring import substring_join
 from tests.support.tables import bag, frame, physical_plan, session_settings
 
 
@@ -63,6 +65,28 @@ def test_key_with_few_rows_but_many_pairs_is_shared_among_tasks(spark, rows):
     assert max(shares.values()) <= 1000 * 300 / 2
 
 
+def test_chunk_of_many_patterns_and_many_names_is_shared_among_tasks(spark, monkeypatch):
+    patterns = spark.range(300).selectExpr("'clinic' || repeat('_', int(id)) AS pattern")
+    names = spark.range(1000).selectExpr("'clinic' || id AS name")
+    shares = []
+
+    def observed(*sides):
+        paired = pair_up(*sides)
+        shares.extend(row[1] for row in paired.groupBy(F.spark_partition_id()).count().collect())
+        return paired
+
+    monkeypatch.setattr(substring, "pair_up", observed)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "10000"}
+    with session_settings(spark, settings):
+        found = bag(substring_join(patterns, "pattern", names, "name"))
+    assert sum(shares) == 300 * 1000 and max(shares) <= sum(shares) / 3
+    assert found == {
+        ("clinic" + "_" * width, f"clinic{number}"): 1
+        for number in range(1000)
+        for width in range(len(str(number)) + 1)
+    }
+
+
 def test_small_table_is_left_for_spark_to_broadcast(rows, table):
     plan = physical_plan(lookup(rows, table, ["key"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

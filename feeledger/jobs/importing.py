@@ -13,12 +13,7 @@ from feeledger.plans.cleaning import clean
 from feeledger.schemas import PAYMENT_COLUMNS
 from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.tables import BatchTable, Workspace
-from feeledger.sources.xlsx_source import (
-    SheetLayout,
-    decode_workbooks,
-    read_workbooks,
-    workbook_files,
-)
+from feeledger.sources.xlsx_source import SheetLayout, decode_files, workbook_files
 
 PAYMENTS = "payments"
 REJECTED_WORKBOOKS = "rejected_workbooks"
@@ -32,12 +27,13 @@ def import_workbooks(
     """Replace the stored payments by the lines of the workbooks, and return their number.
 
     ``workbooks`` is a folder of XLSX files, or a table with ``source_file`` and ``content``. Those
-    that give no line are listed in a table of their own. Each is decoded only once.
+    that give no line, or cannot even be fetched, are listed in a table of their own. Each is
+    decoded only once.
     """
     with scratch_scope(workspace.spark):
         if isinstance(workbooks, str):
             listing = workbook_files(workspace.spark, workbooks)
-            decoded = materialize(decode_workbooks(read_workbooks(listing, workbooks), layout))
+            decoded = materialize(decode_files(listing, workbooks, layout))
         else:
             decoded = materialize(intake.decode(workbooks.select("source_file", "content"), layout))
         workspace.table(REJECTED_WORKBOOKS).replace(intake.rejected_workbooks(decoded, layout))

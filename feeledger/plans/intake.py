@@ -12,6 +12,7 @@ from feeledger.operators.sizing import spread
 from feeledger.plans.cleaning import clean, typed_cell
 from feeledger.schemas import CELLS
 from feeledger.sources.scratch import materialize
+from feeledger.sources.task_files import MISSING
 from feeledger.sources.xlsx_source import SheetLayout, decode_workbooks, rows_until_gap
 
 _EMPTY = "empty"
@@ -37,12 +38,26 @@ def payment_lines(decoded: DataFrame, layout: SheetLayout = PAYMENT_SHEET) -> Da
 
 
 def rejected_workbooks(decoded: DataFrame, layout: SheetLayout = PAYMENT_SHEET) -> DataFrame:
-    """The workbooks that give no line, with the reason: 'unreadable', 'no_sheet' or 'empty'."""
+    """The workbooks that give no line, with the reason: their fault, or else 'empty'."""
     reason = F.coalesce("fault", F.when(F.col("stop_row") == layout.start_row, _EMPTY))
     workbooks = decoded.where(F.isnull("sheet_row") & reason.isNotNull())
     return workbooks.select("source_file", reason.alias("reason"), "detail")
 
 
+def workbooks_left_out(
+    decoded: DataFrame, lines: DataFrame, layout: SheetLayout = PAYMENT_SHEET
+) -> DataFrame:
+    """Like :func:`rejected_workbooks`, where ``lines`` came from an earlier reading of the files.
+
+    A workbook that gave lines then is not rejected, whatever has become of it. One that gives
+    lines only now was missing then.
+    """
+    imported = lines.select("source_file").distinct()
+    workbooks = decoded.where(F.isnull("sheet_row")).join(imported, "source_file", "left_anti")
+    fault = F.coalesce("fault", F.when(F.col("stop_row") > layout.start_row, MISSING))
+    return rejected_workbooks(workbooks.withColumn("fault", fault), layout)
+
+
 def intake_audit(decoded: DataFrame) -> DataFrame:
     """Per workbook: whether it loaded, where reading stopped and how many rows lay beyond."""
     is_loaded = F.col("sheet_row") < F.col("stop_row")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,18 @@ from feeledger.sources.task_files import TaskFolder
 _ENTRIES = pa.schema(
     {"file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
 )
+_FETCHED = pa.schema(
+    {"content": pa.binary(), "fetch_fault": pa.string(), "fetch_detail": pa.string()}
+)
+
+_ENTRIES_PER_BATCH = 10_000
 
 
 def files_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The relative ``file_name`` and ``modified_at`` of the files, at any depth, that fit a glob.
 
-    The tree is walked level by level, and the folders of a level are shared among the tasks.
+    The tree is walked level by level, and the folders of a level are shared among the tasks. One
+    that may not be listed shows as a file whose name ends in a slash.
     """
     if not files.exists(spark, folder):
         raise JobError(f"The folder {folder} is missing")
@@ -37,14 +44,15 @@ def files_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = TaskFolder(folder)
-        for batch in batches:
-            for subfolder in batch["file_name"].to_pylist():
-                entries = [
-                    {"file_name": name, "modified_at": modified_at, "is_folder": is_folder}
-                    for name, modified_at, is_folder in top.entries(subfolder)
-                    if is_folder or fnmatchcase(name, pattern)
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+        wanted = (
+            entry._asdict()
+            for batch in batches
+            for subfolder in batch["file_name"].to_pylist()
+            for entry in top.entries(subfolder)
+            if entry.is_folder or any(fnmatchcase(entry.file_name, fit) for fit in (pattern, "*/"))
+        )
+        while entries := list(islice(wanted, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
     levels, subfolders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("file_name"))
     while not levels or not subfolders.isEmpty():
@@ -80,6 +88,35 @@ def with_content(listing: DataFrame, folder: str) -> DataFrame:
     return _shared_out(listing).mapInArrow(fetch, schema)
 
 
+def with_content_or_fault(
+    listing: DataFrame, folder: str, most_bytes: int | None = None
+) -> DataFrame:
+    """Like :func:`with_content`, for a folder that others change while it is read.
+
+    A file that is 'missing' or 'forbidden' has that ``fetch_fault``, the error as ``fetch_detail``
+    and no content. Any other error fails the task, which Spark then tries again.
+    """
+    folder = files.qualified(listing.sparkSession, folder)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskFolder(folder)
+        for batch in batches:
+            for index, name in enumerate(batch["file_name"].to_pylist()):
+                row = batch.slice(index, 1)
+                for field, value in zip(_FETCHED, source.fetch(name, most_bytes)):
+                    row = row.append_column(field, pa.array([value], field.type))
+                yield row
+
+    schema = StructType([*listing.schema, *from_arrow_schema(_FETCHED)])
+    return _shared_out(listing).mapInArrow(fetch, schema)
+
+
+def only_fetchable(listing: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``file_name`` can be opened now."""
+    tried = with_content_or_fault(listing, folder, most_bytes=1)
+    return tried.where(F.isnull("fetch_fault")).select(*listing.columns)
+
+
 def _shared_out(listing: DataFrame) -> DataFrame:
     """Spread names over many tasks; by their size alone, Spark would leave them all to one."""
     tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))

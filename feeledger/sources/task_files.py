@@ -2,17 +2,42 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from stat import S_ISDIR
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
 
+MISSING, FORBIDDEN = "missing", "forbidden"
+
+# How object stores word a refusal, for which Arrow has no error class.
+_REFUSAL = re.compile("ACCESS_DENIED|PERMISSION_DENIED|AuthorizationPermissionMismatch")
+
 # Schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A file or folder, under its name relative to the top folder."""
+
+    file_name: str
+    modified_at: datetime | None = None
+    is_folder: bool = False
+
+
+class Fetched(NamedTuple):
+    """A file's content, or else the fault that keeps it from being read, and the error's words."""
+
+    content: bytes | None
+    fault: str | None = None
+    detail: str | None = None
+
+
 class TaskFolder:
     """A folder, given with its scheme, as a task sees it."""
 
@@ -26,16 +51,36 @@ class TaskFolder:
         found = self._files.get_file_info([f"{self._path}/{name}" for name in names])
         return [entry.is_file for entry in found]
 
-    def entries(self, subfolder: str) -> list[tuple[str, datetime | None, bool]]:
-        """What is directly in a subfolder: relative name, modification time, whether a folder."""
-        top = self._path.rstrip("/") + "/"
-        listed = self._files.get_file_info(FileSelector(top + subfolder))
-        return [(e.path.removeprefix(top), e.mtime, e.type == FileType.Directory) for e in listed]
+    def entries(self, subfolder: str) -> Iterator[Entry]:
+        """What is directly in a subfolder, or with '' in the folder itself.
 
-    def read(self, name: str) -> bytes:
-        """A file's content."""
+        A subfolder that has vanished holds nothing. One that may not be listed shows as a file
+        whose name ends in a slash, so that it is reported rather than passed over.
+        """
+        is_mounted = self._files.type_name == "local"
+        try:
+            yield from (self._mounted_entries if is_mounted else self._remote_entries)(subfolder)
+        except OSError as error:
+            if not subfolder:
+                raise
+            if self._fault_behind(error, subfolder, FileType.Directory) == FORBIDDEN:
+                yield Entry(f"{subfolder}/")
+
+    def read(self, name: str, most_bytes: int | None = None) -> bytes:
+        """A file's content, or its beginning."""
         with self._files.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
-            return stream.read()
+            return stream.read(most_bytes)
+
+    def fetch(self, name: str, most_bytes: int | None = None) -> Fetched:
+        """Like :meth:`read`, but a file that is missing or forbidden is a result and no error.
+
+        Any other error is raised, so that Spark tries the task again. So is every error while the
+        whole folder is out of reach, which says more about this machine than about the file.
+        """
+        try:
+            return Fetched(self.read(name, most_bytes))
+        except OSError as error:
+            return Fetched(None, self._fault_behind(error, name, FileType.File), repr(error))
 
     def write(self, name: str, content: bytes, drafts: str) -> None:
         """Write a file into the subfolder ``drafts`` and then move it to its name.
@@ -46,3 +91,33 @@ class TaskFolder:
         with self._files.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._files.move(draft, f"{self._path}/{name}")
+
+    def _fault_behind(self, error: OSError, name: str, expected: FileType) -> str:
+        """Whether the error shows the name to be missing or forbidden. If neither, it is raised."""
+        if self._files.get_file_info(self._path).type == FileType.Directory:
+            if isinstance(error, FileNotFoundError):
+                return MISSING
+            if isinstance(error, PermissionError) or _REFUSAL.search(str(error)):
+                return FORBIDDEN
+            if self._files.get_file_info(f"{self._path}/{name}").type != expected:
+                return MISSING
+        raise error
+
+    def _remote_entries(self, subfolder: str) -> Iterator[Entry]:
+        top = self._path.rstrip("/") + "/"
+        for entry in self._files.get_file_info(FileSelector(top + subfolder)):
+            yield Entry(entry.path.removeprefix(top), entry.mtime, entry.type == FileType.Directory)
+
+    def _mounted_entries(self, subfolder: str) -> Iterator[Entry]:
+        """Unlike Arrow, the operating system lists a folder without holding all its names."""
+        with os.scandir(f"{self._path}/{subfolder}") as listing:
+            for entry in listing:
+                name = os.path.join(subfolder, os.fsencode(entry.name).decode(errors="replace"))
+                try:
+                    status = entry.stat()
+                except OSError as error:
+                    self._fault_behind(error, name, FileType.File)
+                    yield Entry(name)
+                else:
+                    modified_at = datetime.fromtimestamp(status.st_mtime, UTC)
+                    yield Entry(name, modified_at, S_ISDIR(status.st_mode))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from feeledger.sources.folders import files_below, with_content
+from feeledger.sources.folders import files_below, with_content_or_fault
 from feeledger.sources.xlsx_parts import MissingSheetError, read_sheet
 
 UNREADABLE, NO_SHEET = "unreadable", "no_sheet"
@@ -50,10 +50,17 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return files_below(spark, folder, _XLSX_FILES)
 
 
-def read_workbooks(listing: DataFrame, folder: str) -> DataFrame:
-    """Some of :func:`workbook_files` as ``source_file``, ``received_at`` and ``content``."""
+def decode_files(listing: DataFrame, folder: str, layout: SheetLayout) -> DataFrame:
+    """Fetch and decode some of :func:`workbook_files`, as ``source_file`` and ``received_at``.
+
+    The rows are those of :func:`decode_workbooks`. A file that has vanished since it was listed
+    has the fault 'missing', and one that may not be opened the fault 'forbidden'.
+    """
     names = {"file_name": "source_file", "modified_at": "received_at"}
-    return with_content(listing, folder).withColumnsRenamed(names)
+    fetched = with_content_or_fault(listing, folder).withColumnsRenamed(names)
+    reasons = {name: F.coalesce(f"fetch_{name}", name) for name in ("fault", "detail")}
+    decoded = decode_workbooks(fetched, layout).withColumns(reasons)
+    return decoded.drop("fetch_fault", "fetch_detail")
 
 
 def decode_workbooks(

@@ -6,16 +6,20 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feeledger.operators.joins import with_exists
 from feeledger.plans import intake, linking
 from feeledger.plans.cleaning import clean
 from feeledger.plans.masters import Masters
 from feeledger.plans.unsettled import match_warnings
 from feeledger.schemas import PAYMENT_COLUMNS
+from feeledger.sources.folders import only_fetchable
 from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import BatchTable
-from feeledger.sources.xlsx_source import SheetLayout, read_workbooks, workbook_files
+from feeledger.sources.task_files import FORBIDDEN, MISSING
+from feeledger.sources.xlsx_source import SheetLayout, decode_files, workbook_files
 from feeledger.streaming.base import StreamJob
 
 
@@ -39,7 +43,11 @@ class WorkbookImport(StreamJob):
 
     def start(self, workbooks: DataFrame) -> StreamingQuery:
         """Start on a stream of ``source_file``, ``received_at`` and ``content``."""
-        return self._start(workbooks, self._store)
+
+        def store(batch: DataFrame, batch_id: int) -> bool:
+            return self._store(intake.decode(batch, self.layout), batch_id)
+
+        return self._start(workbooks, store)
 
     def watch(self, folder: str) -> StreamingQuery:
         """Start on a folder into which complete XLSX files are moved.
@@ -47,25 +55,49 @@ class WorkbookImport(StreamJob):
         Spark's file stream would pass over some names, so the stream only supplies the beat. Each
         batch lists the folder on the executors, and enters the new files in a table before it
         reads them. A batch that is repeated after a stop therefore reads the same files.
+
+        A file that has vanished or may not be opened is rejected once, and holds up no other. If it
+        can be opened after all in a later batch, it is imported then.
         """
-        spark, claimed = self.workspace.spark, self.workspace.batches("arrived_workbooks")
 
         def store(_: DataFrame, batch_id: int) -> bool:
-            if batch_id >= claimed.next_number():
-                new = workbook_files(spark, folder)
-                if claimed.exists():
-                    new = materialize(new.join(claimed.read(), "file_name", "left_anti"))
-                    if new.isEmpty():
+            if batch_id >= self._claimed.next_number():
+                due = workbook_files(self.workspace.spark, folder)
+                if self._claimed.exists():
+                    due = self._unread(due, folder)
+                    if due.isEmpty():
                         return False
-                claimed.append(new, batch_id)
-            return self._store(read_workbooks(claimed.read_last(), folder), batch_id)
+                self._claimed.append(due, batch_id)
+            decoded = decode_files(self._claimed.read_last(), folder, self.layout)
+            return self._store(decoded, batch_id)
 
-        return self._start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), store)
+        beat = self.workspace.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return self._start(beat, store)
 
-    def _store(self, workbooks: DataFrame, batch_id: int) -> bool:
-        decoded = materialize(intake.decode(workbooks, self.layout))
-        self.rejected.append(intake.rejected_workbooks(decoded, self.layout), batch_id)
-        return self.lines.append(intake.payment_lines(decoded, self.layout), batch_id)
+    @property
+    def _claimed(self) -> BatchTable:
+        return self.workspace.batches("arrived_workbooks")
+
+    def _unread(self, listing: DataFrame, folder: str) -> DataFrame:
+        """The files that are new, and those that could never be fetched before but can now."""
+        unfetched = self.rejected.read().where(F.col("reason").isin(MISSING, FORBIDDEN))
+        failures = unfetched.select(F.col("source_file").alias("file_name"))
+        fetched = self._claimed.read().select("file_name").exceptAll(failures)
+        waiting = listing.join(fetched, "file_name", "left_anti")
+        waiting = materialize(with_exists(waiting, failures, ["file_name"], "has_failed"))
+        new, failed = (
+            waiting.where(F.col("has_failed") == flag).drop("has_failed") for flag in (False, True)
+        )
+        return new if failed.isEmpty() else new.union(materialize(only_fetchable(failed, folder)))
+
+    def _store(self, decoded: DataFrame, batch_id: int) -> bool:
+        """Each workbook gets lines or one rejection, even if files change while the job is down."""
+        decoded = materialize(decoded)
+        if self.lines.append(intake.payment_lines(decoded, self.layout), batch_id):
+            rejected = intake.rejected_workbooks(decoded, self.layout)
+        else:
+            rejected = intake.workbooks_left_out(decoded, self.lines.read_last(), self.layout)
+        return self.rejected.append(rejected, batch_id)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.plans import master_quality, reach, screening
+from feeledger.plans import master_drafts, master_quality, reach, screening
 from feeledger.queries.context import Context
 
 
@@ -20,6 +20,12 @@ def payments_to_deleted_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return master_quality.payments_to_deleted_codes(data.payments, data.masters)
 
 
+def draft_missing_master_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records to register for the unlisted codes that several files pay under the same name."""
+    data = Context(spark, sf_dir)
+    return master_drafts.draft_missing_records(data.payments, data.masters)
+
+
 def payee_duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clusters of payee records that may be one person."""
     return master_quality.payee_clusters(Context(spark, sf_dir).table("payee_master"))

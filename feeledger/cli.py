@@ -1,4 +1,4 @@
-"""The command line: run, correct and watch the disclosure job, or run a ready-made query."""
+"""The command line: run, correct, trace and watch the disclosure, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.errors import GateError, JobError
-from feeledger.jobs import refreshing
+from feeledger.jobs import refreshing, rehearsals, tracing
 from feeledger.jobs.disclosure import DisclosureJob, RunSettings
 from feeledger.jobs.exchange import fetch_inputs
 from feeledger.jobs.gate import OnWarning
@@ -90,13 +90,26 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
     month = RunSettings(run_time=options.run_time, as_of=options.as_of).month
     snapshot = Snapshot.latest(*_inputs(spark, options, _SNAPSHOTS), month)
     template = load_template_file(spark, options.template, options.output_sheet)
-    publication = Publication(spark, options.output, options.run_time, template)
-    refreshing.apply_corrections(workspace, corrections, _masters(spark, options))
-    outcomes = refreshing.reissue_workbooks(workspace, snapshot, publication)
+    masters = _masters(spark, options)
+    if options.rehearse:
+        rehearsal = rehearsals.rehearsal_workspace(workspace, options.run_time)
+        print(f"The rehearsed tables are in {rehearsal.folder}")
+        rehearsals.rehearse_corrections(workspace, rehearsal, corrections, masters)
+        outcomes = rehearsals.preview_reports(workspace, rehearsal, snapshot)
+    else:
+        publication = Publication(spark, options.output, options.run_time, template)
+        refreshing.apply_corrections(workspace, corrections, masters)
+        outcomes = refreshing.reissue_workbooks(workspace, snapshot, publication)
     outcomes.groupBy("outcome").count().show()
     return DONE
 
 
+def _trace(spark: SparkSession, options: argparse.Namespace) -> int:
+    trail = tracing.store_audit_trail(Workspace(spark, options.workspace))
+    trail.groupBy("outcome").count().show()
+    return DONE
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     layout = payment_sheet(options.sheet, options.start_row)
     job = WorkbookImport(Workspace(spark, options.workspace), layout, interval=options.interval)
@@ -157,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now(UTC),
         help="names the report folder; repeat it to resume a run",
     )
+    reporting.add_argument(
+        "--rehearse", action="store_true", help="write no workbook, and change no live table"
+    )
     reporting.add_argument("--tables", help="folder of the input tables")
     reporting.add_argument(
         "--database",
@@ -178,7 +194,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--skip-import", action="store_true", help="reuse the resolved table")
     run.add_argument("--on-warning", choices=[way.value for way in OnWarning], default="stop")
     run.add_argument("--unique-codes", action="store_true", help="refuse repeated master codes")
-    run.add_argument("--rehearse", action="store_true", help="do everything but write workbooks")
     for switch, purpose in {
         "--keep-code-match": "keep a facility found by code when the payee is found by name",
         "--literal-names": "allow no wildcards in facility names",
@@ -193,6 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     correct.set_defaults(command=_correct)
 
+    trace = commands.add_parser(
+        "trace", parents=[workspace], help="store the trail from sheet rows to published rows"
+    )
+    trace.set_defaults(command=_trace)
+
     watch = commands.add_parser(
         "watch", parents=[workspace, reading], help="import workbooks as they arrive"
     )

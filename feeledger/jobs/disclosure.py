@@ -7,23 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from feeledger.errors import EmptyImportError
-from feeledger.jobs.editions import SUMMARY, record_edition
-from feeledger.jobs.gate import (
-    HELD_BACK,
-    RESOLVED,
-    WARNINGS,
-    OnWarning,
-    Policy,
-    hold_back,
-    store_work_lists,
-)
+from feeledger.jobs.editions import SUMMARY, last_edition, record_edition
+from feeledger.jobs.gate import HELD_BACK, RESOLVED, WARNINGS, OnWarning, Policy, hold_back
 from feeledger.jobs.importing import PAYMENTS, import_workbooks
 from feeledger.jobs.publishing import Publication, folder_name
+from feeledger.jobs.rehearsals import preview_reports, rehearsal_workspace
 from feeledger.jobs.run_record import RunRecord
+from feeledger.jobs.work_lists import WorkLists
 from feeledger.plans import accounting, linking, reports, routing
 from feeledger.plans.intake import PAYMENT_SHEET
 from feeledger.plans.master_quality import reject_duplicate_codes
@@ -83,7 +78,9 @@ class DisclosureJob:
     """A disclosure run, which can start from workbooks, typed payments or the resolved table.
 
     Tables are kept in the workspace, and every run, failed ones included, adds a row to its table
-    of runs. Without a ``template`` the run is a rehearsal that writes no workbook.
+    of runs. Without a ``template`` the run is a rehearsal: it writes no workbook, and that row is
+    all that it adds to the live tables. Its own :attr:`tables` also tell which of the published
+    reports would change.
 
     A run that would publish but has no payment fails with ``EmptyImportError``, before it replaces
     the resolved table or the summary.
@@ -96,6 +93,18 @@ class DisclosureJob:
     output_folder: str
     settings: RunSettings = field(default_factory=RunSettings)
 
+    @property
+    def is_rehearsal(self) -> bool:
+        """Whether the run is only tried out."""
+        return self.template is None
+
+    @cached_property
+    def tables(self) -> Workspace:
+        """Where the run writes its tables: the workspace, or for a rehearsal a new one below it."""
+        if self.is_rehearsal:
+            return rehearsal_workspace(self.workspace, self.settings.run_time)
+        return self.workspace
+
     @property
     def publication(self) -> Publication:
         """The workbooks that this run writes."""
@@ -105,14 +114,14 @@ class DisclosureJob:
     def run(self, workbooks: DataFrame | str, masters: Masters) -> RunRecord:
         """Do the whole job for a table or a folder of workbooks."""
         with self._recorded() as record:
-            n_payments = import_workbooks(self.workspace, workbooks, self.settings.layout)
+            n_payments = import_workbooks(self.tables, workbooks, self.settings.layout)
             self._link_and_report(record, n_payments, masters)
         return record
 
     def run_from_payments(self, payments: DataFrame, masters: Masters) -> RunRecord:
         """Do the job for payment lines that are already typed."""
         with self._recorded() as record:
-            n_payments = self.workspace.table(PAYMENTS).replace(payments.select(*PAYMENT_COLUMNS))
+            n_payments = self.tables.table(PAYMENTS).replace(payments.select(*PAYMENT_COLUMNS))
             self._link_and_report(record, n_payments, masters)
         return record
 
@@ -128,9 +137,9 @@ class DisclosureJob:
             ways = (self.settings.on_warning, policy.on_warning, OnWarning.IGNORE)
             policy = Policy(next(way for way in ways if way is not OnWarning.STOP), policy.rules)
             self._require_payments(record.rows_loaded)
-            if self.template is not None:
+            if not self.is_rehearsal:
                 policy.store(self.workspace, table.last_load())
-            self._report(record, policy)
+            self._report(record, policy, self.workspace)
         return record
 
     @contextmanager
@@ -148,18 +157,18 @@ class DisclosureJob:
             self.workspace.batches(RUNS).append(record.as_table(self.workspace.spark))
 
     def _require_payments(self, n_payments: int) -> None:
-        if not n_payments and self.template is not None:
+        if not n_payments and not self.is_rehearsal:
             raise EmptyImportError("There is no payment to publish")
 
     def _link_and_report(self, record: RunRecord, n_payments: int, masters: Masters) -> None:
-        workspace, settings = self.workspace, self.settings
+        workspace, settings = self.tables, self.settings
         if settings.on_warning is not OnWarning.STOP:
             self._require_payments(n_payments)
         if settings.unique_codes:
             reject_duplicate_codes(masters)
         policy = Policy(settings.on_warning, settings.rules)
         record.update(store_resolved(workspace, workspace.table(PAYMENTS).read(), masters, policy))
-        store_work_lists(workspace, masters, settings.rules)
+        WorkLists(workspace, masters, settings.rules).store()
         if settings.on_warning is OnWarning.STOP and not record.gate_passed:
             record.status = "stopped"
             record.message = (
@@ -167,25 +176,28 @@ class DisclosureJob:
                 f"facility; see {workspace.path(WARNINGS)}"
             )
         else:
-            self._report(record, policy)
+            self._report(record, policy, workspace)
 
-    def _report(self, record: RunRecord, policy: Policy) -> None:
-        resolved = self.workspace.table(RESOLVED).read()
+    def _report(self, record: RunRecord, policy: Policy, linked_in: Workspace) -> None:
+        resolved = linked_in.table(RESOLVED).read()
         if policy.on_warning is OnWarning.HOLD_BACK:
-            resolved = hold_back(self.workspace, resolved)
+            resolved = hold_back(self.tables, resolved)
             if resolved.isEmpty():
                 record.status = "stopped"
-                record.message = f"No workbook passed; see {self.workspace.path(HELD_BACK)}"
+                record.message = f"No workbook passed; see {self.tables.path(HELD_BACK)}"
                 return
 
         snapshot = routing.Snapshot.latest(self.territory, self.staff, self.settings.month)
         record.yearmon, record.folder = snapshot.yearmon, folder_name(self.settings.run_time)
-        table, label = self.workspace.table(SUMMARY), policy.summary_label(self.workspace)
+        table, label = self.tables.table(SUMMARY), policy.summary_label(linked_in)
         record.summary_rows = table.replace(summarise(resolved), label)
         summary = table.read()
         record.unrouted_rows = routing.unrouted(summary, snapshot).count()
 
-        if self.template is None:
+        if self.is_rehearsal:
+            if last_edition(self.workspace):
+                preview_reports(self.workspace, self.tables, snapshot)
+            record.message = f"The rehearsed tables are in {self.tables.folder}"
             status, manifest = "rehearsed", reports.manifest(summary, snapshot)
         else:
             self.publication.write(summary, snapshot)

@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeledger.plans.reports import report_changes
 from feeledger.plans.routing import Snapshot
 from feeledger.sources.tables import Workspace
 
 SUMMARY = "summary"
+REISSUES = "report_changes"
 
 _EDITIONS = "editions"
 _SNAPSHOTS = "published_snapshots"
@@ -21,6 +23,7 @@ class Edition(NamedTuple):
 
     summary: DataFrame
     snapshot: Snapshot
+    summary_version: int
 
 
 def record_edition(workspace: Workspace, snapshot: Snapshot, folder: str | None) -> None:
@@ -47,4 +50,14 @@ def last_edition(workspace: Workspace) -> Edition | None:
     rows = workspace.table(_SNAPSHOTS).read(note["snapshot_version"])
     tables = (rows.where(F.isnotnull(name)).select(f"{name}.*") for name in ("territory", "staff"))
     summary = workspace.table(SUMMARY).read(note["summary_version"])
-    return Edition(summary, Snapshot(note["yearmon"], *tables))
+    return Edition(summary, Snapshot(note["yearmon"], *tables), note["summary_version"])
+
+
+def changes_since_last_edition(
+    workspace: Workspace, summary: DataFrame, snapshot: Snapshot
+) -> DataFrame:
+    """How each report of ``summary`` differs from what its recipient has. At first all are new."""
+    served = last_edition(workspace)
+    if served is None:
+        return report_changes(summary.limit(0), summary, snapshot)
+    return report_changes(served.summary, summary, snapshot, served.snapshot)

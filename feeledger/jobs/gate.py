@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.errors import JobError
-from feeledger.operators.joins import lookup
+from feeledger.operators.joins import with_exists
 from feeledger.plans import linking, unsettled
-from feeledger.plans.masters import FACILITY, Masters
+from feeledger.plans.masters import FACILITY
 from feeledger.plans.names import is_unsettled
 from feeledger.sources.tables import Workspace
 
@@ -62,25 +62,21 @@ class Policy:
         return f"resolved-{workspace.table(RESOLVED).version()}-{self.on_warning.value}"
 
 
-def store_work_lists(workspace: Workspace, masters: Masters, rules: linking.LinkRules) -> DataFrame:
-    """List the resolved table's warnings and their candidates; return the warnings."""
-    settled = linking.once_per_payment(workspace.table(RESOLVED).read())
-    warnings = workspace.store(WARNINGS, unsettled.match_warnings(settled))
-    candidates = unsettled.warning_candidates(warnings, masters, literal=rules.literal_names)
-    workspace.table(CANDIDATES).replace(candidates)
-    return warnings
-
-
 def hold_back(workspace: Workspace, resolved: DataFrame) -> DataFrame:
     """List the files with a facility warning, and return the resolved rows of all others.
 
     A line that a correction has inserted belongs to no file. It is judged by itself, and listed
     under its ``row_id``.
     """
-    is_inserted = F.isnull("source_file")
-    own_id = F.when(is_inserted, F.col("row_id"))
+    own_id = F.when(F.isnull("source_file"), F.col("row_id"))
     units = linking.once_per_payment(resolved).withColumn("row_id", own_id)
     verdicts = unsettled.file_verdicts(units, "row_id")
-    held = workspace.store(HELD_BACK, verdicts.where(~F.col("passed")))
-    passing = lookup(resolved, held.select("source_file"), ["source_file"], "left_anti")
-    return passing.where(~(is_inserted & is_unsettled(FACILITY)))
+    workspace.table(HELD_BACK).replace(verdicts.where(~F.col("passed")))
+    return split_at_gate(workspace, resolved)[0]
+
+
+def split_at_gate(workspace: Workspace, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The resolved rows that the last :func:`hold_back` let pass, and those that it held."""
+    rows = with_exists(resolved, workspace.table(HELD_BACK).read(), ["source_file"], "_is_listed")
+    is_held = F.col("_is_listed") | (F.isnull("source_file") & is_unsettled(FACILITY))
+    return rows.where(~is_held).drop("_is_listed"), rows.where(is_held).drop("_is_listed")

@@ -16,7 +16,7 @@ class RunRecord:
 
     Attributes:
         status: 'published', 'rehearsed', 'stopped' at the gate, or 'failed'.
-        message: why it stopped or failed.
+        message: why it stopped or failed, or where a rehearsal left its tables.
         yearmon: the month of the snapshots by which it routed.
         folder: the name of its time-stamped output folder.
     """

@@ -29,12 +29,17 @@ _POST = ("payee_code", "facility_code")
 
 
 def reportable(resolved: DataFrame) -> DataFrame:
-    """The resolved rows that have a facility, under the names that the reports show.
+    """The resolved rows that have a facility, under the names that the reports show."""
+    return as_reported(resolved.where(F.col("fm_code").isNotNull()), ["row_id"])
+
+
+def as_reported(resolved: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The ``identity``, summary key, department and amount of each resolved row.
 
     A payee whom the master does not name keeps the sender's spelling.
     """
-    return resolved.where(F.col("fm_code").isNotNull()).select(
-        "row_id",
+    return resolved.select(
+        *identity,
         "category",
         F.col("pm_code").alias("payee_code"),
         F.coalesce("pm_name", "payee_name").alias("payee_name"),

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.jobs import maintenance, refreshing
-from feeledger.jobs.disclosure import store_resolved
-from feeledger.jobs.editions import SUMMARY, record_edition
-from feeledger.jobs.gate import RESOLVED, OnWarning, Policy
+from feeledger.jobs.editions import record_edition
+from feeledger.jobs.gate import CANDIDATES, OnWarning
 from feeledger.jobs.publishing import Publication
+from feeledger.jobs.work_lists import WorkLists
 from feeledger.plans import corrections
 from feeledger.plans.masters import Masters
-from feeledger.plans.summary import summarise
 from feeledger.queries.context import RUN_TIME, Context
 from feeledger.schemas import CELLS, FACILITY_FIELDS
 from feeledger.sources.tables import StoredTable
@@ -77,16 +76,25 @@ def merge_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_summary_after_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Update the stored summary for the corrections; returns the disclosed figures that change."""
     data = Context(spark, sf_dir)
-    before, feed = _stored_run(data), data.table("payment_corrections")
+    before, feed = data.store_run(), data.table("payment_corrections")
     after = refreshing.apply_corrections(data.workspace, feed, data.masters)
     return refreshing.summary_changes(before, after)
 
 
+def refresh_work_lists_after_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revise the clerks' lists for the names that the corrections touch; returns all candidates."""
+    data = Context(spark, sf_dir)
+    data.store_resolved()
+    WorkLists(data.workspace, data.masters).rebuild()
+    refreshing.apply_corrections(data.workspace, data.table("payment_corrections"), data.masters)
+    return data.workspace.table(CANDIDATES).read()
+
+
 def reissue_changed_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A day after the run, write new workbooks for those whose report the corrections change."""
     data = Context(spark, sf_dir)
     publication = data.publication(RUN_TIME + timedelta(days=1))
-    _stored_run(data)
+    data.store_run()
     record_edition(data.workspace, data.snapshot, folder=None)
     refreshing.apply_corrections(data.workspace, data.table("payment_corrections"), data.masters)
     outcomes = refreshing.reissue_workbooks(data.workspace, data.snapshot, publication)
@@ -99,7 +107,7 @@ def disclosure_correction_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace, feed = data.workspace, data.table("payment_corrections")
     first, last = data.publication(), data.publication(RUN_TIME + timedelta(hours=2))
 
-    store_resolved(workspace, data.payments, data.masters, Policy(OnWarning.HOLD_BACK))
+    data.store_resolved(OnWarning.HOLD_BACK)
     refreshing.apply_corrections(workspace, feed.limit(0), data.masters)
     opening = _with_totals(refreshing.reissue_workbooks(workspace, data.snapshot, first), first)
     for arrived in (feed.where(F.col("changed_at") < _EARLY_CORRECTIONS_UNTIL), feed):
@@ -136,14 +144,6 @@ def _edited_facilities(data: Context) -> DataFrame:
     return table.read()
 
 
-def _stored_run(data: Context) -> DataFrame:
-    """Store the resolved table and the summary, and return the latter."""
-    label = data.store_resolved().summary_label(data.workspace)
-    summary = data.workspace.table(SUMMARY)
-    summary.replace(summarise(data.workspace.table(RESOLVED).read()), label)
-    return summary.read()
-
-
 def _with_totals(
     outcomes: DataFrame, publication: Publication, earlier: Publication | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feeledger.jobs.disclosure import DisclosureJob, RunSettings, store_resolved
 from feeledger.jobs.editions import SUMMARY
-from feeledger.jobs.gate import OnWarning, Policy
+from feeledger.jobs.gate import RESOLVED, OnWarning, Policy, hold_back
 from feeledger.jobs.publishing import Publication
 from feeledger.operators.sizing import for_reuse
 from feeledger.plans import linking
@@ -70,12 +70,21 @@ class Context:
         """The payments linked under the standard rules."""
         return linking.resolve(self.payments, self.masters)
 
-    def store_resolved(self) -> Policy:
-        """Store the resolved table as a run does that ignores warnings, and return its policy."""
-        policy = Policy(OnWarning.IGNORE)
+    def store_resolved(self, on_warning: OnWarning = OnWarning.IGNORE) -> Policy:
+        """Store the resolved table as a run does, and return its policy."""
+        policy = Policy(on_warning)
         store_resolved(self.workspace, self.payments, self.masters, policy)
         return policy
 
+    def store_run(self, on_warning: OnWarning = OnWarning.IGNORE) -> DataFrame:
+        """Store the resolved table and the summary as a run does, and return the latter."""
+        label = self.store_resolved(on_warning).summary_label(self.workspace)
+        summary, resolved = self.workspace.table(SUMMARY), self.workspace.table(RESOLVED).read()
+        if on_warning is OnWarning.HOLD_BACK:
+            resolved = hold_back(self.workspace, resolved)
+        summary.replace(summarise(resolved), label)
+        return summary.read()
+
     def settled(self, rules: linking.LinkRules = linking.STANDARD) -> DataFrame:
         """Each payment once, with the statuses and codes that the rules give it."""
         return linking.settle(self.payments, self.masters, rules)

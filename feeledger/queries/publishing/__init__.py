@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from feeledger.errors import EmptyImportError
 from feeledger.jobs.disclosure import RUNS
+from feeledger.jobs.editions import SUMMARY
 from feeledger.jobs.gate import OnWarning
+from feeledger.jobs.refreshing import summary_changes
 from feeledger.jobs.run_record import COUNTS
+from feeledger.jobs.tracing import store_audit_trail
 from feeledger.plans.reports import RECIPIENT, REPORT_COLUMNS
 from feeledger.plans.routing import DISTRICT
 from feeledger.queries.context import Context
@@ -87,3 +90,20 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Context(spark, sf_dir)
     data.job(None, OnWarning.IGNORE).run_from_payments(data.payments, data.masters)
     return data.workspace.batches(RUNS).read().select("yearmon", "folder", "gate_passed", *COUNTS)
+
+
+def rehearse_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rehearse publishing the held-back files too; returns how the live summary would change."""
+    data = Context(spark, sf_dir)
+    data.store_run(OnWarning.HOLD_BACK)
+    rehearsal = data.job(None, OnWarning.IGNORE)
+    rehearsal.run_from_resolved()
+    live, rehearsed = (each.table(SUMMARY).read() for each in (data.workspace, rehearsal.tables))
+    return summary_changes(live, rehearsed)
+
+
+def payment_audit_trail(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored trail from every submitted sheet row to the workbook rows that disclose it."""
+    data = Context(spark, sf_dir)
+    data.store_run()
+    return store_audit_trail(data.workspace, data.snapshot)

@@ -2,6 +2,7 @@
 
 The statements are written for DuckDB, over views named like the input tables, and favour being
 obviously right over being fast. A statement's ``-- uses:`` line names the others that it reads.
+There, ``a_over_b`` is the statement ``a`` with the rows of ``b`` in place of the raw payments.
 """
 
 from __future__ import annotations
@@ -37,7 +38,12 @@ def standalone(sql: str) -> str:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    stated, over, lines = name.partition("_over_")
+    sql = _FILES[stated].read_text(encoding="utf-8")
+    if not over:
+        return sql
+    renamed = {"raw_payments": lines} | {used: used + over + lines for used in _uses(sql)}
+    return f"-- uses: {lines}\n" + re.sub(r"\w+", lambda word: renamed.get(word[0], word[0]), sql)
 
 
 def _uses(sql: str) -> list[str]:

@@ -115,7 +115,7 @@ def colliding(
     sent = np.dtype([*layout.descr, ("collides", "?")])
 
     def send(batches):
-        for records in _gathered(records_of(batches)):
+        for records in gathered(records_of(batches)):
             is_first, collides = _collisions(records, owner)
             parts = np.where(is_first, records["key"], np.arange(len(records))) % n_parts
             needed = np.flatnonzero(is_first | collides)
@@ -136,6 +136,19 @@ def colliding(
     return packed.groupBy("part").applyInArrow(receive, schema)
 
 
+def gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records of many small chunks, as many at a time as a task sorts at once."""
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += len(chunk)
+        if size >= _HELD_RECORDS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
 def _copy_in_tiles(source: np.ndarray, target: np.ndarray) -> None:
     """Copy a tall byte matrix column by column, so few rows at a time that they stay in cache."""
     for start in range(0, len(source), _TILE_RECORDS):
@@ -152,18 +165,6 @@ def _in_fixed_order(rows: DataFrame) -> DataFrame:
     return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
 
 
-def _gathered(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for chunk in chunks:
-        held.append(chunk)
-        size += len(chunk)
-        if size >= _HELD_RECORDS:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
 def _collisions(
     records: np.ndarray, owner: str | None, known: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

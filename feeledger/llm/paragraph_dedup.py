@@ -5,100 +5,58 @@ Jaccard similarity of their word shingles decides which are linked, and the link
 components are the clusters. Only the first paragraph of a cluster is an original.
 
 A passage that was pasted into the middle of a paragraph does not make it similar to any other. So
-every run of words as long as a passage counts as a paragraph too, with a single band: the least
-hash among its long shingles. Neighbouring runs mostly share that shingle, which keeps them cheap,
-and equal runs always do, so no exact copy is missed.
+every window of words as long as a passage is banded and verified too, for exact repeats.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
+from hashlib import blake2b
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
-    Words,
-    find_words,
-    gram_hashes,
     mixed,
     offsets_of,
     ranges,
     row_batches,
-    run_heads,
+    spaced_words,
     span_hashes,
     split_words,
-    window_minima,
     with_columns,
 )
-from feeledger.llm.clusters import LINKS, components, in_blocks, spanning_forest, to_roots
+from feeledger.llm.clusters import to_roots
 from feeledger.llm.exchange import colliding
-from feeledger.llm.steps import (
-    DOCUMENT,
-    corpus_order,
-    identified,
-    stored_result,
-    tiles,
-    utf8,
-    wrapped,
-)
+from feeledger.llm.paragraph_links import Similarity, distinct_buckets, verified_roots
+from feeledger.llm.repeated_windows import repeated_windows
+from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result, utf8, wrapped
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
-# A paragraph's ``node`` is the hash of its ``words``, in lower case with single spaces.
+# A paragraph's ``node`` is a cryptographic digest of its ``words``, lower-cased and single-spaced.
 _PLACES = "doc_id long, text_hash long, start long, end long, node long"
 
 _BAND = np.dtype([("key", "<i8"), ("node", "<i8")])
-_LONG_SHINGLE = np.dtype(
-    [("key", "<i8"), ("doc_id", "<i8"), ("has_id", "?"), ("text_hash", "<i8"), ("start", "<u4")]
-)
-
-_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
-
-_MOST_HASHES = 64
-_SHINGLES_AT_ONCE = 4_096
-
-# A paragraph counts once more towards the size of its block for every so many bytes.
-_HEAVY_BYTES = 4_096
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When paragraphs are near copies, and how surely a pair that only just is must be found.
-
-    Words are separated by ASCII white space, and A-Z is lower-cased. A paragraph shorter than a
-    shingle is one shingle. Equal paragraphs are always found.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999
-
-    def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most selective that reach the recall with 64 hashes."""
-        for rows in range(_MOST_HASHES, 0, -1):
-            for bands in range(1, _MOST_HASHES // rows + 1):
-                if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
-                    return bands, rows
-        raise ValueError(f"No banding finds {self.recall} of the pairs at {self.threshold}")
 
 
 @stored_result
 def paragraph_clusters(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_size: int = 512,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Each paragraph's ``doc_id``, ``text_hash``, ``start``, ``end`` and ``cluster``.
 
     A paragraph is a line with at least one word, so null and blank texts have none. ``start``
     and ``end`` count the words of the text from 0. A bucket with more than ``block_size``
-    different paragraphs is verified in blocks, with the same result.
+    different paragraphs is verified in blocks, with the same result. ``compared`` is raised by the
+    number of similarities that are computed.
     """
     n_bands, _ = similarity.banding()
     texts = identified(docs)
@@ -114,11 +72,12 @@ def paragraph_clusters(
         places.count() * n_bands,
         owner="node",
     )
-    members = materialize(_distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
+    members = materialize(distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
     all_words = texts.mapInArrow(_words_by_node, "node long, words binary")
     nodes = members.select("node").distinct()
     wanted = lookup(all_words.hint("merge"), nodes, ["node"], "left_semi", keys_from=places)
-    roots = _verified_roots(members, materialize(wanted.distinct()), similarity, block_size)
+    words = materialize(wanted.distinct())
+    roots = verified_roots(members, words, similarity, block_size, compared)
     return to_roots(places, "node", roots).withColumnRenamed("node", "cluster")
 
 
@@ -129,10 +88,10 @@ def repeated_passages(
     """``doc_id``, ``text_hash``, and the ``start`` and ``end`` word of each repeated passage.
 
     Text repeats if it also stands earlier: in a document of smaller ``doc_id``, null ids last, or
-    further up in the same document. A passage is a run of repeated paragraphs and long shingles.
-    It must have the similarity threshold's share of ``min_words``, 40 words by default, so a stock
-    phrase is left in place. Every exact repeat of ``min_words`` is found, wherever the lines
-    break, though up to 10 of its words may remain at either end.
+    further up in the same document. A passage is a run of repeated paragraphs and of exact repeats
+    of ``min_words`` or more, each from its first word to its last, wherever the lines break. It
+    must have the similarity threshold's share of ``min_words``, 40 words by default, so a stock
+    phrase is left in place.
 
     Rows equal in id and text are one document. Different texts under one id are ordered by their
     hash.
@@ -140,16 +99,18 @@ def repeated_passages(
     shortest = ceil(min_words * similarity.threshold)
     paragraphs = paragraph_clusters(docs, similarity)
     n_words = paragraphs.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    units = paragraphs.unionByName(_shared_shingles(identified(docs), n_words, min_words, shortest))
+    windows = repeated_windows(identified(docs), n_words, min_words, shortest)
 
     place = corpus_order("start")
-    clusters = units.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    figures = F.min(place).alias("first"), F.count("*").alias("n")
+    clusters = paragraphs.groupBy("cluster").agg(*figures)
     down_the_text = Window.partitionBy(DOCUMENT).orderBy("start", "end")
     covered = F.max("end").over(down_the_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lookup(units, clusters.where("n > 1"), ["cluster"], "inner")
+        lookup(paragraphs, clusters.where("n > 1"), ["cluster"], "inner")
         .where(place != F.col("first"))
         .select(*DOCUMENT, "start", "end")
+        .unionByName(windows)
         .distinct()
         .withColumn("follows_gap", F.col("start") > covered)
         .withColumn("run", F.count_if("follows_gap").over(down_the_text))
@@ -167,7 +128,8 @@ def cut_repeated_passages(
 
     ``removed`` lists the :func:`repeated_passages`, and ``removed_words`` counts their words. Each
     goes with the white space on one side, and all else stays byte for byte. A null text stays
-    null, and an empty table gives no rows.
+    null, and an empty table gives no rows. A text of any length is read whole by one task, in
+    memory that grows in proportion to it.
     """
 
     @F.arrow_udf("binary")
@@ -190,15 +152,9 @@ def cut_repeated_passages(
     )
 
 
-def _words(texts: Sequence[bytes]) -> Words:
-    symbols = np.frombuffer(b" ".join(texts).lower(), np.uint8)
-    offsets = offsets_of([len(text) + 1 for text in texts])
-    return find_words(symbols, _IS_IN_WORD.take(symbols), offsets)
-
-
 def _without(text: bytes, passages: Sequence[dict]) -> bytes:
     """Where a passage is cut out of the middle, the side with more line breaks closes the gap."""
-    words, kept, done = _words([text]), [], 0
+    words, kept, done = spaced_words([text]), [], 0
     gap_starts, gap_ends = np.append(0, words.ends), np.append(words.starts, len(text))
     for start, end in map(dict.values, passages):
         kept.append(text[done : gap_starts[start]])
@@ -219,7 +175,8 @@ def _paragraphs(batches) -> Iterator[pa.RecordBatch]:
                 start += len(words)
         if found:
             owners, starts, ends, words = map(list, zip(*found))
-            nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
+            digests = b"".join(blake2b(each, digest_size=8).digest() for each in words)
+            nodes = np.frombuffer(digests, "<i8")
             yield with_columns(rows.take(owners), start=starts, end=ends, node=nodes, words=words)
 
 
@@ -230,35 +187,6 @@ def _words_by_node(batches) -> Iterator[pa.RecordBatch]:
         yield paragraphs.select(["node", "words"]).take(np.sort(firsts))
 
 
-@stored_result
-def _shared_shingles(texts: DataFrame, n_words: int, run_words: int, length: int) -> DataFrame:
-    """Where the least shingle of a run of words is also that of another, in a ``cluster`` each."""
-
-    def least_shingles(batches) -> Iterator[np.ndarray]:
-        for rows, contents in row_batches(batches):
-            words = _words(contents)
-            hashes = gram_hashes(span_hashes(words.symbols, words.starts, words.ends), length)
-            runs = ranges(words.firsts[:-1], np.maximum(np.diff(words.firsts) - run_words + 1, 0))
-            places = window_minima(hashes, run_words - length + 1)[runs]
-            places = places[run_heads(places)]
-            owners = np.searchsorted(words.firsts, places, "right") - 1
-            ids, records = rows["doc_id"].take(owners), np.empty(len(places), _LONG_SHINGLE)
-            records["key"] = hashes[places].view(np.int64)
-            records["doc_id"], records["has_id"] = ids.fill_null(0), ids.is_valid()
-            records["text_hash"] = rows["text_hash"].take(owners)
-            records["start"] = places - words.firsts[owners]
-            yield records
-
-    expected = 2 * n_words // (run_words - length + 2)
-    return colliding(texts, least_shingles, _LONG_SHINGLE, expected).select(
-        F.when(F.col("has_id") == 1, F.col("doc_id")).alias("doc_id"),
-        "text_hash",
-        "start",
-        (F.col("start") + length).alias("end"),
-        F.col("key").alias("cluster"),
-    )
-
-
 def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     """A ``_BAND`` record for every band of every paragraph."""
     n_bands, n_rows = similarity.banding()
@@ -278,92 +206,3 @@ def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
             key = mixed(key + np.minimum.reduceat(shingles * factor, starts))
         records["key"][band] = key.view(np.int64)
     return records.reshape(-1)
-
-
-def _distinct_buckets(collisions: DataFrame) -> DataFrame:
-    """``bucket`` and ``node``, without buckets that only repeat the members of another."""
-    members = materialize(collisions.distinct())
-    contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("all_nodes"))
-    needed = contents.groupBy("all_nodes").agg(F.min("bucket").alias("bucket"))
-    return lookup(members, needed.select("bucket"), ["bucket"], "left_semi")
-
-
-def _verified_roots(
-    members: DataFrame, words: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """The components of all similar pairs that share a bucket.
-
-    Each block is first compared with itself and with its bucket's first block, which unites a
-    crowd of near copies at linear cost. Only those members of a crowded bucket that are then still
-    outside its largest component are compared with all its blocks.
-    """
-
-    def blocks_of(some: DataFrame) -> DataFrame:
-        texts = materialize(some.select("bucket", "node").join(words, "node"))
-        item, weight = F.struct("node", "words"), 1 + F.floor(F.length("words") / _HEAVY_BYTES)
-        return materialize(in_blocks(texts, ["bucket"], item, block_size, weight))
-
-    def links_in(pairs: DataFrame) -> DataFrame:
-        return pairs.mapInArrow(lambda batches: _verified(batches, similarity), LINKS)
-
-    blocks = blocks_of(members)
-    links = links_in(blocks.select("items"))
-    crowded = blocks.where("n_blocks > 1")
-    if crowded.isEmpty():
-        return components(links)
-    with_first = _pairs(crowded.where("block > 0"), crowded.where("block = 0"))
-    roots = components(links.union(links_in(with_first)))
-
-    crowd = crowded.select("bucket", F.explode("items.node").alias("node"))
-    crowd = materialize(to_roots(crowd.withColumn("root", F.col("node")), "root", roots))
-    sizes = crowd.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    outside = blocks_of(lookup(crowd, largest, ["bucket"]).where("root != main"))
-    return components(roots.union(links_in(_pairs(outside, crowded))))
-
-
-def _pairs(blocks: DataFrame, others: DataFrame) -> DataFrame:
-    """``items`` and ``others`` of the pairs of blocks that share a bucket."""
-    left = blocks.select("bucket", "block", "items")
-    right = others.select("bucket", F.col("block").alias("other"), F.col("items").alias("others"))
-    pairs = left.drop("items").join(right.drop("others"), "bucket")
-    return tiles(pairs, left, right).select("items", "others")
-
-
-def _verified(batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """``LINKS`` for rows of one block, compared with itself, or of two, with each other."""
-    for batch in batches:
-        forests = []
-        for row in zip(*batch.columns):
-            nodes = [block.values.field("node").to_numpy() for block in row]
-            sets = [_shingle_sets(block.values, similarity.shingle_words) for block in row]
-            left, right = np.nonzero(_jaccard(sets[0], sets[-1]) >= similarity.threshold)
-            forests.append(spanning_forest(nodes[0][left], nodes[-1][right]))
-        yield pa.concat_batches(forests)
-
-
-def _shingle_sets(block: pa.StructArray, size: int) -> list[set]:
-    split = map(bytes.split, block.field("words").to_pylist())
-    return [set(zip(*(words[skip:] for skip in range(min(size, len(words)))))) for words in split]
-
-
-def _jaccard(left: Sequence[set], right: Sequence[set]) -> np.ndarray:
-    """The exact similarity of different sets, as a product of 0-1 matrices over shared shingles."""
-    if left is right:
-        shared = [shingle for shingle, count in Counter(chain(*left)).items() if count > 1]
-    else:
-        shared = list(set().union(*left) & set().union(*right))
-    common = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), _SHINGLES_AT_ONCE):
-        some = shared[start : start + _SHINGLES_AT_ONCE]
-        columns = dict(zip(some, range(len(some))))
-        matrix = _incidence(left, columns)
-        common += matrix @ (matrix if left is right else _incidence(right, columns)).T
-    return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
-
-
-def _incidence(sets: Sequence[set], columns: dict) -> np.ndarray:
-    matrix, wanted = np.zeros((len(sets), len(columns)), np.float32), set(columns)
-    for row, shingles in zip(matrix, sets):
-        row[list(map(columns.__getitem__, shingles & wanted))] = 1
-    return matrix

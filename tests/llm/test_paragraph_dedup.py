@@ -1,12 +1,15 @@
 """Paragraph clusters equal those of all pairs, and only long repeats are cut."""
 
+import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import groupby
 
 import pytest
 
+from feeledger.llm import queries
 from feeledger.llm.paragraph_dedup import Similarity, cut_repeated_passages, paragraph_clusters
-from tests.llm.brute_force import groups
+from tests.llm.brute_force import groups, in_corpus_order
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support.tables import bag
 
@@ -18,7 +21,30 @@ def shingles(text: str) -> set:
 
 
 def are_similar(one: str, other: str) -> bool:
-    return 5 * len(shingles(one) & shingles(other)) >= 4 * len(shingles(one) | shingles(other))
+    shared = len(shingles(one) & shingles(other))
+    return 5 * shared >= 4 * (len(shingles(one)) + len(shingles(other)) - shared)
+
+
+def plain_passages(rows: list[tuple]) -> dict[tuple, list[tuple]]:
+    """What each row loses, by comparing all paragraphs and remembering every window of 50 words."""
+    lines = {
+        row: [" ".join(line.split()) for line in row[1].lower().split("\n") if line.split()]
+        for row in in_corpus_order(rows)
+    }
+    clusters = groups({line for own in lines.values() for line in own}, are_similar)
+    seen, passages = set(), {}
+    for row, own in lines.items():
+        words, repeated = row[1].encode().lower().split(), []
+        for line in own:
+            repeated += [id(clusters[line]) in seen] * len(line.split())
+            seen.add(id(clusters[line]))
+        for start in range(len(words) - 49):
+            if (window := tuple(words[start : start + 50])) in seen:
+                repeated[start : start + 50] = [True] * 50
+            seen.add(window)
+        runs = [list(run) for goes, run in groupby(range(len(words)), repeated.__getitem__) if goes]
+        passages[row] = [(run[0], run[-1] + 1) for run in runs if len(run) >= 40]
+    return passages
 
 
 def assert_clusters_match_brute_force(spark, **options):
@@ -42,6 +68,43 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
     assert_clusters_match_brute_force(spark, block_size=3)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark):
+    template, compared = prose(1, 60), spark.sparkContext.accumulator(0)
+    texts = [f"{template} {prose(100 + n, 12)}" for n in range(4_000)]
+    texts += [edited(text, 71) for text in texts[:20]]
+    found = paragraph_clusters(documents(spark, list(enumerate(texts))), compared=compared)
+    clusters = dict(found.select("doc_id", "cluster").collect())
+    assert len(set(clusters.values())) == 4_000
+    assert all(clusters[n] == clusters[4_000 + n] for n in range(20))
+    assert 0 < compared.value < 10 * len(texts)
+
+
+def test_removed_passages_equal_brute_force_even_where_hashes_collide(spark):
+    # Made-up words, spelled from a Thue-Morse string so that their polynomial hashes are equal.
+    forged = ["".join(letters[n.bit_count() % 2] for n in range(1_024)) for letters in ("ab", "ba")]
+    texts = [" ".join(f"{word}{n}" for n in range(60)) for word in forged]
+    draw, source = random.Random(4), prose(1, 600).split()
+    for seed in range(40):
+        quotes = (source[at : at + draw.randint(35, 90)] for at in draw.sample(range(550), 2))
+        words = [*next(quotes), *prose(10 + seed, draw.randint(0, 60)).split(), *next(quotes)]
+        texts.append("".join(word + draw.choice(" " * 40 + "\t\n") for word in words))
+    rows = list(enumerate([*texts, f"{prose(2, 7)} " * 20, "la " * 50, "LA " * 51]))
+    cut = cut_repeated_passages(documents(spark, rows)).collect()
+    found = {(row.row.doc_id, row.row.text): list(map(tuple, row.removed)) for row in cut}
+    assert found == plain_passages(rows) and found[rows[1]] == []
+
+
+def test_query_on_the_given_documents(spark, small_dir):
+    rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    wanted = {}
+    for (doc_id, text), passages in plain_passages(rows).items():
+        gone = {place for passage in passages for place in range(*passage)}
+        kept = [word for place, word in enumerate(text.split()) if place not in gone]
+        wanted[doc_id] = (len(passages), len(gone), kept)
+    found = queries.deduplicated_passages(spark, small_dir).collect()
+    assert {doc_id: (*counts, text.split()) for doc_id, *counts, text in found} == wanted
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_bands_reach_the_recall_at_the_threshold(threshold):
     bands, rows = Similarity(threshold).banding()
@@ -79,7 +142,7 @@ def test_passages_inside_paragraphs_are_found_from_fifty_words_on(spark):
         source, copy = cut[seed], cut[100 + seed]
         assert source.text == source.row.text and len(copy.removed) == (length >= 50)
         for start, end in copy.removed:
-            assert 90 <= start <= 100 and 80 + length <= end <= 90 + length
+            assert (start, end) == (90, 90 + length)
             words = copy.row.text.split(" ")
             assert copy.text == " ".join(words[:start] + words[end:])
 

@@ -2,8 +2,9 @@
 
 Of the k-grams in every window of words, the one of least hash is a fingerprint (Schleimer,
 Wilkerson and Aiken, 2003). Equal windows choose the same k-gram, so joining the fingerprints of
-both sides finds every shared window. Each hit is then extended word by word, which also weeds
-out equal hashes of different words.
+both sides finds every shared window. Each hit is then extended to the few windows that hold its
+k-gram, and those are joined on their very words. Items are attached last, so a stock phrase that
+many documents and many items share never pairs them all.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
@@ -28,7 +29,7 @@ from feeledger.llm.arrays import (
     with_columns,
 )
 from feeledger.llm.steps import DOCUMENT, identified, stored_result, utf8, without
-from feeledger.operators.joins import lookup
+from feeledger.operators.joins import lookup, pair_up
 from feeledger.sources.scratch import materialize
 
 # Lower-cases A-Z, and turns every ASCII byte that is neither letter nor digit into a space.
@@ -38,15 +39,14 @@ _FOLDING = bytes(n if n > 0x7F or chr(n).isalnum() else ord(" ") for n in range(
 # 32 MiB at most; for a larger benchmark it merely lets more of them through to the join.
 _MOST_BITMAP_WORDS = 1 << 22
 
-# A seed is a fingerprint with the words around it: ``before`` runs backwards from the k-gram,
-# and ``after`` starts with it.
+# A seed is a fingerprint with the words ``around`` it, the first of which is at ``position``.
 _SEEDS = (
     "n_words long, seeds array<struct<window_words: long, fingerprint: long, position: long, "
-    "before: array<binary>, after: array<binary>>>"
+    "around: array<binary>>>"
 )
 _SEED_TYPE = pa.struct(
     [(name, pa.int64()) for name in ("window_words", "fingerprint", "position")]
-    + [(name, pa.list_(pa.binary())) for name in ("before", "after")]
+    + [("around", pa.list_(pa.binary()))]
 )
 
 
@@ -62,7 +62,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     Null and empty texts have no words. An item without id marks words but is not listed. Every
     row is judged alone, whether or not its id is null or repeats. An empty benchmark hits
-    nothing, and an empty corpus gives no rows.
+    nothing, and an empty corpus gives no rows. A text of any length is read whole by one task, in
+    memory that grows in proportion to it.
     """
     if window_words < 1:
         raise ValueError("A window must have at least one word")
@@ -80,7 +81,6 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
         items.mapInArrow(item_seeds, f"item_id long, {_SEEDS}")
         .select("item_id", F.inline("seeds"))
         .drop("position")
-        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
         .distinct()
     )
     all_use = {size: True for (size,) in tests.select("window_words").distinct().collect()}
@@ -130,10 +130,9 @@ def _with_seeds(
         owners = np.searchsorted(words.firsts, places, "right") - 1
         lows = np.maximum(places - (size - gram), words.firsts[owners])
         highs = np.minimum(places + size, words.firsts[owners + 1])
-        for owner, place, value, low, high in zip(owners, places, prints, lows, highs):
+        for owner, value, low, high in zip(owners, prints, lows, highs):
             around = words.symbols[words.starts[low] : words.ends[high - 1]].tobytes().split()
-            before, after = around[: place - low][::-1], around[place - low :]
-            seeds[owner].append((size, value, place - words.firsts[owner], before, after))
+            seeds[owner].append((size, value, low - words.firsts[owner], around))
     return with_columns(rows, n_words=n_words, seeds=pa.array(seeds, pa.list_(_SEED_TYPE)))
 
 
@@ -150,22 +149,28 @@ def _bitmap(tests: DataFrame) -> Broadcast:
 
 def _extended_hits(seeds: DataFrame, tests: DataFrame) -> DataFrame:
     """Per row, the words and items of the joined seeds that extend to a whole window."""
-    start = F.col("position") - _shared_words("before", "item_before")
-    end = F.col("position") + _shared_words("after", "item_after")
-    positions = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
+    prints = tests.select("window_words", "fingerprint").distinct()
+    suspects = _windows(lookup(seeds, prints, prints.columns, "left_semi"))
+    quotable = materialize(_windows(tests).select("window", "item_id").distinct())
+    hits = materialize(
+        lookup(suspects, quotable.select("window").distinct(), ["window"], "left_semi")
+        .selectExpr("row", "window", "window_words", "position + shift AS start")
+    )
+    words = hits.selectExpr("row", "explode(sequence(start, start + window_words - 1)) AS word")
+    items = pair_up(materialize(hits.select("row", "window").distinct()), quotable, ["window"])
     return (
-        lookup(seeds, tests, ["window_words", "fingerprint"], "inner")
-        .withColumns({"start": start, "end": end})
-        .where(F.col("end") - F.col("start") >= F.col("window_words"))
+        words.unionByName(items.drop("window"), allowMissingColumns=True)
         .groupBy("row")
         .agg(
-            F.sort_array(F.array_distinct(positions)).alias("hit_words"),
+            F.sort_array(F.collect_set("word")).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
 
 
-def _shared_words(words: str, others: str) -> Column:
-    """The length of the common prefix of two arrays."""
-    agreement = F.array_append(F.zip_with(words, others, F.equal_null), False)
-    return F.array_position(agreement, False) - 1
+def _windows(seeds: DataFrame) -> DataFrame:
+    """Each seed with every ``window`` of the words around it, and that window's ``shift``."""
+    shifts = F.sequence(F.lit(0), (F.size("around") - F.col("window_words")).cast("int"))
+    words = F.slice("around", F.col("shift") + 1, F.col("window_words").cast("int"))
+    window = F.array_join(words.cast("array<string>"), " ")
+    return seeds.withColumn("shift", F.explode(shifts)).withColumn("window", window).drop("around")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from feeledger.llm import decontamination
 from feeledger.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import bag, frame
@@ -65,6 +66,26 @@ def test_texts_of_two_words_where_hashes_tie_everywhere(spark, as_if_large, size
     assert found(spark, rows, items, size) == expected(rows, items, size)
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    joined = []
+
+    def counted(join):
+        def run(*arguments):
+            result = join(*arguments)
+            joined.append(result.count())
+            return result
+
+        return run
+
+    for name in ("lookup", "pair_up"):
+        monkeypatch.setattr(decontamination, name, counted(getattr(decontamination, name)))
+    stem = "which of the following statements is most accurate"
+    texts = [f"{prose(n, 6)} {stem} {prose(5_000 + n, 6)}" for n in range(2_000)]
+    rows, items = list(enumerate(texts[:1_001])), list(enumerate(texts[1_000:]))
+    assert found(spark, rows, items, 10) == expected(rows, items, 10)
+    assert sum(joined) < 5 * len(rows)
+
+
 @pytest.mark.parametrize("items", [[], [(1, prose(9010, 10))]], ids=["no benchmark", "one item"])
 def test_only_contaminated_rows_are_dropped(spark, items):
     kept = drop_contaminated(documents(spark, odd_rows()), frame(spark, BENCHMARK, items))

@@ -1,37 +1,59 @@
 """Exact top-k search by inner product, in buckets of vectors of like length.
 
-Candidates are sorted by length and cut into buckets, which are searched longest first, in growing
-waves. A query's k-th best score so far, divided by its own length and by a bucket's greatest, is
-the cosine that a candidate there must reach. Above 1 the bucket is skipped. A high cosine confines
-every coordinate of a candidate to an interval, and a low one only its length. What is left is
+Candidates are sorted by length and searched longest first, in growing waves. A query's k-th best
+score so far, divided by its own length and by a bucket's greatest, is the cosine that a candidate
+there must reach. That confines a candidate's length, and each of its coordinates to an interval.
+For every query and bucket, whichever leaves less work is used to prune, and what is left is
 verified by exact products (Teflioudi, Gemulla and Mykytiuk, 2015).
+
+A task gets a tile of as many queries and candidates as its memory allows, and cuts the buckets
+itself. So a vector is shuffled once per tile that it is in, in the narrowest type that holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeledger.llm.steps import stored_result, tiles
+from feeledger.llm.arrays import ranges
+from feeledger.llm.steps import shuffle_tasks, stored_result
 from feeledger.operators.ordering import number_rows
 from feeledger.sources.scratch import materialize
 
 _HITS = "query long, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min
 
+_INTEGER_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+_OTHER_BYTES_PER_ROW = 40
+_MOST_TASKS = 200_000
+
 _WAVE_GROWTH = 8
-_COORDINATES_FROM_COSINE = 0.85
 _FOCUS_COORDINATES = 4
+_QUERIES_AT_ONCE = 128
+_COMPONENTS_AT_ONCE = 1 << 20
+
+# A pair that is picked out costs about as much as this many within a matrix product.
+_PICKED_PAIR_COST = 4
 
 # Bounds are computed in floating point, so they are loosened by this share.
 _SLACK = 1e-6
 
 
+class _Side(NamedTuple):
+    """Queries or candidates: their rows, how many they are, and how many of them fit a tile."""
+
+    rows: DataFrame
+    count: int
+    per_tile: int
+
+
 def quantized(vector: Column | str, scale: int) -> Column:
     """Each component times ``scale``, rounded down; null where it is not a finite number."""
 
@@ -44,7 +66,11 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 @stored_result
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 2_048
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = 2_048,
+    tile_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
@@ -56,121 +82,188 @@ def top_inner_products(
 
     Args:
         block_rows: the candidates in a bucket, and the queries that meet it at once.
+        tile_bytes: how much of either table a task holds.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("Need at least one result for a query and one row in a block")
-    ranked = number_rows(_measured(candidates), [], [F.desc("norm"), "vec_id"], "rank")
-    buckets = materialize(
-        ranked.groupBy(F.expr(f"(rank - 1) div {block_rows}").alias("bucket")).agg(
-            F.max("norm").alias("longest"),
-            F.sort_array(F.collect_list(F.struct("rank", "vec_id", "vector"))).alias("candidates"),
-        )
-    )
-    asked = materialize(_measured(queries).withColumn("query", F.monotonically_increasing_id()))
-    n_buckets, n_blocks = buckets.count(), max(1, ceil(asked.count() / block_rows))
+    asked, offered = (_measured(rows, tile_bytes) for rows in (queries, candidates))
+    longest_first = [F.desc("norm"), "vec_id"]
+    ranked = materialize(number_rows(offered.rows.drop("query"), [], longest_first, "rank"))
+    edges = [0]
+    while edges[-1] < offered.count:
+        edges.append(min(max(block_rows, edges[-1] * _WAVE_GROWTH), offered.count))
+    longest = dict(ranked.where((F.col("rank") - 1).isin(edges)).select("rank", "norm").collect())
 
     best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    searched = 0
-    while searched < n_buckets:
-        wave = range(searched, min(max(1, searched * _WAVE_GROWTH), n_buckets))
+    for searched, until in pairwise(edges):
         to_beat = best.where(F.col("rank") == k).select("query", F.col("score").alias("least"))
-        hits = _search(asked.join(to_beat, "query", "left"), n_blocks, buckets, wave, k)
+        can_gain = F.zeroifnull("least") <= F.col("norm") * longest[searched + 1] * (1 + _SLACK)
+        hopeful = materialize(asked.rows.join(to_beat, "query", "left").where(can_gain))
+        if not (n_hopeful := hopeful.count()):
+            break
+        wave = ranked.where(F.col("rank").between(searched + 1, until))
+        hits = _search(
+            _Side(hopeful, n_hopeful, asked.per_tile),
+            _Side(wave, until - searched, offered.per_tile),
+            k,
+            block_rows,
+        )
         merged = best.drop("rank").union(hits).withColumn("rank", F.row_number().over(best_first))
-        best, searched = materialize(merged.where(F.col("rank") <= k)), wave.stop
-    ids = asked.select("query", F.col("vec_id").alias("query_id"))
+        best = materialize(merged.where(F.col("rank") <= k))
+    ids = asked.rows.select("query", F.col("vec_id").alias("query_id"))
     return best.join(ids, "query").select("query_id", "rank", "vec_id", "score")
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """The rows that take part, with the ``norm`` of their vector."""
+def _measured(rows: DataFrame, tile_bytes: int) -> _Side:
+    """The rows that take part, with the ``norm`` of their vector and a ``query`` number each."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.select(
+    measured = rows.select(
+        F.monotonically_increasing_id().alias("query"),
         F.col("vec_id").cast("long"),
         F.col("vector").cast("array<long>"),
         F.sqrt(squares).alias("norm"),
-    ).where("vec_id IS NOT NULL AND norm IS NOT NULL")
+        F.size("vector").alias("width"),
+    )
+    usable = materialize(measured).where("vec_id IS NOT NULL AND norm IS NOT NULL")
+    count, norm, width = usable.agg(F.count("*"), F.max("norm"), F.max("width")).first()
+    fitting = (kind for kind, size in _INTEGER_BYTES.items() if (norm or 0) < 256**size / 2 - 1)
+    kind = next(fitting, "bigint")
+    narrow = usable.withColumn("vector", F.col("vector").cast(f"array<{kind}>")).drop("width")
+    row_bytes = (width or 0) * _INTEGER_BYTES[kind] + _OTHER_BYTES_PER_ROW
+    return _Side(narrow, count, ceil(tile_bytes / row_bytes))
+
+
+def _search(queries: _Side, candidates: _Side, k: int, block_rows: int) -> DataFrame:
+    """From each tile, the best ``k`` hits of every query that score no less than its ``least``."""
+    n_groups, n_shelves = _grid((queries, candidates), shuffle_tasks(queries.rows), block_rows)
+
+    def dealt(rows: DataFrame, first: Column, count: int, step: int):
+        tile = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step).cast("long")))
+        n_tasks = min(2 * n_groups * n_shelves, _MOST_TASKS)
+        return rows.withColumn("tile", tile).repartition(n_tasks, "tile").groupBy("tile")
+
+    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        longest_first = offered.sort_by([("norm", "descending"), ("vec_id", "ascending")])
+        buckets, blocks = (
+            list(filter(len, side.combine_chunks().to_batches(block_rows)))
+            for side in (longest_first, asked)
+        )
+        hits = _joined(_block_hits(block, buckets, k) for block in blocks)
+        return pa.table(dict(zip(("query", "vec_id", "score"), hits)))
+
+    group = F.pmod(F.xxhash64("query"), n_groups)
+    asked = dealt(queries.rows, group * n_shelves, n_shelves, step=1)
+    offered = dealt(candidates.rows, F.col("rank") % n_shelves, n_groups, step=n_shelves)
+    return asked.cogroup(offered).applyInArrow(search_tile, _HITS)
+
+
+def _grid(sides: tuple[_Side, _Side], n_tasks: int, block_rows: int) -> list[int]:
+    """Into how many parts to cut each side: as few as memory allows, yet enough for all tasks."""
+    parts = [ceil(side.count / side.per_tile) for side in sides]
+    while parts[0] * parts[1] < n_tasks:
+        sizes = [side.count / n_parts for side, n_parts in zip(sides, parts)]
+        if max(sizes) <= block_rows:
+            break
+        parts[sizes.index(max(sizes))] += 1
+    return parts
+
+
+def _block_hits(block: pa.RecordBatch, buckets: Iterable[pa.RecordBatch], k: int) -> np.ndarray:
+    """The queries, ids and scores of a block's best hits. The bar rises from bucket to bucket."""
+    own_ids, best = block["vec_id"].to_numpy(), _joined([])
+    least = block["least"].fill_null(_NO_SCORE + 1).to_numpy().copy()
+    for bucket in buckets:
+        norms, ids = bucket["norm"].to_numpy(), bucket["vec_id"].to_numpy()
+        needed = np.maximum(least, 0) / np.maximum(block["norm"].to_numpy(), 1) * (1 - _SLACK)
+        if needed.min() > norms[0]:
+            break
+        queries, candidates = _matrices(block["vector"], bucket["vector"])
+        n_long_enough, pairs = _unpruned(queries, needed, candidates, norms)
+        found = [best]
+
+        by_length = np.flatnonzero(n_long_enough)
+        for rows in _groups(by_length[np.argsort(needed[by_length])], _QUERIES_AT_ONCE):
+            count = n_long_enough[rows[0]]
+            scores, bar = _products(queries[rows], candidates[:count]), least[rows]
+            scores[own_ids[rows, None] == ids[:count]] = _NO_SCORE
+            if count > k:
+                bar = np.maximum(bar, np.partition(scores, -k, axis=1)[:, -k])
+            row, column = np.nonzero(scores >= bar[:, None])
+            found.append(_best(np.stack([rows[row], ids[column], scores[row, column]]), k)[0])
+
+        for some in _groups(pairs, ceil(_COMPONENTS_AT_ONCE / queries.shape[1])):
+            rows, columns = some.T
+            scores = _products(queries[rows, None], candidates[columns, None]).reshape(-1)
+            counts = (scores >= least[rows]) & (own_ids[rows] != ids[columns])
+            found.append(_best(np.stack([rows, ids[columns], scores])[:, counts], k)[0])
+
+        best, (filled, _, last_scores) = _best(_joined(found), k)
+        least[filled] = last_scores
+    return np.stack([block["query"].to_numpy()[best[0]], *best[1:]])
 
 
-def _search(asked: DataFrame, n_blocks: int, buckets: DataFrame, wave: range, k: int) -> DataFrame:
-    """The hits in a wave of buckets that score no less than each query's ``least``."""
-    needed = F.when(F.col("least") > 0, F.col("least") / F.col("norm") * (1 - _SLACK)).otherwise(0)
-    query = F.struct("query", "vec_id", "vector", "least", needed.alias("needed"))
-    blocks = materialize(
-        asked.groupBy(F.pmod(F.xxhash64("query"), n_blocks).alias("block")).agg(
-            F.min(needed).alias("needed"), F.collect_list(query).alias("queries")
-        )
-    )
-    each_bucket = F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]).cast("long")))
-    pairs = (
-        blocks.select("block", "needed", each_bucket.alias("bucket"))
-        .join(buckets.select("bucket", "longest"), "bucket")
-        .where("longest >= needed")
-        .select("block", "bucket")
-    )
+def _unpruned(
+    queries: np.ndarray, needed: np.ndarray, candidates: np.ndarray, norms: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Prune a bucket, longest candidate first, for queries that need a score per unit of length.
 
-    def search_tiles(batches):
-        for batch in batches:
-            for block, bucket in zip(batch["queries"], batch["candidates"]):
-                yield from _tile_hits(block.values, bucket.values, k)
-
-    in_wave = buckets.where(F.col("bucket").between(wave[0], wave[-1]))
-    return tiles(pairs, blocks, in_wave).mapInArrow(search_tiles, _HITS)
-
-
-def _tile_hits(block: pa.StructArray, bucket: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
-    vectors = [side.field("vector") for side in (block, bucket)]
-    width = max(side.value_lengths().to_numpy().max(initial=1) for side in vectors)
-    queries, candidates = (_matrix(side, width) for side in vectors)
-    own_ids, ids = (side.field("vec_id").to_numpy() for side in (block, bucket))
-    least = block.field("least").fill_null(_NO_SCORE + 1).to_numpy()
-    for rows, columns in _unpruned(queries, block.field("needed").to_numpy(), candidates):
-        scores = _products(queries[rows], candidates[columns])
-        scores[own_ids[rows, None] == ids[columns]] = _NO_SCORE
-        bar = least[rows]
-        if len(columns) > k:
-            bar = np.maximum(bar, np.partition(scores, -k, axis=1)[:, -k])
-        row, column = np.nonzero(scores >= bar[:, None])
-        found, score = ids[columns[column]], scores[row, column]
-        order = np.lexsort((found, -score, row))
-        kept = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-        query = block.field("query").take(rows[row[kept]])
-        yield pa.record_batch({"query": query, "vec_id": found[kept], "score": score[kept]})
+    Returns how many candidates are long enough for each query that prunes by length, and for the
+    others the pairs of query and candidate that their coordinates leave.
+    """
+    n_long_enough = np.searchsorted(-norms, -needed, "right")
 
+    # Two vectors' angles with any axis differ by no more than the angle between them. All axes'
+    # sorted angles stand in one list, a full turn apart.
+    angles = (_axis_angles(candidates) + 2 * np.pi * np.arange(candidates.shape[1])).T.reshape(-1)
+    order = np.argsort(angles)
+    focus = np.argsort(-np.abs(queries), axis=1)[:, :_FOCUS_COORDINATES]
+    own = np.take_along_axis(_axis_angles(queries), focus, axis=1) + 2 * np.pi * focus
+    reach = np.arccos(np.minimum(needed / max(norms[0], 1), 1))[:, None] + _SLACK
+    lows, highs = np.searchsorted(angles[order], [own - reach, own + reach])
+    tightest = np.arange(len(queries)), np.argmin(highs - lows, axis=1)
+    lows, counts = lows[tightest], (highs - lows)[tightest]
 
-def _unpruned(
-    queries: np.ndarray, needed: np.ndarray, candidates: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of queries, each with the candidates that could still reach its scores."""
-    norms = _norms(candidates)
-    cosines = needed / max(norms.max(), 1)
-
-    by_length = np.flatnonzero(cosines < _COORDINATES_FROM_COSINE)
-    for rows in _groups(by_length[np.argsort(needed[by_length])], 128):
-        yield rows, np.flatnonzero(norms >= needed[rows[0]])
-
-    by_coordinate = np.flatnonzero((cosines >= _COORDINATES_FROM_COSINE) & (cosines <= 1))
-    angles = _axis_angles(candidates).T if len(by_coordinate) else None
-    for rows in _groups(by_coordinate, 4):
-        # Two vectors' angles with any axis differ by no more than the angle between them.
-        focus = np.argsort(-np.abs(queries[rows]), axis=1)[:, :_FOCUS_COORDINATES]
-        own = np.take_along_axis(_axis_angles(queries[rows]), focus, axis=1)
-        apart = np.abs(angles[focus] - own[:, :, None]).max(axis=1)
-        yield rows, np.flatnonzero((apart <= np.arccos(cosines[rows, None])).any(axis=0))
+    chosen = np.flatnonzero((needed > 0) & (_PICKED_PAIR_COST * counts < n_long_enough))
+    n_long_enough[chosen] = 0
+    rows = np.repeat(chosen, counts[chosen])
+    columns = order[ranges(lows[chosen], counts[chosen])] % len(candidates)
+
+    # Beyond the focus, a product is at most that of the lengths that are left.
+    ours = np.cos(own[rows])
+    theirs = candidates[columns[:, None], focus[rows]] / np.maximum(norms[columns, None], 1)
+    rests = [np.maximum(1 - np.sum(part**2, axis=1), 0) for part in (ours, theirs)]
+    cosines = np.sum(ours * theirs, axis=1) + np.sqrt(rests[0] * rests[1]) + _SLACK
+    can_reach = cosines * norms[columns] >= needed[rows]
+    return n_long_enough, np.column_stack([rows, columns])[can_reach]
+
+
+def _joined(hits: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)
+
+
+def _best(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of hits given as queries, ids and scores: each query's best ``k``, and its k-th."""
+    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    ranks = np.arange(1, hits.shape[1] + 1) - np.searchsorted(hits[0], hits[0])
+    return hits[:, ranks <= k], hits[:, ranks == k]
 
 
 def _groups(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return matrix
+def _matrices(*sides: pa.ListArray) -> Iterator[np.ndarray]:
+    lengths = [vectors.value_lengths().to_numpy() for vectors in sides]
+    width = max(each.max(initial=1) for each in lengths)
+    for vectors, own_lengths in zip(sides, lengths):
+        matrix = np.zeros((len(vectors), width), np.int64)
+        matrix[np.arange(width) < own_lengths[:, None]] = vectors.flatten()
+        yield matrix
 
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(matrix, axis=1)
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=-1)
 
 
 def _axis_angles(matrix: np.ndarray) -> np.ndarray:
@@ -179,9 +272,9 @@ def _axis_angles(matrix: np.ndarray) -> np.ndarray:
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact inner products: in floating point while that cannot round, or else in integers."""
-    bound = _norms(left).max() * _norms(right).max(initial=0) * (1 + _SLACK)
+    bound = _norms(left).max() * _norms(right).max() * (1 + _SLACK)
     if bound >= 2.0**63:
         raise OverflowError("These vectors are too long for 64-bit scores")
     if bound >= 2.0**53:
-        return left @ right.T
-    return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+        return left @ right.mT
+    return (left.astype(np.float64) @ right.mT.astype(np.float64)).astype(np.int64)

@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feeledger.llm.top_k import _unpruned, quantized, top_inner_products
+from feeledger.llm.top_k import _block_hits, _unpruned, quantized, top_inner_products
 from tests.support.tables import bag
 
 VECTORS = "vec_id long, vector array<long>, rank string"
@@ -38,7 +39,8 @@ def test_search_matches_brute_force(spark, length_spread):
     lengths = random.lognormal(4, length_spread, 500) / np.linalg.norm(directions, axis=1)
     vectors = (directions * lengths[:, None]).astype(int).tolist()
     rows = list(enumerate(vectors + [vectors[0]] * 200))
-    assert found(spark, rows[::7], rows, 5, block_rows=40) == expected(rows[::7], rows, 5)
+    in_small_tiles = found(spark, rows[::7], rows, 5, block_rows=40, tile_bytes=4_000)
+    assert in_small_tiles == expected(rows[::7], rows, 5)
 
 
 def test_odd_vectors(spark):
@@ -47,11 +49,35 @@ def test_odd_vectors(spark):
     assert found(spark, rows, rows, 20, block_rows=3) == expected(rows, rows, 20)
 
 
-def test_both_kinds_of_pruning_leave_candidates_out():
-    candidates = np.array([[100, 0], [0, 100], [60, 0], [10, 0]])
-    queries, needed = np.array([[5, 0]] * 3), np.array([50.0, 95.0, 101.0])
-    groups = [(list(rows), list(kept)) for rows, kept in _unpruned(queries, needed, candidates)]
-    assert groups == [([0], [0, 1, 2]), ([1], [0, 2, 3])]
+def test_each_query_takes_the_pruning_that_leaves_less_work():
+    candidates = np.array([[100, 0], *[[0, 90]] * 20, [60, 0], [10, 0]])
+    queries, needed = np.array([[5, 0], [0, 5], [5, 0], [5, 0]]), np.array([50.0, 70, 95, 101])
+    by_length, pairs = _unpruned(queries, needed, candidates, np.linalg.norm(candidates, axis=1))
+    assert list(by_length) == [0, 21, 1, 0] and pairs.tolist() == [[0, 0], [0, 21]]
+
+
+def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+    ids, vectors = map(list, zip(*rows))
+    norms, unknown = np.linalg.norm(vectors, axis=1), pa.nulls(len(ids), pa.int64())
+    columns = {"query": ids, "vec_id": ids, "vector": vectors, "norm": norms, "least": unknown}
+    return pa.record_batch(columns).sort_by([("norm", "descending")])
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 6, 12])
+@pytest.mark.parametrize("scale", [2, 1_000])
+def test_pruning_never_loses_a_hit_or_a_tie(width, scale):
+    directions = np.random.default_rng(width).normal(size=(600, width)) ** 3
+    vectors = np.rint(scale * directions / np.linalg.norm(directions, axis=1)[:, None])
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    hits = _block_hits(batch_of(rows[::9]), pa.table(batch_of(rows)).to_batches(100), 3)
+    wanted = {(query, vec_id, score) for query, _, vec_id, score in expected(rows[::9], rows, 3)}
+    assert set(zip(*hits.tolist())) == wanted
+
+
+def test_scores_that_might_overflow_fail_the_search():
+    batch = batch_of([(1, [2**32, 0]), (2, [2**32, 1])])
+    with pytest.raises(OverflowError):
+        _block_hits(batch, [batch], 1)
 
 
 def test_quantizing_rounds_down_and_nulls_what_is_not_finite(spark):

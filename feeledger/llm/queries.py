@@ -22,7 +22,17 @@ from feeledger.llm.suffix_dedup import cut_repeated_spans
 from feeledger.llm.token_alignment import align_tokens
 from feeledger.llm.tokens import token_pieces
 from feeledger.llm.top_k import quantized, top_inner_products
-from feeledger.llm.url_filter import Rule, count_words, judge_urls, seeded_examples, train_url_model
+from feeledger.llm.url_filter import (
+    Rule,
+    UrlModel,
+    count_words,
+    judge_urls,
+    measure_url_model,
+    page_text,
+    train_url_model,
+    url_parts,
+)
+from feeledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
@@ -40,21 +50,15 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-# Words that mark advertising, adult, gambling, pharmacy and spam sites.
-BLOCKED_SITE_WORDS = (
-    "ads adult bets betting casino escort jackpot lottery payday pills poker porn spam viagra "
-    "warez xxx"
-).split()
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<name>.parquet`` in the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether the row is in the third of ``doc_id`` values that no model learns from."""
-    return (F.crc32(utf8("doc_id")) % 3).eqNullSafe(1)
+def is_held_out(key: Column | str = "doc_id") -> Column:
+    """Whether the row is in the third of the keys that no model learns from."""
+    return (F.crc32(utf8(key)) % 3).eqNullSafe(1)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -63,6 +67,19 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
+def url_model(spark: SparkSession, data_dir: str) -> tuple[UrlModel, DataFrame]:
+    """The URL classifier, and the examples of the hosts that were held out from it.
+
+    A page is to be blocked if the quality classifier rejects its text. Its URL has no say in that.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    blocked = (quality_model(spark, data_dir).score(page_text("html")) < 0.5).alias("blocked")
+    examples = materialize(pages.where(F.isnotnull("html")).select("url", blocked))
+    host, _ = url_parts("url")
+    model = train_url_model(examples.where(~is_held_out(host)), count_words(pages))
+    return model, examples.where(is_held_out(host))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in the given folder, or else in that which ``TOKENIZER_DIR`` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -134,9 +151,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the rules or else by the words in its URL."""
-    pages = read_table(spark, data_dir, "pages")
-    model = train_url_model(seeded_examples(pages, BLOCKED_SITE_WORDS), count_words(pages))
-    return judge_urls(pages, URL_RULES, model)
+    model, _ = url_model(spark, data_dir)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+
+
+def url_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well URLs alone foretell the pages of poor quality, on hosts that were held out."""
+    model, held_out = url_model(spark, data_dir)
+    return measure_url_model(held_out, model)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

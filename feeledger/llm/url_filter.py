@@ -2,7 +2,8 @@
 
 Host names run words together, as in ``bestcasinowins``. A unigram model counted over the corpus
 splits each distinct name by the Viterbi algorithm, and multinomial naive Bayes scores the words.
-Word counts and weights are tables that are joined, so neither has a size limit.
+Word counts and weights are tables that are joined, so neither has a size limit. Labels must come
+from elsewhere than the URL, such as from a judgement of the page's text.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from feeledger.sources.scratch import materialize
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKUP = r"<[^<>]*>|&#?\w+;"
+_UNSHOWN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 
 # Only where its author has set hyphens does a URL show where its words end.
 _HYPHENATED = r"(?<!\p{L})\p{L}++(?=-)|(?<=-)\p{L}+"
 
-_LONGEST_WORD = 24
+# Words up to this length are looked up directly, and longer ones by so long a beginning.
+_PREFIX_LETTERS = 12
 
 # An unknown word is as likely as a word seen once, divided by this for each of its letters.
 _UNKNOWN_PER_LETTER = 10
@@ -59,24 +62,25 @@ def count_words(pages: DataFrame) -> DataFrame:
     return words.groupBy("word").count()
 
 
-def seeded_examples(pages: DataFrame, seed_words: Sequence[str]) -> DataFrame:
-    """Stand-in labels: each ``url``, ``blocked`` if one of the words stands by itself in it."""
-    has_seed = F.arrays_overlap(_letter_runs(F.col("url")), F.lit(list(seed_words)))
-    return pages.select("url", has_seed.alias("blocked"))
+def page_text(html: Column | str) -> Column:
+    """What a reader sees of a page: no scripts, styles, comments or tags. Null stays null."""
+    bare = F.regexp_replace(F.regexp_replace(html, _UNSHOWN, " "), _MARKUP, " ")
+    return F.trim(F.regexp_replace(bare, "  +", " "))
+
+
+def url_parts(url: str) -> list[Column]:
+    """The ``host`` and the ``path``, as :func:`judge_urls` defines them."""
+    host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
+    return [F.translate(host, _UPPER, _UPPER.lower()).alias("host"), path.alias("path")]
 
 
 @stored_result
 def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each distinct, non-empty ``name`` with its likeliest ``words``, of up to 24 letters each."""
+    """Each distinct, non-empty ``name`` with its likeliest ``words``, which may have any length."""
     log_total = log((vocabulary.agg(F.sum("count")).first()[0] or 0) + 1)
-    longest = F.least(F.length("name") - F.col("start") + 1, F.lit(_LONGEST_WORD))
-    distinct = materialize(names.select("name").where("name != ''").distinct())
-    candidates = (
-        distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .selectExpr("xxhash64(name) AS name_hash", "substring(name, start, length) AS word")
-        .distinct()
-    )
+    named = names.select("name").where("name != ''").distinct()
+    distinct = materialize(named.withColumn("name_hash", F.xxhash64("name")))
+    candidates = _possible_words(distinct, vocabulary)
     known = (
         lookup(candidates, vocabulary, ["word"], "inner")
         .groupBy("name_hash")
@@ -89,18 +93,20 @@ def segment_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         found = [_viterbi(name, dict(counts or ()), log_total) for name, counts in pairs]
         return pa.array(found, pa.list_(pa.string()))
 
-    with_counts = distinct.join(known, F.xxhash64("name") == F.col("name_hash"), "left")
+    with_counts = distinct.join(known, "name_hash", "left")
     return with_counts.select("name", split("name", "counts").alias("words"))
 
 
 def train_url_model(examples: DataFrame, vocabulary: DataFrame, smoothing: float = 1.0) -> UrlModel:
     """Fit naive Bayes to all examples, which have a ``url`` and whether it is ``blocked``.
 
-    Rows with either null teach nothing. The smoothing is shared by the classes in proportion to
-    their tokens, so that a rare word does not speak for the smaller class.
+    Rows with either null teach nothing. A word in the host is another token than the same word in
+    the path. The smoothing is shared by the classes in proportion to their tokens, so that a rare
+    word does not speak for the smaller class. Without examples, every chance is a half.
     """
     labelled = examples.where("url IS NOT NULL AND blocked IS NOT NULL")
-    parts = materialize(labelled.groupBy(*_parts("url"), "blocked").agg(F.count("*").alias("n")))
+    alike = labelled.groupBy(*url_parts("url"), "blocked")
+    parts = materialize(alike.agg(F.count("*").alias("n")))
     by_class = [
         F.coalesce(F.sum(F.when(F.col("blocked") == wanted, F.col("n"))), F.lit(0)).alias(name)
         for name, wanted in (("bad", True), ("good", False))
@@ -122,9 +128,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     path follows it up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. The
     longest fitting rule decides, or the first given of equally long ones. Without one, the URL is
     blocked if the model's ``block_chance`` is over a half; words that it has never seen count for
-    nothing. Every row is judged alone, whether or not its id is null or repeats.
+    nothing. Every row is judged alone, whether or not its id is null or repeats, and a URL of any
+    length is judged whole. An empty table gives no rows.
     """
-    urls = materialize(pages.select("page_id", *_parts("url")))
+    urls = materialize(pages.select("page_id", *url_parts("url")))
     tokens = _tokens(urls.drop("page_id").distinct(), model.vocabulary)
     weighed = lookup(tokens, model.weights, ["token"])
     odds = weighed.groupBy("host", "path").agg(F.sum("weight").alias("odds"))
@@ -138,9 +145,38 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     )
 
 
-def _parts(url: str) -> list[Column]:
-    host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
-    return [F.translate(host, _UPPER, _UPPER.lower()).alias("host"), path.alias("path")]
+def measure_url_model(examples: DataFrame, model: UrlModel) -> DataFrame:
+    """One row on how the model alone judges examples; these should be of hosts that it never saw.
+
+    It counts ``n_pages``, ``n_to_block`` and ``n_blocked``. ``precision`` is null if none is
+    blocked, and ``recall`` if none is to be.
+    """
+    labelled = examples.select(F.col("blocked").alias("page_id"), "url")
+    judged = judge_urls(labelled, [], model).where(F.isnotnull("page_id"))
+    wanted, blocked = F.col("page_id"), F.col("verdict") == "block"
+    return judged.agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(wanted).alias("n_to_block"),
+        F.count_if(blocked).alias("n_blocked"),
+        F.try_divide(F.count_if(wanted & blocked), F.count_if(blocked)).alias("precision"),
+        F.try_divide(F.count_if(wanted & blocked), F.count_if(wanted)).alias("recall"),
+    )
+
+
+def _possible_words(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``name_hash`` with its short substrings, and the long ones that begin as a word does."""
+    beginnings = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{_PREFIX_LETTERS}}}))."))
+    places = names.select("name_hash", F.posexplode(beginnings).alias("start", "prefix"))
+    short = places.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("prefix"))))
+    long_words = vocabulary.where(F.length("word") > _PREFIX_LETTERS).select(
+        F.left("word", F.lit(_PREFIX_LETTERS)).alias("prefix"), F.length("word").alias("length")
+    )
+    long = lookup(places, long_words.distinct(), ["prefix"], "inner").join(names, "name_hash")
+    return (
+        short.selectExpr("name_hash", "left(prefix, length) AS word")
+        .union(long.selectExpr("name_hash", "substring(name, start + 1, length)"))
+        .distinct()
+    )
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -154,28 +190,38 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _letter_runs(text: Column) -> Column:
+def _letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
 def _tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The rows of ``urls``, once with each ``token`` of their ``host`` and ``path``."""
-    names = materialize(urls.withColumn("name", F.explode(_letter_runs(F.concat("host", "path")))))
+    parts = urls.selectExpr("*", "stack(2, 'host', host, 'path', path) AS (part, spelling)")
+    names = parts.select(*urls.columns, "part", F.explode(_letter_runs("spelling")).alias("name"))
+    names = materialize(names)
     split = lookup(names, segment_names(names, vocabulary), ["name"], "inner")
-    return materialize(split.select(*urls.columns, F.explode("words").alias("token")))
+    words = split.withColumn("word", F.explode("words"))
+    return materialize(words.select(*urls.columns, F.concat_ws(":", "part", "word").alias("token")))
 
 
 def _viterbi(name: str, counts: dict[str, int], log_total: float) -> list[str]:
-    """The split of greatest likelihood; of equal ones, that with the longest last word."""
-
-    def cost(word: str) -> float:
-        seen = counts.get(word)
-        return log_total + (-log(seen) if seen else len(word) * log(_UNKNOWN_PER_LETTER))
+    """The split of greatest likelihood; of equal ones, that with the longest last word.
 
-    best = [(0.0, 0)]
+    An unknown word costs the same for each further letter, so its best start need not be sought
+    anew for every end.
+    """
+    per_letter, lengths = log(_UNKNOWN_PER_LETTER), set(map(len, counts))
+    best, unknown_from = [(0.0, 0)], 0
     for end in range(1, len(name) + 1):
-        starts = range(max(0, end - _LONGEST_WORD), end)
-        best.append(min((best[start][0] + cost(name[start:end]), start) for start in starts))
+        starts = (unknown_from, end - 1)
+        cost, unknown_from = min((best[at][0] + (end - at) * per_letter, at) for at in starts)
+        known = (
+            (best[end - length][0] - log(seen), end - length)
+            for length in lengths
+            if length <= end and (seen := counts.get(name[end - length : end]))
+        )
+        cost, start = min([(cost, unknown_from), *known])
+        best.append((cost + log_total, start))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])

@@ -4,12 +4,15 @@ import hashlib
 import zlib
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feeledger.llm import queries, statements
@@ -99,11 +102,28 @@ def test_held_out_rows_are_judged_well_and_teach_nothing(
     assert bag(query(spark, rewritten(medium_dir, tmp_path, falsified))) == bag(result)
 
 
-def test_the_model_blocks_just_the_sites_with_telling_names(spark, medium_dir):
-    verdicts = queries.url_verdicts(spark, medium_dir).collect()
-    words = [{*row.host.replace("-", ".").split(".")} for row in verdicts]
-    telling = [not each.isdisjoint(queries.BLOCKED_SITE_WORDS) for each in words]
-    assert any(telling) and [row.block_chance > 0.5 for row in verdicts] == telling
+def test_every_page_gets_the_verdict_of_its_rule_or_else_of_the_model(spark, small_dir):
+    verdicts = queries.url_verdicts(spark, small_dir).collect()
+    urls = dict(queries.read_table(spark, small_dir, "pages").select("page_id", "url").collect())
+    ruled = {host + path: verdict for verdict, host, path in queries.URL_RULES}
+    assert sorted(row.page_id for row in verdicts) == sorted(urls)
+    for row in verdicts:
+        assert (row.host, row.path) == urlsplit(urls[row.page_id])[1:3]
+        assert row.verdict == ruled.get(row.rule, "block" if row.block_chance > 0.5 else "allow")
+
+
+def test_packed_pieces_are_those_of_the_plain_tokenizer(spark, small_dir):
+    tokenizer, wanted = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json")), Counter()
+    for doc_id, text in texts_in(small_dir):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            wanted[doc_id, number, 2048 * number, len(piece), zlib.crc32(piece)] += 1
+    packed = queries.packed_documents(spark, small_dir).toArrow()
+    assert bag(packed, "doc_id", "piece", "start", "length", "ids_crc32") == wanted
+    filled, places = Counter(), bag(packed, "sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.elements()):
+        assert offset == filled[sequence] <= 2048 - length
+        filled[sequence] += length
 
 
 @pytest.mark.parametrize(

@@ -1,28 +1,33 @@
 """Rules, host segmentation and naive Bayes. All addresses are made up for the tests."""
 
+import random
 from collections import Counter
 from math import exp, log
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feeledger.llm import queries, url_filter
 from feeledger.llm.queries import URL_RULES
 from feeledger.llm.url_filter import (
     count_words,
     judge_urls,
-    seeded_examples,
+    page_text,
     segment_names,
     train_url_model,
 )
-from tests.support.tables import bag, frame
+from tests.llm.corpus import prose
+from tests.llm.test_classifiers import junk
+from tests.support.tables import arrow_table, bag, frame
 
 COUNTS = {"best": 50, "casino": 9, "win": 30, "wins": 8, "garden": 20, "news": 40, "test": 60}
 COUNTS |= {"be": 90, "in": 200, "no": 120, "as": 150, "den": 5, "new": 70, "s": 3}
 
 EXAMPLES = [
-    ("http://casino-win.test/best", True, ["casino", "win", "test", "best"]),
+    ("http://casino-win.test/best", True, ["casino", "win", "test", "/best"]),
     ("http://casinowins.test/1", True, ["casino", "wins", "test"]),
-    *[("http://gardennews.test/best", False, ["garden", "news", "test", "best"])] * 3,
+    *[("http://gardennews.test/best", False, ["garden", "news", "test", "/best"])] * 3,
 ]
 
 
@@ -67,9 +72,9 @@ def test_naive_bayes_judges_hosts_that_it_has_not_seen(spark, model):
     floor = 1 / (bad.total() + good.total())
     odds = log(3 / 4) + sum(
         log((bad[token] / bad.total() + floor) / (good[token] / good.total() + floor))
-        for token in ("win", "best", "casino", "test")
+        for token in ("win", "best", "casino", "test", "/best")
     )
-    spam, fine = judged(spark, ["http://winbestcasino.test/7", "http://newsgarden.test"], model)
+    spam, fine = judged(spark, ["http://winbestcasino.test/best", "http://newsgarden.test"], model)
     assert spam.block_chance == pytest.approx(1 / (1 + exp(-odds)))
     assert (spam.verdict, fine.verdict) == ("block", "allow")
 
@@ -100,9 +105,55 @@ def test_repeated_rows_and_null_ids_are_each_judged(spark, model):
     assert bag(found, "page_id", "verdict") == {(None, "block"): 2, (1, "allow"): 2}
 
 
-def test_words_and_labels_come_from_the_pages(spark):
+def test_words_and_text_come_from_the_pages(spark):
     rows = [("http://free-Bets.test/", "<p class='x'>Bets &amp; bets</p>"), (None, None)]
     pages = frame(spark, "url string, html string", [*rows, ("http://alphabets.test/", "")])
     assert dict(count_words(pages).collect()) == {"free": 1, "bets": 3}
-    labels = [row.blocked for row in seeded_examples(pages, ["bets"]).collect()]
-    assert labels == [True, None, False]
+    unshown = F.lit("<SCRIPT>x='</p>'</script><!-- <b>y --><style>z")
+    texts = pages.select(page_text(F.concat("html", unshown))).collect()
+    assert [text for (text,) in texts] == ["Bets bets", None, ""]
+
+
+def test_a_word_of_any_length_can_win(spark):
+    long, longer = "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzäöü" * 9
+    counts = frame(spark, "word string, count bigint", [(long, 1_000), (longer, 1), ("win", 5)])
+    wanted = [[long], ["win", longer, "win"], [long[:13], "win"], ["q" * 60]]
+    names = frame(spark, "name string", [("".join(words),) for words in wanted])
+    assert sorted(row.words for row in segment_names(names, counts).collect()) == sorted(wanted)
+
+
+@pytest.fixture(scope="module")
+def crawl_dir(tmp_path_factory):
+    """Sites that each have a name of their own, run together from words that hint at their text."""
+    draw, folder = random.Random(5), tmp_path_factory.mktemp("crawl")
+    hints = [prose(seed, 10).replace(".", "").split() for seed in (1, 2)]
+    pages = []
+    for number in range(300):
+        words, text = draw.sample(hints[number % 3 > 0], 4), (junk, prose)[number % 3 > 0]
+        html = f"<h1>{' '.join(words)}</h1><p>{text(1_000 + number, 80)}</p>"
+        pages.append((number, f"http://{''.join(words)}.test/", html))
+    tables = {
+        "pages": ("page_id bigint, url string, html string", pages),
+        "documents": (
+            "doc_id bigint, text string",
+            [(n, (junk, prose)[n % 3 > 0](n, 60)) for n in range(240)],
+        ),
+        "labels": ("doc_id bigint, quality int", [(n, int(n % 3 > 0)) for n in range(240)]),
+    }
+    for name, (schema, rows) in tables.items():
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_labels_from_page_texts_teach_the_model_to_judge_unseen_hosts(spark, crawl_dir):
+    figures = queries.url_model_accuracy(spark, crawl_dir).first()
+    assert figures.n_to_block > 20 and figures.precision >= 0.8 and figures.recall >= 0.9
+
+
+def test_without_segmentation_unseen_hosts_cannot_be_judged(spark, crawl_dir, monkeypatch):
+    def unsplit(names, _):
+        return names.select("name", F.array("name").alias("words")).distinct()
+
+    monkeypatch.setattr(url_filter, "segment_names", unsplit)
+    figures = queries.url_model_accuracy(spark, crawl_dir).first()
+    assert figures.recall < 0.2

@@ -52,7 +52,8 @@ def simhash_groups(
     shingle is one shingle. A null or wordless text has fingerprint 0 and links like any other.
     ``component_id`` is the least id reachable through links of at most ``max_distance`` bits,
     and is null only if all those ids are. ``is_first`` marks the document that has it. Repeated
-    rows each get the same result, and an empty table gives none.
+    rows each get the same result, and an empty table gives none. A text of any length is read whole
+    by one task, in memory that grows in proportion to it.
 
     Args:
         segments: the number of tables. By default the cheapest for the size of the corpus; the

@@ -88,6 +88,7 @@ def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> Data
 
     What goes is decided on the input, by :func:`repeated_spans`. A cut may fall inside a character.
     A null text is empty, repeated rows each get the same result, and an empty table gives none.
+    A text of any length is read whole by one task, in memory that grows in proportion to it.
     """
     spans = repeated_spans(docs, min_bytes, **options)
     cuts = spans.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))

@@ -1,12 +1,15 @@
 """The quality and language models learn, read whole texts and take odd rows."""
 
 import random
+import re
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.llm import language
+from feeledger.llm import language, quality
+from feeledger.llm.arrays import gram_hashes, span_hashes
 from feeledger.llm.language import train_language
 from feeledger.llm.quality import drop_low_quality, train_quality
 from feeledger.llm.sampling import SampleBound, labelled_sample
@@ -14,6 +17,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import bag, frame
 
 LABELS = "doc_id bigint, quality int"
+FILTER_WIDTHS = [2] * 16 + [3] * 16 + [4] * 16
 
 # Made-up languages. The first two have the same letters, so only their order tells them apart.
 SYLLABLES = {"aa": ["ka", "ti", "mo"], "bb": ["ok", "at", "im", "kt"], "cc": ["да", "не", "ку"]}
@@ -89,6 +93,53 @@ def test_models_without_examples_claim_nothing(spark):
     assert bag(docs.select(score, guess["lang"])) == {(0.5, "und"): 5}
 
 
+def plain_feature_rows(text: str) -> list[int]:
+    """The table rows of one text, feature by feature."""
+    padded, rows = f" {text} ", [quality._END_ROW]
+    for gram in (padded[at : at + n] for n in (2, 3, 4) for at in range(len(padded) - n + 1)):
+        rows.append(reduce(lambda h, c: (h ^ ord(c)) * 0x9E3779B1 % 2**32, gram, 0) >> 14)
+    words = re.findall("[^\x00- ]+", text)
+    spelled = [np.array(list(map(ord, word)), np.uint32) for word in words]
+    hashes = [span_hashes(word, np.array([0]), np.array([len(word)]))[0] for word in spelled]
+    for gram in (hashes[at : at + n] for n in (1, 2) for at in range(len(words) - n + 1)):
+        rows.append(int(gram_hashes(np.array(gram), len(gram))[0]) >> 46)
+    triples = list(zip(words, words[1:], words[2:]))
+    return rows + [quality._REPEAT_ROW] * (len(triples) - len(set(triples)))
+
+
+def test_batched_quality_odds_equal_the_plain_average():
+    texts = ["", "One", junk(2, 30), "a\x00b 全角 😀", prose(1, 200), " \t"]
+    odds = np.random.default_rng(0).normal(size=quality._N_ROWS)
+    wanted = [np.mean(odds[plain_feature_rows(text)]) for text in texts]
+    assert quality._mean_odds([text.encode() for text in texts], odds) == pytest.approx(wanted)
+
+
+def plain_chances(network: language.Network, text: bytes) -> np.ndarray:
+    """The forward pass over one text, window by window and filter by filter."""
+    symbols, total = list(b" " + text + b" "), 0
+    for start in range(0, len(symbols), 128):
+        embedded, features = network.embedding[(symbols[start:] + [256] * 131)[:131]], []
+        for weights, bias, width in zip(network.filters.T, network.filter_bias, FILTER_WIDTHS):
+            patches = (embedded[at : at + width].ravel() for at in range(128))
+            features.append(max(0, bias + max(patch @ weights[: len(patch)] for patch in patches)))
+        odds = np.exp(features @ network.output + network.output_bias)
+        total += odds / odds.sum() * min(128, len(symbols) - start)
+    return total / len(symbols)
+
+
+def test_batched_language_chances_equal_the_plain_forward_pass():
+    texts = [b"", *(spoken(lang, 1, n).encode() for lang, n in zip(SYLLABLES, (3, 18, 25)))]
+    network = language._fit(texts[1:], np.arange(3), 3, updates=3, rate=0.01)
+    wanted = np.array([plain_chances(network, text) for text in texts])
+    assert language._text_chances(network, texts) == pytest.approx(wanted, rel=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    untrained = language._fit([], np.arange(0), 2, updates=0, rate=0)
+    model = language.LanguageModel(("aa", "bb"), untrained._replace(output=0 * untrained.output))
+    assert applied(spark, ["word"], model.identify("text")) == [("aa", 0.5)]
+
+
 def test_network_gradients_match_finite_differences():
     texts, labels = [prose(seed, 30).encode() for seed in range(3)], np.arange(3)
     fitted = language._fit(texts, labels, 3, updates=2, rate=0.01)

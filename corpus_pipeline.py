@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents with the columns that they were given. An empty table
-stays empty, and the operators' docstrings define what becomes of nulls and repeated rows.
+stays empty, and the operators' docstrings define what becomes of nulls and repeated rows. No stage
+shortens a very long text to judge it: one task reads it whole, and the last cuts it into pieces.
 """
 
 from __future__ import annotations

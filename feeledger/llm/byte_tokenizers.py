@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, filterfalse
+from itertools import chain, count, pairwise, repeat
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,16 @@ from tokenizers import Tokenizer
 
 from feeledger.llm.arrays import offsets_of, slices, unsliced
 
-# Given texts that start with a space, returns all their ids and where each text's ids begin.
+# Given some texts, returns all their ids and where each text's ids begin.
 _Encoder = Callable[[list[str]], tuple[Sequence[int], np.ndarray]]
 
 # A worker forgets the words that it has tokenized when they take about this much memory.
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 130
+_REMEMBERED_BYTES = 96 << 20
+_BYTES_PER_ENTRY = 120
+
+# A SentencePiece model is a protocol buffer, in which later fields override earlier ones. These are
+# normalizer_spec { add_dummy_prefix: false, remove_extra_whitespaces: false }.
+_SPACES_AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,9 @@ class ByteTokenizer:
         """Read a byte-level ``.json`` file of the tokenizers library, or a SentencePiece model."""
         definition, is_json = Path(file).read_bytes(), file.endswith(".json")
         tokens = (_byte_level_tokens if is_json else _sentencepiece_tokens)(definition)
-        state = {"definition": definition, "tokens": pa.array(tokens, pa.binary())}
+        joins = np.zeros((256, 256), bool)
+        joins[tuple(zip(*{pair for token in tokens for pair in pairwise(token)}))] = True
+        state = {"definition": definition, "tokens": pa.array(tokens, pa.binary()), "joins": joins}
         opener = _byte_level_encoder if is_json else _sentencepiece_encoder
         return cls(len(tokens), opener, spark.sparkContext.broadcast(state))
 
@@ -57,25 +64,17 @@ class ByteTokenizer:
         lengths = pc.binary_length(self._shared.value["tokens"]).to_numpy()
         return np.cumsum(lengths.take(ids), dtype=np.int64)
 
-    def encode(self, parts: pa.ListArray) -> pa.Array:
-        """The packed ids of texts that are given as lists of dictionary-encoded parts.
+    def joins(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether any token has the second byte right after the first."""
+        return self._shared.value["joins"][first, second]
 
-        Each part starts with a space and is tokenized by itself, once per worker. The strings of
-        special tokens are plain text.
-        """
-        state, distinct = self._shared.value, _listed(parts.values.dictionary)
+    def encode(self, texts: list[str]) -> pa.Array:
+        """Each text's packed ids. No space is added, and special tokens' strings are plain text."""
+        state = self._shared.value
         if "encoder" not in state:
-            state.update(encoder=self._open(state["definition"]), known={}, held=0)
-        if state["held"] > _REMEMBERED_BYTES:
-            state.update(known={}, held=0)
-        known = state["known"]
-        if new := list(filterfalse(known.__contains__, distinct)):
-            ids, edges = state["encoder"]([part.decode(errors="replace") for part in new])
-            known.update(zip(new, _listed(slices(np.array(ids, self.id_type), edges))))
-            state["held"] += _BYTES_PER_ENTRY * len(new) + 2 * sum(map(len, new))
-        packed = pa.array(list(map(known.__getitem__, distinct)), pa.binary())
-        by_text = pa.ListArray.from_arrays(parts.offsets, packed.take(parts.values.indices))
-        return pc.binary_join(by_text, b"")
+            state["encoder"] = self._open(state["definition"])
+        ids, edges = state["encoder"](texts)
+        return slices(np.array(ids, self.id_type), edges)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes for which each text's packed ids stand."""
@@ -84,37 +83,66 @@ class ByteTokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(edges, tokens), b"")
 
 
-def cut_into_parts(texts: pa.Array, by_word: bool) -> pa.ListArray:
-    """Binary texts as :meth:`ByteTokenizer.encode` takes them. An empty text has no part.
+def encode_by_each(
+    texts: pa.Array, tokenizers: Sequence[ByteTokenizer], memory: dict, by_word: bool
+) -> list[pa.Array]:
+    """For each tokenizer, the packed ids of binary texts.
 
-    A text is one part, or with ``by_word`` a new one starts at each space that follows something
-    other than white space and does not end the text.
+    ``memory`` starts empty, and keeps from call to call what has been tokenized: whole texts, or
+    with ``by_word`` their words and the punctuation and line breaks between those.
     """
+    if not memory or memory["bytes"] > _REMEMBERED_BYTES:
+        memory.update(slots={}, ids=[pa.array([], pa.binary())] * len(tokenizers), bytes=0)
     symbols, edges = unsliced(texts, np.uint8)
     starts_part = np.zeros(len(symbols) + 1, bool)
     starts_part[edges] = True
     if by_word:
-        spaces = np.flatnonzero((symbols == ord(" ")) & ~starts_part[1:])
-        endings = symbols[spaces - 2].astype(np.uint16) << 8 | symbols[spaces - 1]
-        starts_part[spaces[~_MAY_END_WHITE_SPACE[endings]]] = True
+        starts_part[_word_cuts(symbols, tokenizers)] = True
     cuts = np.flatnonzero(starts_part)
     parts = slices(symbols, cuts).dictionary_encode()
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), parts)
 
+    distinct, known = parts.dictionary.to_numpy(zero_copy_only=False), memory["slots"]
+    slots = np.fromiter(map(known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+    if new := distinct[slots < 0].tolist():
+        strings = [part.decode(errors="replace") for part in new]
+        learned = (tokenizer.encode(strings) for tokenizer in tokenizers)
+        memory["ids"] = list(map(pa.concat_arrays, zip(memory["ids"], learned)))
+        memory["bytes"] += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
+        slots[slots < 0] = len(known) + np.arange(len(new))
+        known.update(zip(new, count(len(known))))
+    slots, firsts = slots.take(parts.indices), np.searchsorted(cuts, edges)
+    by_text = (pa.ListArray.from_arrays(firsts, ids.take(slots)) for ids in memory["ids"])
+    return [pc.binary_join(lists, b"") for lists in by_text]
 
-def _white_space_endings() -> np.ndarray:
-    """For every two bytes, whether UTF-8 text that ends in them could end in white space."""
-    endings = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))):
-        endings[(..., *character.encode()[-2:])] = True
-    return endings.reshape(-1)
 
+def _word_cuts(symbols: np.ndarray, tokenizers: Sequence[ByteTokenizer]) -> np.ndarray:
+    """Where white space begins, punctuation follows a letter, or a lone line break ends.
 
-_MAY_END_WHITE_SPACE = _white_space_endings()
+    No cut lies between two bytes that some token has side by side.
+    """
+    places = 2 + np.flatnonzero(_MAY_FOLLOW_WORD.take(symbols[2:-1]))
+    ending, own = (symbols[places - 2], symbols[places - 1]), symbols[places]
+    cuts = places[np.where(own <= ord(" "), ~_ENDS_WHITE_SPACE[ending], _ENDS_LETTER[ending])]
+    after_breaks = cuts[symbols[cuts] == ord("\n")] + 1
+    following = symbols[after_breaks]
+    cuts = np.append(cuts, after_breaks[(following > ord(" ")) & (following <= ord("~"))])
+    for tokenizer in tokenizers:
+        cuts = cuts[~tokenizer.joins(symbols[cuts - 1], symbols[cuts])]
+    return cuts
+
+
+def _endings(is_of_kind: Callable[[str], bool], up_to: str) -> np.ndarray:
+    """For every two bytes, whether UTF-8 text that ends in such a character can end in them."""
+    endings = np.zeros((256, 256), bool)
+    for character in filter(is_of_kind, map(chr, range(ord(up_to) + 1))):
+        endings[(..., *character.encode()[-2:])] = True
+    return endings
 
 
-def _listed(items: pa.Array) -> list[bytes]:
-    return items.to_numpy(zero_copy_only=False).tolist()
+_MAY_FOLLOW_WORD = np.isin(np.arange(256), list(f" \n{punctuation}".encode()))
+_ENDS_WHITE_SPACE = _endings(str.isspace, up_to="\N{IDEOGRAPHIC SPACE}")
+# Two bytes tell for certain only a character that has no more.
+_ENDS_LETTER = _endings(str.isalpha, up_to="\u07ff")
 
 
 def _byte_level_tokens(definition: bytes) -> list[bytes]:
@@ -153,11 +181,10 @@ def _sentencepiece_tokens(definition: bytes) -> list[bytes]:
 
 
 def _sentencepiece_encoder(definition: bytes) -> _Encoder:
-    model = SentencePieceProcessor(model_proto=definition)
-    spaces_added = int(model.encode("a", out_type=str)[0].startswith("▁"))
+    model = SentencePieceProcessor(model_proto=definition + _SPACES_AS_GIVEN)
 
     def encode(texts: list[str]) -> tuple[list[int], np.ndarray]:
-        by_text = model.encode([text[spaces_added:] for text in texts], num_threads=1)
+        by_text = model.encode(texts, num_threads=1)
         return list(chain.from_iterable(by_text)), offsets_of(list(map(len, by_text)))
 
     return encode

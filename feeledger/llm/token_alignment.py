@@ -29,7 +29,7 @@ from feeledger.llm.arrays import (
     unsliced,
     with_columns,
 )
-from feeledger.llm.byte_tokenizers import ByteTokenizer, cut_into_parts
+from feeledger.llm.byte_tokenizers import ByteTokenizer, encode_by_each
 from feeledger.llm.steps import numbered_texts, stored_result
 from feeledger.operators.joins import lookup, with_group_figures
 from feeledger.sources.scratch import materialize
@@ -71,7 +71,7 @@ def align_tokens(
 
     Args:
         by_word: tokenize each distinct word once per worker. That is several times faster, but
-            right only for tokenizers that start afresh at the first space after a word.
+            right only for tokenizers that treat a word alike whatever stands around it.
     """
     return Alignment(_aligned(docs, a, b, by_word), (a, b))
 
@@ -188,11 +188,12 @@ def _common_end_near_middle(
 
 @stored_result
 def _aligned(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, by_word: bool) -> DataFrame:
+    memory = docs.sparkSession.sparkContext.broadcast({})
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_batches(batches, _TEXT_BYTES_AT_ONCE):
             spaced = pa.array([text and b" " + text for text in texts], pa.binary())
-            parts = cut_into_parts(spaced, by_word)
-            of_a, of_b = a.encode(parts), b.encode(parts)
+            of_a, of_b = encode_by_each(spaced, (a, b), memory.value, by_word)
             is_exact = pc.and_(pc.equal(a.decode(of_a), spaced), pc.equal(b.decode(of_b), spaced))
             ids_a, firsts_a = unsliced(pc.if_else(is_exact, of_a, b""), a.id_type)
             ids_b, firsts_b = unsliced(pc.if_else(is_exact, of_b, b""), b.id_type)

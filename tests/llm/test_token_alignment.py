@@ -21,8 +21,10 @@ from tests.llm.corpus import documents, odd_rows, prose
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 FRAGMENTS = [
     *" " * 12,
+    *"\n\n\n.,?",
     *"\n\r\t\x00\x0b\x1c\x85\xa0᠎ ​ 　﻿�",
-    *"the The ing 's 'll ' 12 3 . ); é à Å ß 全角 😀 мир <s> <0x41> <|endoftext|> ﬁ".split(),
+    *"the The ing a s 's 'll ' 12 3 . ); é à Å ß × ² 全角 😀 мир ﬁ".split(),
+    *"<s> <0x41> <|endoftext|>".split(),
 ]
 
 

@@ -82,45 +82,44 @@ def verified_roots(
     What prefix filtering leaves of a crowded bucket is first compared with one block of its core.
     Only those members that are then still outside its largest component meet all its blocks.
     """
+    item = F.struct("node", "words")
 
     def blocks_of(some: DataFrame) -> DataFrame:
-        texts = materialize(some.select("bucket", "node").join(words, "node"))
-        item = F.struct("node", "words")
-        return materialize(in_blocks(texts, ["bucket"], item, block_size, _weight()))
+        texts = materialize(some.select("bucket", "is_core", "node").join(words, "node"))
+        return materialize(in_blocks(texts, ["bucket", "is_core"], item, block_size, _weight()))
 
     def links_in(pairs: DataFrame) -> DataFrame:
         return pairs.mapInArrow(lambda batches: _verified(batches, similarity, compared), LINKS)
 
-    def links_within(blocks: DataFrame) -> DataFrame:
-        n_tasks = _tasks_for(blocks.select(F.explode("items.words").alias("words")))
-        return links_in(blocks.repartition(n_tasks, "bucket", "block").select("items"))
+    blocks = blocks_of(members.withColumn("is_core", F.lit(True)))
+    n_tasks = _tasks_for(blocks.select(F.explode("items.words").alias("words")))
 
-    blocks = blocks_of(members)
-    links = links_within(blocks.where("n_blocks = 1"))
+    def links_within(some: DataFrame) -> DataFrame:
+        first_node = F.col("items")[0]["node"]
+        return links_in(some.repartition(n_tasks, "bucket", first_node).select("items"))
+
+    alone = blocks.where("n_blocks = 1").select("bucket", "items")
     crowd = blocks.where("n_blocks > 1").select("bucket", F.explode("items.node").alias("node"))
     if crowd.isEmpty():
-        return components(links)
+        return components(links_within(alone))
 
-    in_crowd = materialize(words.join(crowd, "node", "left_semi"))
-    small_buckets, staying = _parted(_prefixes(in_crowd, similarity), block_size)
-    links = links.union(links_within(blocks_of(small_buckets)))
-    crowd = materialize(crowd.join(staying, "node"))
-    if crowd.isEmpty():
-        return components(links)
+    in_crowd = words.join(crowd, "node", "left_semi").repartition(n_tasks, "node")
+    parted, staying = _parted(_prefixes(in_crowd, similarity), block_size)
+    alone = alone.union(parted.join(words, "node").groupBy("bucket").agg(F.collect_list(item)))
+    if staying.isEmpty():
+        return components(links_within(alone))
 
-    everyone, core = blocks_of(crowd), blocks_of(crowd.where("is_core"))
-    with_first = links_in(_pairs(everyone, core.where("block = 0")))
-    roots = components(links.union(links_within(core.where("block > 0"))).union(with_first))
+    crowd = crowd.join(staying, "node")
+    crowded = blocks_of(crowd)
+    alone = alone.union(crowded.where("is_core AND block > 0").select(alone.columns))
+    with_first = _pairs(crowded, crowded.where("is_core AND block = 0"))
+    roots = components(links_within(alone).union(links_in(with_first)))
 
     crowd = materialize(to_roots(crowd.withColumn("root", F.col("node")), "root", roots))
     sizes = crowd.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    outside = materialize(lookup(crowd, largest, ["bucket"]).where("root != main"))
-    if outside.isEmpty():
-        return roots
-    of_core = _pairs(blocks_of(outside.where("is_core")), everyone)
-    of_others = _pairs(blocks_of(outside.where("NOT is_core")), core)
-    return components(roots.union(links_in(of_core)).union(links_in(of_others)))
+    outside = blocks_of(lookup(crowd, largest, ["bucket"]).where("root != main"))
+    return components(roots.union(links_in(_pairs(outside, crowded))))
 
 
 def _weight() -> Column:
@@ -149,11 +148,9 @@ def _prefixes(paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
             owners = np.repeat(np.arange(len(sets)), sizes)
             yield with_columns(rows.take(owners), size=sizes[owners], bucket=hashes)
 
-    shingles = materialize(
-        paragraphs.repartition(_tasks_for(paragraphs), "node")
-        .select("node", _weight(), F.col("words").alias("text"))
-        .mapInArrow(hashed, "node long, weight long, size long, bucket long")
-    )
+    texts = paragraphs.select("node", _weight(), F.col("words").alias("text"))
+    schema = "node long, weight long, size long, bucket long"
+    shingles = materialize(texts.mapInArrow(hashed, schema))
     shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     share, least = F.col("share") + _SLACK, similarity.threshold
@@ -174,17 +171,25 @@ def _parted(prefixes: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]
     crowded, small = entries.where("is_crowded"), entries.where("NOT is_crowded")
     staying = materialize(crowded.groupBy("node").agg(F.bool_or("is_core").alias("is_core")))
     # The core is compared within the crowd anyway.
-    needed = small.join(staying.where("is_core"), "node", "left_anti").select("bucket").distinct()
-    members = lookup(small.select("bucket", "node"), needed, ["bucket"], "left_semi")
-    return distinct_buckets(members), staying
+    is_needed = F.bool_or(~F.col("stays_in_core").eqNullSafe(True)).alias("is_needed")
+    groups = (
+        small.join(staying.toDF("node", "stays_in_core"), "node", "left")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_set("node")).alias("nodes"), is_needed)
+        .where("is_needed")
+        .select("nodes")
+        .distinct()
+    )
+    return groups.selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node"), staying
 
 
 def _pairs(blocks: DataFrame, others: DataFrame) -> DataFrame:
-    """``items`` and ``others`` of the pairs of blocks that share a bucket."""
-    left = blocks.select("bucket", "block", "items")
-    right = others.select("bucket", F.col("block").alias("other"), F.col("items").alias("others"))
+    """``items`` and ``others`` of the pairs of blocks of a bucket in which one is of the core."""
+    columns = ("bucket", "is_core", "block", "items")
+    left = blocks.select(*columns)
+    right = others.select(*columns).toDF("bucket", "other_is_core", "other", "others")
     pairs = left.drop("items").join(right.drop("others"), "bucket")
-    return tiles(pairs, left, right).select("items", "others")
+    return tiles(pairs.where("is_core OR other_is_core"), left, right).select("items", "others")
 
 
 def _verified(

@@ -1,4 +1,4 @@
-"""Try a run or a round of corrections without touching what the live disclosure depends on.
+"""Try a run or a feed of corrections without touching what the live disclosure depends on.
 
 A rehearsal does the real work, but in a workspace of its own. The live policy, tables, journal and
 editions are only read, so nothing that it tries can reach a later publication.

@@ -7,10 +7,13 @@ smaller than the last (local contraction, after Lacki, Mirrokni and Wlodarczyk,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup, with_group_figures
+from feeledger.operators.sizing import for_reuse
 from feeledger.sources.scratch import materialize
 
 
@@ -20,48 +23,53 @@ def with_component(items: DataFrame, links: DataFrame, item: str, link: str) ->
     ``links`` says which items have which links, both non-null. Each item is tied to the least
     item of each of its links, so a link shared by n items costs n edges rather than n squared.
     """
-    tied = with_group_figures(links.select(item, link), [link], F.min(item).alias("b"))
-    edges = _proper_edges(tied.select(F.col(item).alias("a"), "b"))
+    tied = with_group_figures(links.select(item, link), [link], F.min(item).alias("_least"))
+    roots = component_roots(tied.select(item, "_least").toDF("node", "root"))
+    return to_roots(items.withColumn("component", F.col(item)), "component", roots)
+
+
+def component_roots(
+    edges: DataFrame,
+    last_edges: int = 0,
+    unite: Callable[[DataFrame], DataFrame] = lambda edges: edges,
+) -> DataFrame:
+    """From edges between a ``node`` and a ``root``, each ``node`` with its component's ``root``.
+
+    A node without a row is its own root. The graph is contracted until at most ``last_edges`` are
+    left, and ``unite`` then gives the roots of those. Without it, contraction must go to the end.
+    """
+    edges, merges = _proper_edges(edges), []
+    while edges.count() > last_edges:
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        edges = _proper_edges(to_roots(to_roots(edges, "node", merges[-1]), "root", merges[-1]))
+    roots = unite(edges)
+    for merge in reversed(merges):
+        roots = to_roots(merge, "root", for_reuse(roots))
+    return roots
 
-    merges = []
-    while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = _proper_edges(_follow(_follow(edges, "a", merge), "b", merge))
 
-    labelled = items.withColumn("component", F.col(item))
-    if not merges:
-        return labelled
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = _follow(earlier, "target", final)
-    return _follow(labelled, "component", final)
+def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their roots; a node without one stays."""
+    moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    moved = lookup(rows, moves, [column])
+    return moved.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a != b").distinct())
+    ordered = edges.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")
+    return materialize(ordered.where("node != root").distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, where two hops towards the neighbour of least hash lead."""
-    lesser_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-    )
-    hop = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("lesser"))
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end"))
+        for end in ("node", "root")
+    ]
+    hop = for_reuse(
+        edges.select(F.explode(F.array("node", "root")).alias("node"), F.least(*ends).alias("near"))
         .groupBy("node")
-        .agg(F.min("lesser")["node"].alias("target"))
+        .agg(F.min("near")["end"].alias("root"))
     )
-    return _follow(hop, "target", hop)
-
-
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets; a node without one stays."""
-    moves = merge.select(F.col("node").alias(column), F.col("target").alias("_moved"))
-    moved = lookup(rows, moves, [column])
-    return moved.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
+    return to_roots(hop, "root", hop)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.steps import stored_result
+from feeledger.operators.components import component_roots
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
@@ -49,44 +50,13 @@ def spanning_forest(ends: np.ndarray, other_ends: np.ndarray) -> pa.RecordBatch:
 def components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     """``LINKS`` from nodes to one root per component. A node without a row is its own root.
 
-    Each step merges every node into a neighbour of least hash, two hops away at most, which
-    shrinks any graph by a constant factor. The last step, once no more than ``task_links`` links
-    are left between the merged nodes, is a single union-find.
+    The graph is contracted across the cluster until no more than ``task_links`` links are left
+    between the merged nodes. The last step is a single union-find.
     """
     # A retried task may make another forest, so the links are stored before they are shuffled.
-    links, merges = _distinct(materialize(links)), []
-    while links.count() > task_links:
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links = _distinct(to_roots(to_roots(links, "node", merges[-1]), "root", merges[-1]))
-    roots = links.coalesce(1).mapInArrow(_united, LINKS)
-    for merge in reversed(merges):
-        roots = to_roots(merge, "root", materialize(roots))
-    return roots
-
-
-def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots."""
-    moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    moved = lookup(rows, moves, [column])
-    return moved.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
-def _distinct(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")
-    return materialize(ordered.where("node != root").distinct())
-
-
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end"))
-        for end in ("node", "root")
-    ]
-    hop = materialize(
-        links.select(F.explode(F.array("node", "root")).alias("node"), F.least(*ends).alias("near"))
-        .groupBy("node")
-        .agg(F.min("near")["end"].alias("root"))
+    return component_roots(
+        materialize(links), task_links, lambda rest: rest.coalesce(1).mapInArrow(_united, LINKS)
     )
-    return to_roots(hop, "root", hop)
 
 
 def _united(batches):

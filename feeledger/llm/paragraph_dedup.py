@@ -30,11 +30,11 @@ from feeledger.llm.arrays import (
     split_words,
     with_columns,
 )
-from feeledger.llm.clusters import to_roots
 from feeledger.llm.exchange import colliding
 from feeledger.llm.paragraph_links import Similarity, distinct_buckets, verified_roots
 from feeledger.llm.repeated_windows import repeated_windows
 from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result, utf8, wrapped
+from feeledger.operators.components import to_roots
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 

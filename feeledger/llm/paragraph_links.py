@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import row_batches, with_columns
-from feeledger.llm.clusters import LINKS, components, in_blocks, spanning_forest, to_roots
+from feeledger.llm.clusters import LINKS, components, in_blocks, spanning_forest
 from feeledger.llm.steps import shuffle_tasks, stored_result, tiles
+from feeledger.operators.components import to_roots
 from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 

@@ -12,6 +12,11 @@ over Spark's shuffle, as in Kulla and Sanders (2007):
 Suffixes are ordered by their first ``depth`` symbols only, so the recursion ends after a few levels
 however long the text is, and suffixes with equal prefixes tie exactly.
 
+A task deals its suffixes to at most ``fan_out`` ranges. Where that leaves the ranges too wide for a
+task, each is subdivided by splitters of its own, as often as it takes (multi-level sample sort,
+after Axtmann et al., 2015). So no range, sample or list of splitters grows with the text, and the
+number of packets grows only in proportion to it.
+
 The text comes in blocks: rows of a ``block`` number, its ``symbols``, and a ``wanted`` byte per
 position that is 1 where a suffix takes part. Such a prefix must lie within its block. Symbols,
 names and keys are byte planes, most significant first.
@@ -19,14 +24,16 @@ names and keys are byte planes, most significant first.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
-from math import ceil
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import bit_split, offsets_of, run_heads, with_columns
 from feeledger.llm.exchange import (
@@ -39,7 +46,7 @@ from feeledger.llm.exchange import (
     to_planes,
     unpacked,
 )
-from feeledger.llm.steps import stored_result
+from feeledger.llm.steps import shuffle_tasks, stored_result
 from feeledger.sources.scratch import materialize
 
 _BLOCKS = "block long, symbols binary, wanted binary"
@@ -51,13 +58,14 @@ OFFSET_BITS = 24
 # Up to this depth a prefix is hardly wider than a merge key, so it is sorted as it is.
 _DIRECT_DEPTH = 10
 
-_SAMPLES_PER_RANGE = 16
+# A range that will be subdivided passes its excess on to all its parts, so it is cut more exactly.
+_SAMPLES_PER_RANGE, _SAMPLES_PER_WIDE_RANGE = 16, 128
 
 # So many digits stay in the processor's cache while their bytes are filled in.
 _CACHED_DIGITS = 1 << 14
 
-# Bounds the sample of keys from which the splitters are chosen. Beyond it, the ranges grow.
-_MOST_RANGES = 100_000
+# A task that deals its suffixes to so many ranges still puts some hundreds into each packet.
+FAN_OUT = 1 << 10
 
 # Where a suffix comes from, and what a sort tells its block about it.
 _ORIGIN = np.dtype([("position", "<i8"), ("turn", "<i8")])
@@ -152,16 +160,58 @@ class _Merge(_Prefixes):
         return doubled // 2
 
 
+@dataclass(frozen=True)
+class _Level:
+    """Cuts a range into at most ``fan`` parts, each as wide as ``span`` final ranges."""
+
+    fan: int
+    span: int
+    range_rows: int
+
+    @property
+    def samples_per_part(self) -> int:
+        return _SAMPLES_PER_RANGE if self.span == 1 else _SAMPLES_PER_WIDE_RANGE
+
+    def drawn(self, places: np.ndarray, seed: int) -> np.ndarray:
+        """Those of the places whose keys go into the sample."""
+        chance = min(1, self.samples_per_part / (self.span * self.range_rows))
+        random = np.random.default_rng(seed)
+        return random.choice(places, random.binomial(len(places), chance))
+
+    def splitters(self, sample: pa.Table, order: _Prefixes) -> np.ndarray:
+        """Evenly spaced keys from the packets of a range's sample."""
+        keys = unpacked(sample["records"], order.key_width)
+        step = max(self.samples_per_part, ceil(keys.shape[1] / self.fan))
+        return keys[:, np.argsort(order.ranks(keys))[step::step]]
+
+
 @dataclass(frozen=True)
 class _Size:
-    """How many symbols a text has, and how many suffixes one task should sort."""
+    """How many symbols a text has, how many suffixes a task sorts, and to how many it may deal."""
 
     length: int
     range_rows: int
+    fan_out: int
+
+    @property
+    def fans(self) -> list[int]:
+        """Into how many parts each level cuts a range: the fewest levels, all about alike."""
+        needed, levels, fans = self.length // self.range_rows + 1, 1, []
+        while self.fan_out**levels < needed:
+            levels += 1
+        for left in range(levels, 0, -1):
+            fans.append(min(ceil(needed ** (1 / left)), self.fan_out))
+            needed = ceil(needed / fans[-1])
+        return fans
 
     @property
     def most_ranges(self) -> int:
-        return min(self.length // self.range_rows + 1, _MOST_RANGES)
+        return prod(self.fans)
+
+    @property
+    def levels(self) -> list[_Level]:
+        fans = self.fans
+        return [_Level(fan, prod(fans[at + 1 :]), self.range_rows) for at, fan in enumerate(fans)]
 
     @property
     def name_width(self) -> int:
@@ -170,7 +220,9 @@ class _Size:
 
 
 @stored_result
-def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: int) -> DataFrame:
+def repeated_prefixes(
+    blocks: DataFrame, length: int, depth: int, range_rows: int, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Each ``block`` with the offsets of the wanted suffixes whose prefix also starts earlier.
 
     ``blocks`` is a stored table of ``length`` bytes of text. It may hold the stretches of the text
@@ -178,7 +230,9 @@ def repeated_prefixes(blocks: DataFrame, length: int, depth: int, range_rows: in
     ascending places in the text. The result's ``repeated`` holds ascending little-endian 32-bit
     offsets.
     """
-    size = _Size(length, range_rows)
+    if fan_out < 2:
+        raise ValueError("A range must be cut into at least two parts at a time")
+    size = _Size(length, range_rows, fan_out)
 
     def like_their_predecessor(_, ranks: np.ndarray, origins: np.ndarray):
         in_turn = np.argsort(origins["turn"])
@@ -211,7 +265,7 @@ def _prepared(
     """The blocks with all that is needed to order their suffixes by short keys, and that order."""
     if depth <= _DIRECT_DEPTH:
         return blocks, _Prefixes(width, depth)
-    shorter = _Size(size.length * 2 // 3, size.range_rows)
+    shorter = replace(size, length=size.length * 2 // 3)
     named = _with_sample_names(blocks, size, shorter, width, depth)
     return named, _Merge(width, depth, shorter.name_width)
 
@@ -275,23 +329,22 @@ def _sample_sort(blocks: DataFrame, order: _Prefixes, size: _Size, answer: Calla
     """Sort the suffixes in ranges, and give packets of answers by ``block``.
 
     ``answer`` turns a range's number, ranks and origins into positions and their values. Of
-    suffixes that tie within a block only the first is shuffled, so no frequent string can overload
-    a range. The others come back in ``is_twin`` packets, with that first one's offset as value.
+    suffixes that tie within a block only the first is sorted, so even the most frequent string adds
+    to its range only one suffix per block. The others come back in ``is_twin`` packets, with that
+    first one's offset as value.
     """
-    splitters = _splitters(blocks, order, size)
-    n_ranges = splitters.shape[1] + 1
-    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
+    (top, *lower), n_ranges = size.levels, size.most_ranges
+    shared = blocks.sparkSession.sparkContext.broadcast(_splitters(blocks, order, top))
 
     def send(batches):
         for block in _rows(batches):
             places = order.places(block)
             keys = order.keys(block, places)
-            ranks, cuts = np.split(order.ranks(np.hstack([keys, shared.value])), [len(places)])
-            firsts = np.full(len(ranks) + len(cuts), 1 << OFFSET_BITS)
+            ranks, parts = _ranks_and_parts(keys, shared.value, order)
+            firsts = np.full(len(ranks) + top.fan, 1 << OFFSET_BITS)
             np.minimum.at(firsts, ranks, places)
             firsts = firsts[ranks]
             sent, twins = np.flatnonzero(places == firsts), np.flatnonzero(places != firsts)
-            parts = np.cumsum(np.bincount(cuts, minlength=len(ranks) + len(cuts)))[ranks]
             sent = sent[by_part(parts[sent])]
             origins = to_planes(_origins(block, places[sent]))
             yield packets(np.vstack([picked(keys, sent), origins]), parts[sent])
@@ -309,23 +362,73 @@ def _sample_sort(blocks: DataFrame, order: _Prefixes, size: _Size, answer: Calla
         told = with_columns(told, is_twin=np.zeros(len(told), bool))
         return pa.table(told.rename_columns({"part": "block"}))
 
-    in_ranges = blocks.mapInArrow(send, PACKETS).groupBy("part")
-    return in_ranges.applyInArrow(receive, "block long, records binary, is_twin boolean")
+    def answered(dealt: DataFrame) -> DataFrame:
+        schema = "block long, records binary, is_twin boolean"
+        return dealt.groupBy("part").applyInArrow(receive, schema)
+
+    dealt = blocks.mapInArrow(send, PACKETS)
+    if not lower:
+        return answered(dealt)
+    dealt, block = materialize(dealt), F.col("part") - n_ranges
+    twins = dealt.where(block >= 0).select(block, "records", F.lit(True))
+    return answered(_subdivided(dealt.where(block < 0), order, *lower)).union(twins)
 
 
-def _splitters(blocks: DataFrame, order: _Prefixes, size: _Size) -> np.ndarray:
-    """Keys that cut the suffixes into ranges of about ``range_rows``."""
-    chance = min(1, _SAMPLES_PER_RANGE / max(size.range_rows, size.length / _MOST_RANGES))
+def _splitters(blocks: DataFrame, order: _Prefixes, level: _Level) -> np.ndarray:
+    """Keys that cut all suffixes into the ranges of the top level."""
 
     def draw(batches):
         for block in _rows(batches):
-            places, random = order.places(block), np.random.default_rng(block["block"])
-            drawn = random.choice(places, random.binomial(len(places), chance))
+            drawn = level.drawn(order.places(block), block["block"])
             yield packets(order.keys(block, drawn), np.zeros(len(drawn), np.int64))
 
-    keys = unpacked(blocks.mapInArrow(draw, PACKETS).toArrow()["records"], order.key_width)
-    step = max(_SAMPLES_PER_RANGE, ceil(keys.shape[1] / size.most_ranges))
-    return keys[:, np.argsort(order.ranks(keys))[step::step]]
+    return level.splitters(blocks.mapInArrow(draw, PACKETS).toArrow(), order)
+
+
+def _subdivided(dealt: DataFrame, order: _Prefixes, level: _Level, *lower: _Level) -> DataFrame:
+    """Deal the stored packets of each range to its parts, and so on down the levels.
+
+    A range is too wide for one task, so its packets are shared among lanes of about ``range_rows``
+    suffixes. Each lane gets a copy of that range's splitters, and of no other's.
+    """
+    width = order.key_width + _ORIGIN.itemsize
+
+    def draw(batches):
+        for batch in batches:
+            for part, packet in zip(batch["part"].to_numpy(), batch["records"]):
+                keys = unpacked([packet], width)[: order.key_width]
+                drawn = level.drawn(np.arange(keys.shape[1]), zlib.crc32(packet.as_buffer()))
+                if len(drawn):
+                    yield packets(picked(keys, drawn), np.full(len(drawn), part))
+
+    def choose(sample: pa.Table) -> pa.Table:
+        chosen = level.splitters(sample, order).tobytes()
+        return pa.table({"part": sample["part"][:1], "splitters": [chosen]})
+
+    def relay(key: tuple, packed: pa.Table, chosen: pa.Table) -> pa.Table:
+        planes = unpacked(packed["records"], width)
+        splitters = _planes(b"".join(chosen["splitters"].to_pylist()), order.key_width)
+        _, parts = _ranks_and_parts(planes[: order.key_width], splitters, order)
+        return pa.table(packets(planes, key[0].as_py() * level.fan + parts))
+
+    n_lanes = level.fan * level.span
+    samples = dealt.mapInArrow(draw, PACKETS).groupBy("part")
+    copies = (
+        materialize(samples.applyInArrow(choose, "part long, splitters binary"))
+        .repartition(shuffle_tasks(dealt), "part")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    )
+    lanes = dealt.withColumn("lane", F.pmod(F.hash("records"), n_lanes)).groupBy("part", "lane")
+    relayed = lanes.cogroup(copies.groupBy("part", "lane")).applyInArrow(relay, PACKETS)
+    return _subdivided(materialize(relayed), order, *lower) if lower else relayed
+
+
+def _ranks_and_parts(
+    keys: np.ndarray, splitters: np.ndarray, order: _Prefixes
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's rank among keys and splitters, and how many splitters are not above it."""
+    ranks, cuts = np.split(order.ranks(np.hstack([keys, splitters])), [keys.shape[1]])
+    return ranks, np.cumsum(np.bincount(cuts, minlength=len(ranks) + len(cuts)))[ranks]
 
 
 def _origins(block: dict, places: np.ndarray) -> np.ndarray:

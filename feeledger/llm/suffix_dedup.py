@@ -36,7 +36,7 @@ from feeledger.llm.arrays import (
     window_minima,
     with_columns,
 )
-from feeledger.llm.difference_cover import OFFSET_BITS, TEXT_BLOCKS, repeated_prefixes
+from feeledger.llm.difference_cover import FAN_OUT, OFFSET_BITS, TEXT_BLOCKS, repeated_prefixes
 from feeledger.llm.exchange import colliding, from_planes, packets, part_count, to_planes, unpacked
 from feeledger.llm.steps import DOCUMENT, corpus_order, identified, stored_result
 from feeledger.operators.joins import lookup
@@ -57,13 +57,15 @@ _FEWEST_WINDOWS, _MOST_WINDOWS = 100, 840
 # An anchor's share of a window in each narrowing. Longer anchors are more, but tell more.
 _COARSE_ANCHOR, _FINE_ANCHOR = 0.64, 0.86
 
-# A block sends a packet to every range, so small blocks would drown the sort in packets.
+# A block sends a packet to each of many ranges, so small blocks would drown the sort in packets.
 _BLOCK_BYTES = 1 << 20
 _TASK_BYTES = 4 * _BLOCK_BYTES
 
 
 @stored_result
-def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 400_000) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = 100, range_rows: int = 400_000, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``doc_id``, ``text_hash``, ``start`` and ``end`` of spans that cover the repeated bytes.
 
     A byte of a UTF-8 text is repeated if it lies in a string of ``min_bytes`` that also starts
@@ -73,6 +75,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 400_
 
     Args:
         range_rows: how many suffixes a task sorts at once. The result does not depend on it.
+        fan_out: to how many ranges a task deals suffixes. A text that needs more ranges is dealt
+            in several levels, at one more shuffle each. The result does not depend on it either.
     """
     if not 1 <= min_bytes < 1 << (OFFSET_BITS - 1):
         raise ValueError("A repeated string must have from 1 byte to 8 MiB")
@@ -80,7 +84,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, range_rows: int = 400_
     passages = _collapsed_suspects(whole, min_bytes)
     copies = passages.where("text IS NULL").drop("text")
     firsts = passages.where("text IS NOT NULL").drop("end")
-    return copies.unionByName(_sorted_out(firsts, min_bytes, range_rows))
+    return copies.unionByName(_sorted_out(firsts, min_bytes, range_rows, fan_out))
 
 
 def cut_repeated_spans(docs: DataFrame, min_bytes: int = 100, **options) -> DataFrame:
@@ -220,7 +224,7 @@ def _window_ranges(
             start = cut
 
 
-def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int) -> DataFrame:
+def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int, fan_out: int) -> DataFrame:
     """The repeated spans that the suffix array of the passages shows."""
 
     def located(batches):
@@ -232,7 +236,7 @@ def _sorted_out(passages: DataFrame, min_bytes: int, range_rows: int) -> DataFra
 
     blocks = _blocks(passages, min_bytes)
     length = _total_bytes(blocks, "wanted")
-    repeats = repeated_prefixes(blocks.drop("sources"), length, min_bytes, range_rows)
+    repeats = repeated_prefixes(blocks.drop("sources"), length, min_bytes, range_rows, fan_out)
     joined = blocks.join(repeats, "block").select("offsets", "sources", "repeated")
     return joined.mapInArrow(located, f"{_PLACE}, end long")
 

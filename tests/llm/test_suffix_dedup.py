@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feeledger.llm.difference_cover import TEXT_BLOCKS, repeated_prefixes
+from feeledger.llm import difference_cover
+from feeledger.llm.difference_cover import FAN_OUT, TEXT_BLOCKS, repeated_prefixes
 from feeledger.llm.suffix_dedup import cut_repeated_spans
 from tests.llm.brute_force import in_corpus_order
 from tests.llm.corpus import documents, edited, odd_rows, prose
@@ -56,9 +57,45 @@ def test_removal_matches_brute_force(spark, size):
     assert found(spark, rows, size) == expected(rows, size)
 
 
-def test_many_ranges_and_shuffled_joins_change_nothing(spark, as_if_large):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 8])
+def test_many_ranges_and_shuffled_joins_change_nothing(spark, as_if_large, fan_out):
     rows = repetitive_rows()
-    assert found(spark, rows, 100, range_rows=200) == expected(rows, 100)
+    assert found(spark, rows, 100, range_rows=200, fan_out=fan_out) == expected(rows, 100)
+
+
+@pytest.mark.parametrize(("fan_out", "n_levels"), [(FAN_OUT, 1), (12, 2), (5, 3)])
+def test_ranges_stay_narrow_and_in_order_at_any_fan_out(spark, fan_out, n_levels):
+    draw, depth, range_rows = random.Random(4), 8, 300
+    # A third of every text is one letter, whose suffixes all tie.
+    texts = [bytes(draw.choices(b"abcdefgh", k=800)) + b"e" * 400 for _ in range(30)]
+    takes_part = bytes(at + depth <= 1_200 for at in range(1_200))
+    rows = [(block, text, takes_part, [0], [block]) for block, text in enumerate(texts)]
+    size = difference_cover._Size(sum(map(len, texts)), range_rows, fan_out)
+    answers = difference_cover._sample_sort(
+        spark.createDataFrame(rows, TEXT_BLOCKS),
+        difference_cover._Prefixes(1, depth),
+        size,
+        lambda part, ranks, origins: (origins["position"], np.full(len(ranks), part)),
+    )
+    told = answers.where("NOT is_twin").toArrow()
+    placed = sorted(
+        (texts[block][offset : offset + depth], part)
+        for row, block in enumerate(told["block"].to_pylist())
+        for offset, part in difference_cover._answers_in(told.slice(row, 1)).tolist()
+    )
+    prefixes, parts = map(list, zip(*placed))
+    distinct = ({text[at : at + depth] for at in range(len(text) - depth + 1)} for text in texts)
+    assert len(size.levels) == n_levels
+    assert prefixes == sorted(prefix for some in distinct for prefix in some)
+    assert parts == sorted(parts) and len(set(placed)) == len(set(prefixes))
+    assert max(Counter(parts).values()) <= 3 * range_rows
+
+
+@pytest.mark.parametrize("length", [0, 10**8, 400_000 * FAN_OUT, 10**11, 10**14])
+def test_a_text_of_any_length_gets_enough_ranges_in_few_levels(length):
+    size = difference_cover._Size(length, 400_000, FAN_OUT)
+    assert length < size.most_ranges * 400_000 <= 1.1 * length + 400_000
+    assert max(size.fans) <= FAN_OUT and len(size.fans) <= 3 and size.name_width <= 8
 
 
 @pytest.mark.parametrize("depth", [11, 36, 109])

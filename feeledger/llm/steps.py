@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +26,24 @@ _STEP_SETTINGS = {
     "parquet.block.size": str(16 << 20),
 }
 
+# For each session, how many steps are running on any thread, and its settings from before them.
+_running: dict[SparkSession, tuple[int, dict]] = {}
+_running_lock = Lock()
+
 
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once and leave nothing on disk but its result.
 
     The result is a table in the shared checkpoint folder. The tables that led to it are removed,
-    and so are the shuffle files behind each of them as soon as it is written.
+    and so are the shuffle files behind each of them as soon as it is written. While any step runs,
+    its whole session uses small Arrow batches and Parquet row groups.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark, callers_scope = rows.sparkSession, copy_context()
-        former = _configure(spark, _STEP_SETTINGS)
-        try:
-            with scratch_scope(spark):
-                return callers_scope.run(materialize, step(rows, *arguments, **options))
-        finally:
-            _configure(spark, former)
+        with _step_settings(spark), scratch_scope(spark):
+            return callers_scope.run(materialize, step(rows, *arguments, **options))
 
     return run
 
@@ -92,6 +95,23 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """The first step to start applies the settings, and the last to end takes them back."""
+    with _running_lock:
+        n_steps, former = _running.get(spark) or (0, _configure(spark, _STEP_SETTINGS))
+        _running[spark] = (n_steps + 1, former)
+    try:
+        yield
+    finally:
+        with _running_lock:
+            n_steps, former = _running.pop(spark)
+            if n_steps > 1:
+                _running[spark] = (n_steps - 1, former)
+            else:
+                _configure(spark, former)
+
+
 def _configure(spark: SparkSession, settings: dict) -> dict:
     """Apply session settings, and return the values that they had. None stands for unset."""
     former = {name: spark.conf.get(name, None) for name in settings}

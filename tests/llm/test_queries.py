@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ import corpus_pipeline
 from feeledger.llm import queries, statements
 from feeledger.sources.scratch import materialize
 from tests.llm import test_simhash, test_suffix_dedup
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import assert_same, bag
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages")
@@ -112,13 +113,13 @@ def test_every_page_gets_the_verdict_of_its_rule_or_else_of_the_model(spark, sma
         assert row.verdict == ruled.get(row.rule, "block" if row.block_chance > 0.5 else "allow")
 
 
-def test_packed_pieces_are_those_of_the_plain_tokenizer(spark, small_dir):
+def assert_packs(pieces: DataFrame, rows: list[tuple]) -> None:
     tokenizer, wanted = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json")), Counter()
-    for doc_id, text in texts_in(small_dir):
-        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for number, piece in enumerate(np.split(ids, range(2048, len(ids), 2048))):
             wanted[doc_id, number, 2048 * number, len(piece), zlib.crc32(piece)] += 1
-    packed = queries.packed_documents(spark, small_dir).toArrow()
+    packed = pieces.toArrow()
     assert bag(packed, "doc_id", "piece", "start", "length", "ids_crc32") == wanted
     filled, places = Counter(), bag(packed, "sequence_id", "offset", "length")
     for sequence, offset, length in sorted(places.elements()):
@@ -126,6 +127,42 @@ def test_packed_pieces_are_those_of_the_plain_tokenizer(spark, small_dir):
         filled[sequence] += length
 
 
+def test_packed_pieces_are_those_of_the_plain_tokenizer(spark, small_dir):
+    assert_packs(queries.packed_documents(spark, small_dir), texts_in(small_dir))
+
+
+def test_the_last_stage_packs_every_odd_row(spark, small_dir):
+    assert_packs(corpus_pipeline.pack(spark, documents(spark, odd_rows()), small_dir), odd_rows())
+
+
+def test_every_odd_row_gets_a_slot_and_a_null_text_weighs_as_an_empty_one(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    shards = queries.document_shards(spark, str(tmp_path)).toArrow()
+    contents = [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()]
+    wanted = Counter((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in contents)
+    assert bag(shards, "doc_id", "size", "text_crc32") == wanted
+    slots = ((shard, slot) for (shard,), n in bag(shards, "shard").items() for slot in range(n))
+    assert bag(shards, "shard", "slot") == Counter(slots)
+
+
+def test_the_end_of_a_very_long_text_counts(spark, tmp_path):
+    passage, item, n_words = prose(1, 80), prose(2, 12), 400_000
+    rows = [(1, passage), (2, f"{prose(3, n_words)} {passage} {item}")]
+    folder = str(tmp_path)
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    pq.write_table(pa.table({"item_id": [7], "text": [item]}), f"{folder}/benchmark.parquet")
+
+    spans = queries.repeated_byte_spans(spark, folder)
+    assert bag(spans, "doc_id", "n_removed") == Counter([(1, 0), (2, len(passage.encode()))])
+    passages = queries.deduplicated_passages(spark, folder)
+    assert bag(passages, "doc_id", "removed_words") == Counter([(1, 0), (2, 80)])
+    hits = bag(queries.benchmark_contamination(spark, folder), "doc_id", "n_words", "n_hit")
+    assert hits == Counter([(1, 80, 0), (2, n_words + 92, 12)])
+    wanted = Counter((doc_id, f"{test_simhash.fingerprint(text):016x}") for doc_id, text in rows)
+    assert bag(queries.simhash_components(spark, folder), "doc_id", "fingerprint") == wanted
+    assert_packs(queries.packed_documents(spark, folder), rows)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -8,6 +8,7 @@ texts on the executors without a shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,10 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # cannot otherwise tell a word said a thousand times from that word said once.
 _END_ROW, _REPEAT_ROW, _N_ROWS = range(1 << _HASH_BITS, (1 << _HASH_BITS) + 3)
 
+# A longer text is read in pieces. They overlap by two words, across which no feature reaches.
+_PIECE_BYTES = 1 << 20
+_TWO_WORDS = re.compile(rb"(?<=[\0- ])(?:[^\0- ]++[\0- ]++){2}")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -46,7 +51,11 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance of label 1 for the whole text. A null scores as an empty text does."""
+        """The chance of label 1 for the whole text. A null scores as an empty text does.
+
+        A very long text is read in pieces that end between words, with the same score. Beside the
+        text and one piece's features, a task then holds only a hash for each word.
+        """
         # Averaging and the output layer are linear, so each row needs only its log-odds.
         odds = self.vectors @ (self.output[:, 1] - self.output[:, 0])
         shared = SparkSession.active().sparkContext.broadcast(odds)
@@ -87,30 +96,45 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float =
 
 def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: table rows, and where each text's start and how many they are."""
-    padded = [f" {text.decode(errors='replace')} " for text in texts]
-    offsets = offsets_of([len(text) for text in padded])
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    characters, offsets = _characters(texts)
     hashes = characters * _MULTIPLIER
     for length in range(2, max(_CHARACTER_GRAMS) + 1):
         hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
         if length in _CHARACTER_GRAMS:
             yield hashes >> (32 - _HASH_BITS), offsets[:-1], _n_grams(offsets, length)
 
-    words = find_words(characters, characters > ord(" "), offsets)
-    word_hashes = span_hashes(characters, words.starts, words.ends)
+    word_hashes, firsts = _word_hashes(characters, offsets)
     for length in (1, 2):
         rows = (gram_hashes(word_hashes, length) >> (64 - _HASH_BITS)).astype(np.uint32)
-        yield rows, words.firsts[:-1], _n_grams(words.firsts, length)
+        yield rows, firsts[:-1], _n_grams(firsts, length)
 
     triples = gram_hashes(word_hashes, 3)
     repeats = [
-        count - np.count_nonzero(run_heads(np.sort(triples[first : first + count])))
-        for first, count in zip(words.firsts, _n_grams(words.firsts, 3))
+        count - len(_distinct(triples[first : first + count]))
+        for first, count in zip(firsts, _n_grams(firsts, 3))
     ]
     for row, counts in ((_REPEAT_ROW, np.array(repeats)), (_END_ROW, np.ones(len(texts), int))):
         yield np.full(counts.max(), row, np.uint32), np.zeros(len(texts), int), counts
 
 
+def _characters(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, each between two spaces, and their offsets."""
+    padded = [f" {text.decode(errors='replace')} " for text in texts]
+    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    return characters, offsets_of([len(text) for text in padded])
+
+
+def _word_hashes(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and where each text's words begin."""
+    words = find_words(characters, characters > ord(" "), offsets)
+    return span_hashes(characters, words.starts, words.ends), words.firsts
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[run_heads(hashes)]
+
+
 def _n_grams(offsets: np.ndarray, length: int) -> np.ndarray:
     return np.maximum(np.diff(offsets) - length + 1, 0)
 
@@ -123,7 +147,37 @@ def _feature_rows(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
 
 
 def _mean_odds(texts: Sequence[bytes], odds: np.ndarray) -> np.ndarray:
-    return np.array([odds.take(rows).mean(dtype=np.float64) for rows in _feature_rows(texts)])
+    is_long = [len(text) > _PIECE_BYTES for text in texts]
+    short = _feature_rows([b"" if long else text for text, long in zip(texts, is_long)])
+    means = np.array([odds.take(rows).mean(dtype=np.float64) for rows in short])
+    for place in np.flatnonzero(is_long):
+        means[place] = np.average(odds, weights=_row_counts(texts[place]))
+    return means
+
+
+def _row_counts(text: bytes) -> np.ndarray:
+    """How often a text has each table row: as often as its pieces, less what they overlap in."""
+
+    def counted(part: bytes) -> np.ndarray:
+        return np.bincount(next(_feature_rows([part])), minlength=_N_ROWS)
+
+    counts, triples = np.zeros(_N_ROWS, np.int64), []
+    for piece, overlap in _pieces(text):
+        counts += counted(piece) - (counted(overlap) if overlap else 0)
+        word_hashes, _ = _word_hashes(*_characters([piece]))
+        triples.append(_distinct(gram_hashes(word_hashes, 3)))
+    triples = np.concatenate(triples)
+    counts[_REPEAT_ROW] += len(triples) - len(_distinct(triples))
+    return counts
+
+
+def _pieces(text: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """Each piece of a text, and that end of it with which the next begins."""
+    start = done = 0
+    while overlap := _TWO_WORDS.search(text, done + _PIECE_BYTES):
+        yield text[start : overlap.end()], overlap[0]
+        start, done = overlap.span()
+    yield text[start:], b""
 
 
 def _fit(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from functools import reduce
 
 import numpy as np
@@ -114,6 +115,36 @@ def test_batched_quality_odds_equal_the_plain_average():
     assert quality._mean_odds([text.encode() for text in texts], odds) == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 90])
+def test_a_text_in_pieces_has_exactly_the_features_of_the_whole(monkeypatch, piece_bytes):
+    monkeypatch.setattr(quality, "_PIECE_BYTES", piece_bytes)
+    uneven = "".join(random.Random(0).choices("ab全😀  \n\x00", k=200))
+    for text in (uneven, junk(2, 40), f"{prose(1, 20)} " * 3, "x" * 200, " " * 200, "a b c d"):
+        wanted = np.bincount(plain_feature_rows(text), minlength=quality._N_ROWS)
+        assert np.array_equal(quality._row_counts(text.encode()), wanted)
+
+
+def test_scoring_a_very_long_text_takes_few_bytes_for_each_of_its_own():
+    text, odds = f"{prose(1, 20_000)} ".encode() * 200, np.ones(quality._N_ROWS, np.float32)
+    tracemalloc.start()
+    try:
+        means = quality._mean_odds([b"short", text], odds)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert means.tolist() == [1, 1] and len(text) > 25_000_000 and peak < 5 * len(text)
+
+
+def test_the_end_of_a_very_long_text_decides(spark, quality_model, language_model):
+    good, foreign = prose(1, 200_000), f"{spoken('aa', 1, 2_000)} " * 100
+    texts = [good, good + f" {junk(3, 2_000)}" * 600]
+    scores = applied(spark, texts, quality_model.score("text"))
+    assert [score >= 0.5 for score in scores] == [True, False]
+    texts = [foreign, foreign + f"{spoken('bb', 1, 2_000)} " * 600]
+    guesses = applied(spark, texts, language_model.identify("text"))
+    assert [guess.lang for guess in guesses] == ["aa", "bb"]
+
+
 def plain_chances(network: language.Network, text: bytes) -> np.ndarray:
     """The forward pass over one text, window by window and filter by filter."""
     symbols, total = list(b" " + text + b" "), 0

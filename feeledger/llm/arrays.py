@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ _BATCH_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 
-_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
 
 class Words(NamedTuple):
@@ -88,6 +89,14 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def folded(text: bytes) -> bytes:
+    """The words of a text, with A-Z lower-cased and a single space between each two."""
+    text = text.translate(_FOLDING).strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
+
+
 def split_words(texts: Sequence[bytes]) -> Words:
     """The words of texts in which only spaces separate words."""
     symbols = np.frombuffer(b" ".join(texts), np.uint8)
@@ -97,7 +106,8 @@ def split_words(texts: Sequence[bytes]) -> Words:
 def spaced_words(texts: Sequence[bytes]) -> Words:
     """The words of texts in which any ASCII white space separates words."""
     symbols = np.frombuffer(b" ".join(texts), np.uint8)
-    return find_words(symbols, _IS_IN_WORD[symbols], offsets_of([len(text) + 1 for text in texts]))
+    in_word = (symbols != ord(" ")) & ((symbols < ord("\t")) | (symbols > ord("\r")))
+    return find_words(symbols, in_word, offsets_of([len(text) + 1 for text in texts]))
 
 
 def find_words(symbols: np.ndarray, in_word: np.ndarray, text_offsets: np.ndarray) -> Words:
@@ -142,7 +152,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each span, from one prefix sum over all symbols."""
-    powers = np.cumprod(np.full(len(symbols) + 1, _BASE, np.uint64))
+    powers = _powers(len(symbols) + 1)
     sums = np.zeros(len(powers), np.uint64)
     np.cumsum(symbols * powers[:-1], out=sums[1:])
     unscale = np.uint64(pow(_BASE, -len(symbols), 1 << 64))
@@ -174,3 +184,9 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
         least = np.minimum(least[:-step], least[step:])
         covered += step
     return (least & 0xFFFFFFFF).view(np.int64)
+
+
+def _powers(count: int) -> np.ndarray:
+    """The base's powers from the first on. A table of products is faster than a running one."""
+    low = np.cumprod(np.full(isqrt(count) + 1, _BASE, np.uint64))
+    return np.outer(low[-1] ** np.arange(len(low), dtype=np.uint64), low).reshape(-1)[:count]

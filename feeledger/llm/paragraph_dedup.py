@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
+    folded,
     mixed,
     offsets_of,
     ranges,
@@ -39,7 +40,7 @@ from feeledger.operators.joins import lookup
 from feeledger.sources.scratch import materialize
 
 # A paragraph's ``node`` is a cryptographic digest of its ``words``, lower-cased and single-spaced.
-_PLACES = "doc_id long, text_hash long, start long, end long, node long"
+_PARAGRAPHS = "doc_id long, text_hash long, start long, end long, node long, words binary"
 
 _BAND = np.dtype([("key", "<i8"), ("node", "<i8")])
 
@@ -59,21 +60,16 @@ def paragraph_clusters(
     number of similarities that are computed.
     """
     n_bands, _ = similarity.banding()
-    texts = identified(docs)
-    places = materialize(
-        texts.mapInArrow(
-            lambda batches: (each.drop_columns("words") for each in _paragraphs(batches)), _PLACES
-        )
-    )
+    paragraphs = materialize(identified(docs).mapInArrow(_paragraphs, _PARAGRAPHS))
+    places, all_words = paragraphs.drop("words"), paragraphs.select("node", "words").dropna()
     collisions = colliding(
-        texts,
-        lambda batches: (_bands(each, similarity) for each in _paragraphs(batches)),
+        all_words.withColumnRenamed("words", "text"),
+        lambda batches: (_bands(*some, similarity) for some in row_batches(batches)),
         _BAND,
         places.count() * n_bands,
         owner="node",
     )
     members = materialize(distinct_buckets(collisions.withColumnRenamed("key", "bucket")))
-    all_words = texts.mapInArrow(_words_by_node, "node long, words binary")
     nodes = members.select("node").distinct()
     wanted = lookup(all_words.hint("merge"), nodes, ["node"], "left_semi", keys_from=places)
     words = materialize(wanted.distinct())
@@ -166,31 +162,26 @@ def _without(text: bytes, passages: Sequence[dict]) -> bytes:
 
 
 def _paragraphs(batches) -> Iterator[pa.RecordBatch]:
+    """Only a batch's first copy of a paragraph has ``words``, so a common one is no hot key."""
     for rows, texts in row_batches(batches):
-        found = []
+        found, seen = [], set()
         for row, text in enumerate(texts):
-            start = 0
-            for words in filter(None, map(bytes.split, text.lower().split(b"\n"))):
-                found.append((row, start, start + len(words), b" ".join(words)))
-                start += len(words)
+            end = 0
+            for words in filter(None, map(folded, text.split(b"\n"))):
+                start, end = end, end + words.count(b" ") + 1
+                digest = blake2b(words, digest_size=8).digest()
+                found.append((row, start, end, digest, None if digest in seen else words))
+                seen.add(digest)
         if found:
-            owners, starts, ends, words = map(list, zip(*found))
-            digests = b"".join(blake2b(each, digest_size=8).digest() for each in words)
-            nodes = np.frombuffer(digests, "<i8")
+            owners, starts, ends, digests, words = map(list, zip(*found))
+            nodes, words = np.frombuffer(b"".join(digests), "<i8"), pa.array(words, pa.binary())
             yield with_columns(rows.take(owners), start=starts, end=ends, node=nodes, words=words)
 
 
-def _words_by_node(batches) -> Iterator[pa.RecordBatch]:
-    """Each batch's distinct paragraphs, so that one in very many documents is no hot key."""
-    for paragraphs in _paragraphs(batches):
-        _, firsts = np.unique(paragraphs["node"].to_numpy(), return_index=True)
-        yield paragraphs.select(["node", "words"]).take(np.sort(firsts))
-
-
-def _bands(paragraphs: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+def _bands(paragraphs: pa.RecordBatch, texts: list[bytes], similarity: Similarity) -> np.ndarray:
     """A ``_BAND`` record for every band of every paragraph."""
     n_bands, n_rows = similarity.banding()
-    words = split_words(paragraphs["words"].to_pylist())
+    words = split_words(texts)
     counts = np.maximum(np.diff(words.firsts) - similarity.shingle_words + 1, 1)
     firsts = ranges(words.firsts[:-1], counts)
     lasts = np.minimum(firsts + similarity.shingle_words, np.repeat(words.firsts[1:], counts)) - 1

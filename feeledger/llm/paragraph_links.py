@@ -31,6 +31,9 @@ from feeledger.sources.scratch import materialize
 _MOST_HASHES = 64
 _SHINGLES_AT_ONCE = 4_096
 
+# Up to so many pairs, intersecting their sets costs less than building matrices.
+_FEW_PAIRS = 36
+
 # A paragraph counts once more towards the size of its block for every so many bytes.
 _HEAVY_BYTES = 4_096
 
@@ -216,7 +219,16 @@ def _shingle_sets(paragraphs: Iterable[bytes], size: int) -> list[set]:
 
 
 def _jaccard(left: Sequence[set], right: Sequence[set]) -> np.ndarray:
-    """The exact similarity of different sets, as a product of 0-1 matrices over shared shingles."""
+    """The exact similarity of different sets."""
+    if len(left) * len(right) <= _FEW_PAIRS:
+        common = np.array([[len(one & other) for other in right] for one in left])
+    else:
+        common = _overlaps(left, right)
+    return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
+
+
+def _overlaps(left: Sequence[set], right: Sequence[set]) -> np.ndarray:
+    """How much different sets share, as a product of 0-1 matrices over their shared shingles."""
     if left is right:
         shared = [shingle for shingle, count in Counter(chain(*left)).items() if count > 1]
     else:
@@ -227,7 +239,7 @@ def _jaccard(left: Sequence[set], right: Sequence[set]) -> np.ndarray:
         columns = dict(zip(some, range(len(some))))
         matrix = _incidence(left, columns)
         common += matrix @ (matrix if left is right else _incidence(right, columns)).T
-    return common / (np.add.outer(list(map(len, left)), list(map(len, right))) - common)
+    return common
 
 
 def _incidence(sets: Sequence[set], columns: dict) -> np.ndarray:

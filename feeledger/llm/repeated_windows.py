@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.arrays import (
+    folded,
     gram_hashes,
     mixed,
     ranges,
     row_batches,
     run_heads,
+    slices,
     spaced_words,
     span_hashes,
     split_words,
@@ -46,7 +48,7 @@ from feeledger.operators.joins import lookup
 _PLACE = np.dtype([("unnumbered", "?"), ("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<u4")])
 _SHINGLE = np.dtype([("key", "<i8"), *_PLACE.descr])
 _WINDOW = np.dtype([("key", "<i8"), ("check", "<i8"), *_PLACE.descr, ("is_repeat", "?")])
-_DIGEST = ("key", "check")
+_DIGEST, _OWNER = ("key", "check"), _PLACE.names[:-1]
 
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -106,7 +108,7 @@ def _suspects(texts: DataFrame, n_words: int, window_words: int, shingle_words:
 def _digested(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[np.ndarray]:
     """A ``_WINDOW`` record for every window within the stretches of each text."""
     for rows, texts in row_batches(batches):
-        words = split_words([b" ".join(text.lower().split()) for text in texts])
+        words = split_words(list(map(folded, texts)))
         owners = np.repeat(np.arange(len(texts)), rows["stretches"].value_lengths().to_numpy())
         edges = rows["stretches"].flatten().flatten()
         starts, ends = (words.firsts[owners] + edge.to_numpy() for edge in edges)
@@ -114,10 +116,10 @@ def _digested(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[
         content, places = words.symbols.tobytes(), ranges(starts, np.maximum(counts, 0))
         for some in np.split(places, range(_WINDOWS_AT_ONCE, len(places), _WINDOWS_AT_ONCE)):
             spans = zip(words.starts[some].tolist(), words.ends[some + window_words - 1].tolist())
-            digests = [blake2b(content[start:end], digest_size=16).digest() for start, end in spans]
-            halves = np.frombuffer(b"".join(digests), "<i8")
+            digests = b"".join([blake2b(content[start:end]).digest() for start, end in spans])
+            numbers = np.frombuffer(digests, "<i8").reshape(-1, blake2b.MAX_DIGEST_SIZE // 8)
             records = _records(_WINDOW, rows, words.firsts, some)
-            records["key"], records["check"] = halves[::2], halves[1::2]
+            records["key"], records["check"] = numbers[:, 0], numbers[:, 1]
             yield records
 
 
@@ -134,13 +136,16 @@ def _records(
 
 def _judged(windows: np.ndarray) -> np.ndarray:
     """Each window once, marked if an earlier one has its digest. A repeat needs its own no more."""
-    order = _order(windows, (*_DIGEST, *_PLACE.names))
-    ordered, (is_new_place, is_first) = windows.take(order), np.empty((2, len(windows)), bool)
-    is_new_place[order], is_first[order] = _heads(ordered, _PLACE.names), _heads(ordered, _DIGEST)
+    windows = _in_turn(windows)
+    digests, turns = np.column_stack([windows[half] for half in _DIGEST]), np.arange(len(windows))
+    distinct = slices(digests.reshape(-1), 2 * np.arange(len(windows) + 1)).dictionary_encode()
+    numbers, earliest = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), len(windows))
+    np.minimum.at(earliest, numbers, turns)
+    is_first = earliest[numbers] == turns
     windows["is_repeat"] |= ~is_first
     for half in _DIGEST:
         windows[half] *= is_first
-    return windows.compress(is_new_place)
+    return windows
 
 
 def _stretch_hashes(records: np.ndarray) -> np.ndarray:
@@ -158,10 +163,9 @@ def _spans(packed_places: DataFrame, before: int, after: int) -> DataFrame:
     """Spans that cover so many words ``before`` each place and ``after`` its start."""
 
     def merge(part: pa.Table) -> pa.Table:
-        places = from_planes(unpacked(part["records"], _PLACE.itemsize), _PLACE)
-        places = places.take(_order(places, _PLACE.names))
+        places = _in_turn(from_planes(unpacked(part["records"], _PLACE.itemsize), _PLACE))
         starts = places["start"].astype(np.int64)
-        opens = _heads(places, _PLACE.names[:-1]) | (np.diff(starts, prepend=0) > before + after)
+        opens = _heads(places, _OWNER) | (np.diff(starts, prepend=0) > before + after)
         return pa.table(
             {
                 "doc_id": pa.array(places["doc_id"][opens], mask=places["unnumbered"][opens]),
@@ -175,8 +179,15 @@ def _spans(packed_places: DataFrame, before: int, after: int) -> DataFrame:
     return packed_places.groupBy("part").applyInArrow(merge, schema)
 
 
-def _order(records: np.ndarray, fields: Sequence[str]) -> np.ndarray:
-    return np.lexsort([records[name].copy() for name in reversed(fields)])
+def _in_turn(records: np.ndarray) -> np.ndarray:
+    """One record for each place, in order. A document's records come in runs, ranked as one."""
+    heads = _heads(records, _OWNER)
+    owners = records.compress(heads)
+    order = np.lexsort([owners[name].copy() for name in reversed(_OWNER)])
+    ranks = np.empty(len(owners), np.int64)
+    ranks[order] = np.cumsum(_heads(owners.take(order), _OWNER))
+    turns = ranks[np.cumsum(heads) - 1] << 32 | records["start"]
+    return records.take(np.unique(turns, return_index=True)[1])
 
 
 def _heads(records: np.ndarray, fields: Sequence[str]) -> np.ndarray:

@@ -4,7 +4,14 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feeledger.llm.arrays import gram_hashes, merged, span_hashes, window_minima
+from feeledger.llm.arrays import (
+    folded,
+    gram_hashes,
+    merged,
+    spaced_words,
+    span_hashes,
+    window_minima,
+)
 
 few_symbols = st.lists(st.integers(0, 2), max_size=60).map(lambda some: np.array(some, np.uint8))
 
@@ -24,6 +31,13 @@ def test_every_window_chooses_its_leftmost_minimum(symbols, width):
     assert window_minima(symbols.astype(np.uint64) << 32, width).tolist() == wanted
 
 
+@given(st.lists(st.sampled_from(b"aAZ[ \x00\x08\t\n\v\f\r\x0e\x1f\x85\xc9")).map(bytes))
+def test_words_are_what_ascii_white_space_separates(text):
+    words = spaced_words([text])
+    assert [text[start:end] for start, end in zip(words.starts, words.ends)] == text.split()
+    assert folded(text) == b" ".join(text.lower().split())
+
+
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 6))))
 def test_merged_runs_cover_the_same_and_do_not_touch(intervals):
     starts, lengths = np.array(intervals, np.int64).reshape(-1, 2).T

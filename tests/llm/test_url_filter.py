@@ -99,6 +99,14 @@ def test_parts_and_longest_rule(spark, model):
     assert [row.page_id for row in rows if row.verdict != "allow"] == [1, 4]
 
 
+def test_the_end_of_a_very_long_address_decides(spark, model):
+    harmless = f"http://{'gardennews' * 2_000}"
+    urls = [harmless, harmless + "casinowins" * 10_000, f"http://{'1234567.' * 250_000}casinowins"]
+    rows = judged(spark, urls, model)
+    assert [row.verdict for row in rows] == ["allow", "block", "block"]
+    assert [f"http://{row.host}" for row in rows] == urls
+
+
 def test_repeated_rows_and_null_ids_are_each_judged(spark, model):
     rows = [(None, "http://casinowin.test/")] * 2 + [(1, "http://news.test/")] * 2
     found = judge_urls(frame(spark, "page_id bigint, url string", rows), [], model)

@@ -31,7 +31,7 @@ from feeledger.sources.scratch import materialize
 _MOST_HASHES = 64
 _SHINGLES_AT_ONCE = 4_096
 
-# Up to so many pairs, intersecting their sets costs less than building matrices.
+# So few pairs cost less one by one than matrices or a spanning forest of their own would.
 _FEW_PAIRS = 36
 
 # A paragraph counts once more towards the size of its block for every so many bytes.
@@ -201,16 +201,17 @@ def _verified(
 ) -> Iterator[pa.RecordBatch]:
     """``LINKS`` for rows of one block, compared with itself, or of two, with each other."""
     for batch in batches:
-        forests = []
+        links = []
         for row in zip(*batch.columns):
             nodes = [block.values.field("node").to_numpy() for block in row]
             texts = [block.values.field("words").to_pylist() for block in row]
             sets = [_shingle_sets(block, similarity.shingle_words) for block in texts]
             left, right = np.nonzero(_jaccard(sets[0], sets[-1]) >= similarity.threshold)
-            forests.append(spanning_forest(nodes[0][left], nodes[-1][right]))
+            ends = nodes[0][left], nodes[-1][right]
+            links.append(ends if len(left) <= _FEW_PAIRS else spanning_forest(*ends).columns)
             if compared is not None:
                 compared.add(len(sets[0]) * len(sets[-1]))
-        yield pa.concat_batches(forests)
+        yield spanning_forest(*map(np.concatenate, zip(*links)))
 
 
 def _shingle_sets(paragraphs: Iterable[bytes], size: int) -> list[set]:

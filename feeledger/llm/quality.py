@@ -180,6 +180,25 @@ def _pieces(text: bytes) -> Iterator[tuple[bytes, bytes]]:
     yield text[start:], b""
 
 
+def _bags(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct rows, and their counts in the narrowest type that holds them.
+
+    All are views of two large buffers, which go back to the operating system after training.
+    Thousands of small arrays would stay in the process's heap.
+    """
+    all_rows, all_counts, places = bytearray(), bytearray(), []
+    for text in texts:
+        rows, counts = np.unique(next(_feature_rows([text])), return_counts=True)
+        narrow = np.min_scalar_type(counts.max())
+        places.append((len(rows), len(all_rows), len(all_counts), narrow))
+        all_rows += rows.tobytes()
+        all_counts += counts.astype(narrow).tobytes()
+    return [
+        (np.frombuffer(all_rows, np.uint32, n, rows_at), np.frombuffer(all_counts, narrow, n, at))
+        for n, rows_at, at, narrow in places
+    ]
+
+
 def _fit(
     texts: Sequence[bytes], labels: Sequence[int], dimensions: int, updates: int, rate: float
 ) -> QualityModel:
@@ -187,14 +206,10 @@ def _fit(
     vectors = np.zeros((_N_ROWS, dimensions), np.float32)
     output = random.normal(size=(dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    bags = []
-    for batch in text_batches(pa.array(texts, pa.binary())):
-        for rows in _feature_rows(batch):
-            distinct, counts = np.unique(rows, return_counts=True)
-            bags.append((distinct, (counts / len(rows)).astype(np.float32)))
-
+    bags = _bags(texts)
     for update, example in enumerate(random.integers(len(bags), size=updates) if bags else ()):
-        rows, shares = bags[example]
+        rows, counts = bags[example]
+        shares = (counts / counts.sum()).astype(np.float32)
         used = vectors.take(rows, axis=0)
         average = shares @ used
         logits = average @ output + bias

@@ -30,6 +30,18 @@ _BYTES_PER_ENTRY = 120
 _SPACES_AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
 
 
+@dataclass(frozen=True)
+class TokenSizes:
+    """The bytes in each token: all that it takes to place stored ids, without their tokenizer."""
+
+    id_type: np.dtype
+    lengths: np.ndarray
+
+    def token_ends(self, ids: np.ndarray) -> np.ndarray:
+        """The byte offset at which each token ends, when all are laid end to end."""
+        return np.cumsum(self.lengths.take(ids), dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class ByteTokenizer:
     """A tokenizer that tasks can use. Its file need only be on the machine that starts the job.
@@ -59,10 +71,14 @@ class ByteTokenizer:
         """The narrowest little-endian unsigned integer that holds every id."""
         return np.min_scalar_type(self.n_ids - 1).newbyteorder("<")
 
+    @property
+    def sizes(self) -> TokenSizes:
+        """The tokens' lengths. A task that is given only these lets its worker free the rest."""
+        return TokenSizes(self.id_type, pc.binary_length(self._shared.value["tokens"]).to_numpy())
+
     def token_ends(self, ids: np.ndarray) -> np.ndarray:
         """The byte offset at which each token ends, when all are laid end to end."""
-        lengths = pc.binary_length(self._shared.value["tokens"]).to_numpy()
-        return np.cumsum(lengths.take(ids), dtype=np.int64)
+        return self.sizes.token_ends(ids)
 
     def joins(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether any token has the second byte right after the first."""

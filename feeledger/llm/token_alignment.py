@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from feeledger.llm.arrays import (
     unsliced,
     with_columns,
 )
-from feeledger.llm.byte_tokenizers import ByteTokenizer, encode_by_each
+from feeledger.llm.byte_tokenizers import ByteTokenizer, TokenSizes, encode_by_each
 from feeledger.llm.steps import numbered_texts, stored_result
 from feeledger.operators.joins import lookup, with_group_figures
 from feeledger.sources.scratch import materialize
@@ -43,6 +44,9 @@ _TOKEN_COLUMNS = ("ids_a", "closes_a", "ids_b", "closes_b")
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
+# Spark decodes thousands of rows of a row group at once, and a row holds a whole document's tokens.
+_ROW_GROUP_BYTES = 1 << 20
+
 _Sides = tuple[ByteTokenizer, ByteTokenizer]
 
 
@@ -186,7 +190,7 @@ def _common_end_near_middle(
     return cut
 
 
-@stored_result
+@partial(stored_result, row_group_bytes=_ROW_GROUP_BYTES)
 def _aligned(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, by_word: bool) -> DataFrame:
     memory = docs.sparkSession.sparkContext.broadcast({})
 
@@ -282,24 +286,29 @@ def _mapped(
     step: Callable[[pa.RecordBatch, _Tokens, _Tokens], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Apply a step to the identities and both sides' tokens of a few documents at a time."""
+    """Apply a step to the identities and both sides' tokens of a few documents at a time.
+
+    The tasks get no tokenizer, so a worker that has tokenized gives that memory back first.
+    """
+    sizes = [side.sizes for side in sides]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             tokens_before = offsets_of(pc.binary_length(batch["closes_a"]).to_numpy())[:-1]
             firsts = np.flatnonzero(run_heads(tokens_before // _TOKENS_AT_ONCE))
             for first, count in zip(firsts, np.diff(firsts, append=len(batch))):
                 rows = batch.slice(first, count)
-                tokens = (_unpacked(rows, *side) for side in zip("ab", sides))
+                tokens = (_unpacked(rows, *side) for side in zip("ab", sizes))
                 yield step(rows.drop_columns(_TOKEN_COLUMNS), *tokens)
 
     return table.select("row", "doc_id", *_TOKEN_COLUMNS).mapInArrow(apply, schema)
 
 
-def _unpacked(rows: pa.RecordBatch, side: str, tokenizer: ByteTokenizer) -> _Tokens:
-    ids, firsts = unsliced(rows[f"ids_{side}"], tokenizer.id_type)
+def _unpacked(rows: pa.RecordBatch, side: str, sizes: TokenSizes) -> _Tokens:
+    ids, firsts = unsliced(rows[f"ids_{side}"], sizes.id_type)
     closes, _ = unsliced(rows[f"closes_{side}"], bool)
-    return _Tokens(ids, firsts, tokenizer.token_ends(ids), closes)
+    return _Tokens(ids, firsts, sizes.token_ends(ids), closes)
 
 
 def _group_edges(tokens: _Tokens) -> np.ndarray:

@@ -7,6 +7,7 @@ from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -137,6 +138,17 @@ def test_a_long_interval_without_a_cut_is_one_group():
     assert [side.sum() for side in closes] == [1, 1]
 
 
+def test_aligned_documents_are_stored_in_small_row_groups(spark, sides):
+    dice = random.Random(7)
+    words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20_000)]
+    texts = [(number, " ".join(dice.choices(words, k=2_000))) for number in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    [file] = align_tokens(docs, *sides, by_word=True).table.inputFiles()
+    stored = pq.read_metadata(file)
+    sizes = [stored.row_group(n).total_byte_size for n in range(stored.num_row_groups)]
+    assert stored.num_rows == 400 and sum(sizes) > 10 << 20 and max(sizes) < 3 << 20
+
+
 def test_a_very_long_text(spark, sides):
     text = prose(4, 5_000)
     docs = documents(spark, [(1, " ".join([text] * 100))])

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from feeledger.operators import joins
+from feeledger.operators import joins, sieve
 from feeledger.operators.joins import HOT_KEY_ROWS_SETTING
 from feeledger.plans import linking, names
 from feeledger.plans.cleaning import clean
@@ -51,6 +51,46 @@ def test_large_path_makes_few_extra_passes(odd, as_if_large, monkeypatch):
     assert counted.call_count <= 5 and written.call_count <= 8
 
 
+@pytest.mark.parametrize("link", [linking.resolve, linking.settle])
+def test_spellings_that_cannot_matter_are_not_linked_apart(
+    spark, example, as_if_large, monkeypatch, link
+):
+    lines = [("1", " " * n + "山田太郎", "01001", f"spelling {n}") for n in range(40)]
+    rows = [(n, "fees.xlsx", n, None, None, *line) for n, line in enumerate(lines)]
+    join = Mock(wraps=linking.lookup)
+    monkeypatch.setattr(linking, "lookup", join)
+    linked = link(clean(frame(spark, "raw_payments", rows)), example.masters)
+    outcome = ("payee_status", "pm_code", "facility_status", "fm_code", "payee_candidates")
+    assert bag(linked, *outcome) == {("code", "000001", "code", "01001", 1): 40}
+    payments, findings = join.call_args.args[:2]
+    assert (payments.count(), findings.count()) == ((40, 1) if link is linking.resolve else (0, 0))
+
+
+@pytest.mark.parametrize(
+    ("link", "rules", "n_words"),
+    [
+        (linking.resolve, linking.STANDARD, 1 << 20),
+        (linking.settle, linking.STANDARD, 1),
+        (linking.settle, linking.CAUTIOUS, 1 << 20),
+    ],
+)
+def test_links_are_the_same_however_full_the_sieve(odd, monkeypatch, request, link, rules, n_words):
+    direct = link(odd.payments, odd.masters, rules)
+    wanted = bag(direct)
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(sieve, "_MOST_WORDS", n_words)
+    by_keys = link(odd.payments, odd.masters, rules)
+    assert by_keys.dtypes == direct.dtypes and bag(by_keys) == wanted
+
+
+def test_only_the_chosen_master_fields_are_carried(odd, request):
+    unwanted = ("pm_name", "pm_kana", "fm_name", "fm_alt_name", "fm_kana")
+    wanted = bag(linking.resolve(odd.payments, odd.masters, linking.CAUTIOUS).drop(*unwanted))
+    request.getfixturevalue("as_if_large")
+    narrow = linking.resolve(odd.payments, odd.masters, linking.CAUTIOUS, fields=["id", "code"])
+    assert bag(narrow) == wanted
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small masters", "large masters"])
 def test_of_many_payments_only_open_names_are_searched_for(spark, example, monkeypatch, threshold):
     lines = [

@@ -1 +1,8 @@
 """Table operators that take column names and know nothing about payments."""
+
+from pyspark import cloudpickle
+
+from feeledger.operators import packed
+
+# Tasks carry these helpers with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(packed)

@@ -133,6 +133,7 @@ class PaymentLinking(StreamJob):
         return linking.Linker.of(self.masters, self.rules).prepared()
 
     def _store(self, linker: linking.Linker, payments: DataFrame, batch_id: int) -> bool:
-        self.resolved.append(linker.resolve(materialize(payments)), batch_id)
+        payments = materialize(payments, compact=True)
+        self.resolved.append(linker.resolve(payments, columns=linking.LINKED_COLUMNS), batch_id)
         settled = linking.once_per_payment(self.resolved.read_last())
         return self.warnings.append(match_warnings(settled), batch_id)

@@ -6,6 +6,7 @@ import pytest
 
 from feeledger.operators import joins
 from feeledger.plans import linking
+from feeledger.queries.catalog import all_queries
 from feeledger.streaming.intake import PaymentLinking
 from tests.support.tables import bag
 
@@ -36,3 +37,25 @@ def test_a_batch_of_arriving_payments_is_packed(example, packed_joins):
     job._store(linking.Linker.of(example.masters), example.payments, 0)
     assert packed_joins.call_count == 1
     assert job.resolved.read().columns == list(linking.LINKED_COLUMNS)
+
+
+class Linking(Exception):
+    """Stops a query where it starts to link, and tells which columns it asks for."""
+
+
+@pytest.fixture
+def asked_by(spark, example_dir, monkeypatch):
+    def stop(linker, payments, keep=(), *, columns=(), **options):
+        raise Linking(*columns)
+
+    def run(name):
+        with pytest.raises(Linking) as stopped:
+            all_queries()[name](spark, example_dir)
+        return set(stopped.value.args)
+
+    monkeypatch.setattr(linking.Linker, "resolve", stop)
+    return run
+
+
+def test_the_stored_resolved_table_is_linked_packed(asked_by):
+    assert asked_by("disclosure_correction_cycle") == set(linking.LINKED_COLUMNS)

@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.operators import joins
 from feeledger.plans import linking
@@ -59,3 +60,26 @@ def asked_by(spark, example_dir, monkeypatch):
 
 def test_the_stored_resolved_table_is_linked_packed(asked_by):
     assert asked_by("disclosure_correction_cycle") == set(linking.LINKED_COLUMNS)
+
+
+def test_namesakes_of_payees_settled_by_code_stay_out_of_the_shuffle(odd, request):
+    columns, by_name = linking.SETTLED_COLUMNS, F.col("payee_status") != "code"
+    count = F.when(by_name, F.col("payee_candidates"))
+    settled = odd.settled().withColumn("payee_candidates", count)
+    wanted = bag(settled.where(by_name | (F.col("facility_status") != "code")), *columns)
+    plain = odd.settled().where(~by_name & F.expr("facility_status = 'code' AND n_copies = 1"))
+    namesakes = set(bag(plain.where("payee_candidates != 1"), "row_id"))
+    join = request.getfixturevalue("packed_joins")
+    assert bag(linking.left_open_by_codes(odd.payments, odd.masters, columns)) == wanted
+    assert namesakes and not namesakes & set(bag(join.call_args.args[0], "row_id"))
+
+
+UNREAD = {
+    "match_exceptions": {"amount", "pm_code", "fm_code"},
+}
+
+
+@pytest.mark.parametrize("name", UNREAD)
+def test_a_query_asks_only_for_what_it_reads(asked_by, name):
+    asked = asked_by(name)
+    assert asked and not asked & UNREAD[name]

@@ -90,7 +90,8 @@ def route_by_submission_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 def organisation_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments that each district, branch and area covers, each counted once per unit."""
     data = Context(spark, sf_dir)
-    return territories.organisation_totals(data.settled(CAUTIOUS), data.snapshot)
+    settled = data.settled(CAUTIOUS, ["fm_code", "pm_code", "amount"])
+    return territories.organisation_totals(settled, data.snapshot)
 
 
 def _report(spark: SparkSession, sf_dir: str, audience: str) -> DataFrame:

@@ -77,6 +77,7 @@ def test_namesakes_of_payees_settled_by_code_stay_out_of_the_shuffle(odd, reques
 UNREAD = {
     "match_exceptions": {"amount", "pm_code", "fm_code"},
     "erased_facility_losses": {"payee_candidates", "payee_name"},
+    "organisation_totals": {"payee_candidates", "row_id"},
 }
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger.operators import joins
-from feeledger.plans import linking
+from feeledger.plans import linking, summary
 from feeledger.queries.catalog import all_queries
 from feeledger.streaming.intake import PaymentLinking
 from tests.support.tables import bag
@@ -85,3 +85,9 @@ UNREAD = {
 def test_a_query_asks_only_for_what_it_reads(asked_by, name):
     asked = asked_by(name)
     assert asked and not asked & UNREAD[name]
+
+
+def test_summary_lines_meet_their_figures_packed(odd, request):
+    resolved = odd.workspace.store("resolved", odd.resolved)
+    wanted, join = bag(summary.summarise(resolved)), request.getfixturevalue("packed_joins")
+    assert bag(summary.summarise(resolved)) == wanted and join.call_count == 2

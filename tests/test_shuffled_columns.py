@@ -91,3 +91,11 @@ def test_summary_lines_meet_their_figures_packed(odd, request):
     resolved = odd.workspace.store("resolved", odd.resolved)
     wanted, join = bag(summary.summarise(resolved)), request.getfixturevalue("packed_joins")
     assert bag(summary.summarise(resolved)) == wanted and join.call_count == 2
+
+
+def test_an_earlier_summary_is_updated_packed(odd, request):
+    resolved = odd.workspace.store("resolved", odd.resolved)
+    earlier = odd.workspace.store("summary", summary.summarise(resolved.where("row_id % 7 != 0")))
+    wanted, join = bag(summary.summarise(resolved)), request.getfixturevalue("packed_joins")
+    assert bag(summary.resummarise(earlier, resolved, resolved.where("row_id % 7 = 0"))) == wanted
+    assert join.call_count == 3

@@ -38,7 +38,8 @@ def distinct_facility_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payee_totals_by_code(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Totals per category and person, which keep namesakes apart and add up to the input."""
-    return payees.totals_by_person(Context(spark, sf_dir).settled(CAUTIOUS))
+    read = ["category", "pm_code", "payee_name", "fm_code", "amount"]
+    return payees.totals_by_person(Context(spark, sf_dir).settled(CAUTIOUS, read))
 
 
 def merged_namesakes(spark: SparkSession, sf_dir: str) -> DataFrame:

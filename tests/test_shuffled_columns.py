@@ -78,6 +78,7 @@ UNREAD = {
     "match_exceptions": {"amount", "pm_code", "fm_code"},
     "erased_facility_losses": {"payee_candidates", "payee_name"},
     "organisation_totals": {"payee_candidates", "row_id"},
+    "payee_totals_by_code": {"payee_candidates", "row_id"},
 }
 
 

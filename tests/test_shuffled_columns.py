@@ -79,6 +79,7 @@ UNREAD = {
     "erased_facility_losses": {"payee_candidates", "payee_name"},
     "organisation_totals": {"payee_candidates", "row_id"},
     "payee_totals_by_code": {"payee_candidates", "row_id"},
+    "match_candidates": {"amount", "pm_code", "fm_code"},
 }
 
 

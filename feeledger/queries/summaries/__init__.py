@@ -17,8 +17,9 @@ def payment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def canonical_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payee name under which each resolved row with a facility is disclosed."""
-    rows = summary.reportable(Context(spark, sf_dir).resolved)
-    return rows.select("row_id", "payee_code", "payee_name")
+    shown = ["payee_code", "payee_name"]
+    resolved = Context(spark, sf_dir).linked(["row_id", *summary.sources_of(shown)])
+    return summary.reportable(resolved, shown=shown)
 
 
 def max_department(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,6 +80,7 @@ UNREAD = {
     "organisation_totals": {"payee_candidates", "row_id"},
     "payee_totals_by_code": {"payee_candidates", "row_id"},
     "match_candidates": {"amount", "pm_code", "fm_code"},
+    "canonical_name": {"payee_candidates", "pm_kana", "fm_name"},
 }
 
 

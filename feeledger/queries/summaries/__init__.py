@@ -67,4 +67,4 @@ def amount_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summary.summary_lines(Context(spark, sf_dir).resolved)
+    return summary.summary_lines(Context(spark, sf_dir).linked(summary.sources_of()))

@@ -81,6 +81,7 @@ UNREAD = {
     "payee_totals_by_code": {"payee_candidates", "row_id"},
     "match_candidates": {"amount", "pm_code", "fm_code"},
     "canonical_name": {"payee_candidates", "pm_kana", "fm_name"},
+    "distinct_facility_count": {"payee_candidates", "pm_id", "fm_alt_name"},
 }
 
 

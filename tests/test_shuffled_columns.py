@@ -103,3 +103,11 @@ def test_an_earlier_summary_is_updated_packed(odd, request):
     wanted, join = bag(summary.summarise(resolved)), request.getfixturevalue("packed_joins")
     assert bag(summary.resummarise(earlier, resolved, resolved.where("row_id % 7 = 0"))) == wanted
     assert join.call_count == 3
+
+
+def test_payments_are_linked_packed_after_facility_edits_too(spark, example_dir, monkeypatch):
+    link = Mock(wraps=linking.resolve)
+    monkeypatch.setattr(linking, "resolve", link)
+    all_queries()["rematch_after_facility_edits"](spark, example_dir)
+    asked = [call.kwargs.get("columns") for call in link.call_args_list]
+    assert asked == [linking.LINKED_COLUMNS] * 2

@@ -27,6 +27,13 @@ from feeledger.plans.names import BY_CODE, BY_NAME, is_unsettled
 from feeledger.schemas import LINE_ORIGIN
 from feeledger.sources.scratch import materialize
 
+# The settled columns from which proposals are made.
+PROPOSAL_INPUTS = (
+    *LINE_ORIGIN,
+    *(entity.own(field) for entity in ENTITIES for field in ("status", "name", "code")),
+    *(entity.master("code") for entity in ENTITIES),
+)
+
 _TYPED = ("entity", "typed_name")
 _SPELLING = ("entity", "master_name")
 _SHOWN = ("id", "code", "name")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.learning.category_model import train_category_model
 from feeledger.learning.name_model import NameModel, train_name_model
-from feeledger.learning.proposals import propose_links
+from feeledger.learning.proposals import PROPOSAL_INPUTS, propose_links
 from feeledger.queries.context import Context
 
 # Models learn from what came before this time, and are tested on what came after.
@@ -32,4 +32,4 @@ def link_unresolved_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likeliest master record for every payee and facility that the rules leave unsettled."""
     data = Context(spark, sf_dir)
     model = NameModel.fit(data.table("match_reviews").dropna(subset="is_match").distinct())
-    return propose_links(data.settled(), data.masters, model)
+    return propose_links(data.settled(columns=PROPOSAL_INPUTS), data.masters, model)

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from feeledger.learning.name_model import NameModel
 from feeledger.operators import joins
 from feeledger.plans import linking, summary
 from feeledger.queries.catalog import all_queries
@@ -55,6 +56,7 @@ def asked_by(spark, example_dir, monkeypatch):
         return set(stopped.value.args)
 
     monkeypatch.setattr(linking.Linker, "resolve", stop)
+    monkeypatch.setattr(NameModel, "fit", Mock())
     return run
 
 
@@ -82,6 +84,7 @@ UNREAD = {
     "match_candidates": {"amount", "pm_code", "fm_code"},
     "canonical_name": {"payee_candidates", "pm_kana", "fm_name"},
     "distinct_facility_count": {"payee_candidates", "pm_id", "fm_alt_name"},
+    "link_unresolved_names": {"payee_candidates", "amount"},
 }
 
 

@@ -30,7 +30,8 @@ def audit_trail(
     """
     dropped = unrouted(summary, snapshot).select(*SUMMARY_KEY, F.col("reason").alias("outcome"))
     ends = _sheet_rows(summary, snapshot).unionByName(dropped, allowMissingColumns=True)
-    traced = lookup(as_reported(resolved, LINE_ORIGIN), ends, SUMMARY_KEY, nulls_alike=True)
+    payments = as_reported(resolved, LINE_ORIGIN, [*SUMMARY_KEY, "amount"])
+    traced = lookup(payments, ends, SUMMARY_KEY, nulls_alike=True, packed=True)
     trail = traced.select(*_PAYMENT, *ends.drop(*SUMMARY_KEY).columns)
     if held_back is not None:
         outcome = F.lit("held_back").alias("outcome")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feeledger.learning.name_model import NameModel
 from feeledger.operators import joins
 from feeledger.plans import linking, summary
+from feeledger.plans.audit_trail import audit_trail
 from feeledger.queries.catalog import all_queries
 from feeledger.streaming.intake import PaymentLinking
 from tests.support.tables import bag
@@ -114,3 +115,10 @@ def test_payments_are_linked_packed_after_facility_edits_too(spark, example_dir,
     all_queries()["rematch_after_facility_edits"](spark, example_dir)
     asked = [call.kwargs.get("columns") for call in link.call_args_list]
     assert asked == [linking.LINKED_COLUMNS] * 2
+
+
+def test_payments_meet_their_report_lines_packed(example, request):
+    lines = example.store_run()
+    tables = (example.workspace.table("resolved").read(), lines, example.snapshot)
+    wanted, join = bag(audit_trail(*tables)), request.getfixturevalue("packed_joins")
+    assert bag(audit_trail(*tables)) == wanted and join.call_count == 1

@@ -86,6 +86,7 @@ UNREAD = {
     "canonical_name": {"payee_candidates", "pm_kana", "fm_name"},
     "distinct_facility_count": {"payee_candidates", "pm_id", "fm_alt_name"},
     "link_unresolved_names": {"payee_candidates", "amount"},
+    "unrouted_summary_rows": {"payee_candidates", "pm_id", "fm_alt_name"},
 }
 
 

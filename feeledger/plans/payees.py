@@ -18,6 +18,9 @@ from feeledger.sources.scratch import materialize
 # A single payment may be a visit; from this many on, a payee counts as working at a facility.
 PAYMENTS_TO_WORK_AT = 2
 
+# The reported columns from which the shares of namesakes are made.
+SHARE_COLUMNS = (*PER_NAME, "payee_code", "amount")
+
 
 def totals_by_person(settled: DataFrame) -> DataFrame:
     """Totals per category and payee code, which add up to the input and keep namesakes apart.
@@ -37,7 +40,7 @@ def totals_by_person(settled: DataFrame) -> DataFrame:
 def merged_namesakes(resolved: DataFrame) -> DataFrame:
     """The summary totals that mix several payee codes, with each code's own share."""
     shares = materialize(
-        reportable(resolved)
+        reportable(resolved, identity=(), shown=SHARE_COLUMNS)
         .groupBy(*PER_NAME, "payee_code")
         .agg(F.count("*").alias("own_count"), subtotal("amount").alias("own_amount"))
     )

@@ -45,7 +45,8 @@ def payee_totals_by_code(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merged_namesakes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary totals that mix different people of one name, with each one's share."""
-    return payees.merged_namesakes(Context(spark, sf_dir).resolved)
+    resolved = Context(spark, sf_dir).linked(summary.sources_of(payees.SHARE_COLUMNS))
+    return payees.merged_namesakes(resolved)
 
 
 def top_payees(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -87,6 +87,7 @@ UNREAD = {
     "distinct_facility_count": {"payee_candidates", "pm_id", "fm_alt_name"},
     "link_unresolved_names": {"payee_candidates", "amount"},
     "unrouted_summary_rows": {"payee_candidates", "pm_id", "fm_alt_name"},
+    "merged_namesakes": {"payee_candidates", "pm_kana", "fm_name"},
 }
 
 

@@ -124,3 +124,11 @@ def test_payments_meet_their_report_lines_packed(example, request):
     tables = (example.workspace.table("resolved").read(), lines, example.snapshot)
     wanted, join = bag(audit_trail(*tables)), request.getfixturevalue("packed_joins")
     assert bag(audit_trail(*tables)) == wanted and join.call_count == 1
+
+
+def test_hot_keys_are_found_without_counting_every_rare_one(spark):
+    rows = spark.range(800_000).select(F.least("id", F.lit(400_000)).alias("key"))
+    for counted, weight in ((rows, None), (rows.groupBy("key").count(), "count")):
+        sizes = [row.size for row in joins._key_sizes(counted, ["key"], weight, 250).collect()]
+        assert len(sizes) < 4_000 and max(sizes) == pytest.approx(400_000, rel=0.1)
+        assert len(joins._hot_keys(counted, ["key"], weight)) == 1
